@@ -55,7 +55,8 @@ def parse_document(
     null without one.
 
     Spark's `from_xml` forgives some broken documents and `xpath` fails the job on them, so this
-    one step runs in Python, on Arrow batches. The parser never loads external entities.
+    one step runs in Python, on Arrow batches. External entities are never loaded, and a document
+    that uses one counts as broken.
     """
     item_type = pa.struct([(name, pa.string()) for name in item_fields])
     header = [(name, pa.string()) for name in ("root", *header_fields)]

@@ -8,7 +8,7 @@ come together can't be told apart and get the same effect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import words
@@ -16,54 +16,64 @@ from hireloom.operators import experiments
 from hireloom.operators.campaigns import ARMS, arm_jobs
 from hireloom.operators.joins import skew_join
 from hireloom.operators.ranking import first_per, top_per
+from hireloom.sources.scratch import materialize
 
-# Arms differ in more than any one word; this variance of the log ratio stands for the rest.
-OTHER_DIFFERENCES = 0.25
 # Before any test, a word's effect on the log scale is taken to have this standard deviation.
 PRIOR_DEVIATION = 0.25
-# A word is suggested if its effect is this many standard errors from none.
-MIN_Z_SCORE = 1.645
+# Thousands of words are tested at once, so it takes this many standard errors to rule out chance.
+SIGNIFICANT_Z_SCORE = 4.0
+# From this much evidence on, a word is worth trying in the next test.
+PROMISING_Z_SCORE, MIN_TESTS = 1.645, 3
 # A job is offered the best word that it lacks from a shortlist of this length per field.
 SHORTLIST = 100
 
-_EVIDENCE = ("word", "lift_pct", "z_score", "tests", "example_title")
+_EVIDENCE = ("word", "lift_pct", "z_score", "significant", "tests", "example_title")
 
 
 def _field_words(jobs: DataFrame, *keep: str) -> DataFrame:
     """Two rows per job: each `field` of the ad with its distinct `words`."""
+
+    def vocabulary(name: str) -> Column:
+        # Numbers and very short words say nothing about wording.
+        return F.filter(F.array_distinct(words(name)), lambda word: word.rlike(r"\p{L}{3}"))
+
     fields = F.create_map(
-        F.lit("title"),
-        F.array_distinct(words("job_title")),
-        F.lit("description"),
-        F.array_distinct(words("description")),
+        F.lit("title"), vocabulary("job_title"), F.lit("description"), vocabulary("description")
     )
     return jobs.select(*keep, F.explode(fields).alias("field", "words"))
 
 
-def word_effects(campaigns: DataFrame, jobs: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Per field and word: its `lift_pct` in applications, with `z_score` and number of `tests`.
+def _log_ratios(campaigns: DataFrame, jobs: DataFrame, applicants: DataFrame) -> DataFrame:
+    """Per test with both ads at hand: the `log_ratio` of B's to A's applications, and its `weight`.
 
-    `example_title` is that of the arm in which the word did best. Where the board tracked both
-    arms' views, applications count per view.
+    Arms differ by more than the noise of counting and any one word. How much more is estimated from
+    all tests, and lowers their weights, so that a lucky arm can't pass for an effect.
     """
     results = experiments.evaluate(experiments.two_armed(campaigns), applicants)
-    for arm in ARMS:
-        link = f"variant_{arm}_job"
+    links = [f"variant_{arm}_job" for arm in ARMS]
+    for link in links:
         results = skew_join(results, jobs.select(F.col("job_id").alias(link)), [link], "left_semi")
     a, b = F.col("a_applications") + 0.5, F.col("b_applications") + 0.5
-    a_views, b_views = F.col("variant_a_views"), F.col("variant_b_views")
-    exposure = F.when((a_views > 0) & (b_views > 0), b_views / a_views).otherwise(1.0)
-    sign = F.when(F.col("variant") == ARMS["b"], 1).otherwise(-1)
-    arms = arm_jobs(results).select(
-        "campaign_id",
-        "job_id",
-        (sign * F.log(b / a / exposure)).alias("gain"),
-        (1 / (1 / a + 1 / b + OTHER_DIFFERENCES)).alias("weight"),
+    ratios = materialize(
+        results.select(
+            "campaign_id", *links, F.log(b / a).alias("log_ratio"), (1 / a + 1 / b).alias("noise")
+        )
     )
+    excess = F.avg(F.col("log_ratio") ** 2 - F.col("noise"))
+    between_tests = ratios.agg(F.greatest(excess, F.lit(0.0))).scalar()
+    return ratios.withColumn("weight", 1 / (F.col("noise") + between_tests))
 
-    ads = skew_join(arms, jobs.drop("campaign_id"), ["job_id"]).withColumn(
-        "arm", F.struct((F.col("gain") * F.col("weight")).alias("evidence"), "weight", "job_title")
-    )
+
+def word_effects(campaigns: DataFrame, jobs: DataFrame, applicants: DataFrame) -> DataFrame:
+    """Per field and word: its `lift_pct` in applications, and how sure that is.
+
+    `example_title` is that of the arm in which the word did best.
+    """
+    sign = F.when(F.col("variant") == ARMS["b"], 1).otherwise(-1)
+    evidence = (sign * F.col("log_ratio") * F.col("weight")).alias("evidence")
+    arms = arm_jobs(_log_ratios(campaigns, jobs, applicants))
+    ads = skew_join(arms, jobs.select("job_id", "job_title", "description"), ["job_id"])
+    ads = ads.withColumn("arm", F.struct(evidence, "weight", "job_title"))
     in_one_arm = (
         _field_words(ads, "campaign_id", "arm")
         .withColumn("word", F.explode("words"))
@@ -71,19 +81,25 @@ def word_effects(campaigns: DataFrame, jobs: DataFrame, applicants: DataFrame) -
         .agg(F.count("*").alias("arms"), F.max("arm").alias("arm"))
         .where(F.col("arms") == 1)
     )
-    precision = F.sum("arm.weight") + PRIOR_DEVIATION**-2
+    pooled, weight = F.sum("arm.evidence"), F.sum("arm.weight")
+    z_score = pooled / F.sqrt(weight)
     return in_one_arm.groupBy("field", "word").agg(
-        (F.expm1(F.sum("arm.evidence") / precision) * 100).alias("lift_pct"),
-        (F.sum("arm.evidence") / F.sqrt(precision)).alias("z_score"),
+        (F.expm1(pooled / (weight + PRIOR_DEVIATION**-2)) * 100).alias("lift_pct"),
+        z_score.alias("z_score"),
+        (F.abs(z_score) >= SIGNIFICANT_Z_SCORE).alias("significant"),
         F.count("*").alias("tests"),
         F.max("arm")["job_title"].alias("example_title"),
     )
 
 
 def suggestions(jobs: DataFrame, effects: DataFrame) -> DataFrame:
-    """Per job and field: the surest helpful word to `add`, and the surest harmful one to `drop`."""
+    """Per job and field: the surest helpful word to `add`, and the surest harmful one to `drop`.
+
+    A suggestion that isn't `significant` is an idea for the next test, not a finding.
+    """
     ads = _field_words(jobs, "job_id")
-    helpful = effects.where(F.col("z_score") >= MIN_Z_SCORE)
+    effects = effects.where(F.col("tests") >= MIN_TESTS)
+    helpful = effects.where(F.col("z_score") >= PROMISING_Z_SCORE)
     shortlists = (
         top_per(helpful, ["field"], [F.desc("z_score"), "word"], SHORTLIST)
         .groupBy("field")
@@ -94,7 +110,7 @@ def suggestions(jobs: DataFrame, effects: DataFrame) -> DataFrame:
     )
     additions = skew_join(additions, helpful, ["field", "word"])
 
-    harmful = effects.where(F.col("z_score") <= -MIN_Z_SCORE)
+    harmful = effects.where(F.col("z_score") <= -PROMISING_Z_SCORE)
     used = ads.select("job_id", "field", F.explode("words").alias("word"))
     removals = first_per(
         skew_join(used, harmful, ["field", "word"]), ["job_id", "field"], ["z_score", "word"]

@@ -1,8 +1,8 @@
-"""Every job and analysis as one call: `query(spark, data_dir)` returns a DataFrame.
+"""Every job and analysis as one call: `query(spark, data)` returns a DataFrame.
 
-A query reads the input tables in `data_dir` and never changes them. Where it stands for a job that
-writes, the whole job runs, in a new warehouse in the shared scratch folder. That makes queries the
-way to try a job out; to keep its effects, run its plan or stream on a warehouse of your own.
+`data` is a folder of input tables or a `Warehouse`, and a query never changes it. Where a query
+stands for a job that writes, the whole job runs, in a new warehouse in the shared scratch folder.
+That makes queries the way to try a job out; to keep its effects, run its plan or stream instead.
 
 Each module `<area>_sql` restates the queries of `<area>` in DuckDB's SQL, as an independent
 description that the tests compare them with.

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from hireloom.operators import candidates, estimates
 from hireloom.operators.applicant_care import PERSONAL_COLUMNS
 from hireloom.plans import applicants
-from hireloom.queries.common import EXAMPLE, read_tables, trial_warehouse
+from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import Settings
-from hireloom.sources.tables import Between, read_table, scan
+from hireloom.sources.tables import Between, scan
 
 
 def store_and_scan_applicants(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Store all applicants by day, then read the last 30 days' open ones from three sources."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     warehouse.run(applicants.store_by_day)
     days = settings.report_range()
     shown = ("applicant_id", "job_id", "email", "source", "notes", "application_date", "creation")
@@ -28,46 +28,46 @@ def store_and_scan_applicants(
     return scan(warehouse.read("applicants_by_day"), [*shown, "creation_date"], wanted)
 
 
-def dedupe_stored_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_stored_applicants(spark: SparkSession, data: Data) -> DataFrame:
     """Archive repeated applications of one candidate to one job, keeping the first of each."""
-    return trial_warehouse(spark, data_dir).run(applicants.remove_duplicates)
+    return trial_warehouse(spark, data).run(applicants.remove_duplicates)
 
 
 def expire_applicant_data(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Erase the personal data of candidates past the retention period, leaving figures intact."""
-    table = trial_warehouse(spark, data_dir).run(applicants.expire_personal_data, settings)
+    table = trial_warehouse(spark, data).run(applicants.expire_personal_data, settings)
     return table.select(
         "applicant_id", "expired", *PERSONAL_COLUMNS, "job_id", "source", "status", "creation"
     )
 
 
-def candidate_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_identities(spark: SparkSession, data: Data) -> DataFrame:
     """Group applications into persons by following shared addresses and phone numbers."""
-    return candidates.identities(read_table(spark, data_dir, "applicants"))
+    return candidates.identities(read_table(spark, data, "applicants"))
 
 
-def source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_attribution(spark: SparkSession, data: Data) -> DataFrame:
     """Credit accepted candidates to their sources: first touch, last touch and equal shares."""
-    return candidates.source_attribution(read_table(spark, data_dir, "applicants"))
+    return candidates.source_attribution(read_table(spark, data, "applicants"))
 
 
-def related_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_jobs(spark: SparkSession, data: Data) -> DataFrame:
     """For each job, the five that compete most for the same candidates."""
-    return candidates.related_jobs(*read_tables(spark, data_dir, "applicants", "jobs"))
+    return candidates.related_jobs(*read_tables(spark, data, "applicants", "jobs"))
 
 
-def approx_candidate_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_candidate_reach(spark: SparkSession, data: Data) -> DataFrame:
     """An estimate of the distinct candidates that each company reaches, per month and overall."""
-    return estimates.candidate_reach(*read_tables(spark, data_dir, "applicants", "jobs"))
+    return estimates.candidate_reach(*read_tables(spark, data, "applicants", "jobs"))
 
 
-def approx_time_to_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_time_to_apply(spark: SparkSession, data: Data) -> DataFrame:
     """An estimate of the median and tail of the time from opening to applying, per source."""
-    return estimates.time_to_apply(*read_tables(spark, data_dir, "applicants", "jobs"))
+    return estimates.time_to_apply(*read_tables(spark, data, "applicants", "jobs"))
 
 
-def approx_frequent_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """The addresses that flood the system with applications, such as agency inboxes."""
-    return estimates.frequent_candidates(read_table(spark, data_dir, "applicants"))
+    return estimates.frequent_candidates(read_table(spark, data, "applicants"))

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators.bulk import SELECTION_LIMIT, find_jobs, most_recently_modified
 from hireloom.plans import bulk
-from hireloom.queries.common import EXAMPLE, EXAMPLE_COMPANY, trial_warehouse
+from hireloom.queries.common import EXAMPLE, EXAMPLE_COMPANY, Data, read_table, trial_warehouse
 from hireloom.settings import DateRange, Settings
-from hireloom.sources.tables import read_table
 
 _SINCE_NOVEMBER = DateRange(first=date(2023, 11, 1))
 
 
 def select_jobs(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     company: str | None = EXAMPLE_COMPANY,
     department: str | None = None,
     status: str | None = "Open",
@@ -25,31 +24,27 @@ def select_jobs(
     limit: int = SELECTION_LIMIT,
 ) -> DataFrame:
     """Pick the jobs for a bulk operation: the most recently modified that match the filters."""
-    found = find_jobs(read_table(spark, data_dir, "jobs"), company, department, status, created)
+    found = find_jobs(read_table(spark, data, "jobs"), company, department, status, created)
     return most_recently_modified(found, limit)
 
 
-def run_bulk_requests(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def run_bulk_requests(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Carry out all queued bulk requests, with an outcome for every selected job."""
-    return trial_warehouse(spark, data_dir).run(bulk.run_requests, settings).drop("action")
+    return trial_warehouse(spark, data).run(bulk.run_requests, settings).drop("action")
 
 
-def bulk_update_jobs(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def bulk_update_jobs(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The status and posting flag of every job after all queued requests."""
-    jobs = trial_warehouse(spark, data_dir).run(bulk.update_jobs, settings)
+    jobs = trial_warehouse(spark, data).run(bulk.update_jobs, settings)
     return jobs.select("job_id", "status", "post_to_board", "changed")
 
 
-def bulk_update_ledger(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def bulk_update_ledger(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The posting ledger after all queued enables and removals."""
-    postings = trial_warehouse(spark, data_dir).run(bulk.update_ledger, settings)
+    postings = trial_warehouse(spark, data).run(bulk.update_ledger, settings)
     return postings.select("job_id", "old_posting_id", "status", "board_job_id", "posted_date")
 
 
-def bulk_summary(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def bulk_summary(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """How many of each queued request's jobs succeed and how many fail."""
-    return bulk.Queue.pending(trial_warehouse(spark, data_dir).snapshot(), settings).summaries()
+    return bulk.Queue.pending(trial_warehouse(spark, data).snapshot(), settings).summaries()

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from hireloom.operators import campaigns, experiments
 from hireloom.plans import campaigns as campaign_plans
-from hireloom.queries.common import EXAMPLE, read_tables, trial_warehouse
+from hireloom.queries.common import EXAMPLE, Data, read_tables, trial_warehouse
 from hireloom.settings import Settings
 
 
-def validate_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_campaigns(spark: SparkSession, data: Data) -> DataFrame:
     """Fill each campaign's default variants from its base job, then name the first broken rule."""
-    return campaigns.apply_save_rules(*read_tables(spark, data_dir, "campaigns", "jobs")).select(
+    return campaigns.apply_save_rules(*read_tables(spark, data, "campaigns", "jobs")).select(
         "campaign_id",
         "variant_a_title",
         "variant_a_description",
@@ -23,9 +23,9 @@ def validate_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def start_campaigns(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def start_campaigns(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Start all planned, valid tests; gives the two variant jobs of each."""
-    return trial_warehouse(spark, data_dir).run(campaign_plans.start_campaigns, settings).select(
+    return trial_warehouse(spark, data).run(campaign_plans.start_campaigns, settings).select(
         "campaign_id",
         "variant",
         "job_id",
@@ -40,36 +40,36 @@ def start_campaigns(spark: SparkSession, data_dir: str, settings: Settings = EXA
     )
 
 
-def evaluate_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_campaigns(spark: SparkSession, data: Data) -> DataFrame:
     """Count both arms of every completed test, test the difference and name the winner."""
-    results = trial_warehouse(spark, data_dir).run(campaign_plans.evaluate_campaigns)
+    results = trial_warehouse(spark, data).run(campaign_plans.evaluate_campaigns)
     return results.select("campaign_id", *experiments.RESULT_COLUMNS)
 
 
-def campaign_conclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_conclusions(spark: SparkSession, data: Data) -> DataFrame:
     """Conclude running and completed tests by the views that the board tracked."""
-    tests, applicants = read_tables(spark, data_dir, "campaigns", "applicants")
+    tests, applicants = read_tables(spark, data, "campaigns", "applicants")
     results = experiments.evaluate(experiments.launched(tests), applicants, tracked_views=True)
     return experiments.conclude(results).select(
         "campaign_id", "a_rate", "b_rate", "chi_square", "winner", "gap_pp", "caution", "conclusion"
     )
 
 
-def clone_winners(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def clone_winners(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Create an optimized job from the winning arm of every completed test that has one."""
-    chosen = trial_warehouse(spark, data_dir).run(campaign_plans.clone_winners, settings)
+    chosen = trial_warehouse(spark, data).run(campaign_plans.clone_winners, settings)
     shown = ("job.job_title", "job.company", "job.description", "job.post_to_board")
     return chosen.select("campaign_id", "outcome", "winning_job_id", "new_job_id", *shown)
 
 
 def campaign_daily_significance(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Each test day by day: when its difference became significant, and whether it stayed so."""
-    tests, applicants = read_tables(spark, data_dir, "campaigns", "applicants")
+    tests, applicants = read_tables(spark, data, "campaigns", "applicants")
     return experiments.daily_significance(tests, applicants, settings.as_of.date())
 
 
-def job_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_lineage(spark: SparkSession, data: Data) -> DataFrame:
     """Trace every variant back to its original vacancy, and total each family's applications."""
-    return campaigns.job_lineage(*read_tables(spark, data_dir, "jobs", "campaigns", "applicants"))
+    return campaigns.job_lineage(*read_tables(spark, data, "jobs", "campaigns", "applicants"))

@@ -7,10 +7,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.settings import Settings
+from hireloom.sources import tables
 from hireloom.sources.scratch import scratch_folder
-from hireloom.sources.tables import read_table
 from hireloom.sources.warehouse import Warehouse
 
+# Where a query finds its tables: in a folder, or as a warehouse has them now.
+Data = str | Warehouse
+
 # The made-up deployment that the example data describes. Its secret signs nothing else.
 EXAMPLE = Settings(
     as_of=datetime(2024, 1, 31, tzinfo=timezone.utc),
@@ -22,11 +25,19 @@ EXAMPLE = Settings(
 EXAMPLE_COMPANY = "Quorvane Freight"
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several input tables, in the order of their names."""
-    return [read_table(spark, data_dir, name) for name in names]
+def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """One input table."""
+    return data.read(name) if isinstance(data, Warehouse) else tables.read_table(spark, data, name)
+
+
+def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]:
+    """Several input tables of one version, in the order of their names."""
+    if isinstance(data, Warehouse):
+        return list(map(data.snapshot().read, names))
+    return [tables.read_table(spark, data, name) for name in names]
 
 
-def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse on top of the input tables."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), data_dir)
+def trial_warehouse(spark: SparkSession, data: Data) -> Warehouse:
+    """A new warehouse in the scratch folder, on top of the input tables."""
+    root = scratch_folder(spark, "warehouse")
+    return data.fork(root) if isinstance(data, Warehouse) else Warehouse(spark, root, data)

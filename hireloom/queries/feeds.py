@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from hireloom.operators import feed_audit, ledger
 from hireloom.plans import feed
-from hireloom.queries.common import EXAMPLE, read_tables, trial_warehouse
+from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import REPORT_DAYS, Settings
 from hireloom.sources.feed_files import FeedHeader
 from hireloom.sources.scratch import materialize
-from hireloom.sources.tables import read_table
 
 
-def rebuild_feed(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def rebuild_feed(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Rebuild the XML feed from all jobs with a live posting, and read its entries back."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     warehouse.run(feed.rebuild_feed, settings)
     return feed.feed_entries(warehouse.snapshot()).select(
         "referencenumber",
@@ -33,14 +32,14 @@ def rebuild_feed(spark: SparkSession, data_dir: str, settings: Settings = EXAMPL
     )
 
 
-def append_feed(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def append_feed(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Grow a feed from the flagged, unposted jobs in two runs, and read it back with its header.
 
     The first run, 30 days ago, creates the feed from the jobs that existed then. Today's is offered
     all jobs, and adds the rest.
     """
-    warehouse = trial_warehouse(spark, data_dir)
-    jobs, postings = read_tables(spark, data_dir, "jobs", "postings")
+    warehouse = trial_warehouse(spark, data)
+    jobs, postings = read_tables(spark, data, "jobs", "postings")
     waiting = materialize(ledger.unposted_jobs(jobs.where("post_to_board"), postings))
     earlier = replace(settings, as_of=settings.days_ago(REPORT_DAYS))
     warehouse.run(feed.append_to_feed, earlier, waiting.where(F.col("creation") < earlier.as_of))
@@ -59,21 +58,21 @@ def append_feed(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
     )
 
 
-def validate_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_feeds(spark: SparkSession, data: Data) -> DataFrame:
     """Audit every fetched feed: was it reachable, does it parse, has it the required elements?"""
-    return trial_warehouse(spark, data_dir).run(feed.validate_fetched_feeds)
+    return trial_warehouse(spark, data).run(feed.validate_fetched_feeds)
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, data: Data) -> DataFrame:
     """Parse all fetched feeds into one row per listed job."""
-    return trial_warehouse(spark, data_dir).run(feed.read_fetched_feeds)
+    return trial_warehouse(spark, data).run(feed.read_fetched_feeds)
 
 
-def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_feeds(spark: SparkSession, data: Data) -> DataFrame:
     """Compare what the feeds list with what the ledger says is live."""
-    return feed_audit.reconcile(*read_tables(spark, data_dir, "feeds", "postings"))
+    return feed_audit.reconcile(*read_tables(spark, data, "feeds", "postings"))
 
 
-def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Which jobs entered and left each feed between one fetch and the next."""
-    return feed_audit.changes(read_table(spark, data_dir, "feeds"))
+    return feed_audit.changes(read_table(spark, data, "feeds"))

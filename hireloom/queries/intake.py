@@ -6,21 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import webhook
 from hireloom.plans import intake
-from hireloom.queries.common import EXAMPLE, trial_warehouse
+from hireloom.queries.common import EXAMPLE, Data, read_table, trial_warehouse
 from hireloom.settings import Settings
-from hireloom.sources.tables import read_table
 
 
-def intake_applications(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def intake_applications(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Take in the signed webhook log, and give each event's outcome and job."""
-    return trial_warehouse(spark, data_dir).run(intake.take_in_applications, settings).outcomes
+    return trial_warehouse(spark, data).run(intake.take_in_applications, settings).outcomes
 
 
-def build_applicants(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def build_applicants(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The applicant records that the intake adds for accepted events."""
-    taken_in = trial_warehouse(spark, data_dir).run(intake.take_in_applications, settings)
+    taken_in = trial_warehouse(spark, data).run(intake.take_in_applications, settings)
     return taken_in.applicants.select(
         "event_id",
         "applicant_id",
@@ -37,55 +34,51 @@ def build_applicants(spark: SparkSession, data_dir: str, settings: Settings = EX
     )
 
 
-def import_by_reference(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def import_by_reference(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Import unsigned applications that name their job by its id, with each event's outcome."""
-    return trial_warehouse(spark, data_dir).run(intake.import_applications, settings)
+    return trial_warehouse(spark, data).run(intake.import_applications, settings)
 
 
-def parse_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_applications(spark: SparkSession, data: Data) -> DataFrame:
     """Decode the webhook log into typed fields, keeping undecodable events as rejects."""
-    decoded = trial_warehouse(spark, data_dir).run(intake.decode_applications)
+    decoded = trial_warehouse(spark, data).run(intake.decode_applications)
     return decoded.drop("received_at", "screening_answers")
 
 
-def verify_signatures(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def verify_signatures(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Which webhook events carry a valid signature of their raw bytes."""
-    return webhook.verify_signatures(read_table(spark, data_dir, "application_events"), settings)
+    return webhook.verify_signatures(read_table(spark, data, "application_events"), settings)
 
 
-def format_screening_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_screening_answers(spark: SparkSession, data: Data) -> DataFrame:
     """Each application's screening questions and answers as the text of its cover letter."""
-    return webhook.cover_letters(read_table(spark, data_dir, "application_events"))
+    return webhook.cover_letters(read_table(spark, data, "application_events"))
 
 
-def screening_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def screening_answer_counts(spark: SparkSession, data: Data) -> DataFrame:
     """How applicants answer each screening question."""
-    return webhook.screening_answer_counts(read_table(spark, data_dir, "application_events"))
+    return webhook.screening_answer_counts(read_table(spark, data, "application_events"))
 
 
-def intake_health(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def intake_health(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The webhook day by day: traffic, bad signatures, broken bodies and redeliveries."""
-    return webhook.daily_health(read_table(spark, data_dir, "application_events"), settings)
+    return webhook.daily_health(read_table(spark, data, "application_events"), settings)
 
 
-def catalog_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_resumes(spark: SparkSession, data: Data) -> DataFrame:
     """Match downloaded resumes to their applications, and store each under a safe name."""
-    return trial_warehouse(spark, data_dir).run(intake.catalog_resumes)
+    return trial_warehouse(spark, data).run(intake.catalog_resumes)
 
 
 def applicant_notifications(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Fill the outbox with a message to HR for every applicant from the board."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     warehouse.run(intake.notify_hr, settings)
     return warehouse.read("notification_outbox")
 
 
-def ensure_sources(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def ensure_sources(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Complete the list of applicant sources with the board and every source in use."""
-    return trial_warehouse(spark, data_dir).run(intake.ensure_sources, settings)
+    return trial_warehouse(spark, data).run(intake.ensure_sources, settings)

@@ -8,21 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import board_api, ledger, listings, posting_health
 from hireloom.plans import daily_run, monitor, posting
-from hireloom.queries.common import EXAMPLE, read_tables, trial_warehouse
+from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import API, XML_FEED, Settings
-from hireloom.sources.tables import read_table
 
 
-def normalize_jobs(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def normalize_jobs(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Every job as the 15-field record that all publishing methods start from."""
-    return listings.normalize_jobs(read_table(spark, data_dir, "jobs"), settings)
+    return listings.normalize_jobs(read_table(spark, data, "jobs"), settings)
 
 
-def post_jobs_by_feed(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def post_jobs_by_feed(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Publish every flagged, unposted job through the XML feed; gives the new ledger rows."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     return warehouse.run(posting.post_jobs, replace(settings, method=XML_FEED)).select(
         "job_id",
         "posting_id",
@@ -39,9 +36,9 @@ def post_jobs_by_feed(
     )
 
 
-def post_jobs_by_api(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def post_jobs_by_api(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Request every flagged, unposted job through the API, and settle it from logged responses."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     return warehouse.run(posting.post_jobs, replace(settings, method=API)).select(
         "job_id",
         "integration_method",
@@ -54,62 +51,60 @@ def post_jobs_by_api(spark: SparkSession, data_dir: str, settings: Settings = EX
     )
 
 
-def build_api_requests(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def build_api_requests(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Fill the outbox with the JSON create-job request of every flagged job."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     warehouse.run(posting.queue_requests, settings)
     return warehouse.read("api_outbox")
 
 
-def parse_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_api_responses(spark: SparkSession, data: Data) -> DataFrame:
     """Every answer of the board's API as a success with its posting or a failure with its cause."""
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = read_table(spark, data, "api_responses")
     return board_api.classify_responses(responses).drop("received_at")
 
 
-def stamp_sync(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def stamp_sync(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Stamp the postings that the board knows as synced, and report the others."""
-    synced = trial_warehouse(spark, data_dir).run(posting.sync_statuses, settings)
+    synced = trial_warehouse(spark, data).run(posting.sync_statuses, settings)
     return synced.select("posting_id", "job_id", "status", "success", "message", "last_sync_date")
 
 
-def enrich_postings(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def enrich_postings(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Fill every ledger row with its job's details, location, salary text and application link."""
-    enriched = trial_warehouse(spark, data_dir).run(posting.enrich_postings, settings)
+    enriched = trial_warehouse(spark, data).run(posting.enrich_postings, settings)
     return enriched.select("posting_id", "job_id", *ledger.DETAILS)
 
 
-def backfill_board_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_board_job_ids(spark: SparkSession, data: Data) -> DataFrame:
     """Copy the board's job ids from the ledger onto the jobs table."""
-    jobs = trial_warehouse(spark, data_dir).run(posting.backfill_board_ids)
+    jobs = trial_warehouse(spark, data).run(posting.backfill_board_ids)
     return jobs.select("job_id", "board_job_id", "changed")
 
 
-def posting_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_status(spark: SparkSession, data: Data) -> DataFrame:
     """Whether and how each job is posted, and which jobs still await posting."""
-    return ledger.posting_status(*read_tables(spark, data_dir, "jobs", "postings"))
+    return ledger.posting_status(*read_tables(spark, data, "jobs", "postings"))
 
 
-def audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_ledger(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger rows that break a rule, such as orphans or live ads for closed jobs."""
-    return ledger.audit(*read_tables(spark, data_dir, "postings", "jobs"))
+    return ledger.audit(*read_tables(spark, data, "postings", "jobs"))
 
 
-def posting_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def posting_failure_causes(spark: SparkSession, data: Data) -> DataFrame:
     """Failed postings by publishing method and cause, to show what to fix first."""
-    return posting_health.failure_causes(read_table(spark, data_dir, "postings"))
+    return posting_health.failure_causes(read_table(spark, data, "postings"))
 
 
-def daily_monitor(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def daily_monitor(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The daily health check: alert about the last 24 hours' failures, and rebuild the feed."""
-    entry = monitor.run_daily_monitor(trial_warehouse(spark, data_dir), settings)
+    entry = monitor.run_daily_monitor(trial_warehouse(spark, data), settings)
     return entry.select("failed_count", "alert", "message", "feed_jobs")
 
 
 def daily_recruiting_run(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """The day's work from job saves to the CSV report, with the row count of each stage."""
-    return daily_run.run_day(trial_warehouse(spark, data_dir), settings)
+    return daily_run.run_day(trial_warehouse(spark, data), settings)

@@ -8,59 +8,58 @@ from pyspark.sql import functions as F
 from hireloom.models import forecast, recommender
 from hireloom.operators.tallies import tally
 from hireloom.plans import campaigns, learning
-from hireloom.queries.common import EXAMPLE, read_tables, trial_warehouse
+from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import Settings
-from hireloom.sources.tables import read_table
 
 
 def score_candidates(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, held_out_days: int = 16
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE, held_out_days: int = 16
 ) -> DataFrame:
     """How likely each new application is to be accepted, learned from past decisions."""
     cutoff = settings.days_ago(held_out_days)
-    return trial_warehouse(spark, data_dir).run(learning.train_candidate_score, cutoff).drop("label")
+    return trial_warehouse(spark, data).run(learning.train_candidate_score, cutoff).drop("label")
 
 
 def predict_job_demand(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, held_out_days: int = 21
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE, held_out_days: int = 21
 ) -> DataFrame:
     """How many applications each new ad will draw in its first week."""
     cutoff = settings.days_ago(held_out_days)
-    return trial_warehouse(spark, data_dir).run(learning.train_job_demand, settings, cutoff)
+    return trial_warehouse(spark, data).run(learning.train_job_demand, settings, cutoff)
 
 
 def predict_job_category(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, held_out_days: int = 16
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE, held_out_days: int = 16
 ) -> DataFrame:
     """The category of each new or unlabelled job, learned from the texts of earlier ads."""
     cutoff = settings.days_ago(held_out_days)
-    return trial_warehouse(spark, data_dir).run(learning.train_job_category, cutoff)
+    return trial_warehouse(spark, data).run(learning.train_job_category, cutoff)
 
 
 def forecast_applications(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, held_out_days: int = 14
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE, held_out_days: int = 14
 ) -> DataFrame:
     """Two weeks of daily applications per source, from their trend and weekly rhythm."""
-    counts = tally(read_table(spark, data_dir, "applicants"), settings.board)
+    counts = tally(read_table(spark, data, "applicants"), settings.board)
     return forecast.forecast_applications(counts, settings.days_ago(held_out_days).date())
 
 
 def recommend_jobs(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, held_out_days: int = 7
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE, held_out_days: int = 7
 ) -> DataFrame:
     """Five of the last 30 days' open jobs to suggest to each known candidate."""
-    applicants, jobs = read_tables(spark, data_dir, "applicants", "jobs")
+    applicants, jobs = read_tables(spark, data, "applicants", "jobs")
     cutoff = settings.days_ago(held_out_days)
     is_recent = settings.report_range().holds("creation") & (F.col("creation") < cutoff)
     eligible = jobs.where(is_recent & (F.col("status") == "Open"))
     return recommender.recommend(applicants, jobs, eligible, cutoff)
 
 
-def ad_word_lifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_word_lifts(spark: SparkSession, data: Data) -> DataFrame:
     """What each word of a title or description does to applications, pooled over all A/B tests."""
-    return trial_warehouse(spark, data_dir).run(campaigns.learn_wording)
+    return trial_warehouse(spark, data).run(campaigns.learn_wording)
 
 
-def ad_wording_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_wording_effects(spark: SparkSession, data: Data) -> DataFrame:
     """Words to add to or drop from each open job's ad, with the effect that A/B tests showed."""
-    return trial_warehouse(spark, data_dir).run(campaigns.suggest_wording)
+    return trial_warehouse(spark, data).run(campaigns.suggest_wording)

@@ -8,28 +8,34 @@ from hireloom.operators import application_report, breakdowns, posting_health
 from hireloom.operators.application_report import ApplicationFilter
 from hireloom.operators.tallies import tally
 from hireloom.plans import reports
-from hireloom.queries.common import EXAMPLE, EXAMPLE_COMPANY, read_tables, trial_warehouse
+from hireloom.queries.common import (
+    EXAMPLE,
+    EXAMPLE_COMPANY,
+    Data,
+    read_table,
+    read_tables,
+    trial_warehouse,
+)
 from hireloom.settings import ALL_TIME, DateRange, Settings
 from hireloom.sources.csv_files import read_csv
-from hireloom.sources.tables import read_table
 
 
 def _tally(
-    spark: SparkSession, data_dir: str, settings: Settings, created: DateRange | None = None
+    spark: SparkSession, data: Data, settings: Settings, created: DateRange | None = None
 ) -> DataFrame:
     """The tally of the applicants in a range, by default the last 30 days."""
     in_range = (created or settings.report_range()).holds("creation")
-    return tally(read_table(spark, data_dir, "applicants").where(in_range), settings.board)
+    return tally(read_table(spark, data, "applicants").where(in_range), settings.board)
 
 
-def analytics_report(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def analytics_report(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The last 30 days' application report as lines of text: sources, top jobs, weekly trend."""
-    return trial_warehouse(spark, data_dir).run(reports.write_analytics_report, settings)
+    return trial_warehouse(spark, data).run(reports.write_analytics_report, settings)
 
 
 def filter_applications(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     settings: Settings = EXAMPLE,
     created: DateRange | None = None,
     company: str | None = EXAMPLE_COMPANY,
@@ -38,113 +44,105 @@ def filter_applications(
 ) -> DataFrame:
     """The applications behind a report, by date range, company, job and source."""
     wanted = ApplicationFilter(created or settings.report_range(), company, job_id, source)
-    applicants, jobs = read_tables(spark, data_dir, "applicants", "jobs")
+    applicants, jobs = read_tables(spark, data, "applicants", "jobs")
     found = application_report.filter_applications(applicants, jobs, wanted)
     return found.select("applicant_id", "applicant_name", "job_id", "source", "creation")
 
 
-def application_kpis(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def application_kpis(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The last 30 days' key figures: volume, the board's share and mean days to apply."""
-    counts, jobs = _tally(spark, data_dir, settings), read_table(spark, data_dir, "jobs")
+    counts, jobs = _tally(spark, data, settings), read_table(spark, data, "jobs")
     return application_report.key_figures(counts, jobs).drop("sources")
 
 
 def company_recommendations(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """The report's advice for every company's last 30 days."""
-    counts, jobs = _tally(spark, data_dir, settings), read_table(spark, data_dir, "jobs")
+    counts, jobs = _tally(spark, data, settings), read_table(spark, data, "jobs")
     figures = application_report.company_figures(counts, jobs)
     return application_report.recommendations(figures, "company")
 
 
-def source_breakdown(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def source_breakdown(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The last 30 days' applications by source, with each source's share."""
-    return application_report.source_breakdown(_tally(spark, data_dir, settings))
+    return application_report.source_breakdown(_tally(spark, data, settings))
 
 
-def top_jobs(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def top_jobs(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The ten jobs opened in the last 30 days that drew the most applications."""
-    counts, jobs = _tally(spark, data_dir, settings), read_table(spark, data_dir, "jobs")
+    counts, jobs = _tally(spark, data, settings), read_table(spark, data, "jobs")
     return application_report.top_jobs(counts, jobs, settings.report_range())
 
 
 def top_jobs_per_company(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Every company's ten new jobs with the most applications."""
-    counts, jobs = _tally(spark, data_dir, settings), read_table(spark, data_dir, "jobs")
+    counts, jobs = _tally(spark, data, settings), read_table(spark, data, "jobs")
     return application_report.top_jobs_per_company(counts, jobs, settings.report_range())
 
 
-def weekly_trend(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def weekly_trend(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Applications and the board's share week by week over the whole history."""
-    return application_report.weekly_trend(_tally(spark, data_dir, settings, ALL_TIME))
+    return application_report.weekly_trend(_tally(spark, data, settings, ALL_TIME))
 
 
-def application_cube(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def application_cube(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Application figures for every combination of company, source and week, with subtotals."""
-    return trial_warehouse(spark, data_dir).run(reports.write_application_cube, settings)
+    return trial_warehouse(spark, data).run(reports.write_application_cube, settings)
 
 
-def hiring_funnel(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def hiring_funnel(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Per company, how many jobs get from flagged to published, applied for and filled."""
-    tables = read_tables(spark, data_dir, "jobs", "postings", "applicants")
+    tables = read_tables(spark, data, "jobs", "postings", "applicants")
     return breakdowns.hiring_funnel(*tables, settings.board)
 
 
 def location_performance(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Job locations compared by the applications that their jobs draw."""
-    counts = _tally(spark, data_dir, settings, ALL_TIME)
-    return breakdowns.location_performance(counts, read_table(spark, data_dir, "jobs"))
+    counts = _tally(spark, data, settings, ALL_TIME)
+    return breakdowns.location_performance(counts, read_table(spark, data, "jobs"))
 
 
 def peak_application_hours(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """The hours of the week in which candidates apply, for timing new ads."""
-    return breakdowns.peak_hours(read_table(spark, data_dir, "applicants"), settings.board)
+    return breakdowns.peak_hours(read_table(spark, data, "applicants"), settings.board)
 
 
-def application_cohorts(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def application_cohorts(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """How applications build up in the weeks after jobs open, per weekly cohort of jobs."""
-    counts = _tally(spark, data_dir, settings, ALL_TIME)
-    return breakdowns.application_cohorts(counts, read_table(spark, data_dir, "jobs"))
+    counts = _tally(spark, data, settings, ALL_TIME)
+    return breakdowns.application_cohorts(counts, read_table(spark, data, "jobs"))
 
 
-def posting_dashboard(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def posting_dashboard(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The health of the last 30 days' postings, overall and for every company."""
-    return trial_warehouse(spark, data_dir).run(reports.write_posting_dashboard, settings)
+    return trial_warehouse(spark, data).run(reports.write_posting_dashboard, settings)
 
 
-def daily_activity(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def daily_activity(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The last seven days' postings per day, as posted, failed or pending."""
     since = settings.days_ago(posting_health.ACTIVITY_DAYS)
-    return posting_health.daily_activity(read_table(spark, data_dir, "postings"), since)
+    return posting_health.daily_activity(read_table(spark, data, "postings"), since)
 
 
-def integration_stats(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def integration_stats(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """All-time totals: live, failed and all postings, and applicants from the board."""
-    return trial_warehouse(spark, data_dir).run(reports.write_integration_stats, settings)
+    return trial_warehouse(spark, data).run(reports.write_integration_stats, settings)
 
 
-def recent_activity(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def recent_activity(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The five newest postings and the five newest applicants from the board."""
-    postings, applicants = read_tables(spark, data_dir, "postings", "applicants")
+    postings, applicants = read_tables(spark, data, "postings", "applicants")
     return posting_health.recent_activity(postings, applicants, settings.board)
 
 
-def export_report_csv(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def export_report_csv(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Export recent jobs with their postings and application counts as CSV, and read it back."""
-    export = trial_warehouse(spark, data_dir).run(reports.export_integration_report, settings)
+    export = trial_warehouse(spark, data).run(reports.export_integration_report, settings)
     return read_csv(spark, export.folder, export.schema)

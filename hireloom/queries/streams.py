@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from hireloom.operators.intake import ACCEPTED, DUPLICATE
 from hireloom.operators.joins import skew_join
 from hireloom.plans.intake import OUTCOME_SCHEMA
-from hireloom.queries.common import EXAMPLE, trial_warehouse
+from hireloom.queries.common import EXAMPLE, Data, trial_warehouse
 from hireloom.settings import Settings
 from hireloom.streaming import applications, campaigns, postings
 
 
-def stream_applications(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def stream_applications(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Take in applications continuously; gives each job's accepted and duplicate events."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     applications.take_in_applications(warehouse, settings).awaitTermination()
     outcomes = warehouse.snapshot().read_or_empty("intake_outcomes", OUTCOME_SCHEMA)
     return (
@@ -31,26 +29,24 @@ def stream_applications(
 
 
 def stream_application_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Keep live application counts per job and day."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     applications.count_applications(warehouse, settings).awaitTermination()
     return warehouse.snapshot().read_or_empty("application_counts", applications.COUNT_SCHEMA)
 
 
-def stream_attach_resumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_attach_resumes(spark: SparkSession, data: Data) -> DataFrame:
     """Pair applications with their resume downloads as both arrive, whichever comes first."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     applications.attach_resumes(warehouse).awaitTermination()
     return warehouse.snapshot().read_or_empty("resume_attachments", applications.ATTACHMENT_SCHEMA)
 
 
-def stream_job_postings(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
-) -> DataFrame:
+def stream_job_postings(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Post each flagged job once as its saves arrive; gives the new postings with their save."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     postings.post_saved_jobs(warehouse, settings).awaitTermination()
     tables = warehouse.snapshot()
     triggers = tables.read_or_empty("posting_triggers", postings.TRIGGER_SCHEMA)
@@ -59,9 +55,9 @@ def stream_job_postings(
     )
 
 
-def stream_settle_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_settle_postings(spark: SparkSession, data: Data) -> DataFrame:
     """Move waiting API postings to Posted or Error as the board's responses arrive."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     postings.settle_postings(warehouse).awaitTermination()
     return postings.watched_postings(warehouse.snapshot()).select(
         "posting_id",
@@ -74,24 +70,24 @@ def stream_settle_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Watch new ledger rows, and keep one alert for each day on which postings failed."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     postings.alert_on_failures(warehouse).awaitTermination()
     return warehouse.snapshot().read_or_empty("failure_alerts", postings.ALERT_SCHEMA)
 
 
-def stream_campaign_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_campaign_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """Trigger a start or an evaluation whenever a campaign becomes Active or Completed."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     campaigns.follow_transitions(warehouse).awaitTermination()
     return warehouse.snapshot().read_or_empty("campaign_actions", campaigns.ACTION_SCHEMA)
 
 
 def stream_campaign_lifecycle(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Drive A/B tests from saves and applications; gives where each campaign has got to."""
-    warehouse = trial_warehouse(spark, data_dir)
+    warehouse = trial_warehouse(spark, data)
     campaigns.run_lifecycle(warehouse, settings).awaitTermination()
     return campaigns.lifecycle_overview(warehouse.snapshot())

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import job_changes
 from hireloom.plans import vacancies
-from hireloom.queries.common import EXAMPLE, read_tables, trial_warehouse
+from hireloom.queries.common import EXAMPLE, Data, read_tables, trial_warehouse
 from hireloom.settings import Settings
 
 
-def merge_job_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_job_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Upsert the saves into the jobs table, so that late and repeated ones undo nothing newer."""
-    merged = trial_warehouse(spark, data_dir).run(vacancies.merge_job_changes)
+    merged = trial_warehouse(spark, data).run(vacancies.merge_job_changes)
     return merged.select(
         "job_id",
         "action",
@@ -29,14 +29,14 @@ def merge_job_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def job_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_status_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each job's history of status and posting flag as validity periods."""
-    return trial_warehouse(spark, data_dir).run(vacancies.build_status_history)
+    return trial_warehouse(spark, data).run(vacancies.build_status_history)
 
 
 def applications_by_job_state(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Applications by the status their job had at the time, to find ads that outlive their job."""
-    applicants, changes = read_tables(spark, data_dir, "applicants", "record_changes")
+    applicants, changes = read_tables(spark, data, "applicants", "record_changes")
     return job_changes.applications_by_job_state(applicants, changes, settings.board)

@@ -6,7 +6,10 @@ Null and empty text are both an empty field, and both are read as null.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from hireloom.functions.text import empty_to_null
 from hireloom.session import prepare_session
 
 UNREADABLE = "unreadable_record"
@@ -14,6 +17,10 @@ UNREADABLE = "unreadable_record"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left to its default, this is NUL, which the reader then drops from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    # If Spark took CR LF for the line ending, it would turn it into LF inside quoted text too.
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -34,11 +41,28 @@ def read_csv(
     """Read CSV files whose header must name the schema's columns, in order.
 
     A record that doesn't fit the schema fails the read, unless `keep_unreadable` asks for its raw
-    text in the further column `UNREADABLE`. Since fields may span lines, each file is read by one
-    task: deliver large inputs as many files.
+    text in the further column `UNREADABLE`. Lines end in LF, or in all files in CR LF. Since fields
+    may span lines, each file is read by one task: deliver large inputs as many files.
     """
     reader = prepare_session(spark).read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    *leading, last = StructType.fromDDL(schema)
+    ends_in_cr = reader.csv(path).columns[-1:] == [f"{last.name}\r"]
+    stored_last = StructField(f"{last.name}\r", StringType()) if ends_in_cr else last
+    stored = StructType([*leading, stored_last])
     if keep_unreadable:
-        schema = f"{schema}, {UNREADABLE} string"
-        return reader.csv(path, schema, columnNameOfCorruptRecord=UNREADABLE)
-    return reader.csv(path, schema, mode="FAILFAST")
+        stored = stored.add(UNREADABLE, "string")
+        rows = reader.csv(path, stored, columnNameOfCorruptRecord=UNREADABLE)
+    else:
+        rows = reader.csv(path, stored, mode="FAILFAST")
+    rows = rows.withColumnRenamed(stored_last.name, last.name)
+    return _drop_cr(rows, last) if ends_in_cr else rows
+
+
+def _drop_cr(rows: DataFrame, last: StructField) -> DataFrame:
+    """Take the CR of a line ending off the last column, and only then give that its type."""
+    raw = empty_to_null(F.regexp_replace(last.name, r"\r\z", ""))
+    if UNREADABLE not in rows.columns:
+        return rows.withColumn(last.name, raw.cast(last.dataType))
+    typed = raw.try_cast(last.dataType)
+    unreadable = F.coalesce(UNREADABLE, F.when(typed.isNull(), raw))
+    return rows.withColumns({last.name: typed, UNREADABLE: unreadable})

@@ -112,7 +112,7 @@ def _incomplete_files(spark: SparkSession, paths: list[str], columns: list[str])
     if len(paths) < 2:
         return []
 
-    @F.udf("array<string>")
+    @F.udf("array<string>", useArrow=True)
     def stored_columns(path: str) -> list[str]:
         return pq.read_schema(path.replace("s3a://", "s3://", 1)).names
 

@@ -236,7 +236,7 @@ class Warehouse:
         self.root = files.qualified(spark, str(root))
         self.source = files.qualified(spark, str(source))
         self._log = f"{self.root}/_versions"
-        self._origin = (0, Version())
+        self._origin = Version()
 
     def snapshot(self) -> Snapshot:
         """The latest version, unaffected by whatever is published afterwards."""
@@ -272,12 +272,19 @@ class Warehouse:
         number, before = self._latest()
         draft = copy(self)
         draft._log = f"{self.root}/_drafts/{name}-from-{number}"
-        draft._origin = (0, before)
+        draft._origin = before
         yield draft
         after = draft._latest()[1]
         if after != before:
             self._publish(number + 1, after)
 
+    def fork(self, root: str) -> Warehouse:
+        """A throwaway warehouse whose input tables start as this one has them now."""
+        tables = self._latest()[1].tables
+        fork = Warehouse(self.spark, root, self.source)
+        fork._origin = Version({name: tables[name] for name in tables.keys() & TABLES.keys()})
+        return fork
+
     def superseded_folders(self, name: str) -> list[str]:
         """Folders of a table that the latest version doesn't use, for storage clean-up.
 
@@ -291,7 +298,7 @@ class Warehouse:
     def _latest(self) -> tuple[int, Version]:
         number = files.count(self.spark, f"{self._log}/v*.json")
         if number == 0:
-            return self._origin
+            return 0, self._origin
         stored = json.loads(files.first_line(self.spark, self._version_file(number)))
         tables = {name: Table(**table) for name, table in stored["tables"].items()}
         return number, Version(tables, stored["marks"])

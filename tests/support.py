@@ -1,5 +1,6 @@
 """Helpers that build small input tables and compare results."""
 
+import csv
 import hashlib
 import hmac
 import json
@@ -135,8 +136,11 @@ class Deployment:
             path = Path(self.source) / f"{name}.parquet" / f"delivery-{number}.parquet"
             path.parent.mkdir(parents=True, exist_ok=True)
             table = records if isinstance(records, pa.Table) else arrow_table(name, records)
-            pq.write_table(table, path)
-            os.utime(path, (MID_JANUARY.timestamp() + number,) * 2)
+            # A running stream must never see half a file.
+            unfinished = path.with_name(f"_{path.name}")
+            pq.write_table(table, unfinished)
+            os.utime(unfinished, (MID_JANUARY.timestamp() + number,) * 2)
+            unfinished.rename(path)
         return self
 
     def run(self, plan, *args, **kwargs):
@@ -153,6 +157,15 @@ def local_path(uri):
     return Path(uri.removeprefix("file:"))
 
 
+def read_csv_folder(uri):
+    """The records of a folder's CSV files in name order, as Python's own reader sees them."""
+    found = []
+    for path in sorted(local_path(uri).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            found.extend(csv.DictReader(file, strict=True))
+    return found
+
+
 def records(source):
     """The rows of a DataFrame, an Arrow table or a Parquet path as dicts; timestamps are in UTC."""
     if isinstance(source, str):
