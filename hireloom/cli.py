@@ -102,13 +102,10 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+_FILTERS = ("company", "department", "status", "job_id", "source")
 # Options that go to the parameter of the same name: their type and their help.
 _PASSED_ON = {
-    "company": (str, "only this company"),
-    "department": (str, "only this department"),
-    "status": (str, "only this status"),
-    "job_id": (str, "only this job"),
-    "source": (str, "only applications from this source"),
+    **{name: (str, f"only rows with this {name}") for name in _FILTERS},
     "limit": (int, "how many jobs to pick"),
     "path": (str, "the files to load or import"),
     "cutoff": (_instant, "train on what was known before this time"),
@@ -134,7 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
         add("--warehouse", required=name != "query", help="the folder for all that jobs write")
         add("--master", help="the Spark master, unless spark-submit sets it")
         if name != "stream":
-            add("--output", help="write the result to this new Parquet folder instead of showing it")
+            add("--output", help="a new Parquet folder for the result, instead of showing it")
         if name != "show":
             add("--settings", type=Path, required=name != "query", help="a TOML file of settings")
             add("--as-of", type=_instant, help="the run's time; else the file's, else now")
@@ -167,7 +164,9 @@ def _arguments(spark: SparkSession, work: Callable, options: Mapping[str, Any])
     """The keyword arguments that the options stand for. Exits if they don't fit the function."""
     parameters = inspect.signature(work).parameters
     settings = load_settings(options["settings"], options["as_of"])
-    given = {name: options[name] for name in _PASSED_ON if options.get(name) is not None}
+    # A filter that isn't given is off, whatever example value a query has for it.
+    given = dict.fromkeys(parameters.keys() & {*_FILTERS, "created"})
+    given |= {name: options[name] for name in _PASSED_ON if options.get(name) is not None}
     if "settings" in parameters:
         given["settings"] = settings
     if "pace" in parameters:

@@ -21,7 +21,8 @@ CDATA_OPEN, CDATA_CLOSE = "<![CDATA[", "]]>"
 
 def element(name: str) -> Column:
     """The column of that name as an XML element; null where the value is null."""
-    content = F.regexp_replace(name, FORBIDDEN, "")
+    # One range rules out nearly every character, at half the cost of trying the whole list.
+    content = F.regexp_replace(name, rf"[^ -\uFFFD](?<={FORBIDDEN})", "")
     for character, escape in ESCAPES.items():
         content = F.replace(content, F.lit(character), F.lit(escape))
     return F.concat(F.lit(f"<{name}>"), content, F.lit(f"</{name}>"))
@@ -38,6 +39,11 @@ def strip_white_space(column: Column) -> Column:
     return F.btrim(column, F.lit(WHITE_SPACE))
 
 
+def without_layout(column: Column) -> Column:
+    """The text without white space and control characters, which feeds alter; null is empty."""
+    return F.regexp_replace(F.coalesce(column, F.lit("")), r"[\x00- \uFFFE\uFFFF]+", "")
+
+
 def unwrap_cdata(column: Column) -> Column:
     """Remove CDATA markers that a publisher escaped, and so made part of the text."""
     wrapped = column.startswith(CDATA_OPEN) & column.endswith(CDATA_CLOSE)

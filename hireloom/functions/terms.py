@@ -9,6 +9,7 @@ from hireloom.functions.text import as_column, empty_to_null, or_else, text
 
 UNKNOWN = "Unknown"
 UNKNOWN_ERROR = "Unknown error"
+FULL_TIME = "Full-time"
 HTTP_OK = 200
 
 JOB_STATUSES = ("Open", "Closed", "On Hold")

@@ -12,9 +12,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hireloom.functions.text import is_filled, or_else, words
+from hireloom.functions.text import is_filled, or_else
 from hireloom.models.features import facts, hasher, magnitude
 from hireloom.operators.joins import skew_join
+from hireloom.sources.tables import spread
 
 FEATURES = 1 << 12
 # Scores are put in this many bins to measure the area under the ROC curve without sorting them.
@@ -24,12 +25,7 @@ SCORE_BINS = 10_000
 def examples(applicants: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per applicant: `creation`, the feature `tokens`, and the `label` (null until decided)."""
     job_facts = ("designation", "department", "employment_type", "experience")
-    ads = jobs.select(
-        "job_id",
-        *job_facts,
-        F.col("creation").alias("opened"),
-        F.array_distinct(words("description")).alias("ad_words"),
-    )
+    ads = jobs.select("job_id", *job_facts, F.col("creation").alias("opened"))
     tokens = facts(
         "source",
         *job_facts,
@@ -37,10 +33,9 @@ def examples(applicants: DataFrame, jobs: DataFrame) -> DataFrame:
         phone=is_filled("phone"),
         days_open=magnitude(F.datediff("creation", "opened")),
         letter_length=magnitude(F.length("cover_letter")),
-        words_of_the_ad=magnitude(F.size(F.array_intersect(words("cover_letter"), "ad_words"))),
     )
     label = F.when(F.col("status") == "Accepted", 1.0).when(F.col("status") == "Rejected", 0.0)
-    return skew_join(applicants, ads, ["job_id"], "left").select(
+    return skew_join(spread(applicants), ads, ["job_id"], "left").select(
         "applicant_id", "creation", tokens.alias("tokens"), label.alias("label")
     )
 
@@ -50,8 +45,10 @@ def train(past: DataFrame) -> PipelineModel | None:
     decided = past.where(F.col("label").isNotNull())
     if not decided.agg(F.min("label") < F.max("label")).first()[0]:
         return None
-    regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hasher(FEATURES), regression]).fit(decided)
+    # All features are categories, so the iterations need only each kind of example and its count.
+    kinds = decided.groupBy("tokens", "label").count()
+    regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=30, tol=1e-4)
+    return Pipeline(stages=[hasher(FEATURES), regression]).fit(kinds)
 
 
 def predict(model: PipelineModel | None, new: DataFrame) -> DataFrame:

@@ -19,7 +19,9 @@ FITTED_DAYS = 42
 RHYTHM_PRIOR = 20
 
 
-def forecast_applications(counts: DataFrame, first_day: date, days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_applications(
+    counts: DataFrame, first_day: date, days: int = HORIZON_DAYS
+) -> DataFrame:
     """The `forecast` and `actual` applications per source and day from `first_day` on.
 
     Only the tally's days before `first_day` are learned from, and only their sources are forecast.

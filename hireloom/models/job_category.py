@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.text import is_filled
 from hireloom.models.features import hasher, word_tokens
+from hireloom.sources.tables import spread
 
 FEATURES = 1 << 13
 # The model has a weight per feature and category, and every task holds it: at most 128 MB.
@@ -20,7 +21,7 @@ MAX_CATEGORIES = 2_000
 def examples(jobs: DataFrame) -> DataFrame:
     """Per job: `creation`, its own `designation`, and the words of title and text as `tokens`."""
     tokens = F.concat(word_tokens("job_title"), word_tokens("description"))
-    return jobs.select("job_id", "creation", "designation", tokens.alias("tokens"))
+    return spread(jobs).select("job_id", "creation", "designation", tokens.alias("tokens"))
 
 
 def train(past: DataFrame) -> PipelineModel | None:

@@ -49,7 +49,7 @@ def recommend(
     now: datetime,
     limit: int = SUGGESTIONS,
 ) -> DataFrame:
-    """For each candidate who applied before `now`, the best `eligible` jobs that are new to them."""
+    """For everybody who applied before `now`, the best `eligible` jobs that are new to them."""
     past = applicants.where(F.col("creation") < now).select(email_key(), "job_id").dropna()
     history = materialize(
         skew_join(past.distinct(), jobs.select("job_id", _markets().alias("markets")), ["job_id"])
@@ -101,32 +101,36 @@ def _charts(eligible: DataFrame, history: DataFrame, now: datetime) -> DataFrame
 def _next_ranks(history: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
     """Per candidate and market: their `affinity`, and the best ranks of jobs that are new to them.
 
-    Somebody who applied to n of a market's jobs finds those among its first n + `limit` ranks.
-    Each such rank is also at most `limit` after the top or after a job they applied to, so ranks
-    are generated from single applications, and a mass applier's work spreads like anybody's.
+    For most those are simply the first `limit`. Somebody who applied to n of a market's jobs finds
+    them among its first n + `limit`, each at most `limit` after the top or after a job they applied
+    to. So ranks are generated from single applications, and a mass applier's work is spread too.
     """
     key = ["email_key", "market"]
-    visits = history.select("email_key", "job_id", F.inline("markets"))
-    visits = skew_join(visits, charts, ["market", "job_id"], "left")
     applications = history.groupBy("email_key").agg(F.count("*").alias("applications"))
-    interests = visits.groupBy(*key, "weight").agg(
-        F.count("*").alias("visits"), (F.count("rank") + limit).alias("last_rank")
+    visits = skew_join(history, applications, ["email_key"]).select(
+        "email_key", "applications", "job_id", F.inline("markets")
     )
-    affinity = F.col("weight") * F.col("visits") / F.col("applications")
     interests = materialize(
-        skew_join(interests, applications, ["email_key"]).select(
-            *key, affinity.alias("affinity"), "last_rank"
+        skew_join(visits, charts, ["market", "job_id"], "left")
+        .groupBy(*key)
+        .agg(
+            (F.max("weight") * F.count("*") / F.max("applications")).alias("affinity"),
+            (F.count_if(F.col("rank") <= limit) > 0).alias("knows_the_best"),
+            (F.count("rank") + limit).alias("last_rank"),
         )
     )
+    best_ranks = F.sequence(F.lit(1).cast("bigint"), F.lit(limit))
+    plain = interests.where(~F.col("knows_the_best")).withColumn("rank", F.explode(best_ranks))
 
-    taken = skew_join(visits.select(*key, "rank").dropna(), interests, key)
-    starts = taken.where(F.col("rank") <= F.col("last_rank")).unionByName(
-        interests.withColumn("rank", F.lit(0))
-    )
+    informed = interests.where("knows_the_best")
+    applied = skew_join(history, charts, ["job_id"]).select(*key, "rank")
+    taken = skew_join(applied, informed, key).where(F.col("rank") <= F.col("last_rank"))
     reach = F.sequence("rank", F.least(F.col("rank") + limit, "last_rank"))
-    return (
-        starts.select(*key, "affinity", F.posexplode(reach).alias("steps", "rank"))
+    beyond_taken = (
+        taken.unionByName(informed.withColumn("rank", F.lit(0)))
+        .select(*key, "affinity", F.posexplode(reach).alias("steps", "rank"))
         .groupBy(*key, "affinity", "rank")
         .agg(F.min("steps").alias("steps"))
         .where(F.col("steps") > 0)
     )
+    return plain.select(*key, "affinity", "rank").union(beyond_taken.drop("steps"))

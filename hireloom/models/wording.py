@@ -17,6 +17,7 @@ from hireloom.operators.campaigns import ARMS, arm_jobs
 from hireloom.operators.joins import skew_join
 from hireloom.operators.ranking import first_per, top_per
 from hireloom.sources.scratch import materialize
+from hireloom.sources.tables import spread
 
 # Before any test, a word's effect on the log scale is taken to have this standard deviation.
 PRIOR_DEVIATION = 0.25
@@ -97,7 +98,7 @@ def suggestions(jobs: DataFrame, effects: DataFrame) -> DataFrame:
 
     A suggestion that isn't `significant` is an idea for the next test, not a finding.
     """
-    ads = _field_words(jobs, "job_id")
+    ads = _field_words(spread(jobs), "job_id")
     effects = effects.where(F.col("tests") >= MIN_TESTS)
     helpful = effects.where(F.col("z_score") >= PROMISING_Z_SCORE)
     shortlists = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.terms import email_key
 from hireloom.functions.text import or_else
 from hireloom.operators.joins import skew_join
+from hireloom.sources.scratch import materialize
 
 # The columns that identify a person. Reports use none of them.
 PERSONAL_COLUMNS = (
@@ -24,13 +25,14 @@ PERSONAL_COLUMNS = (
 )
 
 
-def find_duplicates(applicants: DataFrame) -> DataFrame:
-    """Per applicant: the first application of the same candidate to the same job, and their count.
+def mark_duplicates(applicants: DataFrame) -> DataFrame:
+    """Add `kept_applicant_id`, `is_duplicate` and `group_size`.
 
-    Rows without a job or an address are never duplicates.
+    A group is the applications of one candidate to one job, and its first is kept. Rows without a
+    job or an address are never duplicates.
     """
     key = ["job_id", "email_key"]
-    keyed = applicants.select("applicant_id", "creation", "job_id", email_key())
+    keyed = applicants.select("*", email_key())
     repeated = (
         keyed.dropna(subset=key)
         .groupBy(*key)
@@ -38,8 +40,9 @@ def find_duplicates(applicants: DataFrame) -> DataFrame:
         .where(F.col("size") > 1)
     )
     kept = F.coalesce("first.applicant_id", "applicant_id")
-    return skew_join(keyed, repeated, key, "left").select(
-        "applicant_id",
+    # Once its size is known, a short list of groups is broadcast and no applicant is shuffled.
+    return skew_join(keyed, materialize(repeated), key, "left").select(
+        *applicants.columns,
         kept.alias("kept_applicant_id"),
         (kept != F.col("applicant_id")).alias("is_duplicate"),
         or_else("size", 1).alias("group_size"),

@@ -12,8 +12,10 @@ from hireloom.functions.numbers import fixed_point, percent, total
 from hireloom.functions.text import text
 from hireloom.operators.joins import skew_join
 from hireloom.operators.ranking import top, top_per
+from hireloom.operators.sequences import row_number, with_running
 from hireloom.operators.tallies import COUNTS, WAITS, mean_wait, sum_by, with_waits
 from hireloom.settings import ALL_TIME, DateRange
+from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import scan
 
 TOP_JOBS = 10
@@ -104,13 +106,14 @@ def recommendations(figures: DataFrame, *by: str) -> DataFrame:
 
 
 def source_breakdown(counts: DataFrame) -> DataFrame:
-    """Applications per source, with their share and rank. The windows see one row per source."""
-    everything = F.sum("applications").over(Window.partitionBy())
-    return sum_by(counts, "source").select(
+    """Applications per source, with their share and rank. Sources are free text, so any number."""
+    sources = materialize(sum_by(counts.drop("board_applications"), "source"))
+    ordered = sources.withColumns({"list": F.lit(0), "order": -F.col("applications")})
+    return with_running(ordered, ["list"], ["order", "source"], position=row_number()).select(
         "source",
         "applications",
-        percent("applications", everything).alias("percentage"),
-        F.row_number().over(Window.orderBy(F.desc("applications"), "source")).alias("position"),
+        percent("applications", sources.agg(F.sum("applications")).scalar()).alias("percentage"),
+        F.col("position").cast("int"),
     )
 
 
@@ -139,7 +142,8 @@ def top_jobs_per_company(
     counts: DataFrame, jobs: DataFrame, opened: DateRange, limit: int = TOP_JOBS
 ) -> DataFrame:
     """Each company's own top jobs, with their share of the applications to all its new jobs."""
-    counted = _new_jobs_with_counts(counts, jobs.where(F.col("company").isNotNull()), opened)
+    owned = jobs.select("job_id", "job_title", "company", "creation").dropna(subset="company")
+    counted = materialize(_new_jobs_with_counts(counts, owned, opened))
     totals = counted.groupBy("company").agg(F.sum("total_applications").alias("company_total"))
     best = top_per(counted, ["company"], [F.desc("total_applications"), "job_id"], limit)
     return best.join(totals, "company").select(

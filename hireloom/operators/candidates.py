@@ -21,7 +21,7 @@ MAX_OWN_JOBS = 50
 MIN_SHARED_CANDIDATES = 2
 RELATED_JOBS = 5
 
-_CONTACT = ["email_key", "phone_key"]
+_CONTACT = ("email", "phone")
 
 
 def identities(applicants: DataFrame) -> DataFrame:
@@ -31,51 +31,48 @@ def identities(applicants: DataFrame) -> DataFrame:
     number of `applications`. The graph has a node per address (or lone phone number) rather than
     per applicant, and holds only those that a phone number ties to another.
     """
-    digits = F.regexp_replace("phone", "[^0-9]", "")
+    digits = F.regexp_replace("phone", "[^0-9]+", "")
     keyed = applicants.select(
         "applicant_id",
-        or_else(email_key(), "").alias("email_key"),
-        F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits).otherwise("").alias("phone_key"),
+        text("email:", email_key()).alias("email"),
+        F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits).alias("phone"),
     )
-    contacts = materialize(
-        keyed.groupBy(*_CONTACT).agg(
-            F.min("applicant_id").alias("person_id"), F.count("*").alias("applications")
-        )
+    pairs = materialize(keyed.select(*_CONTACT).dropna(subset="phone").distinct())
+    agencies = materialize(
+        pairs.dropna()
+        .select(F.explode(F.array(*_CONTACT)).alias("contact"))
+        .groupBy("contact")
+        .count()
+        .where(F.col("count") > MAX_OWN_CONTACTS)
     )
-    linking = materialize(_linking_contacts(contacts))
 
-    # A number that isn't an agency's has at most MAX_OWN_CONTACTS + 1 rows here.
-    edges = linking.where("phone_links").select(
-        F.col("node").alias("left"),
-        F.min("node").over(Window.partitionBy("phone_key")).alias("right"),
+    # A number that isn't an agency's has at most MAX_OWN_CONTACTS + 1 rows in this window.
+    lowest = F.min("node").over(Window.partitionBy("phone"))
+    links = _without_agencies(pairs, agencies).dropna(subset="phone")
+    components = connected_components(links.select("node", lowest).toDF("left", "right"))
+
+    nodes = _without_agencies(keyed, agencies).select("applicant_id", "node")
+    labelled = materialize(
+        skew_join(nodes, materialize(components), ["node"], "left").select(
+            "applicant_id", F.coalesce("component", "node").alias("component")
+        )
     )
-    labelled = linking.join(materialize(connected_components(edges)), "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     persons = labelled.groupBy("component").agg(
-        F.min("person_id").alias("person_id"), total("applications")
+        F.min("applicant_id").alias("person_id"), F.count("*").alias("applications")
     )
-    owners = skew_join(labelled.select(*_CONTACT, "component"), persons, ["component"])
-    return skew_join(keyed, owners, _CONTACT, "left").select(
+    return skew_join(labelled, persons, ["component"], "left").select(
         "applicant_id",
         F.coalesce("person_id", "applicant_id").alias("person_id"),
         or_else("applications", 1).alias("applications"),
     )
 
 
-def _linking_contacts(contacts: DataFrame) -> DataFrame:
-    """The pairs of address and number with a key that isn't an agency's, and their graph `node`."""
-    complete = contacts.where((F.col("email_key") != "") & (F.col("phone_key") != ""))
-    marked = contacts
-    for kind in ("email", "phone"):
-        key = f"{kind}_key"
-        agencies = complete.groupBy(key).count().where(F.col("count") > MAX_OWN_CONTACTS)
-        links = (F.col(key) != "") & F.col("count").isNull()
-        marked = skew_join(marked, agencies, [key], "left")
-        marked = marked.withColumn(f"{kind}_links", links).drop("count")
-    node = F.when(F.col("email_links"), text("email:", F.col("email_key"))).when(
-        F.col("phone_links"), text("phone:", F.col("phone_key"))
-    )
-    return marked.withColumn("node", node).where(F.col("node").isNotNull())
+def _without_agencies(rows: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Set an agency's address or number to null, and add the graph `node` for what remains."""
+    for kind in _CONTACT:
+        joined = skew_join(rows, agencies.withColumnRenamed("contact", kind), [kind], "left")
+        rows = joined.withColumn(kind, F.when(F.col("count").isNull(), F.col(kind))).drop("count")
+    return rows.withColumn("node", F.coalesce(*_CONTACT))
 
 
 def source_attribution(applicants: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from hireloom.operators.joins import skew_join
 
 # Chi-square with one degree of freedom passes this value with a chance of 5%.
 CRITICAL_VALUE, CONFIDENCE = 3.84, 95.0
+# It passes this one with a chance of 0.1%, which keeps false alarms rare among many tests.
+MISMATCH_VALUE = 10.83
 # The views that an arm is taken to have where the board tracked none.
 ASSUMED_VIEWS = 100
 NO_WINNER = "No Significant Difference"
@@ -133,6 +135,27 @@ def conclude(results: DataFrame) -> DataFrame:
     )
 
 
+def traffic_check(campaigns: DataFrame) -> DataFrame:
+    """Whether each test's tracked views are divided as its `traffic_split` plans.
+
+    If they aren't, the arms weren't shown to like audiences, and their rates can't be compared.
+    Tests without tracked views, or with a split that gives an arm nothing, are left out.
+    """
+    a, b, planned = map(F.col, ("variant_a_views", "variant_b_views", "traffic_split"))
+    tracked = (a >= 0) & (b >= 0) & (F.greatest(a, b) > 0) & planned.between(1, 99)
+    return (
+        two_armed(campaigns)
+        .where(tracked)
+        .select(
+            "campaign_id",
+            planned.alias("planned_a_pct"),
+            percent(a, a.cast("double") + b).alias("actual_a_pct"),
+            chi_square(a, b, planned, 100 - planned).alias("chi_square"),
+        )
+        .withColumn("mismatch", F.col("chi_square") > MISMATCH_VALUE)
+    )
+
+
 def daily_significance(campaigns: DataFrame, applicants: DataFrame, until: date) -> DataFrame:
     """Each two-armed test's running totals and significance on every day up to `until`."""
     tests = two_armed(campaigns).withColumn("end_date", F.least("end_date", F.lit(until)))

@@ -7,13 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.markup import parse_document, strip_white_space, unwrap_cdata
-from hireloom.functions.terms import HTTP_OK, is_live
+from hireloom.functions.markup import (
+    parse_document,
+    strip_white_space,
+    unwrap_cdata,
+    without_layout,
+)
+from hireloom.functions.terms import FULL_TIME, HTTP_OK, is_live, job_location
 from hireloom.functions.text import empty_to_null, is_filled, or_else
+from hireloom.operators.joins import skew_join
 from hireloom.operators.ranking import last_per
 from hireloom.operators.sequences import greatest_before, with_running
 from hireloom.sources.feed_files import ENTRY_FIELDS, HEADER_FIELDS, REQUIRED_FIELDS, ROOT
 from hireloom.sources.scratch import materialize
+from hireloom.sources.tables import spread
 
 PARSED, MALFORMED, UNREACHABLE = "parsed", "malformed", "unreachable"
 _FETCH_ORDER = ("fetched_at", "feed_id")
@@ -28,7 +35,7 @@ def parse_feeds(feeds: DataFrame, fields: Sequence[str] = ENTRY_FIELDS) -> DataF
         .when(F.col("document").isNull(), MALFORMED)
         .otherwise(PARSED)
     )
-    return feeds.withColumn("document", document).withColumn("state", state)
+    return spread(feeds).withColumn("document", document).withColumn("state", state)
 
 
 def validate_feeds(feeds: DataFrame) -> DataFrame:
@@ -85,14 +92,16 @@ def listed_jobs(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _usable_fetches(feeds: DataFrame) -> DataFrame:
-    """The parsed fetches, each reduced to the `job_ids` of its entries."""
+def _usable(feeds: DataFrame, *fields: str) -> DataFrame:
+    reachable = feeds.where(F.col("status_code") == HTTP_OK)
+    return parse_feeds(reachable, fields).where(F.col("state") == PARSED)
+
+
+def _listed_ids(feeds: DataFrame) -> DataFrame:
+    """The usable fetches, each reduced to the `job_ids` of its entries."""
     ids = F.transform("document.items.referencenumber", strip_white_space)
-    return (
-        parse_feeds(feeds.where(F.col("status_code") == HTTP_OK), ["referencenumber"])
-        .where(F.col("state") == PARSED)
-        .select("feed_url", *_FETCH_ORDER, F.filter(ids, is_filled).alias("job_ids"))
-    )
+    job_ids = F.filter(ids, is_filled).alias("job_ids")
+    return _usable(feeds, "referencenumber").select("feed_url", *_FETCH_ORDER, job_ids)
 
 
 def reconcile(feeds: DataFrame, postings: DataFrame) -> DataFrame:
@@ -102,7 +111,7 @@ def reconcile(feeds: DataFrame, postings: DataFrame) -> DataFrame:
     and `unknown` is listed without ever having been posted.
     """
     listed = (
-        last_per(_usable_fetches(feeds), ["feed_url"], _FETCH_ORDER)
+        last_per(_listed_ids(feeds), ["feed_url"], _FETCH_ORDER)
         .select("feed_id", F.explode("job_ids").alias("job_id"))
         .groupBy("job_id")
         .agg(F.count("*").alias("entries"), F.count_distinct("feed_id").alias("feed_count"))
@@ -117,9 +126,50 @@ def reconcile(feeds: DataFrame, postings: DataFrame) -> DataFrame:
     return compared.select("job_id", verdict.alias("verdict"), *counts)
 
 
+def outdated_entries(feeds: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The entries of each URL's latest usable fetch that no longer say what their job says.
+
+    `outdated_fields` names the children that differ. Layout doesn't count, and texts are compared
+    by their hashes, so that no description is shuffled.
+    """
+    spellings = {
+        "title": [F.col("job_title")],
+        "company": [F.col("company")],
+        "city": [F.col("city"), job_location()],
+        "description": [F.col("description")],
+        "jobtype": [F.col("employment_type"), or_else("employment_type", FULL_TIME)],
+    }
+
+    def fingerprint(value: Column) -> Column:
+        return F.xxhash64(without_layout(value))
+
+    def summarize(entry: Column, index: Column) -> Column:
+        return F.struct(
+            (index + 1).alias("position"),
+            strip_white_space(entry["referencenumber"]).alias("job_id"),
+            *(fingerprint(unwrap_cdata(entry[name])).alias(name) for name in spellings),
+        )
+
+    fetches = _usable(feeds, "referencenumber", *spellings).select(
+        "feed_url", *_FETCH_ORDER, F.transform("document.items", summarize).alias("entries")
+    )
+    latest = last_per(fetches, ["feed_url"], _FETCH_ORDER)
+    accepted = (F.array(*map(fingerprint, spellings[name])).alias(name) for name in spellings)
+    current = jobs.select("job_id", F.struct(*accepted).alias("accepted"))
+    differing = (
+        F.when(~F.array_contains(F.col("accepted")[name], F.col(name)), name) for name in spellings
+    )
+    return (
+        skew_join(latest.select("feed_url", "feed_id", F.inline("entries")), current, ["job_id"])
+        .withColumn("outdated_fields", F.concat_ws(",", *differing))
+        .where(is_filled("outdated_fields"))
+        .select("feed_url", "feed_id", "position", "job_id", "outdated_fields")
+    )
+
+
 def changes(feeds: DataFrame) -> DataFrame:
     """The jobs `added` to or `removed` from each URL between one usable fetch and the next."""
-    fetches = materialize(_usable_fetches(feeds))
+    fetches = materialize(_listed_ids(feeds))
     chained = with_running(
         fetches, ["feed_url"], _FETCH_ORDER, before=greatest_before(F.struct(*_FETCH_ORDER))
     ).withColumn("previous_feed_id", F.col("before.feed_id"))

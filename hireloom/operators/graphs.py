@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = materialize(_proper_edges(edges))
     while not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(_lowest_neighbours(edges, seed=len(merges)))
         merged = _relabel(_relabel(edges, "left", merges[-1]), "right", merges[-1])
         edges = materialize(_proper_edges(merged))
 

@@ -14,7 +14,7 @@ from hireloom.operators.joins import skew_join, unseen
 from hireloom.operators.ranking import first_per, last_per
 from hireloom.settings import Settings
 from hireloom.sources.scratch import materialize
-from hireloom.sources.tables import small_table
+from hireloom.sources.tables import small_table, spread
 
 ACCEPTED, IMPORTED = "accepted", "imported"
 BAD_SIGNATURE, MALFORMED = "bad_signature", "malformed"
@@ -55,7 +55,7 @@ def screen(events: DataFrame, settings: Settings) -> DataFrame:
     """One row per webhook event: its `rejection`, or else the fields that route it."""
     signed = webhook.signature_ok(events.sparkSession, settings)
     decoded = webhook.with_payload(
-        webhook.webhook_events(events).withColumn("signed", signed),
+        spread(webhook.webhook_events(events)).withColumn("signed", signed),
         "job_id",
         "external_id",
         "candidate_email",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.dates import feed_date
 from hireloom.functions.numbers import amount
-from hireloom.functions.terms import application_url, has_salary, is_live, job_location
+from hireloom.functions.terms import FULL_TIME, application_url, has_salary, is_live, job_location
 from hireloom.functions.text import empty_to_null, or_else, text
 from hireloom.operators.joins import matching
 from hireloom.settings import Settings
@@ -22,7 +22,7 @@ def normalize_jobs(jobs: DataFrame, settings: Settings, *keep: Column | str) ->
         job_location().alias("location"),
         "company",
         F.lit(settings.publisher_url).alias("company_url"),
-        or_else("employment_type", "Full-time").alias("employment_type"),
+        or_else("employment_type", FULL_TIME).alias("employment_type"),
         or_else("experience", "").alias("experience_level"),
         F.col("lower_range").alias("salary_min"),
         F.col("upper_range").alias("salary_max"),

@@ -11,6 +11,7 @@ from hireloom.functions.text import is_filled, or_else, text
 from hireloom.operators import webhook
 from hireloom.operators.joins import skew_join
 from hireloom.operators.ranking import first_per
+from hireloom.sources.tables import spread
 
 # How long after an application a download still counts as made for it.
 PAIRING_HOURS = 24
@@ -18,7 +19,8 @@ PAIRING_HOURS = 24
 
 def resume_links(events: DataFrame) -> DataFrame:
     """One row per decodable webhook event that names a resume."""
-    decoded = webhook.with_payload(webhook.webhook_events(events), "resume_url", "candidate_name")
+    sent = spread(webhook.webhook_events(events))
+    decoded = webhook.with_payload(sent, "resume_url", "candidate_name")
     links = decoded.select("event_id", "received_at", "payload.*")
     return links.where(is_filled("resume_url")).distinct()
 
@@ -56,6 +58,28 @@ def resume_files(named: DataFrame, resumes: DataFrame) -> DataFrame:
     return skew_join(wanted, contents, ["fetch_id"])
 
 
+def download_backlog(links: DataFrame, resumes: DataFrame) -> DataFrame:
+    """The URLs that applications wait for and that no download has delivered, with the attempts."""
+    wanted = links.groupBy("resume_url").agg(
+        F.count("*").alias("applications"), F.min("received_at").alias("waiting_since")
+    )
+    tried = resumes.groupBy("resume_url").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("status_code") == HTTP_OK).alias("successes"),
+        F.max(F.struct("fetched_at", "fetch_id", "status_code")).alias("last"),
+    )
+    return (
+        wanted.join(tried, "resume_url", "left")
+        .where(or_else("successes", 0) == 0)
+        .select(
+            *wanted.columns,
+            or_else("attempts", 0).alias("attempts"),
+            F.col("last.fetched_at").alias("last_attempt"),
+            F.col("last.status_code").alias("last_status_code"),
+        )
+    )
+
+
 def pair_in_time(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """Pair each resume link with every download of its URL in the `PAIRING_HOURS` after it.
 

@@ -11,6 +11,7 @@ from hireloom.functions.signatures import hmac_sha256
 from hireloom.functions.text import is_filled, or_else, text
 from hireloom.operators.joins import skew_join
 from hireloom.settings import Settings
+from hireloom.sources.tables import spread
 
 # The keys of an application as the board sends it. Its job_id is the board's id, not ours.
 APPLICATION_FIELDS = {
@@ -134,7 +135,7 @@ def daily_health(events: DataFrame, settings: Settings) -> DataFrame:
     reduced to a row per day before they meet.
     """
     per_event = (
-        with_payload(webhook_events(events), "application_id")
+        with_payload(spread(webhook_events(events)), "application_id")
         .select(
             "event_id",
             F.to_date("received_at").alias("day"),

@@ -33,11 +33,11 @@ def remove_duplicates(tx: Transaction) -> DataFrame:
     Returns the verdict on every applicant.
     """
     applicants = tx.read("applicants")
-    verdicts = materialize(applicant_care.find_duplicates(applicants))
-    duplicates = verdicts.where("is_duplicate").select("applicant_id", "kept_applicant_id")
-    tx.replace("applicants", applicants.join(duplicates, "applicant_id", "left_anti"))
-    tx.append("applicant_archive", applicants.join(duplicates, "applicant_id"))
-    return verdicts
+    marked = materialize(applicant_care.mark_duplicates(applicants))
+    tx.replace("applicants", marked.where(~F.col("is_duplicate")).select(applicants.columns))
+    removed = marked.where("is_duplicate").select(*applicants.columns, "kept_applicant_id")
+    tx.append("applicant_archive", removed)
+    return marked.select("applicant_id", "kept_applicant_id", "is_duplicate", "group_size")
 
 
 def expire_personal_data(tx: Transaction, settings: Settings) -> DataFrame:

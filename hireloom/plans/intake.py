@@ -61,7 +61,7 @@ def take_in_events(
         _store_resumes(tx, accepted, fetched)
     applicants = intake.webhook_applicants(accepted, settings)
     tx.append("applicants", applicants.drop("event_id"))
-    notify_about(tx, settings, applicants)
+    _notify_about(tx, settings, applicants)
     return Intake(outcomes, applicants)
 
 
@@ -116,14 +116,14 @@ def _store_resumes(tx: Transaction, named: DataFrame, fetched: DataFrame) -> Non
 
 def notify_hr(tx: Transaction, settings: Settings) -> None:
     """Make sure that `notification_outbox` has a message for every applicant from the board."""
-    notify_about(tx, settings, tx.read("applicants").where(F.col("source") == settings.board))
+    from_board = tx.read("applicants").where(F.col("source") == settings.board)
+    _notify_about(tx, settings, tx.not_in("notification_outbox", from_board, ["applicant_id"]))
 
 
-def notify_about(tx: Transaction, settings: Settings, applicants: DataFrame) -> None:
-    """Add a message to `notification_outbox` for each of these applicants who has none yet."""
+def _notify_about(tx: Transaction, settings: Settings, applicants: DataFrame) -> None:
     addresses = notifications.address_line(tx.read_or_empty("staff_users"), settings)
     messages = notifications.applicant_messages(applicants, addresses, settings)
-    tx.append_new("notification_outbox", messages, ["applicant_id"])
+    tx.append("notification_outbox", messages)
 
 
 def ensure_sources(tx: Transaction, settings: Settings) -> DataFrame:

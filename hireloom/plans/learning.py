@@ -57,7 +57,8 @@ def score_applicants(tx: Transaction, created: DateRange) -> DataFrame:
 def predict_demand(tx: Transaction, settings: Settings, created: DateRange) -> DataFrame:
     """Predict the first week of the jobs opened in a date range with the saved model."""
     jobs = tx.read("jobs").where(created.holds("creation"))
-    return _apply(tx, "job_demand", job_demand.examples(jobs, tx.read("applicants"), settings.as_of))
+    examples = job_demand.examples(jobs, tx.read("applicants"), settings.as_of)
+    return _apply(tx, "job_demand", examples)
 
 
 def classify_jobs(tx: Transaction, created: DateRange) -> DataFrame:

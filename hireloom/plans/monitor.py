@@ -42,7 +42,8 @@ def run_daily_monitor(warehouse: Warehouse, settings: Settings) -> DataFrame:
 
 def alert_about_failures(tx: Transaction, settings: Settings) -> DataFrame:
     """Count recent failures and, if there are any, put the day's one alert in `alert_outbox`."""
-    failures = materialize(posting_health.recent_failures(tx.read("postings"), settings.days_ago(1)))
+    since = settings.days_ago(1)
+    failures = materialize(posting_health.recent_failures(tx.read("postings"), since))
     alert = failures.where("alert").select(
         F.lit(settings.as_of.date()).alias("day"),
         F.lit(settings.contact_email).cast("string").alias("recipients"),

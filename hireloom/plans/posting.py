@@ -88,12 +88,11 @@ def enrich_postings(tx: Transaction, settings: Settings) -> DataFrame:
     Rows of jobs that don't exist are listed in `posting_quarantine`. They stay in the ledger too,
     because their ads may still be on the board and draw applications.
     """
-    enriched = ledger.enrich(
-        tx.read("postings"), tx.read("jobs"), tx.read_or_empty("lookups"), settings
-    )
-    stored = tx.replace("postings", enriched, without=["has_job"]).result()
-    orphans = stored.where(~F.col("has_job")).drop("has_job")
+    postings, jobs = tx.read("postings"), tx.read("jobs")
+    orphans = ledger.orphan_postings(postings, jobs)
     tx.replace("posting_quarantine", orphans.withColumn("reason", F.lit("Job not found")))
+    enriched = ledger.enrich(postings, jobs, tx.read_or_empty("lookups"), settings)
+    stored = tx.replace("postings", enriched, without=["has_job"]).result()
     return stored.where("has_job").drop("has_job")
 
 

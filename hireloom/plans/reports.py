@@ -80,7 +80,7 @@ def write_posting_dashboard(
 
 
 def write_integration_stats(tx: Transaction, settings: Settings) -> DataFrame:
-    """Store and return the all-time `integration_stats`, with the newest rows in `recent_activity`."""
+    """Store and return the all-time `integration_stats`; `recent_activity` gets the newest rows."""
     inputs = tx.read("postings"), tx.read("applicants"), settings.board
     tx.replace("recent_activity", posting_health.recent_activity(*inputs))
     return tx.replace("integration_stats", posting_health.integration_stats(*inputs)).result()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hireloom.operators.bulk import SELECTION_LIMIT, find_jobs, most_recently_modified
 from hireloom.plans import bulk
 from hireloom.queries.common import EXAMPLE, EXAMPLE_COMPANY, Data, read_table, trial_warehouse
-from hireloom.settings import DateRange, Settings
+from hireloom.settings import ALL_TIME, DateRange, Settings
 
 _SINCE_NOVEMBER = DateRange(first=date(2023, 11, 1))
 
@@ -20,11 +20,12 @@ def select_jobs(
     company: str | None = EXAMPLE_COMPANY,
     department: str | None = None,
     status: str | None = "Open",
-    created: DateRange = _SINCE_NOVEMBER,
+    created: DateRange | None = _SINCE_NOVEMBER,
     limit: int = SELECTION_LIMIT,
 ) -> DataFrame:
     """Pick the jobs for a bulk operation: the most recently modified that match the filters."""
-    found = find_jobs(read_table(spark, data, "jobs"), company, department, status, created)
+    jobs = read_table(spark, data, "jobs")
+    found = find_jobs(jobs, company, department, status, created or ALL_TIME)
     return most_recently_modified(found, limit)
 
 

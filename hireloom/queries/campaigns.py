@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.operators import campaigns, experiments
 from hireloom.plans import campaigns as campaign_plans
-from hireloom.queries.common import EXAMPLE, Data, read_tables, trial_warehouse
+from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import Settings
 
 
@@ -70,6 +70,11 @@ def campaign_daily_significance(
     return experiments.daily_significance(tests, applicants, settings.as_of.date())
 
 
+def campaign_traffic_check(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether the board divided each test's views as planned; if not, its result is in doubt."""
+    return experiments.traffic_check(read_table(spark, data, "campaigns"))
+
+
 def job_lineage(spark: SparkSession, data: Data) -> DataFrame:
     """Trace every variant back to its original vacancy, and total each family's applications."""
     return campaigns.job_lineage(*read_tables(spark, data, "jobs", "campaigns", "applicants"))

@@ -103,6 +103,17 @@ CAMPAIGN_DAILY_SIGNIFICANCE = f"""
     FROM tested
 """
 
+CAMPAIGN_TRAFFIC_CHECK = """
+    SELECT campaign_id, traffic_split AS planned_a_pct, a / (a + b) * 100 AS actual_a_pct,
+        pow(a - due, 2) / due + pow(a - due, 2) / (a + b - due) AS chi_square,
+        chi_square > 10.83 AS mismatch
+    FROM (
+        SELECT *, variant_a_views AS a, variant_b_views AS b, (a + b) * (traffic_split / 100) AS due
+        FROM campaigns)
+    WHERE status IN ('Active', 'Completed') AND variant_a_job <> '' AND variant_b_job <> ''
+        AND a >= 0 AND b >= 0 AND a + b > 0 AND traffic_split BETWEEN 1 AND 99
+"""
+
 JOB_LINEAGE = """
     WITH RECURSIVE links AS (
         SELECT child.job_id, parent.job_id AS parent_id

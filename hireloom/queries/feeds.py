@@ -76,3 +76,8 @@ def reconcile_feeds(spark: SparkSession, data: Data) -> DataFrame:
 def feed_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Which jobs entered and left each feed between one fetch and the next."""
     return feed_audit.changes(read_table(spark, data, "feeds"))
+
+
+def outdated_feed_entries(spark: SparkSession, data: Data) -> DataFrame:
+    """The published ads whose text is no longer that of their job, and the fields that differ."""
+    return feed_audit.outdated_entries(*read_tables(spark, data, "feeds", "jobs"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators import webhook
+from hireloom.operators import resumes, webhook
 from hireloom.plans import intake
-from hireloom.queries.common import EXAMPLE, Data, read_table, trial_warehouse
+from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import Settings
 
 
@@ -70,6 +70,16 @@ def catalog_resumes(spark: SparkSession, data: Data) -> DataFrame:
     return trial_warehouse(spark, data).run(intake.catalog_resumes)
 
 
+def resume_backlog(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
+    """The downloader's work list: resumes that are still missing.
+
+    Only validly signed events count, or anybody could make the downloader fetch any address.
+    """
+    events, fetches = read_tables(spark, data, "application_events", "resumes")
+    trusted = events.where(webhook.signature_ok(spark, settings))
+    return resumes.download_backlog(resumes.resume_links(trusted), fetches)
+
+
 def applicant_notifications(
     spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:

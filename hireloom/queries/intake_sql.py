@@ -154,6 +154,22 @@ CATALOG_RESUMES = rf"""
     WHERE (doc ->> '$.resume_url') <> ''
 """
 
+RESUME_BACKLOG = f"""
+    WITH wanted AS (
+        SELECT doc ->> '$.resume_url' AS resume_url, count(*) AS applications,
+            min(received_at) AS waiting_since
+        FROM ({WEBHOOK_EVENTS}) WHERE signed GROUP BY 1
+    ), last_attempts AS (
+        SELECT *, count(*) OVER (PARTITION BY resume_url) AS attempts FROM resumes
+        QUALIFY row_number() OVER (PARTITION BY resume_url ORDER BY fetched_at, fetch_id) = attempts
+    )
+    SELECT wanted.*, coalesce(attempts, 0) AS attempts, fetched_at AS last_attempt,
+        status_code AS last_status_code
+    FROM wanted LEFT JOIN last_attempts USING (resume_url)
+    WHERE resume_url <> ''
+        AND resume_url NOT IN (SELECT resume_url FROM resumes WHERE status_code = 200)
+"""
+
 APPLICANT_NOTIFICATIONS = """
     WITH team AS (
         SELECT email FROM (SELECT email, unnest(user_roles) AS held FROM staff_users)

@@ -55,6 +55,12 @@ def application_kpis(spark: SparkSession, data: Data, settings: Settings = EXAMP
     return application_report.key_figures(counts, jobs).drop("sources")
 
 
+def recommendations(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
+    """The advice that follows from the last 30 days' key figures."""
+    counts, jobs = _tally(spark, data, settings), read_table(spark, data, "jobs")
+    return application_report.recommendations(application_report.key_figures(counts, jobs))
+
+
 def company_recommendations(
     spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
@@ -125,6 +131,19 @@ def posting_dashboard(spark: SparkSession, data: Data, settings: Settings = EXAM
     return trial_warehouse(spark, data).run(reports.write_posting_dashboard, settings)
 
 
+def filter_postings(
+    spark: SparkSession,
+    data: Data,
+    settings: Settings = EXAMPLE,
+    created: DateRange | None = None,
+    company: str | None = None,
+    status: str | None = None,
+) -> DataFrame:
+    """The ledger rows behind the dashboard, by date range, company and status."""
+    postings, created = read_table(spark, data, "postings"), created or settings.report_range()
+    return posting_health.filter_postings(postings, created, company, status)
+
+
 def daily_activity(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """The last seven days' postings per day, as posted, failed or pending."""
     since = settings.days_ago(posting_health.ACTIVITY_DAYS)

@@ -30,25 +30,38 @@ APPLICATION_KPIS = f"""
     FROM {_RECENT_APPLICANTS} a LEFT JOIN jobs j USING (job_id)
 """
 
-COMPANY_RECOMMENDATIONS = f"""
-    WITH figures AS (
-        SELECT company, count(applicant_id) AS n,
-            coalesce({FROM_BOARD} / nullif(n, 0) * 100, 0) AS share, {_MEAN_DAYS} AS days,
-            count(DISTINCT coalesce(source, 'Unknown')) FILTER (applicant_id IS NOT NULL) AS sources
-        FROM jobs j LEFT JOIN {_RECENT_APPLICANTS} a USING (job_id)
-        WHERE company IS NOT NULL GROUP BY company
-    ), advised AS (
-        SELECT company, [code FOR code IN [
-            if(share < 20, 'low_board_share', NULL), if(share > 50, 'high_board_share', NULL),
-            if(n < 10, 'low_volume', NULL), if(days > 14, 'slow_to_apply', NULL),
-            if(days < 2, 'fast_to_apply', NULL), if(sources = 1, 'single_source', NULL)
-        ] IF code IS NOT NULL] AS found, if(len(found) = 0, ['keep_monitoring'], found) AS codes
-        FROM figures
-    ), texts (code, message) AS (
-        VALUES {", ".join(f"('{code}', $${message}$$)" for code, message in ADVICE.items())}
-    )
-    SELECT company, code, CAST(list_position(codes, code) AS INTEGER) AS position, message
-    FROM (SELECT *, unnest(codes) AS code FROM advised) JOIN texts USING (code)
+
+def _advice(group: str, applications: str) -> str:
+    """The advice per value of the expression `group`, over joined applicants `a` and jobs `j`."""
+    texts = ", ".join(f"('{code}', $${message}$$)" for code, message in ADVICE.items())
+    return f"""
+        WITH figures AS (
+            SELECT {group} AS company, count(applicant_id) AS n, {_MEAN_DAYS} AS days,
+                coalesce({FROM_BOARD} / nullif(count(applicant_id), 0) * 100, 0) AS share,
+                count(DISTINCT coalesce(source, 'Unknown')) FILTER (applicant_id IS NOT NULL)
+                    AS sources
+            FROM {applications}
+        ), advised AS (
+            SELECT company, [code FOR code IN [
+                if(share < 20, 'low_board_share', NULL), if(share > 50, 'high_board_share', NULL),
+                if(n < 10, 'low_volume', NULL), if(days > 14, 'slow_to_apply', NULL),
+                if(days < 2, 'fast_to_apply', NULL), if(sources = 1, 'single_source', NULL)
+            ] IF code IS NOT NULL] AS found, if(len(found) = 0, ['keep_monitoring'], found) AS codes
+            FROM figures
+        ), texts (code, message) AS (VALUES {texts})
+        SELECT company, code, CAST(list_position(codes, code) AS INTEGER) AS position, message
+        FROM (SELECT *, unnest(codes) AS code FROM advised) JOIN texts USING (code)
+    """
+
+
+COMPANY_RECOMMENDATIONS = _advice(
+    "company",
+    f"jobs j LEFT JOIN {_RECENT_APPLICANTS} a USING (job_id) WHERE company IS NOT NULL GROUP BY 1",
+)
+
+RECOMMENDATIONS = f"""
+    SELECT code, position, message
+    FROM ({_advice("NULL", f"{_RECENT_APPLICANTS} a LEFT JOIN jobs j USING (job_id)")})
 """
 
 SOURCE_BREAKDOWN = f"""
@@ -201,6 +214,8 @@ POSTING_DASHBOARD = f"""
     WHERE {in_report_range("creation")} GROUP BY ROLLUP (owner)
 """
 
+FILTER_POSTINGS = f"SELECT * FROM postings WHERE {in_report_range('creation')}"
+
 DAILY_ACTIVITY = f"""
     SELECT {day_of("creation")} AS day, count(*) FILTER (status = 'Posted') AS posted,
         count(*) FILTER ({FAILED}) AS failed, count(*) FILTER ({WAITING}) AS pending

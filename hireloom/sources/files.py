@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -39,9 +39,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matches(spark, pattern))
 
 
-def count(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a pattern."""
-    return len(_matches(spark, pattern))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among a pattern's matches, without fetching the others."""
+    matches = _matches(spark, pattern)
+    return matches[-1].getPath().getName() if matches else None
+
+
+def count_read_by(rows: DataFrame) -> int:
+    """How many files a DataFrame reads, without fetching all their names."""
+    return len(rows._jdf.inputFiles())
 
 
 def size(spark: SparkSession, path: str) -> int:

@@ -8,14 +8,15 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from py4j.protocol import Py4JJavaError
 
 from hireloom.session import prepare_session
+from hireloom.sources import files
 from hireloom.sources.schemas import TABLES
 
 
@@ -61,6 +62,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core some rows, ahead of work that costs far more than reading them.
+
+    A file's row group goes to one task, and compressed text hides much work in little space. Rows
+    from at least as many files as there are cores are left where they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < files.count_read_by(rows) < cores else rows
+
+
 def scan(
     table: DataFrame, columns: Sequence[str] = ("*",), where: Mapping[str, Any] | None = None
 ) -> DataFrame:

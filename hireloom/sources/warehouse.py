@@ -296,18 +296,17 @@ class Warehouse:
         return [folder for folder in written if folder not in used]
 
     def _latest(self) -> tuple[int, Version]:
-        number = files.count(self.spark, f"{self._log}/v*.json")
-        if number == 0:
+        newest = files.last_match(self.spark, f"{self._log}/v*.json")
+        if newest is None:
             return 0, self._origin
-        stored = json.loads(files.first_line(self.spark, self._version_file(number)))
+        number = int(newest.removeprefix("v").removesuffix(".json"))
+        stored = json.loads(files.first_line(self.spark, f"{self._log}/{newest}"))
         tables = {name: Table(**table) for name, table in stored["tables"].items()}
         return number, Version(tables, stored["marks"])
 
     def _publish(self, number: int, version: Version) -> None:
+        path = f"{self._log}/v{number:010d}.json"
         try:
-            files.create(self.spark, self._version_file(number), json.dumps(asdict(version)))
+            files.create(self.spark, path, json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentUpdate(f"Version {number} of {self.root} already exists") from error
-
-    def _version_file(self, number: int) -> str:
-        return f"{self._log}/v{number:010d}.json"

@@ -54,7 +54,9 @@ def _record_transitions(tx: Transaction, saves: DataFrame, prefix: str) -> None:
     tx.append(f"{prefix}_actions", campaigns.transitions(saves, known))
 
 
-def run_lifecycle(warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP) -> StreamingQuery:
+def run_lifecycle(
+    warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Carry A/B tests through their whole life as saves and applications arrive.
 
     Every batch publishes as one version:
@@ -141,10 +143,10 @@ def lifecycle_overview(tables: Snapshot) -> DataFrame:
     results = tables.read_or_empty("lifecycle_results", _RESULT_SCHEMA)
 
     overview = stored.select(*_KEY, "status", "variant_a_job", "variant_b_job")
-    for part in (triggered, live_arms, refusals.withColumnRenamed("reason", "start_error"), results):
+    for part in (triggered, live_arms, refusals, results):
         overview = overview.join(part, _KEY, "left")
     counts = {name: or_else(name, 0) for name in ("starts", "completions", "live_arms")}
     # A campaign that was reopened has no result until it is completed again.
     is_completed = F.col("status") == "Completed"
     current = {name: F.when(is_completed, F.col(name)) for name in results.drop(*_KEY).columns}
-    return overview.withColumns(counts | current)
+    return overview.withColumns(counts | current).withColumnRenamed("reason", "start_error")

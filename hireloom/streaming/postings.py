@@ -11,6 +11,7 @@ from hireloom.functions.text import or_else
 from hireloom.operators import board_api, job_changes, ledger, posting_health
 from hireloom.operators.joins import matching
 from hireloom.plans.posting import submit_jobs
+from hireloom.session import configured
 from hireloom.settings import API, Settings
 from hireloom.sources.scratch import materialize
 from hireloom.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -18,6 +19,7 @@ from hireloom.streaming.runner import CATCH_UP, Pace, arriving, start
 
 TRIGGER_SCHEMA = "job_id string, change_id bigint"
 ALERT_SCHEMA = "window_start timestamp, failed_count bigint, message string"
+ALERT_STATE_STORES = 4
 
 
 def post_saved_jobs(
@@ -80,6 +82,8 @@ def alert_on_failures(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQ
     alerts = posting_health.failures_per_day(arriving(warehouse, "postings", pace))
 
     def update(tx: Transaction, changed_days: DataFrame) -> None:
-        tx.upsert("failure_alerts", materialize(changed_days.repartition(1)), ["window_start"])
+        tx.upsert("failure_alerts", materialize(changed_days), ["window_start"])
 
-    return start(warehouse, "failure_alerts", alerts, update, pace)
+    # A stream keeps the settings it starts with, and has a state store per shuffle partition.
+    with configured(warehouse.spark, {"spark.sql.shuffle.partitions": str(ALERT_STATE_STORES)}):
+        return start(warehouse, "failure_alerts", alerts, update, pace)

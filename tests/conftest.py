@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from hireloom import build_session
+from hireloom.sources.scratch import scratch_scope
 from tests.support import Deployment
 
 
@@ -16,12 +17,12 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

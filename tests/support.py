@@ -6,7 +6,6 @@ import hmac
 import json
 import math
 import os
-from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from functools import cache
 from itertools import count
@@ -220,22 +219,6 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(rows(result), rows(expected))
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def executed_plan(result):
     """The physical plan as it stands after running the DataFrame."""
     result.collect()

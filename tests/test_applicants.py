@@ -19,8 +19,8 @@ from tests.support import applicant, arrow_table, at, by_key, job, local_path, r
 
 def test_loading_a_day_again_replaces_that_day_only(deployment):
     times = {"a": "2024-01-01 23:59:59.999999", "b": "2024-01-02", "c": "2024-01-03"}
-    deployment.deliver(applicants=[applicant(k, creation=at(t), notes="") for k, t in times.items()])
-    deployment.run(plans.store_by_day)
+    loaded = [applicant(name, creation=at(time), notes="") for name, time in times.items()]
+    deployment.deliver(applicants=loaded).run(plans.store_by_day)
     stored = deployment.warehouse.read("applicants_by_day")
     assert rows(stored.drop("creation_date")) == deployment.rows("applicants")
 
@@ -130,7 +130,8 @@ def test_identities_match_a_plain_search(deployment, example_data, data):
     agency = [("agency@mail.example", f"(555) 02{n:03}") for n in range(21)]
     not_quite = [(f"user{n}@mail.example", "555 030 0000") for n in range(20)]
     switchboard = [(f"guest{n}@mail.example", "555 040 0000") for n in range(21)]
-    odd = [(None, None), ("", "123456"), (" ", "12-34-56"), (None, "55502000"), (None, "5550300000")]
+    odd = [(None, None), ("", "123456"), (" ", "12-34-56")]
+    odd += [(None, "55502000"), (None, "5550300000")]
     odd += [(" STEP0@mail.example", None), *[("agency@mail.example", "5550400000")] * 2]
     contacts = chain + agency + not_quite + switchboard + odd
     random.Random(6).shuffle(contacts)

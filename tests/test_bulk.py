@@ -112,7 +112,8 @@ def test_a_stop_changes_nothing_and_no_request_runs_twice(with_requests, monkeyp
 
 
 def test_an_enable_only_sets_the_flag_while_auto_posting_is_off(deployment):
-    deployment.deliver(jobs=[job("a", post_to_board=False)], bulk_requests=[request(1, ENABLE, "a")])
+    unflagged = job("a", post_to_board=False)
+    deployment.deliver(jobs=[unflagged], bulk_requests=[request(1, ENABLE, "a")])
     outcomes = deployment.run(bulk.run_requests, replace(EXAMPLE, auto_posting=False))
     assert rows(outcomes, "message") == [("Enabled but posting failed",)]
     assert deployment.rows("jobs", "post_to_board") == [(True,)]

@@ -79,7 +79,8 @@ def test_starting_adds_linked_variants_once_and_quarantines_the_rest(deployment,
     assert deployment.rows("campaign_quarantine") == [("baseless", "Base job not found"), lopsided]
 
     deployment.run(lambda tx: tx.append("jobs", frame(spark, "jobs", [job("late")])))
-    assert rows(deployment.run(plans.start_campaigns, EXAMPLE), "campaign_id") == [("baseless",)] * 2
+    variants = deployment.run(plans.start_campaigns, EXAMPLE)
+    assert rows(variants, "campaign_id") == [("baseless",)] * 2
     assert deployment.rows("campaign_quarantine") == [lopsided]
 
 
@@ -115,7 +116,10 @@ def test_evaluating_again_replaces_the_results_and_touches_nothing_else(deployme
     results = ("campaign_id", "a_applications", "winner")
 
     deployment.run(plans.evaluate_campaigns)
-    assert deployment.rows("campaigns", *results) == [("done", 2, NO_WINNER), ("running", None, None)]
+    assert deployment.rows("campaigns", *results) == [
+        ("done", 2, NO_WINNER),
+        ("running", None, None),
+    ]
     deployment.deliver(applicants=applications("done-a", 3)).run(plans.evaluate_campaigns)
     assert deployment.rows("campaigns", *results)[0] == ("done", 5, "Variant A")
     assert "leads by 5.00 percentage points" in deployment.rows("campaigns", "conclusion")[0][0]

@@ -9,7 +9,8 @@ import pytest
 
 from hireloom.plans import feed
 from hireloom.queries import feeds as queries
-from tests.support import assert_same_rows, at, posting, records, rows
+from hireloom.queries.common import EXAMPLE
+from tests.support import assert_same_rows, at, job, local_path, posting, records, rows
 
 HEADER = ["publisher", "publisherurl", "lastBuildDate"]
 REQUIRED = ["title", "date", "referencenumber", "url", "company", "city", "description"]
@@ -24,11 +25,14 @@ def empty_elements(names):
     return "".join(f"<{name}/>" for name in names)
 
 
-# Both lists are made up for the tests, and the second is corrupted on purpose.
+# All documents are made up for the tests, and the malformed ones are corrupted on purpose.
+UNTIDY = f"<source>{entries('live', ' live\n', 'expired', '')}<job/></source>"
 WELL_FORMED = [
     f"<source>{empty_elements(HEADER)}<job>{empty_elements(REQUIRED)}</job></source>",
     f"<source>{empty_elements(HEADER)}</source>",
-    f"<source>{entries('live', ' live\n', 'expired', '')}<job/></source>",
+    *(f'<?xml version="1.0" encoding="{name}"?><source/>' for name in ("UTF-16", "Shift_JIS", "x")),
+    '\ufeff<!DOCTYPE source [<!ENTITY us "We">]><source><publisher>&us;</publisher></source>',
+    UNTIDY,
     f"<vacancies><!-- <job/> -->{entries('live', 'x')}<more>{entries('deep')}</more></vacancies>",
     '<?xml version="1.0" encoding="ISO-8859-1"?><source><publisher a="1"> é </publisher><Job/>'
     "<job><title>&lt;![CDATA[ wrapped ]]&gt;</title><title>second</title><url> </url>"
@@ -61,7 +65,7 @@ def with_feeds(deployment):
             *(fetched(number, body) for number, body in enumerate(WELL_FORMED + MALFORMED)),
             fetched(50, WELL_FORMED[0], status_code=503),
             fetched(51, WELL_FORMED[0], status_code=None),
-            fetched(52, WELL_FORMED[2], url="second"),
+            fetched(52, UNTIDY, url="second"),
         ],
         postings=[
             posting("P1", "live", "Error"),
@@ -110,7 +114,7 @@ def histories(data):
     found = defaultdict(list)
     for row, root in parsed_fetches(data):
         if root is not None:
-            ids = (field(job, "referencenumber").strip(BLANK) for job in children(root, "job"))
+            ids = (field(ad, "referencenumber").strip(BLANK) for ad in children(root, "job"))
             found[row["feed_url"]].append((row["feed_id"], list(filter(None, ids))))
     return found
 
@@ -126,7 +130,7 @@ def test_validation_matches_a_loop(spark, data):
         jobs = children(root, "job")
         failed = ["root"] * (root.nodeName != "source")
         failed += [name for name in HEADER if not children(root, name)] + ["jobs"] * (not jobs)
-        failed += [name for name in REQUIRED if not all(children(job, name) for job in jobs)]
+        failed += [name for name in REQUIRED if not all(children(ad, name) for ad in jobs)]
         total = 12 if jobs else 5
         verdict = (total - len(failed), total, ",".join(failed), not failed)
         expected.append((row["feed_id"], "parsed", size, len(jobs), *verdict))
@@ -142,10 +146,10 @@ def test_reading_matches_a_loop(spark, data):
     result = queries.read_feed(spark, data)
     expected = [
         (row["feed_id"], position, tidy(field(root, "publisher")))
-        + tuple(tidy(field(job, name)) for name in result.columns[3:])
+        + tuple(tidy(field(ad, name)) for name in result.columns[3:])
         for row, root in parsed_fetches(data)
         if root is not None
-        for position, job in enumerate(children(root, "job"), start=1)
+        for position, ad in enumerate(children(root, "job"), start=1)
     ]
     assert_same_rows(rows(result), expected)
 
@@ -163,7 +167,7 @@ def test_reconciling_matches_a_loop(spark, data):
             return "ok" if listings[job_id] else "missing"
         return "stale" if job_id in posted else "unknown"
 
-    expected = [(job, verdict(job), listings[job], feeds[job]) for job in live | set(listings)]
+    expected = [(key, verdict(key), listings[key], feeds[key]) for key in live | set(listings)]
     assert_same_rows(rows(queries.reconcile_feeds(spark, data)), expected)
 
 
@@ -176,6 +180,41 @@ def test_reconciling_uses_each_urls_latest_usable_fetch(with_feeds):
     ]
 
 
+def test_entries_are_outdated_by_their_words_and_not_by_layout(deployment):
+    def document(*titles):
+        rest = "<description>&lt;![CDATA[Two\nlines]]&gt;</description><city>Norby</city>"
+        listed = (
+            f"<job><referencenumber>{job_id}</referencenumber><title>{title}</title>{rest}</job>"
+            for job_id, title in zip(("same", "edited", "deleted"), titles)
+        )
+        return f"<source>{''.join(listed)}</source>"
+
+    ad = {"job_title": "Cook", "description": "Two\r\n\r\nlines\x0b", "country": "Norland"}
+    deployment.deliver(
+        jobs=[job("same", city="Norby", **ad), job("edited", city="Sudby", **ad)],
+        feeds=[
+            fetched(1, document("Earlier", "Earlier", "Earlier")),
+            fetched(2, document(" Cook ", "Chef", "Chef")),
+            fetched(3, document("Later", "Later", "Later"), status_code=503),
+        ],
+    )
+    outdated = deployment.query(queries.outdated_feed_entries)
+    assert rows(outdated) == [("first", 2, 2, "edited", "title,city")]
+
+
+def test_our_own_fresh_feed_passes_every_audit(deployment, example_data):
+    data = example_data("sf0.01")
+    given = {name: records(f"{data}/{name}.parquet") for name in ("jobs", "postings")}
+    listed = deployment.deliver(**given).run(feed.rebuild_feed, EXAMPLE)
+    body = local_path(deployment.run(feed.deliver_as_one_document)).read_text(encoding="utf-8")
+    deployment.deliver(feeds=[fetched(1, body)])
+
+    verdicts = deployment.query(queries.validate_feeds)
+    assert rows(verdicts, "success", "jobs_count") == [(True, listed)]
+    assert deployment.query(queries.reconcile_feeds).where("verdict = 'ok'").count() == listed
+    assert deployment.query(queries.outdated_feed_entries).isEmpty()
+
+
 def test_a_feed_cannot_pull_in_a_local_file(deployment):
     private = deployment.folder / "private.txt"
     private.write_text("not for feeds")

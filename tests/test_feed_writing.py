@@ -28,7 +28,7 @@ def listed(roots):
 
 
 def live(*jobs):
-    return {"jobs": jobs, "postings": [posting(f"P-{row['job_id']}", row["job_id"]) for row in jobs]}
+    return {"jobs": jobs, "postings": [posting(row["job_id"], row["job_id"]) for row in jobs]}
 
 
 def test_a_rebuilt_feed_lists_live_jobs_once_in_the_boards_layout(deployment):
@@ -67,7 +67,8 @@ def test_any_text_reads_back_from_many_documents_or_one(deployment, monkeypatch)
     rng = random.Random(4)
     pieces = ["<job>", "</job>", "]]>", "<![CDATA[", "&", "&amp;", "&#10;", '"', " ", "\t", "a"]
     pieces += ["\n", "\r", "\r\n", "\x85", "\u2028", "😀", "\x7f", "\x00", "\x0b", "\uffff", "\\"]
-    texts = ["", *pieces, *("".join(rng.choices(pieces, k=5)) for _ in range(500)), "long " * 50_000]
+    texts = ["", *pieces, *("".join(rng.choices(pieces, k=5)) for _ in range(500))]
+    texts.append("long " * 50_000)
     forbidden = dict.fromkeys(map(ord, "\x00\x0b\uffff"))
     expected = {str(number): text.translate(forbidden) for number, text in enumerate(texts)}
     monkeypatch.setattr(feed_files, "DOCUMENT_SIZE", 20_000)
@@ -83,8 +84,9 @@ def test_any_text_reads_back_from_many_documents_or_one(deployment, monkeypatch)
     assert header(whole) == header(documents(deployment)[0])
     for roots in (documents(deployment), [whole]):
         entries = [entry for root in roots for entry in root[3:]]
-        assert len(entries) == len(expected)
-        assert {e.findtext("referencenumber"): e.findtext("description") for e in entries} == expected
+        assert listed(roots) == sorted(expected)
+        for entry in entries:
+            assert entry.findtext("description") == expected[entry.findtext("referencenumber")]
 
 
 def test_without_live_postings_the_feed_is_only_a_header(deployment):

@@ -12,9 +12,9 @@ from hireloom.operators.joins import lacking, matching, skew_join, unseen
 from hireloom.operators.ranking import top_per
 from hireloom.operators.sequences import greatest_before, least_after, row_number, with_running
 from hireloom.queries import bulk, bulk_sql, streams, streams_sql, vacancies, vacancies_sql
-from hireloom.session import shuffle_partitions
+from hireloom.session import configured, shuffle_partitions
 from hireloom.sources.tables import small_table
-from tests.support import assert_matches_sql, by_key, configured, executed_plan, rows
+from tests.support import assert_matches_sql, by_key, executed_plan, rows
 
 ROWS = 60_000
 # With these, a few thousand rows are planned as a large table would be.
@@ -96,7 +96,8 @@ def test_running_values_match_a_loop(spark, request, sliced):
         earlier = [row[3] for row in own if row[1:3] < (time, name)]
         later = [row[3] for row in own if row[1:3] > (time, name) and row[3] is not None]
         highest = max((seen for seen in earlier if seen is not None), default=None)
-        expected.append((key, time, name, value, highest, min(later, default=None), len(earlier) + 1))
+        lowest = min(later, default=None)
+        expected.append((key, time, name, value, highest, lowest, len(earlier) + 1))
 
     result = with_running(
         small_table(spark, data, "key string, time int, name string, value int"),

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -12,16 +13,7 @@ from hireloom import DateRange, Warehouse
 from hireloom.plans import campaigns, learning
 from hireloom.queries import predictions
 from hireloom.queries.common import EXAMPLE
-from tests.support import (
-    applicant,
-    assert_same_rows,
-    at,
-    by_key,
-    campaign,
-    job,
-    records,
-    rows,
-)
+from tests.support import applicant, assert_same_rows, at, by_key, campaign, job, records, rows
 
 CUTOFF = at("2024-01-15")
 EARLIER = at("2024-01-01")
@@ -127,7 +119,8 @@ def test_demand_from_hardly_any_history_is_that_history(deployment, past_jobs, e
 
 def test_categories_are_mostly_right_on_unseen_jobs(warehouse, data):
     jobs = table(data, "jobs")
-    learned = {r["job_id"]: r["designation"] for r in jobs if r["designation"] and r["creation"] < CUTOFF}
+    past = [row for row in jobs if row["creation"] < CUTOFF]
+    learned = {row["job_id"]: row["designation"] for row in past if row["designation"]}
     predicted = records(warehouse.run(learning.train_job_category, CUTOFF))
     assert sorted([*learned, *(row["job_id"] for row in predicted)]) == sorted(
         row["job_id"] for row in jobs
@@ -135,7 +128,8 @@ def test_categories_are_mostly_right_on_unseen_jobs(warehouse, data):
     assert {row["predicted_category"] for row in predicted} <= set(learned.values())
     assert all(0 <= row["confidence"] <= 1 for row in predicted)
 
-    right = [row["predicted_category"] == row["designation"] for row in predicted if row["designation"]]
+    checkable = [row for row in predicted if row["designation"]]
+    right = [row["predicted_category"] == row["designation"] for row in checkable]
     accuracy = sum(right) / len(right)
     assert accuracy >= 0.85
     assert rows(warehouse.read("job_category/quality")) == [(len(right), pytest.approx(accuracy))]
@@ -165,7 +159,7 @@ def test_the_forecast_continues_trend_and_rhythm(deployment):
     )
     forecast = rows(deployment.query(predictions.forecast_applications))
     horizon = [date(2024, 1, day) for day in range(17, 31)]
-    assert [row[:2] for row in forecast] == [(s, day) for s in ("Radio", "Unknown") for day in horizon]
+    assert [row[:2] for row in forecast] == list(product(("Radio", "Unknown"), horizon))
     for source, day, expected, actual in forecast:
         assert expected == pytest.approx(volume(day) if source == "Unknown" else 0, rel=0.05)
         assert actual == 0
@@ -184,7 +178,7 @@ def test_the_forecast_is_close_to_what_came(spark, example_data, name, tolerance
 
 
 def check_recommendations(spark, data):
-    """Check that everybody gets as many new, eligible jobs as they can; return the share of hits."""
+    """Check that everybody gets as many new, eligible jobs as they can; return the hit rate."""
     now = at("2024-01-24")
     jobs = {row["job_id"]: row for row in table(data, "jobs")}
     eligible = {

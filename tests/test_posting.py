@@ -187,7 +187,7 @@ def test_enriching_reports_orphans_and_keeps_them(deployment):
         ("P1", None, "9.0 - 1.5"),
         ("P2", "Kept", None),
     ]
-    assert deployment.rows("posting_quarantine", "posting_id", "reason") == [("P2", "Job not found")]
+    assert deployment.rows("posting_quarantine", "job_id", "reason") == [("gone", "Job not found")]
 
 
 def test_backfill_takes_the_latest_id_and_then_has_nothing_to_do(deployment):

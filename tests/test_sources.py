@@ -6,8 +6,8 @@ from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from hireloom import DateRange, Settings
 from hireloom.sources.csv_files import read_csv, write_csv
@@ -26,7 +26,7 @@ def test_settings_work_in_utc_and_hide_the_secret():
 
 
 def test_scan_combines_equality_lists_and_ranges(spark):
-    table = small_table(spark, [(n, "ab"[n % 2]) for n in range(8)] + [(8, None)], "n int, k string")
+    table = small_table(spark, enumerate([*"abababab", None]), "n int, k string")
     assert rows(scan(table, ["n"], {"k": "a", "n": Between(2, 6)})) == [(2,), (4,), (6,)]
     assert rows(scan(table, ["n"], {"k": ["a", "b"], "n": Between(low=7)})) == [(7,)]
     assert scan(table, where={"k": None}).count() == 9

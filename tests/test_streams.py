@@ -78,9 +78,10 @@ def run_until_crash(start, warehouse, monkeypatch, after_publishing):
             publish(*arguments)
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch:
         patch.setattr(Warehouse, "_publish", crash)
-        start(warehouse, pace=FILE_BY_FILE).awaitTermination()
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            start(warehouse, pace=FILE_BY_FILE).awaitTermination()
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -107,7 +108,8 @@ def test_cuts_stops_and_replays_change_nothing(deployment, example_data, monkeyp
 
 def test_a_candidate_is_stored_once_whatever_time_passes(deployment):
     def application(event_id, email, time):
-        return event(event_id, {"external_id": "J1", "candidate_email": email}, received_at=at(time))
+        body = {"external_id": "J1", "candidate_email": email}
+        return event(event_id, body, received_at=at(time))
 
     # The candidates and the broken body are made up for the test.
     first = application(1, "bo@mail.example", "2024-01-01")
@@ -133,7 +135,8 @@ def test_a_late_applicant_rewrites_only_its_own_day(deployment):
 
     long_ago = date(2001, 1, 1)
     before = count(applicant("a", "J1", application_date=long_ago), applicant("b", "J1"))
-    after = count(applicant("c", "J1", application_date=long_ago, source="JobBoard"), applicant("d"))
+    late = applicant("c", "J1", application_date=long_ago, source="JobBoard")
+    after = count(late, applicant("without a job"))
     assert [folder.rsplit("/", 1)[1] for folder in after - before] == ["day=2001-01-01"]
     assert deployment.rows("application_counts", "day", "applications", "board_applications") == [
         (long_ago, 2, 1),
@@ -143,11 +146,12 @@ def test_a_late_applicant_rewrites_only_its_own_day(deployment):
 
 def test_either_half_of_a_pair_waits_for_the_other(deployment):
     noon = at("2024-01-10 12:00")
-    links = [event(number, {"resume_url": url}, received_at=noon) for number, url in enumerate("ab")]
+    links = [event(n, {"resume_url": url}, received_at=noon) for n, url in enumerate("ab")]
     times = ["10 11:59:59.999999", "10 12:00", "10 12:00:01.9", "11 12:00", "11 12:00:00.000001"]
     downloads = [fetch(n, "a", fetched_at=at(f"2024-01-{time}")) for n, time in enumerate(times)]
+    early = fetch(9, "b", fetched_at=noon, content=b"cv")
     for arrival in (
-        {"application_events": links[:1], "resumes": [fetch(9, "b", fetched_at=noon, content=b"cv")]},
+        {"application_events": links[:1], "resumes": [early]},
         {"resumes": [fetch(10, "much later", fetched_at=at("2030-01-01"))]},
         {"application_events": links, "resumes": downloads},
     ):
@@ -184,7 +188,8 @@ def test_a_late_success_settles_a_posting_that_had_failed(deployment):
         posting("P2", "a", "Error", integration_method="API"),
         posting("P3", "a", "Draft", integration_method="XML_FEED"),
     ]
-    deployment.deliver(postings=[posting("P1", "a", "Pending", integration_method="API"), *untouched])
+    waiting = posting("P1", "a", "Pending", integration_method="API")
+    deployment.deliver(postings=[waiting, *untouched])
     before = deployment.rows("postings")
 
     def settle(*responses):

@@ -103,10 +103,8 @@ def test_late_saves_take_their_place_in_the_history(deployment):
 
 def test_an_application_takes_the_status_saved_at_or_before_it(deployment):
     times = ["2023-12-31", "2024-01-04 23:59:59.999999", "2024-01-05", "2024-01-06", "2024-01-08"]
-    deployment.deliver(
-        record_changes=SAVES,
-        applicants=[applicant(time, "a", creation=at(time)) for time in times] + [applicant("none")],
-    )
+    applicants = [applicant(time, "a", creation=at(time)) for time in times]
+    deployment.deliver(record_changes=SAVES, applicants=[*applicants, applicant("without a job")])
     assert rows(deployment.query(queries.applications_by_job_state)) == [
         ("a", "Closed", 2, 0, at("2024-01-06")),
         ("a", "Open", 1, 0, at(times[1])),

@@ -3,9 +3,9 @@
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
 
 from hireloom import Warehouse
 from hireloom.plans.maintenance import compact_tables
@@ -116,7 +116,7 @@ def test_a_scratch_scope_removes_only_its_own_results(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
         inside = local_path(materialize(spark.range(3)).inputFiles()[0])
-        assert inside.exists() and inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert inside.exists() and inside.is_relative_to(local_path(shared_folder(spark)))
     assert not inside.exists()
     assert outside.count() == 3
 
@@ -125,5 +125,5 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
-    assert shared_folder(cluster) == "hdfs:///shared"
+    named = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    assert shared_folder(SimpleNamespace(conf=named, sparkContext=context)) == "hdfs:///shared"
