@@ -165,11 +165,15 @@ def read_csv_folder(uri):
     return found
 
 
+def _as_arrow(source):
+    if isinstance(source, str):
+        return pq.read_table(source)
+    return source if isinstance(source, pa.Table) else source.toArrow()
+
+
 def records(source):
     """The rows of a DataFrame, an Arrow table or a Parquet path as dicts; timestamps are in UTC."""
-    if isinstance(source, str):
-        source = pq.read_table(source)
-    return (source if isinstance(source, pa.Table) else source.toArrow()).to_pylist()
+    return _as_arrow(source).to_pylist()
 
 
 def _sort_key(row):
@@ -214,8 +218,8 @@ def run_sql(data_dir, sql):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
+    result, expected = _as_arrow(result), run_sql(data_dir, sql)
+    assert result.column_names == expected.column_names
     assert_same_rows(rows(result), rows(expected))
 
 

@@ -1,12 +1,15 @@
 """Every query that SQL can state gives the same rows as its SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from hireloom.queries import catalog
-from tests.support import assert_matches_sql
+from tests.support import Deployment, assert_matches_sql
+from tests.tangled import tangled_tables
 
 
 def _statement(name, query):
@@ -18,19 +21,41 @@ QUERIES = catalog()
 STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := _statement(name, query))}
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.fixture(scope="module")
+def runs(request, spark, example_data, tmp_path_factory):
+    """Per selected query and data, a future of the folder and the result.
+
+    Queries on small tables leave most cores idle, so they run side by side.
+    """
+    built = {
+        name: Deployment(spark, tmp_path_factory.mktemp(name)).deliver(**tables).source
+        for name, tables in {"empty": {}, "tangled": tangled_tables(seed=1)}.items()
+    }
+
+    def run(name, data):
+        folder = built.get(data) or example_data(data)
+        return folder, QUERIES[name](spark.newSession(), folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(copy_context().run, run, **case) for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd", "tangled", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, example_data, name, data):
-    data_dir = example_data(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(deployment, name):
-    result = deployment.query(QUERIES[name])
-    if name in STATEMENTS:
-        assert_matches_sql(result, deployment.source, STATEMENTS[name])
-    elif name == "daily_recruiting_run":
-        assert [stage.row_count for stage in result.collect()] == [0] * 5
+def test_query_matches_its_sql(runs, name, data):
+    folder, result = runs[name, data].result()
+    assert_matches_sql(result, folder, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_any_other_query_copes_with_empty_tables(runs, name, data):
+    _, result = runs[name, data].result()
+    if name == "daily_recruiting_run":
+        assert result["row_count"].to_pylist() == [0] * 5
     else:
-        assert result.count() == 0
+        assert len(result) == 0
