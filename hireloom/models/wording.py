@@ -98,26 +98,22 @@ def suggestions(jobs: DataFrame, effects: DataFrame) -> DataFrame:
 
     A suggestion that isn't `significant` is an idea for the next test, not a finding.
     """
-    ads = _field_words(spread(jobs), "job_id")
-    effects = effects.where(F.col("tests") >= MIN_TESTS)
-    helpful = effects.where(F.col("z_score") >= PROMISING_Z_SCORE)
-    shortlists = (
-        top_per(helpful, ["field"], [F.desc("z_score"), "word"], SHORTLIST)
-        .groupBy("field")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("best"))
+    z_score, key = F.col("z_score"), ["field", "word"]
+    promising = effects.where((F.abs(z_score) >= PROMISING_Z_SCORE) & (F.col("tests") >= MIN_TESTS))
+    helpful = top_per(promising.where(z_score > 0), ["field"], [z_score.desc(), "word"], SHORTLIST)
+    shortlists = helpful.groupBy("field").agg(
+        F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("best")
     )
-    additions = ads.join(F.broadcast(shortlists), "field").select(
-        "job_id", "field", F.get(F.array_except("best", "words"), 0).alias("word")
+    options = F.create_map(
+        F.lit("add"), F.slice(F.array_except("best", "words"), 1, 1), F.lit("drop"), "words"
     )
-    additions = skew_join(additions, helpful, ["field", "word"])
-
-    harmful = effects.where(F.col("z_score") <= -PROMISING_Z_SCORE)
-    used = ads.select("job_id", "field", F.explode("words").alias("word"))
-    removals = first_per(
-        skew_join(used, harmful, ["field", "word"]), ["job_id", "field"], ["z_score", "word"]
-    )
-    add, drop = (
-        rows.select("job_id", "field", F.lit(action).alias("action"), *_EVIDENCE)
-        for action, rows in (("add", additions), ("drop", removals))
+    candidates = (
+        _field_words(spread(jobs), "job_id")
+        .join(F.broadcast(shortlists), "field", "left")
+        .select("job_id", "field", F.explode(options).alias("action", "words"))
+        .select("job_id", "field", "action", F.explode("words").alias("word"))
     )
-    return add.union(drop)
+    advised = promising.withColumn("action", F.when(z_score > 0, "add").otherwise("drop"))
+    fitting = skew_join(candidates, advised, [*key, "action"])
+    surest = first_per(fitting, ["job_id", "field", "action"], ["z_score", "word"])
+    return surest.select("job_id", "field", "action", *_EVIDENCE)

@@ -39,11 +39,13 @@ def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame
     """Like `lacking`, for a history that may be far larger than the rows.
 
     Spark can't broadcast the left side of an anti join. Cutting the history down to the rows' keys
-    first lets it broadcast those, so a small batch scans the history but doesn't shuffle it.
+    first lets it broadcast those, so a small batch scans the history but doesn't shuffle it. For
+    many rows, Spark instead removes the history's repeats before it shuffles.
     """
     history, leading = history.select(*key), key[0]
     if dict(rows.dtypes)[leading] == "bigint":
         # Serial numbers grow with time, so their range lets the scan skip nearly all older files.
         lowest, highest = (rows.agg(end(leading)).scalar() for end in (F.min, F.max))
         history = history.where(F.col(leading).between(lowest, highest))
-    return lacking(rows, matching(history, rows, key), key)
+    seen = matching(history.distinct(), rows, key)
+    return skew_join(rows, seen, key, "left_anti").select(rows.columns)

@@ -11,6 +11,7 @@ from hireloom.functions.signatures import hmac_sha256
 from hireloom.functions.text import is_filled, or_else, text
 from hireloom.operators.joins import skew_join
 from hireloom.settings import Settings
+from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import spread
 
 # The keys of an application as the board sends it. Its job_id is the board's id, not ours.
@@ -111,11 +112,11 @@ def cover_letters(events: DataFrame) -> DataFrame:
 
 def screening_answer_counts(events: DataFrame) -> DataFrame:
     """How often each question got each answer, ignoring outer spaces and the answers' case."""
-    counts = (
+    counts = materialize(
         _screening_answers(events)
         .select(F.inline("screening_answers"))
         .groupBy(
-            or_else(F.trim("question"), "").alias("question"),
+            F.trim("question").alias("question"),
             or_else(F.lower(F.trim("answer")), "").alias("answer"),
         )
         .agg(F.count("*").alias("responses"))

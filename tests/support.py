@@ -226,4 +226,5 @@ def assert_matches_sql(result, data_dir, sql):
 def executed_plan(result):
     """The physical plan as it stands after running the DataFrame."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    both_plans = result._jdf.queryExecution().executedPlan().toString()
+    return both_plans.split("\n+- == Initial Plan ==")[0]

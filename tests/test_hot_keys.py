@@ -64,6 +64,14 @@ def test_membership_joins_ignore_repeats_and_nulls(spark):
     assert rows(unseen(left, right, ["key"]), "n") == [(3,), (4,)]
 
 
+def test_a_small_batch_filters_a_large_history_before_any_shuffle(spark):
+    history = spark.range(3_000_000).select(F.col("id").cast("string").alias("key"))
+    new = unseen(small_table(spark, [("7",), ("new",)], "key string"), history, ["key"])
+    plan = executed_plan(new)
+    assert "LeftSemi" in plan[: plan.index("Range")].rsplit("Exchange", 1)[1]
+    assert rows(new) == [("new",)]
+
+
 def test_top_rows_are_chosen_before_the_shuffle(skewed):
     best = top_per(skewed, ["key"], [F.desc("id")], 2)
     assert rows(best.where("key = 0"), "position", "id") == [(1, 59_997), (2, 59_994)]
