@@ -13,8 +13,8 @@ from hireloom.operators.tallies import sum_by
 from hireloom.sources.scratch import materialize
 
 HORIZON_DAYS = 14
-# Older days say little about today's trend, so only this many are fitted.
-FITTED_DAYS = 42
+# Older days say less about today's trend: each counts this much of the next, half in ten days.
+FADE = 0.5 ** (1 / 10)
 # Each weekday is drawn towards an average day as if by this many further applications.
 RHYTHM_PRIOR = 20
 
@@ -33,16 +33,16 @@ def forecast_applications(
     daily = materialize(daily.drop("board_applications"))
     history = daily.where(offset < 0)
 
-    offsets, totals = _recent_totals(history)
+    offsets, totals = _daily_totals(history)
     rhythm = _weekly_rhythm(offsets, totals)
-    weights = rhythm[offsets % 7]
+    weights = rhythm[offsets % 7] * FADE**-offsets
     centre = float(np.average(offsets, weights=weights))
-    spread = float(weights @ (offsets - centre) ** 2) or 1.0
+    variation = float(weights @ (offsets - centre) ** 2) or 1.0
 
-    recent = F.when(offset >= -FITTED_DAYS, applications).otherwise(0)
+    faded = applications * F.pow(FADE, -offset)
     trends = history.groupBy("source").agg(
-        (F.sum(recent) / float(weights.sum())).alias("level"),
-        ((F.sum(recent * offset) - F.sum(recent) * centre) / spread).alias("slope"),
+        (F.sum(faded) / float(weights.sum())).alias("level"),
+        (F.sum(faded * (offset - centre)) / variation).alias("slope"),
     )
     trend = F.greatest(F.col("level") + F.col("slope") * (offset - centre), F.lit(0.0))
     return (
@@ -57,11 +57,10 @@ def forecast_applications(
     )
 
 
-def _recent_totals(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The fitted days' offsets and their applications from all sources: `FITTED_DAYS` at most."""
-    clipped = F.greatest("offset", F.lit(-FITTED_DAYS - 1))
-    totals = dict(history.groupBy(clipped).sum("applications").collect())
-    offsets = np.arange(max(min(totals, default=-1), -FITTED_DAYS), 0)
+def _daily_totals(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The offset of each calendar day of the history, and its applications from all sources."""
+    totals = dict(sum_by(history, "offset").collect())
+    offsets = np.arange(min(totals, default=-1), 0)
     return offsets, np.array([totals.get(offset, 0) for offset in offsets], dtype=float)
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.text import words
+from hireloom.functions.text import or_else, words
 from hireloom.operators import experiments
 from hireloom.operators.campaigns import ARMS, arm_jobs
 from hireloom.operators.joins import skew_join
-from hireloom.operators.ranking import first_per, top_per
+from hireloom.operators.sequences import row_number, with_running
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import spread
 
@@ -25,8 +25,6 @@ PRIOR_DEVIATION = 0.25
 SIGNIFICANT_Z_SCORE = 4.0
 # From this much evidence on, a word is worth trying in the next test.
 PROMISING_Z_SCORE, MIN_TESTS = 1.645, 3
-# A job is offered the best word that it lacks from a shortlist of this length per field.
-SHORTLIST = 100
 
 _EVIDENCE = ("word", "lift_pct", "z_score", "significant", "tests", "example_title")
 
@@ -98,22 +96,29 @@ def suggestions(jobs: DataFrame, effects: DataFrame) -> DataFrame:
 
     A suggestion that isn't `significant` is an idea for the next test, not a finding.
     """
-    z_score, key = F.col("z_score"), ["field", "word"]
+    z_score, action, rank = F.col("z_score"), F.col("action"), F.col("rank")
     promising = effects.where((F.abs(z_score) >= PROMISING_Z_SCORE) & (F.col("tests") >= MIN_TESTS))
-    helpful = top_per(promising.where(z_score > 0), ["field"], [z_score.desc(), "word"], SHORTLIST)
-    shortlists = helpful.groupBy("field").agg(
-        F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("best")
+    advice = {"action": F.when(z_score > 0, "add").otherwise("drop"), "doubt": -F.abs(z_score)}
+    ranked = with_running(
+        promising.withColumns(advice), ["field", "action"], ["doubt", "word"], rank=row_number()
     )
-    options = F.create_map(
-        F.lit("add"), F.slice(F.array_except("best", "words"), 1, 1), F.lit("drop"), "words"
+    used = _field_words(spread(jobs), "job_id").select(
+        "job_id", "field", F.posexplode_outer("words").alias("index", "word")
     )
-    candidates = (
-        _field_words(spread(jobs), "job_id")
-        .join(F.broadcast(shortlists), "field", "left")
-        .select("job_id", "field", F.explode(options).alias("action", "words"))
-        .select("job_id", "field", "action", F.explode("words").alias("word"))
+    # A text's first word stays whatever it is, so that every ad reaches the aggregate.
+    per_text = (
+        skew_join(used, ranked, ["field", "word"], "left")
+        .where(rank.isNotNull() | (or_else("index", 0) == 0))
+        .groupBy("job_id", "field")
+        .agg(
+            F.collect_list(F.when(action == "add", rank)).alias("helpful"),
+            F.min(F.when(action == "drop", rank)).alias("worst"),
+        )
+    )
+    first_ranks = F.sequence(F.lit(1), F.size("helpful").cast("bigint") + 1)
+    best_missing = F.array_min(F.array_except(first_ranks, "helpful"))
+    choices = F.create_map(F.lit("add"), best_missing, F.lit("drop"), "worst")
+    chosen = per_text.select("job_id", "field", F.explode(choices).alias("action", "rank"))
+    return skew_join(chosen, ranked, ["field", "action", "rank"]).select(
+        "job_id", "field", "action", *_EVIDENCE
     )
-    advised = promising.withColumn("action", F.when(z_score > 0, "add").otherwise("drop"))
-    fitting = skew_join(candidates, advised, [*key, "action"])
-    surest = first_per(fitting, ["job_id", "field", "action"], ["z_score", "word"])
-    return surest.select("job_id", "field", "action", *_EVIDENCE)

@@ -77,7 +77,7 @@ def import_applications(tx: Transaction, settings: Settings) -> DataFrame:
     tx.append("applicants", applicants.drop("event_id"))
     tx.append("import_outcomes", imports.select("event_id", "outcome", "job_id"))
     tx.append("event_quarantine", intake.rejected_events(imports))
-    _list_sources(tx, settings, applicants.limit(0))
+    _list_sources(tx, settings, applicants)
     return imports.drop(*events.drop("event_id").columns)
 
 

@@ -69,7 +69,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system, old = _locate(spark, source)
     _, new = _locate(spark, target)
     if system.exists(new) or not system.rename(old, new):
-        raise FileExistsError(target)
+        raise FileExistsError(target) if system.exists(new) else OSError(f"Can't rename {source}")
 
 
 def create(spark: SparkSession, path: str, content: str) -> None:

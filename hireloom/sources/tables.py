@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,6 +21,9 @@ from hireloom.session import prepare_session
 from hireloom.sources import files
 from hireloom.sources.schemas import TABLES
 
+# The size at which Parquet writers usually start a new row group.
+ROW_GROUP_BYTES = 128 << 20
+
 
 class SchemaError(ValueError):
     """Input files lack a declared column or hold it with another type."""
@@ -65,11 +70,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core some rows, ahead of work that costs far more than reading them.
 
-    A file's row group goes to one task, and compressed text hides much work in little space. Rows
-    from at least as many files as there are cores are left where they are.
+    A file's row group goes to one task, and compressed text hides much work in little space. Input
+    with about as many row groups as there are cores, or more, is left where it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < files.count_read_by(rows) < cores else rows
+    spark = rows.sparkSession
+    cores, file_count = spark.sparkContext.defaultParallelism, files.count_read_by(rows)
+    if not 0 < file_count < cores:
+        return rows
+    groups_per_file = math.ceil(files.size(spark, unquote(rows.inputFiles()[0])) / ROW_GROUP_BYTES)
+    return rows.repartition(cores) if file_count * groups_per_file < cores else rows
 
 
 def scan(

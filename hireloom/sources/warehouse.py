@@ -10,9 +10,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from copy import copy
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
+from threading import Lock
 from typing import Any, TypeVar
 from uuid import uuid4
 
@@ -23,17 +24,18 @@ from hireloom.operators.joins import unseen
 from hireloom.session import prepare_session
 from hireloom.sources import files
 from hireloom.sources.schemas import TABLES
-from hireloom.sources.tables import read_table, small_table, table_path
+from hireloom.sources.tables import SchemaError, read_table, small_table, table_path
 
 # Beyond this size, upserted rows are merged into their table instead of being kept beside it.
 MAX_PATCH_BYTES = 16 << 20
 PARALLEL_WRITES = 6
 
 Result = TypeVar("Result")
+_publishing = Lock()
 
 
 class ConcurrentUpdate(RuntimeError):
-    """Another job published first. Nothing of this one is visible, and it can be run again."""
+    """Another job changed a table that this one used. Nothing was published; run it again."""
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,18 @@ class Table:
     """
 
     columns: dict[str, str] = field(default_factory=dict)
-    folders: Sequence[str] = ()
+    folders: list[str] = field(default_factory=list)
     patch: str | None = None
-    key: Sequence[str] = ()
+    key: list[str] = field(default_factory=list)
     base: str | None = None
 
+    def columns_with(self, rows: DataFrame) -> dict[str, str]:
+        """The columns after adding these rows, which may bring new ones but change no type."""
+        for name, kind in rows.dtypes:
+            if self.columns.get(name, kind) != kind:
+                raise SchemaError(f"{name} is stored as {self.columns[name]}, not {kind}")
+        return self.columns | dict(rows.dtypes)
+
 
 @dataclass
 class Version:
@@ -57,6 +66,18 @@ class Version:
 
     tables: dict[str, Table] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    number: int = 0
+
+    def changes_since(self, base: Version) -> Version:
+        """Only the tables and marks that differ from an earlier version."""
+        return Version(
+            {name: table for name, table in self.tables.items() if table != base.tables.get(name)},
+            {name: mark for name, mark in self.marks.items() if mark != base.marks.get(name)},
+        )
+
+    def names(self) -> set[str]:
+        """The names of all tables and marks."""
+        return {*self.tables, *self.marks}
 
 
 class Snapshot:
@@ -99,7 +120,7 @@ class Snapshot:
 
     def version(self) -> Version:
         """What a version file says about this state."""
-        return Version({name: self._written(name) for name in self._tables}, dict(self.marks))
+        return Version(dict(self._tables), dict(self.marks))
 
     def _written(self, name: str) -> Table | None:
         return self._tables.get(name)
@@ -121,7 +142,7 @@ class Snapshot:
         rows = reader.parquet(*table.folders)
         if table.patch is not None:
             patch = reader.parquet(table.patch)
-            rows = rows.join(patch, list(table.key), "left_anti").unionByName(patch)
+            rows = rows.join(patch, table.key, "left_anti").unionByName(patch)
         return rows.select(*table.columns)
 
 
@@ -137,6 +158,7 @@ class Transaction(Snapshot):
         self._root = warehouse.root
         self._pool = pool
         self._pending: dict[str, Future] = {}
+        self.used: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame, without: Sequence[str] = ()) -> Future[DataFrame]:
         """Make these rows the table. Columns in `without` stay in the result but not the table."""
@@ -146,9 +168,9 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Add rows without touching the stored ones, in which any new column reads as null."""
         old = self._current(name)
-        columns = old.columns | dict(rows.dtypes)
+        columns = old.columns_with(rows)
         return self._write(
-            name, rows, lambda folder: replace(old, columns=columns, folders=[*old.folders, folder])
+            name, rows, lambda folder: Table(columns, [*old.folders, folder], old.patch, old.key)
         )
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> Future[DataFrame]:
@@ -168,10 +190,10 @@ class Transaction(Snapshot):
         if old.patch is not None:
             earlier = self._rows(Table(old.columns, [old.patch])).join(rows, list(key), "left_anti")
             rows = earlier.unionByName(rows, allowMissingColumns=True)
-        columns = old.columns | dict(rows.dtypes)
+        columns = old.columns_with(rows)
 
         def patched(folder: str) -> Table:
-            table = replace(old, columns=columns, patch=folder, key=list(key))
+            table = Table(columns, old.folders, folder, list(key))
             if files.size(self.spark, folder) <= MAX_PATCH_BYTES:
                 return table
             merged = self.new_folder(name)
@@ -200,7 +222,14 @@ class Transaction(Snapshot):
         """Publish folders of XML, CSV or model files under a name."""
         self._tables[name] = Table(folders=list(folders))
 
+    def version(self) -> Version:
+        """The state once all writes have finished. Raises the error of any that failed."""
+        for write in self._pending.values():
+            write.result()
+        return super().version()
+
     def _written(self, name: str) -> Table | None:
+        self.used.add(name)
         if name in self._pending:
             self._pending[name].result()
         return super()._written(name)
@@ -209,7 +238,8 @@ class Transaction(Snapshot):
         self, name: str, rows: DataFrame, describe: Callable[[str], Table]
     ) -> Future[DataFrame]:
         folder = self.new_folder(name)
-        self._tables[name] = self._written(name) or Table()
+        if name in self._pending:
+            self._pending[name].result()
 
         @inheritable_thread_target(self.spark)
         def write() -> DataFrame:
@@ -240,7 +270,7 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The latest version, unaffected by whatever is published afterwards."""
-        return Snapshot(self.spark, self.source, self._latest()[1])
+        return Snapshot(self.spark, self.source, self._latest())
 
     def read(self, name: str) -> DataFrame:
         """A table's latest rows."""
@@ -248,14 +278,16 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish all changes of the block as one version; after an error, publish none."""
-        number, before = self._latest()
+        """Publish all changes of the block as one version; after an error, publish none.
+
+        Jobs may overlap in time, as long as none changes a table that another reads or writes.
+        """
+        base = self._latest()
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-            tx = Transaction(self, before, pool)
+            tx = Transaction(self, base, pool)
             yield tx
-            after = tx.version()
-        if after != before:
-            self._publish(number + 1, after)
+            changes = tx.version().changes_since(base)
+        self._publish(changes, base, tx.used)
 
     def run(self, plan: Callable[..., Result], *args: Any, **kwargs: Any) -> Result:
         """Run one plan in a transaction of its own."""
@@ -266,21 +298,22 @@ class Warehouse:
     def draft(self, name: str) -> Iterator[Warehouse]:
         """Run several transactions out of readers' sight, then publish their sum as one version.
 
-        After a stop, the draft of that name still holds its finished transactions. If another job
-        has published since, they rest on old data and the draft starts afresh.
+        After a stop, the draft of that name still holds its finished transactions. It starts afresh
+        if another job has since changed an input table or one of the draft's own.
         """
-        number, before = self._latest()
-        draft = copy(self)
-        draft._log = f"{self.root}/_drafts/{name}-from-{number}"
-        draft._origin = before
+        base = latest = self._latest()
+        if stopped := files.last_match(self.spark, f"{self.root}/_drafts/{name}-from-*"):
+            earlier = self._version(int(stopped.rsplit("-", 1)[1]))
+            drafted = self._draft(name, earlier)._latest().changes_since(earlier)
+            if latest.changes_since(earlier).names().isdisjoint({*TABLES, *drafted.names()}):
+                base = earlier
+        draft = self._draft(name, base)
         yield draft
-        after = draft._latest()[1]
-        if after != before:
-            self._publish(number + 1, after)
+        self._publish(draft._latest().changes_since(base), base, set(TABLES))
 
     def fork(self, root: str) -> Warehouse:
         """A throwaway warehouse whose input tables start as this one has them now."""
-        tables = self._latest()[1].tables
+        tables = self._latest().tables
         fork = Warehouse(self.spark, root, self.source)
         fork._origin = Version({name: tables[name] for name in tables.keys() & TABLES.keys()})
         return fork
@@ -290,23 +323,38 @@ class Warehouse:
 
         A running job's unpublished output is listed too, so ask while no job runs.
         """
-        table = self._latest()[1].tables.get(name, Table())
+        table = self._latest().tables.get(name, Table())
         used = {table.patch, *table.folders, *(path.rsplit("/", 1)[0] for path in table.folders)}
         written = files.glob(self.spark, f"{self.root}/{name}/write=*")
         return [folder for folder in written if folder not in used]
 
-    def _latest(self) -> tuple[int, Version]:
-        newest = files.last_match(self.spark, f"{self._log}/v*.json")
-        if newest is None:
-            return 0, self._origin
-        number = int(newest.removeprefix("v").removesuffix(".json"))
-        stored = json.loads(files.first_line(self.spark, f"{self._log}/{newest}"))
+    def _draft(self, name: str, base: Version) -> Warehouse:
+        draft = copy(self)
+        draft._log, draft._origin = f"{self.root}/_drafts/{name}-from-{base.number:010d}", base
+        return draft
+
+    def _latest(self) -> Version:
+        newest = files.last_match(self.spark, f"{self._log}/v*.json") or "v0.json"
+        return self._version(int(newest.removeprefix("v").removesuffix(".json")))
+
+    def _version(self, number: int) -> Version:
+        if number == 0:
+            return self._origin
+        stored = json.loads(files.first_line(self.spark, self._version_file(number)))
         tables = {name: Table(**table) for name, table in stored["tables"].items()}
-        return number, Version(tables, stored["marks"])
-
-    def _publish(self, number: int, version: Version) -> None:
-        path = f"{self._log}/v{number:010d}.json"
-        try:
-            files.create(self.spark, path, json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise ConcurrentUpdate(f"Version {number} of {self.root} already exists") from error
+        return Version(tables, stored["marks"], number)
+
+    def _version_file(self, number: int) -> str:
+        return f"{self._log}/v{number:010d}.json"
+
+    def _publish(self, changes: Version, base: Version, used: set[str]) -> None:
+        """Put changes on top of the latest version, unless what they rest on has changed."""
+        while changes.names():
+            latest = self._latest()
+            if clashes := latest.changes_since(base).names() & (used | changes.names()):
+                raise ConcurrentUpdate(f"Changed meanwhile: {', '.join(sorted(clashes))}")
+            number = latest.number + 1
+            merged = Version(latest.tables | changes.tables, latest.marks | changes.marks, number)
+            with _publishing, suppress(FileExistsError):
+                files.create(self.spark, self._version_file(number), json.dumps(asdict(merged)))
+                return

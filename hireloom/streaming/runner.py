@@ -8,6 +8,7 @@ can split a hot key, instead of in the executors' state stores.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hireloom.sources.scratch import scratch_scope
 from hireloom.sources.tables import stream_table
-from hireloom.sources.warehouse import Transaction, Warehouse
+from hireloom.sources.warehouse import ConcurrentUpdate, Transaction, Warehouse
+
+# How often a batch is redone because another job changed its tables while it ran.
+RETRIES = 5
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,7 @@ def start(
     """
     mark = f"stream/{name}"
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
             if batch_id > tx.marks.get(mark, -1):
                 apply_batch(tx, batch)
@@ -77,6 +81,12 @@ def start(
                 # A stateful stream saves its state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
 
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        for _ in range(RETRIES):
+            with suppress(ConcurrentUpdate):
+                return publish(batch, batch_id)
+        return publish(batch, batch_id)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")

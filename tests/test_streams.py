@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from hireloom import Warehouse
 from hireloom.plans import feed
+from hireloom.plans.posting import post_jobs, submit_jobs
 from hireloom.queries import streams, streams_sql
 from hireloom.queries.common import EXAMPLE
 from hireloom.sources.schemas import TABLES
@@ -183,6 +184,24 @@ def test_a_running_stream_posts_each_saved_job_once(deployment):
     assert by_key(entries, "referencenumber", "title") == {"a": "Save 3", "b": "Save 2"}
 
 
+def test_a_batch_is_redone_if_another_job_got_there_first(deployment, monkeypatch):
+    saves = [job_save(1, "a", "2024-01-05"), job_save(2, "b", "2024-01-05")]
+    deployment.deliver(jobs=[job("a")], record_changes=saves)
+
+    def submit_while_overtaken(tx, settings, jobs):
+        submitted = submit_jobs(tx, settings, jobs)
+        if not deployment.rows("postings"):
+            deployment.run(post_jobs, EXAMPLE)
+        return submitted
+
+    monkeypatch.setattr(postings, "submit_jobs", submit_while_overtaken)
+    postings.post_saved_jobs(deployment.warehouse, EXAMPLE).awaitTermination()
+    assert deployment.rows("postings", "job_id", "job_title") == [
+        ("a", "Title of a"),
+        ("b", "Save 2"),
+    ]
+
+
 def test_a_late_success_settles_a_posting_that_had_failed(deployment):
     untouched = [
         posting("P2", "a", "Error", integration_method="API"),

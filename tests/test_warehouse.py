@@ -1,5 +1,7 @@
 """Versions are published whole or not at all, and nothing that was stored is ever changed."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +14,7 @@ from hireloom.plans.maintenance import compact_tables
 from hireloom.queries.postings import normalize_jobs, post_jobs_by_feed
 from hireloom.sources import warehouse as warehouse_module
 from hireloom.sources.scratch import materialize, scratch_scope, shared_folder
-from hireloom.sources.tables import small_table
+from hireloom.sources.tables import SchemaError, small_table
 from hireloom.sources.warehouse import ConcurrentUpdate
 from tests.support import frame, job, local_path, rows
 
@@ -48,6 +50,35 @@ def test_the_slower_of_two_writers_is_refused(deployment, pairs):
     assert deployment.rows("numbers") == [("fast", 1)]
 
 
+def test_a_result_from_a_table_that_has_changed_is_refused(deployment, pairs):
+    deployment.run(lambda tx: tx.replace("numbers", pairs(("a", 1))))
+    with pytest.raises(ConcurrentUpdate, match="numbers"), deployment.warehouse.transaction() as tx:
+        tx.replace("copy", tx.read("numbers"))
+        deployment.run(lambda other: other.append("numbers", pairs(("b", 2))))
+
+
+def test_jobs_on_different_tables_can_overlap(deployment, pairs):
+    names = [f"table{number}" for number in range(6)]
+    everybody_has_written = Barrier(len(names))
+    deployment.run(lambda tx: [tx.replace(name, pairs(("old", 0))) for name in names])
+
+    def write(name):
+        with deployment.warehouse.transaction() as tx:
+            tx.replace(name, pairs((name, 1))).result()
+            everybody_has_written.wait(timeout=120)
+
+    with ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(write, names))
+    assert [deployment.rows(name) for name in names] == [[(name, 1)] for name in names]
+
+
+def test_added_rows_cannot_change_a_columns_type(deployment, pairs):
+    deployment.run(lambda tx: tx.replace("numbers", pairs(("a", 1))))
+    as_text = pairs(("b", 2)).withColumn("value", F.lit("two"))
+    with pytest.raises(SchemaError, match="value is stored as int"):
+        deployment.run(lambda tx: tx.append("numbers", as_text))
+
+
 def test_a_snapshot_outlives_later_versions(deployment, pairs):
     deployment.run(lambda tx: tx.replace("numbers", pairs(("a", 1))))
     earlier = deployment.warehouse.snapshot()
@@ -86,13 +117,16 @@ def test_a_draft_keeps_its_work_across_a_stop_and_publishes_once(deployment, pai
     assert len(list(local_path(deployment.warehouse.root).glob("_versions/v*.json"))) == 1
 
 
-def test_a_draft_on_outdated_data_starts_afresh(deployment, pairs):
+@pytest.mark.parametrize(("changed", "kept"), [("numbers", "meanwhile"), ("others", "drafted")])
+def test_a_draft_starts_afresh_only_if_its_tables_changed(deployment, pairs, changed, kept):
     with pytest.raises(InterruptedError), deployment.warehouse.draft("night") as draft:
-        draft.run(lambda tx: tx.append("numbers", pairs(("stale", 1))))
+        draft.run(lambda tx: tx.append("numbers", pairs(("drafted", 1))))
         raise InterruptedError
-    deployment.run(lambda tx: tx.append("numbers", pairs(("meanwhile", 1))))
+    deployment.run(lambda tx: tx.append(changed, pairs(("meanwhile", 1))))
     with deployment.warehouse.draft("night") as draft:
-        assert rows(draft.read("numbers")) == [("meanwhile", 1)]
+        assert rows(draft.read("numbers")) == [(kept, 1)]
+    assert deployment.rows("numbers") == [(kept, 1)]
+    assert deployment.rows(changed) == [("meanwhile", 1)]
 
 
 def test_compaction_keeps_the_rows(deployment, pairs):
