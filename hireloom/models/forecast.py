@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import or_else
@@ -13,8 +13,10 @@ from hireloom.operators.tallies import sum_by
 from hireloom.sources.scratch import materialize
 
 HORIZON_DAYS = 14
-# Older days say less about today's trend: each counts this much of the next, half in ten days.
-FADE = 0.5 ** (1 / 10)
+# A day of this age counts half as much as yesterday.
+HALF_WEIGHT_DAYS = 21
+# A source's trend starts with its first application, but covers at least this many days.
+MIN_TREND_DAYS = 28
 # Each weekday is drawn towards an average day as if by this many further applications.
 RHYTHM_PRIOR = 20
 
@@ -25,50 +27,73 @@ def forecast_applications(
     """The `forecast` and `actual` applications per source and day from `first_day` on.
 
     Only the tally's days before `first_day` are learned from, and only their sources are forecast.
-    The trend is a weighted least-squares line. Days without applications add nothing to its two
-    sums, so they count as zeros without ever being rows.
     """
     offset, applications = F.col("offset"), F.col("applications")
     daily = sum_by(counts, "source", F.datediff("day", F.lit(first_day)).alias("offset"))
     daily = materialize(daily.drop("board_applications"))
     history = daily.where(offset < 0)
+    rhythm = F.lit(_weekly_rhythm(history).tolist())
 
-    offsets, totals = _daily_totals(history)
-    rhythm = _weekly_rhythm(offsets, totals)
-    weights = rhythm[offsets % 7] * FADE**-offsets
-    centre = float(np.average(offsets, weights=weights))
-    variation = float(weights @ (offsets - centre) ** 2) or 1.0
-
-    faded = applications * F.pow(FADE, -offset)
-    trends = history.groupBy("source").agg(
-        (F.sum(faded) / float(weights.sum())).alias("level"),
-        (F.sum(faded * (offset - centre)) / variation).alias("slope"),
-    )
-    trend = F.greatest(F.col("level") + F.col("slope") * (offset - centre), F.lit(0.0))
+    trend = F.greatest(F.col("level") + F.col("slope") * offset, F.lit(0.0))
     return (
-        trends.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        _trends(history, rhythm)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily, ["source", "offset"], "left")
         .select(
             "source",
             F.date_add(F.lit(first_day), offset).alias("day"),
-            (trend * F.get(F.lit(rhythm.tolist()), offset % 7)).alias("forecast"),
+            (trend * F.get(rhythm, offset % 7)).alias("forecast"),
             or_else(applications, 0).alias("actual"),
         )
     )
 
 
-def _daily_totals(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The offset of each calendar day of the history, and its applications from all sources."""
-    totals = dict(sum_by(history, "offset").collect())
-    offsets = np.arange(min(totals, default=-1), 0)
-    return offsets, np.array([totals.get(offset, 0) for offset in offsets], dtype=float)
+def _recency(offset: Column | np.ndarray) -> Column | np.ndarray:
+    """A day's weight. It falls like a bell, since distant days have the most leverage on a line."""
+    return 0.5 ** ((offset / HALF_WEIGHT_DAYS) ** 2)
+
+
+def _trends(history: DataFrame, rhythm: Column) -> DataFrame:
+    """Per source: the `level` and `slope` of a weighted least-squares line, with the rhythm out.
+
+    Days without applications add nothing to the sums over applications, so they count as zeros
+    without ever being rows.
+    """
+    offset = F.col("offset")
+    weighted = F.col("applications") * _recency(offset)
+    sums = history.groupBy("source").agg(
+        F.sum(weighted).alias("y"),
+        F.sum(weighted * offset).alias("yt"),
+        F.sequence(F.least(F.min(offset), F.lit(-MIN_TREND_DAYS)), F.lit(-1)).alias("days"),
+    )
 
+    def moment(power: int) -> Column:
+        def add(so_far: Column, day: Column) -> Column:
+            return so_far + F.get(rhythm, F.pmod(day, 7)) * _recency(day) * day**power
 
-def _weekly_rhythm(offsets: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """For each offset modulo 7, how its days compare with the mean of the week they sit in."""
-    if len(totals) < 7:
+        return F.aggregate("days", F.lit(0.0), add)
+
+    y, yt, w, wt, wtt = map(F.col, ("y", "yt", "w", "wt", "wtt"))
+    slope = (w * yt - wt * y) / (w * wtt - wt * wt)
+    return sums.withColumns({"w": moment(0), "wt": moment(1), "wtt": moment(2)}).select(
+        "source", ((y - slope * wt) / w).alias("level"), slope.alias("slope")
+    )
+
+
+def _weekly_rhythm(history: DataFrame) -> np.ndarray:
+    """For each offset modulo 7, how its days compare with the mean of the week they sit in.
+
+    All sources count together, so this takes one number per calendar day.
+    """
+    by_day = dict(sum_by(history, "offset").collect())
+    offsets = np.arange(min(by_day, default=0), 0)
+    if len(offsets) < 7:
         return np.ones(7)
-    weekday = offsets[3:-3] % 7
-    observed = np.bincount(weekday, totals[3:-3], minlength=7)
-    expected = np.bincount(weekday, np.convolve(totals, np.ones(7) / 7, "valid"), minlength=7)
+    totals = np.array([by_day.get(offset, 0) for offset in offsets], dtype=float)
+    weekly_means = np.convolve(totals, np.ones(7) / 7, "valid")
+    weekday, weight = offsets[3:-3] % 7, _recency(offsets[3:-3])
+    # Scaled to the effective sample size, or weights below one would strengthen the prior.
+    weight *= weight.sum() / (weight @ weight)
+    observed = np.bincount(weekday, totals[3:-3] * weight, minlength=7)
+    expected = np.bincount(weekday, weekly_means * weight, minlength=7)
     return (observed + RHYTHM_PRIOR) / (expected + RHYTHM_PRIOR)
