@@ -147,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", "run a stream", STREAMS)
     stream("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     stream("--files-per-batch", type=int, help="the most files of one input in a batch")
-    command("show", "read a stored table", {})
+    command("show", "read a stored table, or list the folders of a feed, export or model", {})
     return parser
 
 
@@ -187,7 +187,8 @@ def _arguments(spark: SparkSession, work: Callable, options: Mapping[str, Any])
 def _execute(spark: SparkSession, options: argparse.Namespace) -> object:
     warehouse = options.warehouse and Warehouse(spark, options.warehouse, options.input)
     if options.command == "show":
-        return warehouse.read(options.name)
+        tables, name = warehouse.snapshot(), options.name
+        return "\n".join(tables.folders(name)) if tables.holds_files(name) else tables.read(name)
     work = {"run": JOBS, "stream": STREAMS, "query": catalog()}[options.command][options.name]
     arguments = _arguments(spark, work, vars(options))
     if options.command == "query":

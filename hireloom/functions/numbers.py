@@ -31,3 +31,8 @@ def fixed_point(column: Column | str, places: int) -> Column:
 def amount(column: Column | str) -> Column:
     """An amount of money in plain digits with at least one decimal: 50000.0, 17.25."""
     return F.call_function("format_number", column, F.lit("0.0########"))
+
+
+def estimate(value: Column) -> Column:
+    """A model's output to four decimals, so that the order in which tasks finish doesn't show."""
+    return F.round(value, 4)

@@ -12,14 +12,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hireloom.functions.numbers import estimate
 from hireloom.functions.text import is_filled, or_else
 from hireloom.models.features import facts, hasher, magnitude
 from hireloom.operators.joins import skew_join
 from hireloom.sources.tables import spread
 
 FEATURES = 1 << 12
-# Scores are put in this many bins to measure the area under the ROC curve without sorting them.
-SCORE_BINS = 10_000
 
 
 def examples(applicants: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -55,19 +54,20 @@ def predict(model: PipelineModel | None, new: DataFrame) -> DataFrame:
     """Each example's `score`, with its `label`. Without a model every score is 0.5."""
     if model is None:
         return new.select("applicant_id", F.lit(0.5).alias("score"), "label")
-    score = vector_to_array(F.col("probability"))[1]
+    score = estimate(vector_to_array(F.col("probability"))[1])
     return model.transform(new).select("applicant_id", score.alias("score"), "label")
 
 
 def quality(predictions: DataFrame) -> DataFrame:
     """One row about the decided predictions: their number and the area under the ROC curve."""
-    bins = predictions.groupBy(F.floor(F.col("score") * SCORE_BINS).alias("bin")).agg(
+    # Scores have four decimals, so the window sees at most 10,001 rows.
+    per_score = predictions.groupBy("score").agg(
         F.count_if(F.col("label") == 1).alias("accepted"),
         F.count_if(F.col("label") == 0).alias("rejected"),
     )
-    outranked = F.sum("rejected").over(Window.orderBy("bin")) - F.col("rejected") / 2
+    outranked = F.sum("rejected").over(Window.orderBy("score")) - F.col("rejected") / 2
     pairs = F.sum("accepted").cast("double") * F.sum("rejected")
-    return bins.withColumn("ordered_pairs", F.col("accepted") * outranked).agg(
+    return per_score.withColumn("ordered_pairs", F.col("accepted") * outranked).agg(
         or_else(F.sum(F.col("accepted") + F.col("rejected")), 0).alias("held_out"),
         F.try_divide(F.sum("ordered_pairs"), pairs).alias("area_under_roc"),
     )

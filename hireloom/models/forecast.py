@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.numbers import estimate
 from hireloom.functions.text import or_else
 from hireloom.operators.tallies import sum_by
 from hireloom.sources.scratch import materialize
@@ -42,7 +43,7 @@ def forecast_applications(
         .select(
             "source",
             F.date_add(F.lit(first_day), offset).alias("day"),
-            (trend * F.get(rhythm, offset % 7)).alias("forecast"),
+            estimate(trend * F.get(rhythm, offset % 7)).alias("forecast"),
             or_else(applications, 0).alias("actual"),
         )
     )

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.numbers import estimate
 from hireloom.functions.text import is_filled
 from hireloom.models.features import hasher, word_tokens
 from hireloom.sources.tables import spread
@@ -47,7 +48,7 @@ def predict(model: PipelineModel | None, new: DataFrame) -> DataFrame:
         confidence = F.lit(None).cast("double")
     else:
         new = model.transform(new)
-        confidence = F.array_max(vector_to_array(F.col("probability")))
+        confidence = estimate(F.array_max(vector_to_array(F.col("probability"))))
     return new.select("job_id", "designation", "predicted_category", confidence.alias("confidence"))
 
 

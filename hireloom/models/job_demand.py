@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.numbers import estimate
 from hireloom.functions.terms import has_salary
 from hireloom.functions.text import or_else
 from hireloom.models.features import facts, hasher, magnitude, word_tokens
@@ -68,7 +69,7 @@ def train(past: DataFrame) -> PipelineModel | None:
 def predict(model: PipelineModel | None, new: DataFrame) -> DataFrame:
     """Each example's typical `predicted_applications`, with the actual ones; 0 without a model."""
     fitted = new.withColumn("prediction", F.lit(0.0)) if model is None else model.transform(new)
-    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    predicted = estimate(F.greatest(F.expm1("prediction"), F.lit(0.0)))
     return fitted.select("job_id", predicted.alias("predicted_applications"), "actual_applications")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.terms import JOB_STATUSES, UNKNOWN, application_counts
@@ -39,29 +41,28 @@ def as_first_saved(saves: DataFrame) -> DataFrame:
     )
 
 
-def upsert_jobs(jobs: DataFrame, records: DataFrame, only_if_newer: bool) -> DataFrame:
+def _upsert(
+    jobs: DataFrame, records: DataFrame, overrides: Column, **if_blank: Column
+) -> DataFrame:
     """All jobs after applying one record per job, each with the `action` taken.
 
-    A record supplies `status`, `modified` and the saved fields, nulls included. The board's id and
-    the link to a campaign are maintained elsewhere and never touched.
+    A record changes a stored job where `overrides` holds. It supplies `status`, `modified` and the
+    saved fields, nulls included unless `if_blank` has a value for them. The board's id and the link
+    to a campaign are maintained elsewhere and never touched.
     """
     supplied = ("status", "modified", *SAVED_JOB_FIELDS)
     incoming = records.select("job_id", F.struct(*supplied).alias("record"))
-    is_newer = F.col("record.modified") > F.col("modified")
-    action = (
-        F.when(F.col("stored").isNull(), INSERTED)
-        .when(is_newer if only_if_newer else F.col("record").isNotNull(), UPDATED)
-        .otherwise(KEPT)
-    )
-    values = {
-        name: F.when(F.col("action") == KEPT, F.col(name)).otherwise(F.col("record")[name])
-        for name in supplied
-    }
+    action = F.when(F.col("stored").isNull(), INSERTED).when(overrides, UPDATED).otherwise(KEPT)
+
+    def value(name: str) -> Column:
+        new = F.coalesce(F.col("record")[name], if_blank.get(name, F.lit(None)))
+        return F.when(F.col("action") == KEPT, F.col(name)).otherwise(new)
+
     return (
         jobs.withColumn("stored", F.lit(True))
         .join(incoming, "job_id", "full")
         .withColumn("action", action)
-        .withColumns(values)
+        .withColumns({name: value(name) for name in supplied})
         .select(*jobs.columns, "action")
     )
 
@@ -73,7 +74,7 @@ def merge_saves(jobs: DataFrame, changes: DataFrame) -> DataFrame:
         "job_id", "change_id", F.col("changed_at").alias("modified"), "status", "job.*"
     )
     latest = last_per(records, ["job_id"], ["modified", "change_id"])
-    return upsert_jobs(jobs, latest, only_if_newer=True)
+    return _upsert(jobs, latest, F.col("record.modified") > F.col("modified"))
 
 
 def classify_records(records: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -104,6 +105,18 @@ def classify_records(records: DataFrame, jobs: DataFrame) -> DataFrame:
     return compared.select(*checked.columns, outcome.alias("outcome"))
 
 
+def apply_records(jobs: DataFrame, classified: DataFrame, now: datetime) -> DataFrame:
+    """All jobs with the CSV records that count. No job may end without a creation time or flag."""
+    counting = classified.where(F.col("outcome").isin(INSERTED, UPDATED)).dropDuplicates(["job_id"])
+    return _upsert(
+        jobs,
+        counting.withColumn("modified", F.lit(now)),
+        F.col("record").isNotNull(),
+        creation=or_else("creation", now),
+        post_to_board=or_else("post_to_board", False),
+    ).drop("action")
+
+
 def _states(changes: DataFrame, *state: str) -> DataFrame:
     """The `state` of each job from every instant at which it was saved; the last arrival wins."""
     saves = job_saves(changes).select(

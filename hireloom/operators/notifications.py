@@ -36,10 +36,15 @@ def address_line(staff_users: DataFrame, settings: Settings) -> str:
 
 def applicant_messages(applicants: DataFrame, addresses: str, settings: Settings) -> DataFrame:
     """One message per applicant; none if there is nobody to address."""
+    texts = message_texts(applicants.where(F.lit(bool(addresses))), settings)
+    return texts.select("applicant_id", F.lit(addresses).alias("recipients"), *texts.columns[1:])
+
+
+def message_texts(applicants: DataFrame, settings: Settings) -> DataFrame:
+    """What the message about each applicant says."""
     review_url = text(f"{settings.site_url}/app/job-applicant/", F.col("applicant_id"))
-    return applicants.where(F.lit(bool(addresses))).select(
+    return applicants.select(
         "applicant_id",
-        F.lit(addresses).alias("recipients"),
         text("New Job Application: ", or_else("applicant_name", UNKNOWN)).alias("subject"),
         *(or_else(empty_to_null(name), "Not provided").alias(name) for name in ("email", "phone")),
         "job_id",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import is_filled
-from hireloom.operators import applicant_care
+from hireloom.operators import applicant_care, notifications
+from hireloom.operators.joins import lacking
 from hireloom.settings import Settings
 from hireloom.sources.schemas import TABLES
 from hireloom.sources.scratch import materialize
@@ -43,8 +44,9 @@ def remove_duplicates(tx: Transaction) -> DataFrame:
 def expire_personal_data(tx: Transaction, settings: Settings) -> DataFrame:
     """Erase the personal data of candidates past the retention period from `applicants`.
 
-    Returns the table with `expired`, and adds their resumes' paths to `resumes_to_erase`. Earlier
-    versions still hold the data until storage clean-up removes the `superseded_folders`.
+    Returns the table with `expired`, and adds their resumes' paths to `resumes_to_erase`. Their
+    stored resumes, archived duplicates and notifications are cleared too. Earlier versions still
+    hold the data until storage clean-up removes the `superseded_folders`.
     """
     cutoff = settings.days_ago(settings.retention_days)
     marked = applicant_care.mark_expired(tx.read("applicants"), cutoff)
@@ -52,4 +54,21 @@ def expire_personal_data(tx: Transaction, settings: Settings) -> DataFrame:
     erased = applicant_care.erase_expired(marked.withColumn("path", erased_resume))
     stored = tx.replace("applicants", erased, without=["expired", "path"]).result()
     tx.append("resumes_to_erase", stored.where(is_filled("path")).select("applicant_id", "path"))
+    _erase_copies(tx, settings, stored.where("expired"))
     return stored.drop("path")
+
+
+def _erase_copies(tx: Transaction, settings: Settings, expired: DataFrame) -> None:
+    """Clear what other tables repeat about the expired applicants."""
+    if tx.has("resume_files"):
+        erased = expired.select(F.col("path").alias("resume_attachment"))
+        tx.replace("resume_files", lacking(tx.read("resume_files"), erased, ["resume_attachment"]))
+    if tx.has("applicant_archive"):
+        key = "kept_applicant_id"
+        owners = expired.select(F.col("applicant_id").alias(key))
+        tx.replace("applicant_archive", lacking(tx.read("applicant_archive"), owners, [key]))
+    if tx.has("notification_outbox"):
+        # The rows stay, without a person in them, or the messages would be written anew.
+        told = tx.read("notification_outbox").select("applicant_id", "recipients")
+        blank = notifications.message_texts(expired, settings)
+        tx.upsert("notification_outbox", told.join(blank, "applicant_id"), ["applicant_id"])

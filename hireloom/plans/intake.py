@@ -44,11 +44,10 @@ def take_in_events(
     if fetched is not None:
         verdicts = resumes.with_first_download(verdicts, fetched)
     is_accepted = F.col("outcome") == intake.ACCEPTED
-    decided = materialize(
-        webhook.with_payload(webhook.once_per_event(events).join(verdicts, "event_id")).withColumn(
-            "body", F.when(~is_accepted, F.col("body"))
-        )
-    )
+    # Removing copies has sorted the bodies by their id, so a merge join moves them no further.
+    whole = webhook.once_per_event(events).hint("merge").join(verdicts, "event_id")
+    rejected_body = F.when(~is_accepted, F.col("body"))
+    decided = materialize(webhook.with_payload(whole).withColumn("body", rejected_body))
     outcomes = decided.select("event_id", "outcome", "job_id", "matched_by")
     tx.append("intake_outcomes", outcomes)
     tx.append("event_quarantine", intake.rejected_events(decided))

@@ -28,19 +28,13 @@ def import_jobs_csv(tx: Transaction, settings: Settings, path: str) -> DataFrame
     jobs = tx.read("jobs")
     records = materialize(read_csv(tx.spark, path, JOB_CSV, keep_unreadable=True))
     classified = materialize(job_changes.classify_records(records, jobs))
-    outcome = F.col("outcome")
+    tx.replace("jobs", job_changes.apply_records(jobs, classified, settings.as_of))
 
-    rejected = classified.where(outcome == job_changes.REJECTED).withColumn("path", F.lit(path))
+    is_rejected = F.col("outcome") == job_changes.REJECTED
+    rejected = classified.where(is_rejected).withColumn("path", F.lit(path))
     if tx.has("job_import_quarantine"):
         rejected = tx.read("job_import_quarantine").where(F.col("path") != path).union(rejected)
     tx.replace("job_import_quarantine", rejected)
-
-    applied = (
-        classified.where(outcome.isin(job_changes.INSERTED, job_changes.UPDATED))
-        .dropDuplicates(["job_id"])
-        .withColumn("modified", F.lit(settings.as_of))
-    )
-    tx.replace("jobs", job_changes.upsert_jobs(jobs, applied, only_if_newer=False).drop("action"))
     return classified
 
 

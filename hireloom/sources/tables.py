@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -23,6 +22,8 @@ from hireloom.sources.schemas import TABLES
 
 # The size at which Parquet writers usually start a new row group.
 ROW_GROUP_BYTES = 128 << 20
+# One task gets through this much input sooner than a shuffle would hand it out.
+TRIVIAL_BYTES = 512 << 10
 
 
 class SchemaError(ValueError):
@@ -77,8 +78,8 @@ def spread(rows: DataFrame) -> DataFrame:
     cores, file_count = spark.sparkContext.defaultParallelism, files.count_read_by(rows)
     if not 0 < file_count < cores:
         return rows
-    groups_per_file = math.ceil(files.size(spark, unquote(rows.inputFiles()[0])) / ROW_GROUP_BYTES)
-    return rows.repartition(cores) if file_count * groups_per_file < cores else rows
+    size = sum(files.size(spark, unquote(path)) for path in rows.inputFiles())
+    return rows.repartition(cores) if TRIVIAL_BYTES < size < cores * ROW_GROUP_BYTES else rows
 
 
 def scan(

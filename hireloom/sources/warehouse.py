@@ -95,6 +95,11 @@ class Snapshot:
             return True
         return name in TABLES and files.exists(self.spark, table_path(self.source, name))
 
+    def holds_files(self, name: str) -> bool:
+        """Whether the name stands for a feed, an export or a model rather than a table."""
+        table = self._written(name)
+        return table is not None and not table.columns
+
     def folders(self, name: str) -> list[str]:
         """The folders of a table, feed, export or model, oldest first."""
         return list(self._current(name).folders)
@@ -102,6 +107,8 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """A table's rows."""
         table = self._written(name)
+        if self.holds_files(name):
+            raise TypeError(f"{name} isn't a table; ask for its folders instead")
         if table is not None:
             return self._rows(table)
         if name not in TABLES:

@@ -11,10 +11,22 @@ import pytest
 
 from hireloom.operators.applicant_care import PERSONAL_COLUMNS
 from hireloom.plans import applicants as plans
+from hireloom.plans import intake
 from hireloom.queries import applicants as queries
 from hireloom.queries.common import EXAMPLE
 from hireloom.sources.tables import Between, SchemaError, scan
-from tests.support import applicant, arrow_table, at, by_key, job, local_path, records, rows
+from tests.support import (
+    applicant,
+    arrow_table,
+    at,
+    by_key,
+    event,
+    fetch,
+    job,
+    local_path,
+    records,
+    rows,
+)
 
 
 def test_loading_a_day_again_replaces_that_day_only(deployment):
@@ -99,6 +111,27 @@ def test_personal_data_expires_with_the_candidates_last_application(deployment):
     assert rows(stricter.where("NOT expired"), "applicant_id") == [("blank now",)]
 
 
+def test_expiry_reaches_resumes_archive_and_notifications(deployment):
+    times = {"gone": at("2023-01-01"), "here": at("2024-01-01")}
+    for number, (name, time) in enumerate(times.items()):
+        fields = ("candidate_name", "candidate_email", "resume_url")
+        body = {"external_id": "J1"} | dict.fromkeys(fields, name)
+        deployment.deliver(
+            application_events=[event(number, body, received_at=time)],
+            resumes=[fetch(number, name, content=name.encode())],
+            applicants=[applicant(f"{number}{n}", "J2", email=name, creation=time) for n in "ab"],
+        )
+    deployment.deliver(jobs=[job("J1")]).run(intake.take_in_applications, EXAMPLE)
+    deployment.run(plans.remove_duplicates)
+    deployment.run(plans.expire_personal_data, EXAMPLE)
+    deployment.run(intake.notify_hr, EXAMPLE)
+
+    for table in ("applicants", "resume_files", "applicant_archive", "notification_outbox"):
+        content = str(deployment.rows(table))
+        assert "here" in content and "gone" not in content, table
+    assert len(deployment.rows("notification_outbox")) == 2
+
+
 def persons_by_search(applicants):
     """Each applicant's person and its size, by a plain search through shared keys."""
     keys, partners, holders = {}, defaultdict(set), defaultdict(list)

@@ -11,7 +11,16 @@ from pyspark.errors import PySparkException
 
 from hireloom import DateRange, Settings
 from hireloom.sources.csv_files import read_csv, write_csv
-from hireloom.sources.tables import Between, SchemaError, check_files, scan, small_table, table_path
+from hireloom.sources.tables import (
+    Between,
+    SchemaError,
+    check_files,
+    read_table,
+    scan,
+    small_table,
+    spread,
+    table_path,
+)
 from tests.support import applicant, arrow_table, at, by_key, read_csv_folder, rows
 
 
@@ -33,6 +42,12 @@ def test_scan_combines_equality_lists_and_ranges(spark):
     assert scan(table, where={"k": []}).count() == 0
 
 
+def test_only_few_files_of_some_size_are_spread(spark, example_data):
+    small, large = (read_table(spark, example_data(sf), "feeds") for sf in ("sf0.001", "sf0.1"))
+    assert spread(small) is small
+    assert spread(large).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def check_applicants(deployment):
     check_files(deployment.spark, table_path(deployment.source, "applicants"), "applicants")
 

@@ -7,7 +7,7 @@ from hireloom.plans import vacancies
 from hireloom.queries import vacancies as queries
 from hireloom.queries.common import EXAMPLE
 from hireloom.sources.schemas import SAVED_JOB_FIELDS
-from tests.support import applicant, at, by_key, campaign_save, job, job_save, rows
+from tests.support import MID_JANUARY, applicant, at, by_key, campaign_save, job, job_save, rows
 
 
 def test_only_a_newer_save_changes_a_job_and_only_once(deployment):
@@ -69,6 +69,8 @@ def test_a_csv_import_upserts_valid_records_and_posts_nothing(deployment):
         ("old", "Cook", text, Decimal("17.25"), "B1"),
         ("untouched", "Title of untouched", None, None, None),
     ]
+    created = deployment.rows("jobs", "job_id", "creation")
+    assert created[:2] == [("new", at("2024-01-02 03:04:05")), ("old", MID_JANUARY)]
     assert deployment.rows("job_import_quarantine", "change_id", "reason") == [
         (3, "Status is unknown"),
         (5, "Job title is missing"),
