@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
@@ -139,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = command("run", "run a batch job and publish its changes", JOBS)
     run("--selection", help="a Parquet table whose job_id column names the jobs to work on")
+    run("--validate", action="store_true", help="check a rebuilt feed before publishing it")
     for add in (run, command("query", "answer a query without changing anything", catalog())):
         add("--from", dest="first", type=date.fromisoformat, help="the first day to cover")
         add("--to", dest="last", type=date.fromisoformat, help="the last day to cover")
@@ -171,6 +173,8 @@ def _arguments(spark: SparkSession, work: Callable, options: Mapping[str, Any])
         given["settings"] = settings
     if "pace" in parameters:
         given["pace"] = Pace(options["every"], options["files_per_batch"])
+    if options.get("validate"):
+        given["validate"] = True
     if options.get("selection"):
         given["selection"] = spark.read.schema("job_id string").parquet(options["selection"])
 
@@ -203,6 +207,8 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> object:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or write its result."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hireloom").setLevel(logging.INFO)
     spark = build_session(options.master)
     with scratch_scope(spark):
         result = _execute(spark, options)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.terms import email_key
 from hireloom.functions.text import or_else
 from hireloom.operators.joins import skew_join
+from hireloom.operators.ranking import extremes_per
 from hireloom.sources.scratch import materialize
 
 # The columns that identify a person. Reports use none of them.
@@ -33,12 +34,9 @@ def mark_duplicates(applicants: DataFrame) -> DataFrame:
     """
     key = ["job_id", "email_key"]
     keyed = applicants.select("*", email_key())
-    repeated = (
-        keyed.dropna(subset=key)
-        .groupBy(*key)
-        .agg(F.min(F.struct("creation", "applicant_id")).alias("first"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-    )
+    first, size = F.min(F.struct("creation", "applicant_id")), F.count("*")
+    groups = extremes_per(keyed.dropna(subset=key), key, first.alias("first"), size.alias("size"))
+    repeated = groups.where(F.col("size") > 1)
     kept = F.coalesce("first.applicant_id", "applicant_id")
     # Once its size is known, a short list of groups is broadcast and no applicant is shuffled.
     return skew_join(keyed, materialize(repeated), key, "left").select(

@@ -10,7 +10,7 @@ from hireloom.functions.terms import email_key, source_label
 from hireloom.functions.text import or_else, text
 from hireloom.operators.graphs import connected_components
 from hireloom.operators.joins import skew_join
-from hireloom.operators.ranking import top_per
+from hireloom.operators.ranking import extremes_per, top_per
 from hireloom.sources.scratch import materialize
 
 MIN_PHONE_DIGITS = 7
@@ -57,8 +57,11 @@ def identities(applicants: DataFrame) -> DataFrame:
             "applicant_id", F.coalesce("component", "node").alias("component")
         )
     )
-    persons = labelled.groupBy("component").agg(
-        F.min("applicant_id").alias("person_id"), F.count("*").alias("applications")
+    persons = extremes_per(
+        labelled,
+        ["component"],
+        F.min("applicant_id").alias("person_id"),
+        F.count("*").alias("applications"),
     )
     return skew_join(labelled, persons, ["component"], "left").select(
         "applicant_id",
@@ -88,9 +91,8 @@ def source_attribution(applicants: DataFrame) -> DataFrame:
         (F.col("status") == "Accepted").alias("accepted"),
     ).where(F.col("email_key").isNotNull())
     touch = F.col("touch")
-    journeys = touches.groupBy("email_key").agg(
-        F.min(touch).alias("first"), F.min(F.when(F.col("accepted"), touch)).alias("hire")
-    )
+    hire = F.min(F.when(F.col("accepted"), touch))
+    journeys = extremes_per(touches, ["email_key"], F.min(touch).alias("first"), hire.alias("hire"))
     is_first = touch == F.col("first")
     per_source = (
         skew_join(touches, journeys, ["email_key"])

@@ -8,6 +8,7 @@ notice. A job that stops halfway therefore leaves the old version whole. Nothing
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, suppress
@@ -31,6 +32,7 @@ MAX_PATCH_BYTES = 16 << 20
 PARALLEL_WRITES = 6
 
 Result = TypeVar("Result")
+log = logging.getLogger(__name__)
 _publishing = Lock()
 
 
@@ -364,4 +366,5 @@ class Warehouse:
             merged = Version(latest.tables | changes.tables, latest.marks | changes.marks, number)
             with _publishing, suppress(FileExistsError):
                 files.create(self.spark, self._version_file(number), json.dumps(asdict(merged)))
+                log.info("%s: %s", self._version_file(number), ", ".join(sorted(changes.names())))
                 return

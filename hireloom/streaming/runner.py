@@ -7,8 +7,8 @@ can split a hot key, instead of in the executors' state stores.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +23,8 @@ from hireloom.sources.warehouse import ConcurrentUpdate, Transaction, Warehouse
 # How often a batch is redone because another job changed its tables while it ran.
 RETRIES = 5
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -83,8 +85,10 @@ def start(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         for _ in range(RETRIES):
-            with suppress(ConcurrentUpdate):
+            try:
                 return publish(batch, batch_id)
+            except ConcurrentUpdate as clash:
+                log.warning("Redoing batch %d of %s. %s", batch_id, name, clash)
         return publish(batch, batch_id)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
