@@ -107,6 +107,8 @@ def export_integration_report(
         created or settings.report_range(),
         settings.board,
     )
+    # Sorting reads its input twice, and counting once more.
+    report = materialize(report)
     parent = tx.new_folder("integration_report")
     folder = f"{parent}/integration_report_{settings.as_of:%Y%m%d_%H%M%S}"
     write_csv(report.orderBy(F.desc("job_created"), "job_id", "board_posted"), folder)
