@@ -192,6 +192,20 @@ def test_each_winning_campaign_gets_one_clone(deployment):
     assert list(copies.values()) == [("Title of won-b (Optimized)", "Norby", None, None)] * 2
 
 
+def test_views_that_stray_from_the_planned_split_are_flagged(deployment):
+    views = {"as planned": (300, 700), "lopsided": (500, 500), "untracked": (None, 700)}
+    deployment.deliver(
+        campaigns=[
+            completed(name, traffic_split=30, variant_a_views=a, variant_b_views=b)
+            for name, (a, b) in views.items()
+        ]
+    )
+    assert rows(deployment.query(queries.campaign_traffic_check)) == [
+        ("as planned", 30, 30.0, 0.0, False),
+        ("lopsided", 30, 50.0, pytest.approx(200**2 / 300 + 200**2 / 700), True),
+    ]
+
+
 def test_significance_can_come_and_go(deployment):
     deployment.deliver(
         campaigns=[

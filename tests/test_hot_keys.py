@@ -12,6 +12,7 @@ from hireloom.operators.joins import lacking, matching, skew_join, unseen
 from hireloom.operators.ranking import top_per
 from hireloom.operators.sequences import greatest_before, least_after, row_number, with_running
 from hireloom.queries import bulk, bulk_sql, streams, streams_sql, vacancies, vacancies_sql
+from hireloom.queries.feeds import feed_changes
 from hireloom.session import configured, shuffle_partitions
 from hireloom.sources.tables import small_table
 from tests.support import assert_matches_sql, by_key, executed_plan, rows
@@ -133,6 +134,12 @@ def test_slicing_changes_no_query_result(spark, example_data, tiny_slices, query
     assert_matches_sql(query(spark, data), data, sql)
 
 
+def test_slicing_changes_no_feed_change(spark, example_data, request):
+    whole = rows(feed_changes(spark, example_data("sf0.01")))
+    request.getfixturevalue("tiny_slices")
+    assert rows(feed_changes(spark, example_data("sf0.01"))) == whole
+
+
 def test_components_of_chains_stars_and_rings(spark):
     nodes = [f"n{number}" for number in range(900)]
     random.Random(2).shuffle(nodes)
