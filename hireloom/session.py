@@ -21,6 +21,8 @@ PREFERRED = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Unlike Spark's default type, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A Python worker needs many times the memory of the batch of texts that it is handed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2MB",
 }
 
 
