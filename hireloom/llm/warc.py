@@ -3,7 +3,7 @@
 The same pages and arguments give the same files byte for byte, however the input is partitioned:
 shard bounds, record ids and the order of records follow from the data, and no clock is read.
 
-All bytes go through Spark's own text sink and source, so any file system that Spark reaches will do.
+All bytes go through Spark's own text sink and source, so any of its file systems will do.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ HEADER_BYTES = 500
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
-# Takes the place of a file's sequence number for the rows that describe a shard's files.
+# Takes the place of the shard's number in the rows that describe finished files.
 _ENTRIES = -1
 _ROWS_PER_BATCH = 256
 
@@ -105,9 +105,9 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout) -> DataFrame:
         as_text = ordered.select("shard", "sequence", F.col("piece").cast("string"))
         as_text.write.partitionBy("shard", "sequence").text(f"{staging}/all", "none", lineSep="\0")
 
-        staged = spark.read.schema("value string, shard int, sequence int")
-        described = staged.text(f"{staging}/all", lineSep="\0").where(F.col("sequence") == _ENTRIES)
-        entries = sorted(row.value for row in described.collect())  # one per file
+        described = files.glob(spark, f"{staging}/all/shard={_ENTRIES}/*")
+        listing = spark.read.text(described, lineSep="\0").collect() if described else []
+        entries = sorted(row.value for row in listing)  # one per file
         for entry in map(json.loads, entries):
             place = f"{staging}/all/shard={entry['shard']}/sequence={entry['sequence']}"
             (written,) = files.glob(spark, f"{place}/part-*")
@@ -226,7 +226,7 @@ def _file_pieces(rows: Iterable[tuple], layout: Layout) -> Iterator[tuple]:
                 entry["records"] += 1
                 entry["bytes"] += len(member)
             entry["sha256"] = digest.hexdigest()
-            yield shard, _ENTRIES, sequence, json.dumps(entry).encode()
+            yield _ENTRIES, 0, sequence, json.dumps(entry).encode()
 
 
 def _roll(members: Iterable[tuple], file_bytes: int) -> Iterator[tuple[int, int | None, bytes]]:
@@ -249,7 +249,7 @@ def _members(rows: Iterable[tuple], layout: Layout) -> Iterator[tuple[int | None
             revisits = original if occurrence or original != (page_id, url) else None
             record = _record((page_id, url), occurrence, revisits, fingerprint, payload, layout)
             member = zlib.compress(record, layout.compression_level, wbits=31)
-            # A member ends with the top byte of its length. From 16 MB on, an empty one must follow.
+            # A member ends with the top byte of its length. From 16 MB on, add an empty one.
             yield page_id, member + zlib.compress(b"", wbits=31) if member[-1] else member
             occurrence += 1
 
