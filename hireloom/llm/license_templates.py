@@ -123,7 +123,7 @@ or promote products derived from this software without specific prior written pe
 
 
 def common_templates() -> list[Template]:
-    """The notices, headers and short texts of common licences, and the reservation of all rights."""
+    """The notices, headers and short texts of common licences, and "all rights reserved"."""
     names = dict(_NAMES)
     templates = [
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),

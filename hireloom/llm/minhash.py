@@ -72,7 +72,7 @@ class MinHash:
         return least
 
     def is_enough(self, common, size, other_size):
-        """Whether sets of these sizes are linked by this many common shingles, in exact integers."""
+        """Whether sets of these sizes are linked by so many common shingles, without rounding."""
         above, below = self._ratio
         return below * common >= above * (size + other_size - common)
 

@@ -108,7 +108,9 @@ def _smallest_reachable(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
         )
     )
-    firsts = distinct.where(F.col("copies") > 1).select("fingerprint", F.col("doc_id").alias("group"))
+    firsts = distinct.where(F.col("copies") > 1).select(
+        "fingerprint", F.col("doc_id").alias("group")
+    )
     links = skew_join(linkable, firsts, ["fingerprint"]).select("doc_id", "group")
 
     members = _merge_lists(_prefix_postings(distinct, minhash))
@@ -167,7 +169,11 @@ def _cut_into_blocks(members: DataFrame, documents: DataFrame, block_load: int)
     load = F.sum(F.least(F.col("n_shingles") + DOCUMENT_LOAD, F.lit(block_load)))
     counts = members.groupBy("leader").agg(F.ceil(load / block_load).alias("blocks"))
     placed = skew_join(members, counts, ["leader"]).select(
-        "leader", "doc_id", "prefix", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")
+        "leader",
+        "doc_id",
+        "prefix",
+        "blocks",
+        F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
     )
     texts, _ = _by_ids(_texts(documents), members)
     return materialize(skew_join(texts, placed, ["doc_id"]))
@@ -183,7 +189,7 @@ def _link_within_blocks(blocks: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _link_across_blocks(blocks: DataFrame, within: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links found when each block's members outside the leader's group visit the other blocks."""
+    """The links found when the members outside the leader's group visit the other blocks."""
     members = materialize(
         blocks.where(F.col("doc_id") != F.col("leader"))
         .join(within, ["leader", "doc_id"], "left")
@@ -208,7 +214,7 @@ def _link_tiles(rows: DataFrame, minhash: MinHash) -> DataFrame:
 
     def link(tile: pa.Table) -> pa.Table:
         leader, block, visitors = (tile[name][0].as_py() for name in key)
-        # Visitors probe first, and the leader before its followers. The first label in a group wins.
+        # Visitors probe first, and the leader before the rest. A group takes its first label.
         labels, is_visitor = tile["group"].to_numpy(), tile["is_visitor"].to_numpy()
         order = np.lexsort((tile["doc_id"].to_numpy(), labels != leader, ~is_visitor))
         tile, labels = tile.take(order), labels[order]

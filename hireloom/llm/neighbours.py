@@ -48,8 +48,8 @@ def nearest_neighbours(
     """Each query's `k` nearest vectors found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     `score` is the exact distance in double precision, and ties go to the smaller id. Without
-    `hashing`, `fit_hashing` chooses it. A query whose probes find fewer than `k` vectors is compared
-    with all, so it gets fewer only if there are no more. `cell_rows` changes no result.
+    `hashing`, `fit_hashing` chooses it. A query whose probes find fewer than `k` vectors is
+    compared with all, so it gets fewer only if there are no more. `cell_rows` changes no result.
     """
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
     hashing = hashing or fit_hashing(vectors, k)

@@ -44,7 +44,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the pattern kinds."""
+    """Each document's secrets as `kind:start:end`, and counts and a digest of the pattern kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -112,7 +112,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the bytes they decode to."""
+    """Each document's number of tokens, with digests of their ids and of the decoded bytes."""
     coded = encode_and_decode(_documents(spark, folder))
     return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 

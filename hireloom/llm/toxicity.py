@@ -43,7 +43,9 @@ def train_toxicity(
 
     # Safe to broadcast: at most `max_rows` ids.
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    sample = materialize(texts.groupBy("doc_id", "toxic").agg(F.max(readable("text")).alias("text")))
+    sample = materialize(
+        texts.groupBy("doc_id", "toxic").agg(F.max(readable("text")).alias("text"))
+    )
     sizes = sample.select("doc_id", "toxic", F.octet_length("text")).orderBy(order).limit(max_rows)
     fitting = small_table(spark, _within(sizes.collect(), max_bytes), "doc_id bigint")
     rows = sample.join(F.broadcast(fitting), "doc_id").toArrow().sort_by("doc_id")
@@ -70,7 +72,9 @@ def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
     return documents.withColumn("score", _score(model))
 
 
-def drop_toxic(documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below the threshold, with all their columns, whatever their names."""
     prepare_session(documents.sparkSession)
     return documents.where(_score(model) < threshold)

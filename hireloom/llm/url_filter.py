@@ -69,8 +69,8 @@ def filter_urls(
     label themselves: blocked where a host spells out one of the `unwanted_words`, allowed where
     none is among the tokens. URLs that only hide one are left for the classifier to judge.
 
-    A URL that is null or lacks `://` has an empty host and path and is judged by the prior. Repeated
-    rows and null ids stay, an empty table gives no rows, and other columns are ignored.
+    A URL that is null or lacks `://` has an empty host and path and is judged by the prior.
+    Repeated rows and null ids stay, an empty table gives no rows, and other columns are ignored.
     """
     prepare_session(pages.sparkSession)
     urls = materialize(pages.select("page_id", *split_url("url")))
