@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of corpus tables, and works on
-all that the stage before it kept. All but the last return rows of `docs` with the same columns,
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of corpus tables, and works
+on all that the stage before it kept. All but the last return rows of `docs` with the same columns,
 whatever extra ones there are. A null text counts as empty, and no rows in give no rows out.
 
     python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
@@ -25,7 +25,7 @@ from hireloom.sources.tables import spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the folder's labelled ones, scores 0.7 or more."""
+    """Drop the documents that score 0.7 or more by a model of the folder's labelled ones."""
     return drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir))
 
 
@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, with their number and digests that prove the round trip.
+    """Replace each text by its `token_ids`, with their number and digests of the round trip.
 
     Input columns with the names of the new ones are replaced.
     """
