@@ -1,22 +1,25 @@
-"""A job's category from the words of its ad: a multinomial logistic regression."""
+"""A job's category from the words of its ad, by naive Bayes.
+
+The model is a table with a row for each word and category that occurred together. It is joined to
+the ads, so it may have any number of categories.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.numbers import estimate
 from hireloom.functions.text import is_filled
-from hireloom.models.features import hasher, word_tokens
+from hireloom.models.features import word_tokens
+from hireloom.operators.joins import skew_join
+from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import spread
 
-FEATURES = 1 << 13
-# The model has a weight per feature and category, and every task holds it: at most 128 MB.
-MAX_CATEGORIES = 2_000
+# Every word is taken to have been seen in this many more ads, of the categories in their usual mix.
+SMOOTHING = 10.0
+# The words of a description repeat one another, so together they count as this many of the title.
+DESCRIPTION_WORDS = 10.0
 
 
 def examples(jobs: DataFrame) -> DataFrame:
@@ -25,31 +28,52 @@ def examples(jobs: DataFrame) -> DataFrame:
     return spread(jobs).select("job_id", "creation", "designation", tokens.alias("tokens"))
 
 
-def train(past: DataFrame) -> PipelineModel | None:
-    """Fit the examples that have a designation; None if there are none."""
-    labelled = past.where(is_filled("designation"))
-    found = labelled.select("designation").distinct().sort("designation").take(MAX_CATEGORIES + 1)
-    categories = [row.designation for row in found]
-    if not categories:
-        return None
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"More than {MAX_CATEGORIES} designations: map them to categories first")
-
-    indexer = StringIndexerModel.from_labels(categories, "designation", "label")
-    regression = LogisticRegression(family="multinomial", regParam=0.05, maxIter=20, tol=1e-3)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return Pipeline(stages=[hasher(FEATURES), regression, namer]).fit(indexer.transform(labelled))
-
-
-def predict(model: PipelineModel | None, new: DataFrame) -> DataFrame:
-    """Each example's `predicted_category` and its `confidence`; nulls without a model."""
-    if model is None:
-        new = new.withColumn("predicted_category", F.lit(None).cast("string"))
-        confidence = F.lit(None).cast("double")
-    else:
-        new = model.transform(new)
-        confidence = estimate(F.array_max(vector_to_array(F.col("probability"))))
-    return new.select("job_id", "designation", "predicted_category", confidence.alias("confidence"))
+def train(past: DataFrame) -> DataFrame:
+    """From the labelled examples: each `token`'s `weight` for a `category`, and its `prior`.
+
+    A weight is the log of how much likelier the token makes that category than one it never had.
+    """
+    labelled = past.where(is_filled("designation")).withColumnRenamed("designation", "category")
+    ads = labelled.agg(F.count("*")).scalar()
+    priors = labelled.groupBy("category").count().select("category", F.col("count") / ads)
+    counts = labelled.select("category", F.explode("tokens").alias("token"))
+    counts = counts.groupBy("token", "category").count()
+    weight = F.log1p(F.col("count") / (SMOOTHING * F.col("prior"))).alias("weight")
+    priors = materialize(priors.toDF("category", "prior"))
+    # The outer join keeps a category whose ads have no words, as a row without a token.
+    known = skew_join(priors, counts, ["category"], "left")
+    return known.select("token", "category", "prior", weight)
+
+
+def predict(model: DataFrame, new: DataFrame) -> DataFrame:
+    """Each example's `predicted_category` and its `confidence`; nulls if the model is empty.
+
+    The categories that share a word with an ad compete for it. Without any, it gets the commonest.
+    """
+    in_title = F.col("token").startswith("job_title:")
+    description_size = F.size(F.filter("tokens", lambda token: token.startswith("description:")))
+    tokens = new.withColumn("size", F.greatest(description_size, F.lit(DESCRIPTION_WORDS)))
+    tokens = tokens.select("job_id", "size", F.explode("tokens").alias("token"))
+    say = F.when(in_title, 1.0).otherwise(DESCRIPTION_WORDS / F.col("size"))
+    # Decimals add up alike in any order, so a tie falls the same way in every run.
+    evidence = F.sum((say * F.col("weight")).cast("decimal(8, 6)")).cast("double")
+    scores = materialize(
+        skew_join(tokens, model, ["token"])
+        .groupBy("job_id", "category", "prior")
+        .agg((F.log("prior") + evidence).alias("score"))
+    )
+    best = scores.groupBy("job_id").agg(F.max(F.struct("score", "category")).alias("best"))
+    confidence = 1 / F.sum(F.exp(F.col("score") - F.col("best.score")))
+    chosen = scores.join(best, "job_id").groupBy("job_id", "best.category")
+    chosen = chosen.agg(confidence.alias("confidence"))
+
+    commonest = model.agg(F.max(F.struct("prior", "category"))).scalar()
+    return new.join(chosen, "job_id", "left").select(
+        "job_id",
+        "designation",
+        F.coalesce("category", commonest["category"]).alias("predicted_category"),
+        estimate(F.coalesce("confidence", commonest["prior"])).alias("confidence"),
+    )
 
 
 def quality(predictions: DataFrame) -> DataFrame:

@@ -2,31 +2,34 @@
 
 The two arms of a test are the same job at the same time, so a word that only one arm has is a small
 experiment on that word. Each word's experiments are pooled as in a meta-analysis: a mean of the log
-ratios of applications, weighted by their precision and shrunk towards no effect. Words that always
-come together can't be told apart and get the same effect.
+ratios of the arms' applications per view, weighted by their precision and shrunk towards no effect.
+Words that always come together can't be told apart and get the same effect.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import or_else, words
 from hireloom.operators import experiments
 from hireloom.operators.campaigns import ARMS, arm_jobs
-from hireloom.operators.joins import skew_join
+from hireloom.operators.joins import matching, skew_join
 from hireloom.operators.sequences import row_number, with_running
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import spread
 
 # Before any test, a word's effect on the log scale is taken to have this standard deviation.
 PRIOR_DEVIATION = 0.25
-# Thousands of words are tested at once, so it takes this many standard errors to rule out chance.
-SIGNIFICANT_Z_SCORE = 4.0
-# From this much evidence on, a word is worth trying in the next test.
-PROMISING_Z_SCORE, MIN_TESTS = 1.645, 3
+# Thousands of words are tested at once. Of those called significant, this share may be chance.
+FALSE_DISCOVERY_RATE = 0.05
+# A word needs this many tests to be judged at all.
+MIN_TESTS = 3
 
-_EVIDENCE = ("word", "lift_pct", "z_score", "significant", "tests", "example_title")
+_WORD = ["field", "word"]
+_EVIDENCE = ("word", "lift_pct", "z_score", "tests", "category_tests", "example_title")
 
 
 def _field_words(jobs: DataFrame, *keep: str) -> DataFrame:
@@ -42,8 +45,20 @@ def _field_words(jobs: DataFrame, *keep: str) -> DataFrame:
     return jobs.select(*keep, F.explode(fields).alias("field", "words"))
 
 
+def _category() -> Column:
+    """Jobs without a designation are a category of their own."""
+    return F.lower(F.trim(or_else("designation", ""))).alias("category")
+
+
+def _share_of_a() -> Column:
+    """Arm A's share of the audience: by tracked views, else by the plan; null if neither fits."""
+    a, b, planned = map(F.col, ("variant_a_views", "variant_b_views", "traffic_split"))
+    tracked = F.when((a > 0) & (b > 0), a / (a.cast("double") + b))
+    return tracked.when(planned.between(1, 99), planned / 100)
+
+
 def _log_ratios(campaigns: DataFrame, jobs: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Per test with both ads at hand: the `log_ratio` of B's to A's applications, and its `weight`.
+    """Per test with both ads at hand: the `log_ratio` of B's rate to A's, and its `weight`.
 
     Arms differ by more than the noise of counting and any one word. How much more is estimated from
     all tests, and lowers their weights, so that a lucky arm can't pass for an effect.
@@ -52,64 +67,90 @@ def _log_ratios(campaigns: DataFrame, jobs: DataFrame, applicants: DataFrame) ->
     links = [f"variant_{arm}_job" for arm in ARMS]
     for link in links:
         results = skew_join(results, jobs.select(F.col("job_id").alias(link)), [link], "left_semi")
-    a, b = F.col("a_applications") + 0.5, F.col("b_applications") + 0.5
-    ratios = materialize(
-        results.select(
-            "campaign_id", *links, F.log(b / a).alias("log_ratio"), (1 / a + 1 / b).alias("noise")
-        )
-    )
+    # One more application, shared out like the audience, keeps empty arms from favouring either.
+    share = _share_of_a()
+    a, b = F.col("a_applications") + share, F.col("b_applications") + (1 - share)
+    log_ratio = F.log((b / (1 - share)) / (a / share)).alias("log_ratio")
+    noise = (1 / ((a + b) * share * (1 - share))).alias("noise")
+    informative = results.where(a + b > 1.5)
+    ratios = materialize(informative.select("campaign_id", *links, log_ratio, noise))
     excess = F.avg(F.col("log_ratio") ** 2 - F.col("noise"))
     between_tests = ratios.agg(F.greatest(excess, F.lit(0.0))).scalar()
     return ratios.withColumn("weight", 1 / (F.col("noise") + between_tests))
 
 
-def word_effects(campaigns: DataFrame, jobs: DataFrame, applicants: DataFrame) -> DataFrame:
-    """Per field and word: its `lift_pct` in applications, and how sure that is.
-
-    `example_title` is that of the arm in which the word did best.
-    """
+def word_trials(campaigns: DataFrame, jobs: DataFrame, applicants: DataFrame) -> DataFrame:
+    """One row per test, field and word that only one arm has, with the struct `arm` of that arm."""
     sign = F.when(F.col("variant") == ARMS["b"], 1).otherwise(-1)
     evidence = (sign * F.col("log_ratio") * F.col("weight")).alias("evidence")
     arms = arm_jobs(_log_ratios(campaigns, jobs, applicants))
-    ads = skew_join(arms, jobs.select("job_id", "job_title", "description"), ["job_id"])
-    ads = ads.withColumn("arm", F.struct(evidence, "weight", "job_title"))
-    in_one_arm = (
+    texts = jobs.select("job_id", "job_title", "description", _category())
+    ads = skew_join(arms, texts, ["job_id"])
+    ads = ads.withColumn("arm", F.struct(evidence, "weight", "job_title", "category"))
+    return materialize(
         _field_words(ads, "campaign_id", "arm")
         .withColumn("word", F.explode("words"))
-        .groupBy("campaign_id", "field", "word")
+        .groupBy("campaign_id", *_WORD)
         .agg(F.count("*").alias("arms"), F.max("arm").alias("arm"))
         .where(F.col("arms") == 1)
     )
+
+
+def word_effects(trials: DataFrame) -> DataFrame:
+    """Per field and word: its `lift_pct` in applications per view, and how sure that is.
+
+    The Benjamini-Hochberg procedure decides which effects are `significant`: all up to the last one
+    whose p-value is within its rank's share of the `FALSE_DISCOVERY_RATE`.
+    """
     pooled, weight = F.sum("arm.evidence"), F.sum("arm.weight")
-    z_score = pooled / F.sqrt(weight)
-    return in_one_arm.groupBy("field", "word").agg(
-        (F.expm1(pooled / (weight + PRIOR_DEVIATION**-2)) * 100).alias("lift_pct"),
-        z_score.alias("z_score"),
-        (F.abs(z_score) >= SIGNIFICANT_Z_SCORE).alias("significant"),
+    # An effect far beyond its noise widens the prior, so that it isn't shrunk like a doubtful one.
+    prior_variance = F.greatest(F.lit(PRIOR_DEVIATION**2), (pooled / weight) ** 2 - 9 / weight)
+    effects = trials.groupBy(*_WORD).agg(
+        (F.expm1(pooled / (weight + 1 / prior_variance)) * 100).alias("lift_pct"),
+        (pooled / F.sqrt(weight)).alias("z_score"),
         F.count("*").alias("tests"),
-        F.max("arm")["job_title"].alias("example_title"),
+    )
+    # A close upper bound on the two tails of the normal distribution.
+    z, p_value = F.abs("z_score"), F.col("p_value")
+    tails = math.sqrt(8 / math.pi) * F.exp(-z * z / 2) / (z + F.sqrt(z * z + 8 / math.pi))
+    effects = materialize(effects.withColumn("p_value", tails))
+
+    is_judged = F.col("tests") >= MIN_TESTS
+    judged = effects.where(is_judged).withColumn("all", F.lit(0))
+    ranked = with_running(judged, ["all"], ["p_value", *_WORD], rank=row_number())
+    allowed = FALSE_DISCOVERY_RATE * F.col("rank") / judged.agg(F.count("*")).scalar()
+    threshold = ranked.where(p_value <= allowed).agg(F.max("p_value")).scalar()
+    return effects.withColumn("significant", or_else(is_judged & (p_value <= threshold), False))
+
+
+def tested_categories(trials: DataFrame) -> DataFrame:
+    """Per field, word and job `category`: its tests there, and the title with which it did best."""
+    return trials.groupBy(*_WORD, "arm.category").agg(
+        F.count("*").alias("category_tests"), F.max("arm")["job_title"].alias("example_title")
     )
 
 
-def suggestions(jobs: DataFrame, effects: DataFrame) -> DataFrame:
+def suggestions(jobs: DataFrame, effects: DataFrame, categories: DataFrame) -> DataFrame:
     """Per job and field: the surest helpful word to `add`, and the surest harmful one to `drop`.
 
-    A suggestion that isn't `significant` is an idea for the next test, not a finding.
+    Only significant words are suggested, and only to jobs of a category in which they were tested.
     """
     z_score, action, rank = F.col("z_score"), F.col("action"), F.col("rank")
-    promising = effects.where((F.abs(z_score) >= PROMISING_Z_SCORE) & (F.col("tests") >= MIN_TESTS))
+    proven = skew_join(categories, effects.where("significant"), _WORD)
     advice = {"action": F.when(z_score > 0, "add").otherwise("drop"), "doubt": -F.abs(z_score)}
+    kind = ["category", "field", "action"]
     ranked = with_running(
-        promising.withColumns(advice), ["field", "action"], ["doubt", "word"], rank=row_number()
+        materialize(proven.withColumns(advice)), kind, ["doubt", "word"], rank=row_number()
     )
-    used = _field_words(spread(jobs), "job_id").select(
-        "job_id", "field", F.posexplode_outer("words").alias("index", "word")
+    advised = matching(spread(jobs).select("*", _category()), proven, ["category"])
+    used = _field_words(advised, "job_id", "category").select(
+        "job_id", "category", "field", F.posexplode_outer("words").alias("index", "word")
     )
     # A text's first word stays whatever it is, so that every ad reaches the aggregate.
     per_text = (
-        skew_join(used, ranked, ["field", "word"], "left")
+        skew_join(used, ranked, ["category", *_WORD], "left")
         .where(rank.isNotNull() | (or_else("index", 0) == 0))
-        .groupBy("job_id", "field")
+        .groupBy("job_id", "category", "field")
         .agg(
             F.collect_list(F.when(action == "add", rank)).alias("helpful"),
             F.min(F.when(action == "drop", rank)).alias("worst"),
@@ -118,7 +159,5 @@ def suggestions(jobs: DataFrame, effects: DataFrame) -> DataFrame:
     first_ranks = F.sequence(F.lit(1), F.size("helpful").cast("bigint") + 1)
     best_missing = F.array_min(F.array_except(first_ranks, "helpful"))
     choices = F.create_map(F.lit("add"), best_missing, F.lit("drop"), "worst")
-    chosen = per_text.select("job_id", "field", F.explode(choices).alias("action", "rank"))
-    return skew_join(chosen, ranked, ["field", "action", "rank"]).select(
-        "job_id", "field", "action", *_EVIDENCE
-    )
+    chosen = per_text.select("*", F.explode(choices).alias("action", "rank"))
+    return skew_join(chosen, ranked, [*kind, "rank"]).select("job_id", *kind, *_EVIDENCE)

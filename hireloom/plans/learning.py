@@ -67,11 +67,13 @@ def classify_jobs(tx: Transaction, created: DateRange) -> DataFrame:
     return _apply(tx, "job_category", job_category.examples(jobs))
 
 
-def load_model(tables: Snapshot, name: str) -> PipelineModel | None:
-    """A saved model; None if its training found nothing to learn from."""
+def load_model(tables: Snapshot, name: str) -> PipelineModel | DataFrame | None:
+    """A saved table or pipeline; None if its training found nothing to learn from."""
     if not tables.has(f"{name}/model"):
         raise LookupError(f"The model {name} hasn't been trained yet")
-    folders = tables.folders(f"{name}/model")
+    if not tables.holds_files(f"{name}/model"):
+        return tables.read(f"{name}/model")
+    folders = tables.paths(f"{name}/model")
     return PipelineModel.load(folders[0]) if folders else None
 
 
@@ -81,11 +83,14 @@ def _train(
     kind = MODELS[name]
     examples = materialize(examples)
     model = kind.train(examples.where(is_past))
-    folders = []
-    if model is not None:
-        folders.append(tx.new_folder(f"{name}/model"))
-        model.save(folders[0])
-    tx.attach(f"{name}/model", folders)
+    if isinstance(model, DataFrame):
+        tx.replace(f"{name}/model", model)
+    elif model is None:
+        tx.attach(f"{name}/model", [])
+    else:
+        folder = tx.new_folder(f"{name}/model")
+        model.save(folder)
+        tx.attach(f"{name}/model", [folder])
     # A freshly fitted model drags its training summary into every task; the saved one doesn't.
     predictions = _apply(tx, name, examples.where(is_new))
     tx.replace(f"{name}/quality", kind.quality(predictions))

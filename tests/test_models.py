@@ -145,6 +145,16 @@ def test_categories_from_no_or_one_designation(deployment, designation, expected
     assert by_key(predicted, "job_id", "predicted_category", "confidence")["new"] == expected
 
 
+def test_thousands_of_designations_are_learned(deployment):
+    past = [
+        job(str(n), job_title=f"Trade{n}", designation=f"D{n}", creation=EARLIER)
+        for n in range(2_001)
+    ]
+    deployment.deliver(jobs=[*past, job("new", job_title="Senior trade1234")])
+    predicted = deployment.query(predictions.predict_job_category)
+    assert rows(predicted, "job_id", "predicted_category") == [("new", "D1234")]
+
+
 def test_the_forecast_continues_trend_and_rhythm(deployment):
     def volume(day):
         return (40 + (day - date(2023, 12, 1)).days) * (1 if day.weekday() >= 5 else 3)
@@ -230,30 +240,68 @@ def test_mass_appliers_get_whatever_is_left(deployment):
     check_recommendations(deployment.spark, deployment.source)
 
 
-def test_planted_wording_effects_are_found_among_noise(deployment):
-    rng = random.Random(9)
-    factors = {"remote": 2.0, "ninja": 0.5, "friendly": 1, "modern": 1, "local": 1, "team": 1}
+def wording_tests(count, arm):
+    """Tests of ads for cooks; `arm(number, letter)` gives the words, views and applications."""
     jobs, tests, applicants = [], [], []
-    for number in range(80):
-        appeal = rng.uniform(10, 40)
-        arms = {f"variant_{arm}_job": f"{number}{arm}" for arm in "ab"}
-        tests.append(campaign(str(number), "Completed", **arms))
-        for job_id in arms.values():
-            chosen = [word for word in factors if rng.random() < 0.4]
-            jobs.append(job(job_id, job_title=" ".join(["Cook", *chosen]), status="Closed"))
-            drawn = appeal * math.prod(map(factors.get, chosen)) * rng.uniform(0.8, 1.25)
+    for number in range(count):
+        fields = {}
+        for letter in "ab":
+            job_id, (chosen, views, drawn) = f"{number}{letter}", arm(number, letter)
+            fields |= {f"variant_{letter}_job": job_id, f"variant_{letter}_views": views}
+            title = " ".join(["Cook", *chosen])
+            jobs.append(job(job_id, job_title=title, designation="Cook", status="Closed"))
             day = {"application_date": date(2024, 1, 10)}
-            applicants += [applicant(f"{job_id}/{n}", job_id, **day) for n in range(int(drawn))]
-    open_jobs = [job("poor", job_title="Baker NINJA"), job("fine", job_title="Remote baker")]
-    deployment.deliver(jobs=jobs + open_jobs, campaigns=tests, applicants=applicants)
+            applicants += [applicant(f"{job_id}/{n}", job_id, **day) for n in range(drawn)]
+        if number % 2:
+            # The views weren't tracked, so only the plan tells how they were divided.
+            a_views, b_views = (fields.pop(f"variant_{letter}_views") for letter in "ab")
+            fields["traffic_split"] = round(100 * a_views / (a_views + b_views))
+        tests.append(campaign(str(number), "Completed", **fields))
+    return {"jobs": jobs, "campaigns": tests, "applicants": applicants}
+
+
+def test_planted_wording_effects_are_found_under_mixed_splits(deployment):
+    rng = random.Random(9)
+    factors = {"remote": 2.0, "ninja": 0.5, "friendly": 1, "modern": 1, "local": 1, "team": 1}
+
+    def arm(number, letter):
+        chosen, views = [word for word in factors if rng.random() < 0.4], rng.choice([200, 800])
+        rate = (0.03 + number % 5 / 100) * math.prod(map(factors.get, chosen))
+        return chosen, views, rng.binomialvariate(views, rate)
 
+    open_jobs = [
+        job("poor", job_title="Baker NINJA", designation=" cook"),
+        job("fine", job_title="Remote baker", designation="Cook"),
+        job("another trade", job_title="Ninja driver", designation="Driver"),
+    ]
+    deployment.deliver(**wording_tests(80, arm)).deliver(jobs=open_jobs)
     suggestions = deployment.run(campaigns.suggest_wording)
     effects = deployment.warehouse.read("wording_effects")
     assert by_key(effects.where("significant"), "word", "lift_pct") == {
         "remote": pytest.approx(100, abs=30),
         "ninja": pytest.approx(-50, abs=15),
     }
-    assert rows(suggestions.where("significant"), "job_id", "field", "action", "word") == [
+    assert rows(suggestions, "job_id", "field", "action", "word") == [
         ("poor", "title", "add", "remote"),
         ("poor", "title", "drop", "ninja"),
     ]
+
+
+def test_more_traffic_at_the_same_rate_is_no_lift(deployment):
+    arms = {"a": ([], 200, 10), "b": (["zorble"], 800, 40)}
+    deployment.deliver(**wording_tests(30, lambda number, letter: arms[letter]))
+    lifts = rows(deployment.query(predictions.ad_word_lifts), "word", "lift_pct", "significant")
+    assert lifts == [("zorble", pytest.approx(0, abs=1e-9), False)]
+
+
+def test_hundreds_of_words_without_effect_give_no_advice(deployment):
+    rng = random.Random(10)
+    words = ["".join(letters) for letters in product("abcdefg", repeat=3)]
+
+    def arm(number, letter):
+        views = rng.choice([100, 400])
+        return rng.sample(words, 30), views, rng.binomialvariate(views, 0.05)
+
+    deployment.deliver(**wording_tests(100, arm)).deliver(jobs=[job("open", designation="Cook")])
+    assert deployment.run(campaigns.suggest_wording).isEmpty()
+    assert deployment.warehouse.read("wording_effects").where("abs(z_score) > 1.645").count() > 10
