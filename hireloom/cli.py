@@ -26,6 +26,7 @@ from hireloom.plans import (
     maintenance,
     monitor,
     posting,
+    privacy,
     reports,
     vacancies,
 )
@@ -40,8 +41,9 @@ from hireloom.streaming import campaigns as campaign_streams
 from hireloom.streaming import postings as posting_streams
 from hireloom.streaming.runner import Pace
 
-# The secret comes from the environment, so that it is in no file and no process list.
+# Keys come from the environment, so that they are in no file and no process list.
 SECRET_VARIABLE = "HIRELOOM_WEBHOOK_SECRET"
+EXPORT_KEY_VARIABLE = "HIRELOOM_EXPORT_KEY"
 
 JOBS: dict[str, Callable[..., Any]] = {
     "daily-run": daily_run.run_day,
@@ -49,6 +51,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "merge-job-changes": vacancies.merge_job_changes,
     "import-jobs": vacancies.import_jobs_csv,
     "status-history": vacancies.build_status_history,
+    "audit-trail": vacancies.build_audit_trail,
     "post-jobs": posting.post_jobs,
     "queue-requests": posting.queue_requests,
     "sync-statuses": posting.sync_statuses,
@@ -68,10 +71,14 @@ JOBS: dict[str, Callable[..., Any]] = {
     "start-campaigns": campaigns.start_campaigns,
     "evaluate-campaigns": campaigns.evaluate_campaigns,
     "clone-winners": campaigns.clone_winners,
+    "roll-out-winners": campaigns.roll_out_winners,
     "suggest-wording": campaigns.suggest_wording,
     "store-applicants": applicants.store_by_day,
     "remove-duplicates": applicants.remove_duplicates,
-    "expire-personal-data": applicants.expire_personal_data,
+    "expire-personal-data": privacy.expire_personal_data,
+    "locate-candidate-data": privacy.locate_candidate_data,
+    "export-candidate-data": privacy.export_candidate_data,
+    "export-pseudonymized": privacy.export_pseudonymized,
     "analytics-report": reports.write_analytics_report,
     "posting-dashboard": reports.write_posting_dashboard,
     "integration-stats": reports.write_integration_stats,
@@ -83,7 +90,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "score-applicants": learning.score_applicants,
     "predict-demand": learning.predict_demand,
     "classify-jobs": learning.classify_jobs,
-    "compact": maintenance.compact_tables,
+    "compact": maintenance.compact_table,
 }
 
 STREAMS: dict[str, Callable[..., Any]] = {
@@ -93,6 +100,8 @@ STREAMS: dict[str, Callable[..., Any]] = {
     "job-postings": posting_streams.post_saved_jobs,
     "settle-postings": posting_streams.settle_postings,
     "failure-alerts": posting_streams.alert_on_failures,
+    "api-publishing": posting_streams.publish_by_api,
+    "live-feed": posting_streams.keep_feed_live,
     "campaign-transitions": campaign_streams.follow_transitions,
     "campaign-lifecycle": campaign_streams.run_lifecycle,
 }
@@ -109,7 +118,8 @@ _PASSED_ON = {
     **{name: (str, f"only rows with this {name}") for name in _FILTERS},
     "limit": (int, "how many jobs to pick"),
     "path": (str, "the files to load or import"),
-    "cutoff": (_instant, "train on what was known before this time"),
+    "cutoff": (_instant, "use only what was known before this time"),
+    "table": (str, "the table to compact"),
     "held_out_days": (int, "train without this many of the latest days"),
 }
 
@@ -133,13 +143,18 @@ def build_parser() -> argparse.ArgumentParser:
         add("--master", help="the Spark master, unless spark-submit sets it")
         if name != "stream":
             add("--output", help="a new Parquet folder for the result, instead of showing it")
+        if name in ("run", "stream"):
+            add("--site", help="the folder that the careers site serves, to keep the feed in")
         if name != "show":
             add("--settings", type=Path, required=name != "query", help="a TOML file of settings")
             add("--as-of", type=_instant, help="the run's time; else the file's, else now")
+        if name == "query":
+            add("--example", action="store_true", help="use the example data's settings and keys")
         return add
 
     run = command("run", "run a batch job and publish its changes", JOBS)
     run("--selection", help="a Parquet table whose job_id column names the jobs to work on")
+    run("--emails", help="a Parquet table whose email column names the candidates to export")
     run("--validate", action="store_true", help="check a rebuilt feed before publishing it")
     for add in (run, command("query", "answer a query without changing anything", catalog())):
         add("--from", dest="first", type=date.fromisoformat, help="the first day to cover")
@@ -149,23 +164,35 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", "run a stream", STREAMS)
     stream("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
     stream("--files-per-batch", type=int, help="the most files of one input in a batch")
+    stream("--with-counts", action="store_true", help="keep the application counts current too")
     command("show", "read a stored table, or list the folders of a feed, export or model", {})
     return parser
 
 
-def load_settings(path: Path | None, as_of: datetime | None) -> Settings:
-    """The settings in a TOML file with the secret from the environment, or else the example's."""
-    if path is None:
-        return replace(EXAMPLE, as_of=as_of or EXAMPLE.as_of)
+def load_settings(path: Path, as_of: datetime | None) -> Settings:
+    """The settings in a TOML file, with the keys from the environment."""
     values = tomllib.loads(path.read_text(encoding="utf-8"))
     values["as_of"] = as_of or values.get("as_of") or datetime.now(timezone.utc)
-    return Settings(**{"webhook_secret": os.environ.get(SECRET_VARIABLE), **values})
+    values.setdefault("webhook_secret", os.environ.get(SECRET_VARIABLE))
+    values.setdefault("export_key", os.environ.get(EXPORT_KEY_VARIABLE))
+    return Settings(**values)
+
+
+def _settings(options: Mapping[str, Any]) -> Settings:
+    """The example's keys and clock are used only when asked for, never for want of others."""
+    if options["settings"]:
+        return load_settings(options["settings"], options["as_of"])
+    if options.get("example"):
+        return replace(EXAMPLE, as_of=options["as_of"] or EXAMPLE.as_of)
+    raise SystemExit(f"{options['name']} needs --settings, or --example for the example data")
 
 
 def _arguments(spark: SparkSession, work: Callable, options: Mapping[str, Any]) -> dict[str, Any]:
     """The keyword arguments that the options stand for. Exits if they don't fit the function."""
     parameters = inspect.signature(work).parameters
-    settings = load_settings(options["settings"], options["as_of"])
+    has_range = options.get("first") or options.get("last")
+    needs_settings = has_range or options["command"] != "query" or "settings" in parameters
+    settings = _settings(options) if needs_settings else None
     # A filter that isn't given is off, whatever example value a query has for it.
     given = dict.fromkeys(parameters.keys() & {*_FILTERS, "created"})
     given |= {name: options[name] for name in _PASSED_ON if options.get(name) is not None}
@@ -173,13 +200,13 @@ def _arguments(spark: SparkSession, work: Callable, options: Mapping[str, Any])
         given["settings"] = settings
     if "pace" in parameters:
         given["pace"] = Pace(options["every"], options["files_per_batch"])
-    if options.get("validate"):
-        given["validate"] = True
-    if options.get("selection"):
-        given["selection"] = spark.read.schema("job_id string").parquet(options["selection"])
+    given |= {name: True for name in ("validate", "with_counts") if options.get(name)}
+    for name, schema in {"selection": "job_id string", "emails": "email string"}.items():
+        if options.get(name):
+            given[name] = spark.read.schema(schema).parquet(options[name])
 
     required = {name for name, each in parameters.items() if each.default is each.empty}
-    if "created" in required or options.get("first") or options.get("last"):
+    if "created" in required or has_range:
         given["created"] = settings.report_range(options["first"], options["last"])
     if unwanted := given.keys() - parameters.keys():
         raise SystemExit(f"{options['name']} has no use for: {', '.join(sorted(unwanted))}")
@@ -189,10 +216,11 @@ def _arguments(spark: SparkSession, work: Callable, options: Mapping[str, Any])
 
 
 def _execute(spark: SparkSession, options: argparse.Namespace) -> object:
-    warehouse = options.warehouse and Warehouse(spark, options.warehouse, options.input)
+    site = getattr(options, "site", None)
+    warehouse = options.warehouse and Warehouse(spark, options.warehouse, options.input, site)
     if options.command == "show":
         tables, name = warehouse.snapshot(), options.name
-        return "\n".join(tables.folders(name)) if tables.holds_files(name) else tables.read(name)
+        return "\n".join(tables.paths(name)) if tables.holds_files(name) else tables.read(name)
     work = {"run": JOBS, "stream": STREAMS, "query": catalog()}[options.command][options.name]
     arguments = _arguments(spark, work, vars(options))
     if options.command == "query":

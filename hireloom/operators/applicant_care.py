@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.terms import email_key
@@ -27,26 +27,31 @@ PERSONAL_COLUMNS = (
 
 
 def mark_duplicates(applicants: DataFrame) -> DataFrame:
-    """Add `kept_applicant_id`, `is_duplicate` and `group_size`.
+    """Each `applicant_id` with its `kept_applicant_id`, `is_duplicate` and `group_size`.
 
     A group is the applications of one candidate to one job, and its first is kept. Rows without a
     job or an address are never duplicates.
     """
     key = ["job_id", "email_key"]
-    keyed = applicants.select("*", email_key())
+    keyed = applicants.select("applicant_id", "job_id", "creation", email_key())
     first, size = F.min(F.struct("creation", "applicant_id")), F.count("*")
     groups = extremes_per(keyed.dropna(subset=key), key, first.alias("first"), size.alias("size"))
     repeated = groups.where(F.col("size") > 1)
     kept = F.coalesce("first.applicant_id", "applicant_id")
     # Once its size is known, a short list of groups is broadcast and no applicant is shuffled.
     return skew_join(keyed, materialize(repeated), key, "left").select(
-        *applicants.columns,
+        "applicant_id",
         kept.alias("kept_applicant_id"),
         (kept != F.col("applicant_id")).alias("is_duplicate"),
         or_else("size", 1).alias("group_size"),
     )
 
 
+def active_candidates(applicants: DataFrame, cutoff: datetime) -> DataFrame:
+    """The `email_key` of everybody who has applied since the cutoff."""
+    return applicants.where(F.col("creation") >= cutoff).select(email_key()).distinct()
+
+
 def mark_expired(applicants: DataFrame, cutoff: datetime) -> DataFrame:
     """Add `expired`: the candidate's last application, to any job, came before the cutoff.
 
@@ -54,15 +59,20 @@ def mark_expired(applicants: DataFrame, cutoff: datetime) -> DataFrame:
     """
     is_recent = F.col("creation") >= cutoff
     recent = applicants.where(is_recent)
-    active = recent.select(email_key(), F.lit(False).alias("expired")).distinct()
+    active = active_candidates(applicants, cutoff).withColumn("expired", F.lit(False))
     old = skew_join(
         applicants.where(~is_recent).select("*", email_key()), active, ["email_key"], "left"
     ).select(*applicants.columns, or_else("expired", True).alias("expired"))
     return old.unionByName(recent.withColumn("expired", F.lit(False)))
 
 
-def erase_expired(marked: DataFrame) -> DataFrame:
-    """The marked applicants, with the personal columns of expired rows set to null."""
-    return marked.withColumns(
-        {name: F.when(~F.col("expired"), F.col(name)) for name in PERSONAL_COLUMNS}
-    )
+def holds_personal_data() -> Column:
+    """Whether an applicant has anything left to erase."""
+    return F.coalesce(*PERSONAL_COLUMNS).isNotNull()
+
+
+def erase(applicants: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The applicants, with the personal columns of the chosen `applicant_id`s set to null."""
+    marks = chosen.select("applicant_id", F.lit(True).alias("chosen"))
+    blanked = {name: F.when(F.isnull("chosen"), F.col(name)) for name in PERSONAL_COLUMNS}
+    return applicants.join(marks, "applicant_id", "left").withColumns(blanked).drop("chosen")

@@ -126,11 +126,11 @@ def variant_jobs(started: DataFrame, settings: Settings) -> DataFrame:
 
 
 def choose_clones(results: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per evaluated campaign: `outcome`, `winning_job_id`, `new_job_id` and the `job` to copy."""
+    """Per evaluated campaign: `outcome`, `variant`, `winning_job_id`, `new_job_id` and `job`."""
     arms = (
         F.when(F.col("winner") == label, F.col(f"variant_{arm}_job")) for arm, label in ARMS.items()
     )
-    winners = results.select("campaign_id", F.coalesce(*arms).alias("winning_job_id"))
+    winners = results.select("campaign_id", "winner", F.coalesce(*arms).alias("winning_job_id"))
     found = F.col("job").isNotNull()
     outcome = (
         F.when(F.col("winning_job_id").isNull(), "no_winner")
@@ -142,6 +142,7 @@ def choose_clones(results: DataFrame, jobs: DataFrame) -> DataFrame:
     return _with_job(winners, "winning_job_id", jobs).select(
         "campaign_id",
         outcome.alias("outcome"),
+        F.col("winner").alias("variant"),
         "winning_job_id",
         F.when(found, new_job_id).alias("new_job_id"),
         F.col("job").withField("job_title", title).alias("job"),
@@ -170,6 +171,13 @@ def latest_saves(saves: DataFrame) -> DataFrame:
     return last_per(saves, ["campaign_id"], ["changed_at", "change_id"])
 
 
+def deciding_saves(saves: DataFrame) -> DataFrame:
+    """Each campaign's newest activation, and its newest other save in case that is refused."""
+    marked = saves.withColumn("activates", F.col("status").eqNullSafe("Active"))
+    newest = last_per(marked, ["campaign_id", "activates"], ["changed_at", "change_id"])
+    return newest.drop("activates")
+
+
 def transitions(saves: DataFrame, known: DataFrame) -> DataFrame:
     """The saves that change a campaign to `Active` or `Completed`, with the `action` they trigger.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.numbers import fixed_point, percent
 from hireloom.functions.text import is_filled, or_else, text
 from hireloom.operators.campaigns import ARMS, arm_jobs
-from hireloom.operators.joins import skew_join
+from hireloom.operators.joins import matching, skew_join
 
 # Chi-square with one degree of freedom passes this value with a chance of 5%.
 CRITICAL_VALUE, CONFIDENCE = 3.84, 95.0
@@ -60,8 +60,10 @@ def _arm_counts(campaigns: DataFrame, applicants: DataFrame, *by: str) -> DataFr
     """Both arms' applications within their campaign's dates, per campaign and the `by` columns.
 
     Applicants are counted per job and day first, so a popular job brings one row a day to the join.
+    If the campaigns are few, Spark picks their arms' applicants even before counting.
     """
     daily = applicants.groupBy("job_id", F.col("application_date").alias("day")).count()
+    daily = matching(daily, arm_jobs(campaigns), ["job_id"])
     sums = (
         F.sum(F.when(F.col("variant") == label, F.col("count"))).alias(f"{arm}_count")
         for arm, label in ARMS.items()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from hireloom.functions.markup import (
 )
 from hireloom.functions.terms import FULL_TIME, HTTP_OK, is_live, job_location
 from hireloom.functions.text import empty_to_null, is_filled, or_else
-from hireloom.operators.joins import skew_join
+from hireloom.operators.joins import lacking, matching, sift, skew_join
 from hireloom.operators.ranking import last_per
 from hireloom.operators.sequences import greatest_before, with_running
 from hireloom.sources.feed_files import ENTRY_FIELDS, HEADER_FIELDS, REQUIRED_FIELDS, ROOT
@@ -104,6 +104,25 @@ def _listed_ids(feeds: DataFrame) -> DataFrame:
     return _usable(feeds, "referencenumber").select("feed_url", *_FETCH_ORDER, job_ids)
 
 
+def latest_usable(feeds: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `read` makes of each URL's latest fetch that it can use; it drops the others.
+
+    Only each URL's newest successful fetch is read, and earlier ones where that is unusable.
+    """
+    reachable = feeds.where(F.col("status_code") == HTTP_OK)
+    fetches = reachable.select("feed_url", *_FETCH_ORDER)
+
+    def read_only(chosen: DataFrame) -> DataFrame:
+        chosen = materialize(chosen.select("feed_id"))
+        in_doubt, _ = sift(reachable, chosen, ["feed_id"])
+        return read(matching(in_doubt, chosen, ["feed_id"]))
+
+    newest = last_per(fetches, ["feed_url"], _FETCH_ORDER)
+    usable = materialize(read_only(newest))
+    earlier = lacking(lacking(fetches, usable, ["feed_url"]), newest, ["feed_id"])
+    return usable.unionByName(last_per(read_only(earlier), ["feed_url"], _FETCH_ORDER))
+
+
 def reconcile(feeds: DataFrame, postings: DataFrame) -> DataFrame:
     """Compare each URL's latest usable fetch with the ledger, and give every job a `verdict`.
 
@@ -111,7 +130,7 @@ def reconcile(feeds: DataFrame, postings: DataFrame) -> DataFrame:
     and `unknown` is listed without ever having been posted.
     """
     listed = (
-        last_per(_listed_ids(feeds), ["feed_url"], _FETCH_ORDER)
+        latest_usable(feeds, _listed_ids)
         .select("feed_id", F.explode("job_ids").alias("job_id"))
         .groupBy("job_id")
         .agg(F.count("*").alias("entries"), F.count_distinct("feed_id").alias("feed_count"))
@@ -150,10 +169,12 @@ def outdated_entries(feeds: DataFrame, jobs: DataFrame) -> DataFrame:
             *(fingerprint(unwrap_cdata(entry[name])).alias(name) for name in spellings),
         )
 
-    fetches = _usable(feeds, "referencenumber", *spellings).select(
-        "feed_url", *_FETCH_ORDER, F.transform("document.items", summarize).alias("entries")
-    )
-    latest = last_per(fetches, ["feed_url"], _FETCH_ORDER)
+    def read(fetches: DataFrame) -> DataFrame:
+        return _usable(fetches, "referencenumber", *spellings).select(
+            "feed_url", *_FETCH_ORDER, F.transform("document.items", summarize).alias("entries")
+        )
+
+    latest = latest_usable(feeds, read)
     accepted = (F.array(*map(fingerprint, spellings[name])).alias(name) for name in spellings)
     current = jobs.select("job_id", F.struct(*accepted).alias("accepted"))
     differing = (

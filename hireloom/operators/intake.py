@@ -10,7 +10,7 @@ from hireloom.functions.payloads import json_object
 from hireloom.functions.terms import UNKNOWN, folded_email
 from hireloom.functions.text import derived_id, is_filled, or_else, text
 from hireloom.operators import webhook
-from hireloom.operators.joins import skew_join, unseen
+from hireloom.operators.joins import matching, skew_join, unseen
 from hireloom.operators.ranking import first_per, last_per
 from hireloom.settings import Settings
 from hireloom.sources.scratch import materialize
@@ -27,18 +27,14 @@ IMPORT_FIELDS = (
 
 
 def classify(
-    events: DataFrame,
-    postings: DataFrame,
-    jobs: DataFrame,
-    applicants: DataFrame,
-    settings: Settings,
+    screened: DataFrame, postings: DataFrame, jobs: DataFrame, applicants: DataFrame
 ) -> DataFrame:
-    """Give each webhook event its `outcome`, with `job_id`, `matched_by` and `resume_url`.
+    """Give each screened event its `outcome`, with `job_id`, `matched_by` and `resume_url`.
 
     The first that applies wins: bad signature, malformed, unknown job, duplicate, accepted. Only
     the few fields that decide this are shuffled, never the bodies.
     """
-    resolved = materialize(resolve_jobs(screen(events, settings), postings, jobs))
+    resolved = materialize(resolve_jobs(screened, postings, jobs))
     firsts = first_applications(resolved.where(F.col("job_id").isNotNull()), applicants)
     outcome = (
         F.when(F.col("rejection").isNotNull(), F.col("rejection"))
@@ -77,13 +73,16 @@ def screen(events: DataFrame, settings: Settings) -> DataFrame:
 def resolve_jobs(applications: DataFrame, postings: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add `job_id` and `matched_by`: by the board's id in the ledger, else by our own id.
 
-    If several postings carry one board id, the latest decides.
+    If several postings carry one board id, the latest decides. Both tables are cut down to the
+    ids that are asked for, so a small batch shuffles neither.
     """
     on_board = postings.where(is_filled("board_job_id")).select(
         "board_job_id", "creation", "posting_id", F.col("job_id").alias("posted_job")
     )
-    by_board_id = last_per(on_board, ["board_job_id"], ["creation", "posting_id"])
-    by_own_id = jobs.select(F.col("job_id").alias("external_id"), F.col("job_id").alias("own_job"))
+    latest = last_per(on_board, ["board_job_id"], ["creation", "posting_id"])
+    by_board_id = matching(latest, applications, ["board_job_id"])
+    own_ids = jobs.select(F.col("job_id").alias("external_id"), F.col("job_id").alias("own_job"))
+    by_own_id = matching(own_ids, applications, ["external_id"])
     matched = skew_join(
         applications, by_board_id.select("board_job_id", "posted_job"), ["board_job_id"], "left"
     )
@@ -109,11 +108,16 @@ def first_applications(applications: DataFrame, applicants: DataFrame) -> DataFr
     return unseen(earliest, applicants.withColumns(comparable), key).select("event_id")
 
 
+def applicant_id_of_event() -> Column:
+    """The `applicant_id` that an event's applicant has, if it was accepted."""
+    return derived_id("APP", "event_id").alias("applicant_id")
+
+
 def _new_applicant(settings: Settings) -> list[Column]:
     """The columns that every applicant made from an event starts with."""
     return [
         F.col("event_id"),
-        derived_id("APP", "event_id").alias("applicant_id"),
+        applicant_id_of_event(),
         F.col("job_id"),
         F.lit(settings.board).alias("source"),
         F.lit("Open").alias("status"),

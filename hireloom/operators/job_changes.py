@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.numbers import fixed_point
 from hireloom.functions.terms import JOB_STATUSES, UNKNOWN, application_counts
 from hireloom.functions.text import differs, is_filled, or_else
-from hireloom.operators.joins import skew_join
+from hireloom.operators.joins import matching, skew_join
 from hireloom.operators.ranking import first_per, last_per
 from hireloom.operators.sequences import greatest_before, least_after, row_number, with_running
 from hireloom.sources.csv_files import UNREADABLE
@@ -44,14 +45,14 @@ def as_first_saved(saves: DataFrame) -> DataFrame:
 def _upsert(
     jobs: DataFrame, records: DataFrame, overrides: Column, **if_blank: Column
 ) -> DataFrame:
-    """All jobs after applying one record per job, each with the `action` taken.
+    """All jobs after applying one record per job, each with the `action` taken and its `change_id`.
 
     A record changes a stored job where `overrides` holds. It supplies `status`, `modified` and the
     saved fields, nulls included unless `if_blank` has a value for them. The board's id and the link
     to a campaign are maintained elsewhere and never touched.
     """
     supplied = ("status", "modified", *SAVED_JOB_FIELDS)
-    incoming = records.select("job_id", F.struct(*supplied).alias("record"))
+    incoming = records.select("job_id", F.struct("*").alias("record"))
     action = F.when(F.col("stored").isNull(), INSERTED).when(overrides, UPDATED).otherwise(KEPT)
 
     def value(name: str) -> Column:
@@ -63,18 +64,33 @@ def _upsert(
         .join(incoming, "job_id", "full")
         .withColumn("action", action)
         .withColumns({name: value(name) for name in supplied})
-        .select(*jobs.columns, "action")
+        .select(*jobs.columns, "action", "record.change_id")
     )
 
 
-def merge_saves(jobs: DataFrame, changes: DataFrame) -> DataFrame:
-    """All jobs with their latest save applied, unless the table is already as new or newer."""
+def merge_saves(jobs: DataFrame, changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The jobs that these saves insert or update, as they then are, with `action` and `change_id`.
+
+    A job takes its latest save, unless it is already as new or newer. `applied` has the `change_id`
+    and `modified` of the save that each job took last. Of two saves at one instant the greater id
+    wins, even if they are merged in different runs.
+    """
     saves = job_saves(changes).where(F.col("job").isNotNull())
     records = saves.select(
         "job_id", "change_id", F.col("changed_at").alias("modified"), "status", "job.*"
     )
-    latest = last_per(records, ["job_id"], ["modified", "change_id"])
-    return _upsert(jobs, latest, F.col("record.modified") > F.col("modified"))
+    latest = materialize(last_per(records, ["job_id"], ["modified", "change_id"]))
+    rivals = matching(applied, latest, ["job_id"]).withColumnRenamed("change_id", "rival_id")
+    record = F.col("record")
+    wins_tie = (record["modified"] == F.col("modified")) & (
+        record["change_id"] > record["rival_id"]
+    )
+    merged = _upsert(
+        matching(jobs, latest, ["job_id"]),
+        latest.join(rivals, ["job_id", "modified"], "left"),
+        (record["modified"] > F.col("modified")) | wins_tie,
+    )
+    return merged.where(F.col("action") != KEPT)
 
 
 def classify_records(records: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -106,15 +122,15 @@ def classify_records(records: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def apply_records(jobs: DataFrame, classified: DataFrame, now: datetime) -> DataFrame:
-    """All jobs with the CSV records that count. No job may end without a creation time or flag."""
+    """The jobs as the CSV records that count leave them, never without a creation time or flag."""
     counting = classified.where(F.col("outcome").isin(INSERTED, UPDATED)).dropDuplicates(["job_id"])
     return _upsert(
-        jobs,
+        matching(jobs, counting, ["job_id"]),
         counting.withColumn("modified", F.lit(now)),
         F.col("record").isNotNull(),
         creation=or_else("creation", now),
         post_to_board=or_else("post_to_board", False),
-    ).drop("action")
+    ).drop("action", "change_id")
 
 
 def _states(changes: DataFrame, *state: str) -> DataFrame:
@@ -150,6 +166,57 @@ def status_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def audit_trail(changes: DataFrame, postings: DataFrame) -> DataFrame:
+    """One row per save and field in which it differs from the job's save before it.
+
+    `after_publishing` says whether the ad had been on the board by then. The saves are put in order
+    by their ids and times alone, so the many descriptions of a busy job never meet in one task.
+    """
+
+    def as_text(name: str, kind: str) -> Column:
+        value = F.col("job")[name]
+        return fixed_point(value, 9) if kind.startswith("decimal") else value.cast("string")
+
+    fields = {"status": F.col("status")} | {
+        name: as_text(name, kind) for name, kind in SAVED_JOB_FIELDS.items() if name != "creation"
+    }
+    order = ["changed_at", "change_id"]
+    saves = job_saves(changes).where(F.col("job").isNotNull()).dropDuplicates(["change_id"])
+    values = F.struct(*(value.alias(name) for name, value in fields.items()))
+    saves = materialize(saves.select("job_id", *order, "origin", values.alias("new")))
+    chained = with_running(
+        saves.select("job_id", *order), ["job_id"], order, before=greatest_before(F.struct(*order))
+    ).select("change_id", F.col("before.change_id").alias("previous_change_id"))
+    earlier = saves.select(
+        F.col("change_id").alias("previous_change_id"), F.col("new").alias("old")
+    )
+
+    def if_changed(name: str) -> Column:
+        old, new = F.col("old")[name], F.col("new")[name]
+        change = F.struct(
+            F.lit(name).alias("field"), old.alias("old_value"), new.alias("new_value")
+        )
+        return F.when(differs(old, new), change)
+
+    edits = (
+        chained.join(earlier, "previous_change_id")
+        .join(saves, "change_id")
+        .select("*", F.inline(F.array_compact(F.array(*map(if_changed, fields)))))
+    )
+    published = postings.groupBy("job_id").agg(F.min("posted_date").alias("published_at"))
+    return skew_join(edits, published, ["job_id"], "left").select(
+        "change_id",
+        "field",
+        "job_id",
+        "previous_change_id",
+        "changed_at",
+        "origin",
+        "old_value",
+        "new_value",
+        or_else(F.col("published_at") <= F.col("changed_at"), False).alias("after_publishing"),
+    )
+
+
 def applications_by_job_state(applicants: DataFrame, changes: DataFrame, board: str) -> DataFrame:
     """Count each job's applications by the status that the job had when they came in.
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+# The bound on the number of integers that `sift` broadcasts.
+SIEVE_SLOTS = 1 << 22
 
 
 def skew_join(
@@ -49,3 +51,15 @@ def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame
         history = history.where(F.col(leading).between(lowest, highest))
     seen = matching(history.distinct(), rows, key)
     return skew_join(rows, seen, key, "left_anti").select(rows.columns)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in `wanted`, and those whose key doesn't, without a shuffle.
+
+    Joining only the first part keeps most wide rows out of the shuffle when `wanted` is too large
+    to broadcast. The more keys it has, the more rows are in doubt.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(SIEVE_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias(_KEY_HASH)).distinct())
+    in_slot = slot == F.col(_KEY_HASH)
+    return rows.join(slots, in_slot, "left_semi"), rows.join(slots, in_slot, "left_anti")

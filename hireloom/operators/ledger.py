@@ -56,7 +56,7 @@ def _with_details(jobs: DataFrame, lookups: DataFrame, settings: Settings) -> Da
 def enrich(
     postings: DataFrame, jobs: DataFrame, lookups: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The whole ledger with each job's current `DETAILS`, and `has_job`. Orphans don't change."""
+    """The whole ledger with each job's current `DETAILS`. Orphans don't change."""
     details = _with_details(jobs, lookups, settings).select(
         "job_id", F.struct(*DETAILS).alias("job")
     )
@@ -66,7 +66,7 @@ def enrich(
         name: F.when(has_job, F.col("job")[name]).otherwise(stored.get(name)) for name in DETAILS
     }
     joined = skew_join(postings, details, ["job_id"], "left").select(*stored, "job")
-    return joined.withColumns({**filled, "has_job": has_job}).drop("job")
+    return joined.withColumns(filled).drop("job")
 
 
 def new_postings(jobs: DataFrame, lookups: DataFrame, settings: Settings, *keep: str) -> DataFrame:

@@ -11,8 +11,6 @@ from hireloom.settings import Settings
 from hireloom.sources.tables import small_table
 
 HR_ROLES = ("HR Manager", "HR User")
-# Every message carries the whole list, so a longer one is taken for a mistake in the roles.
-MAX_RECIPIENTS = 10_000
 
 
 def recipients(staff_users: DataFrame, settings: Settings) -> DataFrame:
@@ -26,18 +24,15 @@ def recipients(staff_users: DataFrame, settings: Settings) -> DataFrame:
     return contact.union(hr_team).where(is_filled("email")).distinct()
 
 
-def address_line(staff_users: DataFrame, settings: Settings) -> str:
-    """The recipients, sorted and joined by commas."""
-    found = recipients(staff_users, settings).orderBy("email").take(MAX_RECIPIENTS + 1)
-    if len(found) > MAX_RECIPIENTS:
-        raise ValueError(f"More than {MAX_RECIPIENTS} users hold an HR role")
-    return ",".join(row.email for row in found)
-
-
-def applicant_messages(applicants: DataFrame, addresses: str, settings: Settings) -> DataFrame:
-    """One message per applicant; none if there is nobody to address."""
-    texts = message_texts(applicants.where(F.lit(bool(addresses))), settings)
-    return texts.select("applicant_id", F.lit(addresses).alias("recipients"), *texts.columns[1:])
+def applicant_messages(
+    applicants: DataFrame, staff_users: DataFrame, settings: Settings
+) -> DataFrame:
+    """One message per applicant, to all recipients in sorted order; none if there is nobody."""
+    line = F.array_join(F.sort_array(F.collect_set("email")), ",")
+    addresses = recipients(staff_users, settings).agg(line).scalar()
+    texts = message_texts(applicants, settings)
+    messages = texts.select("applicant_id", addresses.alias("recipients"), *texts.columns[1:])
+    return messages.where(F.col("recipients") != "")
 
 
 def message_texts(applicants: DataFrame, settings: Settings) -> DataFrame:

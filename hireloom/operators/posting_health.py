@@ -111,7 +111,7 @@ def recent_failures(postings: DataFrame, since: datetime) -> DataFrame:
 
 
 def failures_per_day(postings: DataFrame) -> DataFrame:
-    """An alert for each day on which failed postings were created. Works on streams too."""
+    """An alert for each day on which failed postings were created."""
     return (
         postings.where(has_failed())
         .groupBy(F.window("creation", "1 day"))

@@ -9,7 +9,7 @@ from hireloom.functions.dates import MICROS_PER_HOUR, micros_between
 from hireloom.functions.terms import HTTP_OK
 from hireloom.functions.text import is_filled, or_else, text
 from hireloom.operators import webhook
-from hireloom.operators.joins import skew_join
+from hireloom.operators.joins import matching, skew_join
 from hireloom.operators.ranking import first_per
 from hireloom.sources.tables import spread
 
@@ -31,11 +31,16 @@ def downloads(resumes: DataFrame) -> DataFrame:
     return succeeded.withColumn("file_size", or_else(F.length("content"), 0).cast("bigint"))
 
 
-def with_first_download(applications: DataFrame, resumes: DataFrame) -> DataFrame:
-    """Add `fetch_id` and `content_type` of each `resume_url`'s first download, or nulls."""
+def first_downloads(resumes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `fetch_id` and `content_type` of the first download of each wanted `resume_url`."""
     fetches = downloads(resumes).select("resume_url", "fetched_at", "fetch_id", "content_type")
     first = first_per(fetches, ["resume_url"], ["fetched_at", "fetch_id"]).drop("fetched_at")
-    return skew_join(applications, first, ["resume_url"], "left")
+    return matching(first, wanted, ["resume_url"])
+
+
+def with_first_download(applications: DataFrame, resumes: DataFrame) -> DataFrame:
+    """Add `fetch_id` and `content_type` of each `resume_url`'s first download, or nulls."""
+    return skew_join(applications, first_downloads(resumes, applications), ["resume_url"], "left")
 
 
 def with_file_names(matched: DataFrame, candidate_name: Column) -> DataFrame:
@@ -54,7 +59,10 @@ def with_file_names(matched: DataFrame, candidate_name: Column) -> DataFrame:
 def resume_files(named: DataFrame, resumes: DataFrame) -> DataFrame:
     """The bytes of each named file. They join last, so that they are shuffled once at most."""
     wanted = named.select("event_id", "fetch_id", "file_name", "resume_attachment")
-    contents = downloads(resumes).select("fetch_id", "file_size", "content")
+    # Serial numbers grow with time, so their range lets the scan skip nearly all older files.
+    lowest, highest = (wanted.agg(end("fetch_id")).scalar() for end in (F.min, F.max))
+    in_range = downloads(resumes).where(F.col("fetch_id").between(lowest, highest))
+    contents = in_range.select("fetch_id", "file_size", "content")
     return skew_join(wanted, contents, ["fetch_id"])
 
 

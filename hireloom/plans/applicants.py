@@ -5,70 +5,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.text import is_filled
-from hireloom.operators import applicant_care, notifications
-from hireloom.operators.joins import lacking
+from hireloom.functions.numbers import total
+from hireloom.functions.terms import application_counts
+from hireloom.operators import applicant_care
+from hireloom.operators.joins import lacking, sift
 from hireloom.settings import Settings
+from hireloom.sources import files, increments
 from hireloom.sources.schemas import TABLES
 from hireloom.sources.scratch import materialize
-from hireloom.sources.tables import check_files, table_path
+from hireloom.sources.tables import check_files
 from hireloom.sources.warehouse import Transaction
 
+COUNT_SCHEMA = """
+    job_id string, day date, applications bigint, board_applications bigint,
+    last_application timestamp
+"""
+
 
 def store_by_day(tx: Transaction, path: str | None = None) -> None:
-    """Load applicant files into `applicants_by_day`, which has a folder per `creation_date`.
+    """Copy the current applicants to `applicants_by_day`, which has a folder per `creation_date`.
 
-    The files, by default those of the source folder, must hold whole days: each day in them
+    Given a `path`, its files are loaded instead. They must hold whole days: each day in them
     replaces the stored one, and other days stay. Reads that filter on the date skip all others.
     """
-    path = path or table_path(tx.source, "applicants")
-    check_files(tx.spark, path, "applicants")
-    loaded = tx.spark.read.schema(TABLES["applicants"]).parquet(path)
+    if path is None:
+        increments.check_deliveries(tx, ["applicants"])
+        loaded = tx.read("applicants")
+    else:
+        loaded = tx.spark.read.schema(TABLES["applicants"]).parquet(path)
+        check_files(tx.spark, files.read_by(loaded), "applicants")
     dated = loaded.withColumn("creation_date", F.to_date("creation"))
-    tx.replace_partitions("applicants_by_day", dated, "creation_date")
+    tx.replace_partitions("applicants_by_day", dated, "creation_date", keep_others=path is not None)
 
 
 def remove_duplicates(tx: Transaction) -> DataFrame:
     """Move repeated applications from `applicants` to `applicant_archive`, keeping each first one.
 
-    Returns the verdict on every applicant.
+    Returns the verdict on every applicant. That is reached on the key columns alone; whole rows are
+    then written once, to one table or the other.
     """
-    applicants = tx.read("applicants")
-    marked = materialize(applicant_care.mark_duplicates(applicants))
-    tx.replace("applicants", marked.where(~F.col("is_duplicate")).select(applicants.columns))
-    removed = marked.where("is_duplicate").select(*applicants.columns, "kept_applicant_id")
-    tx.append("applicant_archive", removed)
-    return marked.select("applicant_id", "kept_applicant_id", "is_duplicate", "group_size")
+    applicants, key = tx.read("applicants"), ["applicant_id"]
+    verdicts = materialize(applicant_care.mark_duplicates(applicants))
+    repeats = materialize(verdicts.where("is_duplicate").select(*key, "kept_applicant_id"))
+
+    def without_repeats(rows: DataFrame) -> DataFrame:
+        in_doubt, clear = sift(rows, repeats, key)
+        return clear.union(lacking(in_doubt, repeats, key))
+
+    tx.rewrite("applicants", repeats.select(key), without_repeats)
+    tx.append("applicant_archive", sift(applicants, repeats, key)[0].join(repeats, key))
+    return verdicts
 
 
-def expire_personal_data(tx: Transaction, settings: Settings) -> DataFrame:
-    """Erase the personal data of candidates past the retention period from `applicants`.
+def update_counts(tx: Transaction, settings: Settings) -> None:
+    """Bring `application_counts`, a row per job and day, in line with `applicants`.
 
-    Returns the table with `expired`, and adds their resumes' paths to `resumes_to_erase`. Their
-    stored resumes, archived duplicates and notifications are cleared too. Earlier versions still
-    hold the data until storage clean-up removes the `superseded_folders`.
+    The table has a folder per day. Only new applicants are read, and only their days rewritten.
+    After applicants have been removed, all are counted anew.
     """
-    cutoff = settings.days_ago(settings.retention_days)
-    marked = applicant_care.mark_expired(tx.read("applicants"), cutoff)
-    erased_resume = F.when(F.col("expired"), F.col("resume_attachment"))
-    erased = applicant_care.erase_expired(marked.withColumn("path", erased_resume))
-    stored = tx.replace("applicants", erased, without=["expired", "path"]).result()
-    tx.append("resumes_to_erase", stored.where(is_filled("path")).select("applicant_id", "path"))
-    _erase_copies(tx, settings, stored.where("expired"))
-    return stored.drop("path")
-
-
-def _erase_copies(tx: Transaction, settings: Settings, expired: DataFrame) -> None:
-    """Clear what other tables repeat about the expired applicants."""
-    if tx.has("resume_files"):
-        erased = expired.select(F.col("path").alias("resume_attachment"))
-        tx.replace("resume_files", lacking(tx.read("resume_files"), erased, ["resume_attachment"]))
-    if tx.has("applicant_archive"):
-        key = "kept_applicant_id"
-        owners = expired.select(F.col("applicant_id").alias(key))
-        tx.replace("applicant_archive", lacking(tx.read("applicant_archive"), owners, [key]))
-    if tx.has("notification_outbox"):
-        # The rows stay, without a person in them, or the messages would be written anew.
-        told = tx.read("notification_outbox").select("applicant_id", "recipients")
-        blank = notifications.message_texts(expired, settings)
-        tx.upsert("notification_outbox", told.join(blank, "applicant_id"), ["applicant_id"])
+    changes = increments.changes(tx, "applicants", "application_counts")
+    if changes is None:
+        return
+    new, afresh = _countable(changes.added), changes.afresh
+    if changes.removed is not None:
+        old = _countable(changes.removed)
+        afresh = not old.exceptAll(new).isEmpty()
+        new = _countable(tx.read("applicants")) if afresh else new.exceptAll(old)
+
+    counts = new.groupBy("job_id", "day").agg(
+        *application_counts(settings.board), F.max("creation").alias("last_application")
+    )
+    if not afresh:
+        counts = materialize(counts)
+        touched = [row.day for row in counts.select("day").distinct().collect()]
+        stored = tx.read("application_counts").where(F.col("day").isin(touched))
+        counts = stored.unionByName(counts).groupBy("job_id", "day")
+        counts = counts.agg(
+            total("applications"),
+            total("board_applications"),
+            F.max("last_application").alias("last_application"),
+        )
+    tx.replace_partitions("application_counts", counts, "day", keep_others=not afresh)
+
+
+def _countable(applicants: DataFrame) -> DataFrame:
+    day = F.coalesce("application_date", F.to_date("creation")).alias("day")
+    return applicants.dropna(subset="job_id").select("job_id", day, "source", "creation")

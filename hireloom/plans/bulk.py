@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators import bulk, ledger
+from hireloom.operators.joins import matching
 from hireloom.plans.feed import rebuild_feed
 from hireloom.plans.posting import send_to_board
 from hireloom.settings import XML_FEED, Settings
 from hireloom.sources.scratch import materialize
+from hireloom.sources.tables import small_table
 from hireloom.sources.warehouse import Snapshot, Transaction
 
+OUTCOME_SCHEMA = """
+    request_id bigint, position int, job_id string, action string, success boolean, message string
+"""
+
 
 @dataclass(frozen=True)
 class Queue:
@@ -50,24 +56,27 @@ class Queue:
     @cached_property
     def enabled(self) -> DataFrame:
         """The jobs that get a posting."""
-        return materialize(bulk.enabled_jobs(self.jobs, self.postings, self.effects, self.settings))
+        jobs = matching(self.jobs, self.effects, ["job_id"])
+        return materialize(bulk.enabled_jobs(jobs, self.postings, self.effects, self.settings))
 
     @cached_property
     def added_postings(self) -> DataFrame:
         """The postings of the enabled jobs, with `removed` where a later request takes one down."""
         return ledger.new_postings(self.enabled, self.lookups, self.settings, "removed")
 
-    def next_jobs(self) -> DataFrame:
-        """The whole jobs table afterwards, with `changed`."""
-        return bulk.next_jobs(self.jobs, self.effects)
+    def next_jobs(self, jobs: DataFrame) -> DataFrame:
+        """These jobs afterwards, with `changed`."""
+        return bulk.next_jobs(jobs, self.effects)
 
-    def next_ledger(self) -> DataFrame:
-        """The whole ledger afterwards, with `old_posting_id`."""
-        return bulk.next_ledger(self.postings, self.jobs, self.effects, self.added_postings)
+    def next_ledger(self, postings: DataFrame) -> DataFrame:
+        """These postings afterwards and the added ones, with `old_posting_id`."""
+        jobs = matching(self.jobs, self.effects, ["job_id"])
+        return bulk.next_ledger(postings, jobs, self.effects, self.added_postings)
 
     def outcomes(self) -> DataFrame:
         """Each entry's success and message."""
-        return bulk.entry_outcomes(self.entries, self.jobs, self.enabled, self.settings)
+        jobs = matching(self.jobs, self.entries, ["job_id"])
+        return bulk.entry_outcomes(self.entries, jobs, self.enabled, self.settings)
 
     def summaries(self) -> DataFrame:
         """Each request's numbers of successes and errors."""
@@ -80,11 +89,18 @@ def run_requests(tx: Transaction, settings: Settings) -> DataFrame:
 
     Changes `jobs` and `postings`, and adds to `bulk_outcomes` and `bulk_summaries`. Newly enabled
     jobs are sent to the board. However many entries ask for a refresh, the feed is rebuilt once.
+    Only the files that hold selected jobs are rewritten, and without requests nothing is written.
     """
     queue = Queue.pending(tx, settings)
-    jobs = ledger.backfill_board_ids(queue.next_jobs(), queue.added_postings)
-    tx.replace("jobs", jobs.drop("changed"))
-    tx.replace("postings", queue.next_ledger().drop("old_posting_id"))
+    if queue.requests.isEmpty():
+        return small_table(tx.spark, [], OUTCOME_SCHEMA)
+    added = queue.added_postings
+
+    def update(jobs: DataFrame) -> DataFrame:
+        return ledger.backfill_board_ids(queue.next_jobs(jobs), added).drop("changed")
+
+    tx.rewrite("jobs", queue.effects.select("job_id"), update)
+    _write_ledger(tx, queue)
     outcomes = tx.append("bulk_outcomes", queue.outcomes()).result()
     tx.append("bulk_summaries", bulk.summaries(queue.requests, outcomes))
 
@@ -98,11 +114,20 @@ def run_requests(tx: Transaction, settings: Settings) -> DataFrame:
 
 def update_jobs(tx: Transaction, settings: Settings) -> DataFrame:
     """Apply the pending requests to `jobs` alone, and return the table with `changed`."""
-    jobs = Queue.pending(tx, settings).next_jobs()
-    return tx.replace("jobs", jobs, without=["changed"]).result()
+    queue = Queue.pending(tx, settings)
+    selected = queue.effects.select("job_id")
+    tx.rewrite("jobs", selected, lambda jobs: queue.next_jobs(jobs).drop("changed"))
+    return queue.next_jobs(queue.jobs)
 
 
 def update_ledger(tx: Transaction, settings: Settings) -> DataFrame:
     """Apply the pending requests to `postings` alone, and return it with `old_posting_id`."""
-    postings = Queue.pending(tx, settings).next_ledger()
-    return tx.replace("postings", postings, without=["old_posting_id"]).result()
+    queue = Queue.pending(tx, settings)
+    _write_ledger(tx, queue)
+    return queue.next_ledger(queue.postings)
+
+
+def _write_ledger(tx: Transaction, queue: Queue) -> None:
+    removed = queue.effects.where(F.col("last_removal").isNotNull())
+    changed = queue.next_ledger(matching(queue.postings, removed, ["job_id"]))
+    tx.upsert("postings", materialize(changed.drop("old_posting_id")), ["posting_id"])

@@ -1,19 +1,28 @@
 """Jobs that start A/B tests, evaluate them and put their lessons to use.
 
-The first three work on all campaigns of the fitting status, or on the campaign rows given to them.
+They work on all campaigns of the fitting status, or on the campaign rows given to them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.text import is_filled
 from hireloom.models import wording
 from hireloom.operators import campaigns, experiments
-from hireloom.settings import Settings
+from hireloom.operators.joins import matching, skew_join
+from hireloom.plans import feed, posting
+from hireloom.settings import XML_FEED, Settings
 from hireloom.sources.scratch import materialize
 from hireloom.sources.warehouse import Transaction
 
+# A row of `winner_clones`: the posting flag that the clone copied, and whether its arm still wins.
+CLONE_SCHEMA = "job_id string, campaign_id string, variant string, flagged boolean, wins boolean"
+
 
 def _with_status(tx: Transaction, status: str) -> DataFrame:
     return tx.read("campaigns").where(F.col("status") == status)
@@ -66,14 +75,85 @@ def clone_winners(
     return chosen
 
 
+def roll_out_winners(tx: Transaction, settings: Settings, cutoff: datetime | None = None) -> None:
+    """Put each completed campaign's winner live as a clone, and withdraw clones that lost since.
+
+    With a `cutoff`, only the applicants stored before it count.
+    """
+    applicants = tx.read("applicants")
+    if cutoff is not None:
+        applicants = applicants.where(F.col("creation") < cutoff)
+    results = experiments.evaluate(_with_status(tx, "Completed"), applicants)
+    follow_verdicts(tx, settings, results, tx.read("campaigns"))
+
+
+def follow_verdicts(
+    tx: Transaction, settings: Settings, results: DataFrame, judged: DataFrame
+) -> None:
+    """Leave exactly the winners among the `results` live, of all clones of the `judged` campaigns.
+
+    An arm is cloned once, and posted if its job was flagged. A clone that no longer wins loses its
+    flag and its posting becomes `Removed`; if it wins again, it gets both back. It is never
+    deleted, because it may have drawn applications. `winner_clones` lists them all.
+    """
+    chosen = materialize(campaigns.choose_clones(results, tx.read("jobs")))
+    winners = chosen.where(F.col("outcome") == campaigns.CLONED).select(
+        F.col("new_job_id").alias("job_id"),
+        "campaign_id",
+        "variant",
+        F.col("job.post_to_board").alias("flagged"),
+    )
+    known = matching(tx.read_or_empty("winner_clones", CLONE_SCHEMA), judged, ["campaign_id"])
+    standing = known.where("wins").drop("wins")
+    risen = winners.join(standing, "job_id", "left_anti").withColumn("wins", F.lit(True))
+    fallen = standing.join(winners, "job_id", "left_anti").withColumn("wins", F.lit(False))
+    turned = materialize(risen.union(fallen))
+    if turned.isEmpty():
+        return
+
+    if tx.has("winner_clones"):
+        _switch_clones(tx, matching(turned, known, ["job_id"]))
+    tx.upsert("winner_clones", turned, ["job_id"])
+    clones = campaigns.cloned_jobs(chosen, settings)
+    tx.append_new("jobs", clones, ["job_id"])
+    wanted = clones.where("post_to_board").withColumn("submitted_at", F.lit(settings.as_of))
+    sent, _ = posting.record_postings(tx, settings, wanted)
+    if settings.method == XML_FEED:
+        feed.refresh_feed(tx, settings, turned)
+    else:
+        posting.send_to_board(tx, settings, sent)
+
+
+def _switch_clones(tx: Transaction, clones: DataFrame) -> None:
+    """Withdraw existing clones or put them back, as their `wins` says."""
+    switches = clones.select("job_id", (F.col("wins") & F.col("flagged")).alias("is_on"))
+    is_on = F.col("is_on")
+    restored = F.when(is_filled("board_job_id"), "Posted").otherwise("Draft")
+    status = F.when(~is_on, "Removed").when(is_on & (F.col("status") == "Removed"), restored)
+
+    def setting(column: str, value: Column) -> Callable[[DataFrame], DataFrame]:
+        def change(rows: DataFrame) -> DataFrame:
+            joined = skew_join(rows, switches, ["job_id"], "left")
+            return joined.withColumn(column, F.coalesce(value, column)).select(rows.columns)
+
+        return change
+
+    tx.rewrite("jobs", switches.select("job_id"), setting("post_to_board", is_on))
+    tx.rewrite("postings", switches.select("job_id"), setting("status", status))
+
+
 def learn_wording(tx: Transaction) -> DataFrame:
-    """Estimate from all tests what each word does for an ad; store and return `wording_effects`."""
-    effects = wording.word_effects(tx.read("campaigns"), tx.read("jobs"), tx.read("applicants"))
-    return tx.replace("wording_effects", effects).result()
+    """Estimate from all tests what each word does for an ad; store and return `wording_effects`.
+
+    `wording_categories` says in which job categories each word was tested.
+    """
+    trials = wording.word_trials(tx.read("campaigns"), tx.read("jobs"), tx.read("applicants"))
+    tx.replace("wording_categories", wording.tested_categories(trials))
+    return tx.replace("wording_effects", wording.word_effects(trials)).result()
 
 
 def suggest_wording(tx: Transaction) -> DataFrame:
     """Learn the words' effects, then store and return `wording_suggestions` for the open jobs."""
     open_jobs = tx.read("jobs").where(F.col("status") == "Open")
-    suggestions = wording.suggestions(open_jobs, learn_wording(tx))
+    suggestions = wording.suggestions(open_jobs, learn_wording(tx), tx.read("wording_categories"))
     return tx.replace("wording_suggestions", suggestions).result()

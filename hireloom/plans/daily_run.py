@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.operators.intake import ACCEPTED
-from hireloom.operators.job_changes import KEPT
 from hireloom.operators.webhook import require_secret
 from hireloom.plans import feed, intake, posting, reports, vacancies
 from hireloom.settings import Settings
-from hireloom.sources.tables import check_files, small_table, table_path
+from hireloom.sources.increments import check_deliveries
+from hireloom.sources.tables import small_table
 from hireloom.sources.warehouse import Transaction, Warehouse
 
 INPUTS = (
@@ -26,7 +26,7 @@ INPUTS = (
 
 
 def _merge(tx: Transaction, settings: Settings) -> int:
-    return vacancies.merge_job_changes(tx).where(F.col("action") != KEPT).count()
+    return vacancies.merge_new_saves(tx).count()
 
 
 def _post(tx: Transaction, settings: Settings) -> int:
@@ -61,17 +61,16 @@ def run_day(warehouse: Warehouse, settings: Settings) -> DataFrame:
 
     Stages finish one by one in a draft, each together with the mark that holds its count. Readers
     see nothing until the last is done. Running again with the same `as_of` skips finished stages.
+    Of the logs, only the files that have arrived since the last run are checked and read.
     """
     require_secret(settings)
-    for name in INPUTS:
-        check_files(warehouse.spark, table_path(warehouse.source, name), name)
-
     run, counts = f"daily-run-{settings.as_of:%Y%m%dT%H%M%S}", []
     with warehouse.draft(run) as draft:
+        draft.run(check_deliveries, INPUTS)
         for position, (stage, work) in enumerate(STAGES.items(), start=1):
-            mark = f"{run}/{stage}"
+            mark = f"daily-run/{stage}"
             with draft.transaction() as tx:
-                if mark not in tx.marks:
-                    tx.marks[mark] = work(tx, settings)
-            counts.append((position, stage, tx.marks[mark]))
+                if tx.marks.get(mark, {}).get("run") != run:
+                    tx.marks[mark] = {"run": run, "rows": work(tx, settings)}
+            counts.append((position, stage, tx.marks[mark]["rows"]))
     return small_table(warehouse.spark, counts, "position int, stage string, row_count bigint")

@@ -1,7 +1,8 @@
 """Jobs that maintain the XML feed, and jobs that audit feeds as they were fetched.
 
-The feed's documents are published under the name `feed`. The table `feed_index` lists the jobs in
-them, so that adding to the feed never has to parse it.
+The table `feed_elements` holds each listed job's element, apart from the feed's one header. After
+every change the documents of `feed` are assembled from the two, so all have the same build date. If
+the warehouse has a site, the single document at the feed's address there is replaced as well.
 """
 
 from __future__ import annotations
@@ -9,14 +10,16 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime, timezone
 from email.utils import format_datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.terms import HTTP_OK
 from hireloom.operators import feed_audit, ledger, listings
-from hireloom.settings import Settings
-from hireloom.sources import feed_files
+from hireloom.operators.joins import lacking, matching
+from hireloom.settings import FEED_ADDRESS, Settings
+from hireloom.sources import feed_files, files
 from hireloom.sources.feed_files import FeedHeader
 from hireloom.sources.scratch import materialize
 from hireloom.sources.warehouse import Snapshot, Transaction
@@ -33,24 +36,59 @@ def rebuild_feed(tx: Transaction, settings: Settings, validate: bool = False) ->
     and checked like a fetched feed.
     """
     jobs, postings = tx.read("jobs"), tx.read("postings")
-    live = listings.live_jobs(jobs, postings)
-    index = tx.replace("feed_index", live.select("job_id"))
-    tx.upsert("postings", ledger.newly_included(postings, jobs), ["posting_id"])
-
-    header = FeedHeader(
-        settings.publisher or "Company",
-        settings.publisher_url,
-        format_datetime(settings.as_of, usegmt=True),
-    )
-    folder = tx.new_folder("feed")
-    feed_files.write_feed(listings.feed_entries(live, settings, "creation"), header, folder)
-    entries = index.result().count()
+    stored = tx.replace("feed_elements", _elements(listings.live_jobs(jobs, postings), settings))
+    tx.upsert("postings", materialize(ledger.newly_included(postings, jobs)), ["posting_id"])
+    _assemble(tx, _own_header(settings))
+    entries = stored.result().count()
     if validate:
-        _check_documents(tx, folder, entries)
-    tx.attach("feed", [folder])
+        _check_documents(tx, *tx.paths("feed"), entries)
     return entries
 
 
+def refresh_feed(tx: Transaction, settings: Settings, changed: DataFrame) -> None:
+    """Bring the entries of some `job_id`s in line with the tables, as a rebuild would for all.
+
+    The feed keeps its publisher. If there is none yet, it starts with these jobs.
+    """
+    job_ids = changed.select("job_id")
+    jobs, postings = (matching(tx.read(name), job_ids, ["job_id"]) for name in ("jobs", "postings"))
+    current = _elements(listings.live_jobs(jobs, postings), settings)
+    header = _own_header(settings)
+    if tx.has("feed"):
+        tx.rewrite(
+            "feed_elements", job_ids, lambda old: lacking(old, job_ids, ["job_id"]).union(current)
+        )
+        header = replace(feed_header(tx), last_build_date=header.last_build_date)
+    else:
+        tx.replace("feed_elements", current)
+    _assemble(tx, header)
+
+
+def _own_header(settings: Settings) -> FeedHeader:
+    build_date = format_datetime(settings.as_of, usegmt=True)
+    return FeedHeader(settings.publisher or "Company", settings.publisher_url, build_date)
+
+
+def _elements(jobs: DataFrame, settings: Settings, as_submitted: bool = False) -> DataFrame:
+    dated_by = "submitted_at" if as_submitted else "creation"
+    entries = listings.feed_entries(jobs, settings, dated_by, with_extras=as_submitted)
+    element = feed_files.job_element(entries)
+    return entries.select(F.col("referencenumber").alias("job_id"), element.alias("element"))
+
+
+def _assemble(tx: Transaction, header: FeedHeader) -> None:
+    """Frame the stored elements as the feed's documents. This copies lines and shuffles nothing."""
+    elements, folder = tx.read("feed_elements").select("element"), tx.new_folder("feed")
+    feed_files.write_feed(elements, header, folder)
+    tx.attach("feed", [folder])
+    if tx.site:
+        waiting = f"{tx.site}/_unpublished-{uuid4().hex}"
+        with files.TemporaryFolder(tx.spark, tx.site) as staging:
+            document = feed_files.write_one_document(elements, header, f"{staging}/feed")
+            files.rename(tx.spark, document, waiting)
+        tx.serve(waiting, FEED_ADDRESS)
+
+
 def _check_documents(tx: Transaction, folder: str, expected_entries: int) -> None:
     documents = feed_files.read_documents(tx.spark, [folder]).select(
         F.col("path").alias("feed_id"), F.lit(HTTP_OK).alias("status_code"), "body"
@@ -71,19 +109,18 @@ def _check_documents(tx: Transaction, folder: str, expected_entries: int) -> Non
 def append_to_feed(tx: Transaction, settings: Settings, jobs: DataFrame) -> int:
     """Add the jobs that the feed doesn't list yet, and return their number.
 
-    Entries are dated by the column `submitted_at`, or else the run's time. They go into further
-    documents that carry the feed's publisher and the new build date; earlier ones aren't touched.
-    A new feed is published under the company of its first job.
+    Entries are dated by the column `submitted_at`, or else the run's time. Earlier entries and the
+    publisher stay as they are. A new feed is published under the company of its first job.
     """
     if "submitted_at" not in jobs.columns:
         jobs = jobs.withColumn("submitted_at", F.lit(settings.as_of))
-    new = tx.not_in("feed_index", jobs, ["job_id"])
+    new = tx.not_in("feed_elements", jobs, ["job_id"])
     count, first_company, newest = new.agg(
         F.count("*"), F.min_by("company", "job_id"), F.max(F.unix_seconds("submitted_at"))
     ).first()
     if count == 0:
         return 0
-    tx.append("feed_index", new.select("job_id"))
+    tx.append("feed_elements", _elements(new, settings, as_submitted=True))
 
     built_at = max(settings.as_of, datetime.fromtimestamp(newest, timezone.utc))
     build_date = format_datetime(built_at, usegmt=True)
@@ -91,10 +128,7 @@ def append_to_feed(tx: Transaction, settings: Settings, jobs: DataFrame) -> int:
         header = replace(feed_header(tx), last_build_date=build_date)
     else:
         header = FeedHeader(first_company or "", settings.publisher_url, build_date)
-    folder = tx.new_folder("feed")
-    entries = listings.feed_entries(new, settings, "submitted_at", with_extras=True)
-    feed_files.write_feed(entries, header, folder)
-    tx.attach("feed", [*tx.folders("feed"), folder])
+    _assemble(tx, header)
     return count
 
 
@@ -103,27 +137,29 @@ def deliver_as_one_document(tx: Transaction) -> str:
     if not tx.has("feed"):
         raise LookupError("There is no feed yet: post jobs or rebuild it first")
     folder = tx.new_folder("feed_document")
-    path = feed_files.join_documents(tx.spark, tx.folders("feed"), folder)
+    elements = tx.read("feed_elements").select("element")
+    path = feed_files.write_one_document(elements, feed_header(tx), folder)
     tx.attach("feed_document", [folder])
     return path
 
 
 def feed_entries(tables: Snapshot) -> DataFrame:
     """The feed's jobs, read back from its XML."""
-    return feed_files.read_entries(tables.spark, tables.folders("feed"))
+    return feed_files.read_entries(tables.spark, tables.paths("feed"))
 
 
 def feed_header(tables: Snapshot) -> FeedHeader:
     """The feed's header, read back from its XML."""
-    return feed_files.read_header(tables.spark, tables.folders("feed"))
+    (folder,) = tables.paths("feed")
+    first_document = files.glob(tables.spark, f"{folder}/part-00000-*")[0]
+    return feed_files.read_header(tables.spark, first_document)
 
 
 def validate_fetched_feeds(tx: Transaction) -> DataFrame:
     """Store and return `feed_verdicts`, a row per fetch; `feed_checks` gets a row per check."""
-    results = feed_audit.validate_feeds(tx.read("feeds"))
-    stored = tx.replace("feed_verdicts", results, without=["checks"]).result()
-    tx.replace("feed_checks", stored.select("feed_id", F.inline("checks")))
-    return stored.drop("checks")
+    results = materialize(feed_audit.validate_feeds(tx.read("feeds")))
+    tx.replace("feed_checks", results.select("feed_id", F.inline("checks")))
+    return tx.replace("feed_verdicts", results.drop("checks")).result()
 
 
 def read_fetched_feeds(tx: Transaction) -> DataFrame:

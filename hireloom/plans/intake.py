@@ -7,12 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.text import differs, is_filled
 from hireloom.operators import intake, notifications, resumes, webhook
+from hireloom.operators.joins import matching, skew_join
 from hireloom.settings import Settings
+from hireloom.sources import increments
+from hireloom.sources.schemas import TABLES
 from hireloom.sources.scratch import materialize
+from hireloom.sources.tables import small_table
 from hireloom.sources.warehouse import Transaction
 
 OUTCOME_SCHEMA = "event_id bigint, outcome string, job_id string, matched_by string"
+# The columns of `applicant_resumes`; `fetch_id` is null while the applicant waits for a download.
+_RESUME_LINK = ("event_id", "resume_url", "candidate_name", "fetch_id")
 
 
 @dataclass(frozen=True)
@@ -24,53 +31,90 @@ class Intake:
 
 
 def take_in_applications(tx: Transaction, settings: Settings) -> Intake:
-    """Process every webhook event that has no outcome yet, attaching downloaded resumes."""
-    fetched = tx.read("resumes") if tx.has("resumes") else None
-    return take_in_events(tx, settings, tx.read("application_events"), fetched)
+    """Process the webhook events and the resume downloads that have arrived since the last run."""
+    webhook.require_secret(settings)
+    attach_late_resumes(tx)
+    events = increments.arrivals(tx, "application_events", "intake")
+    if events is None:
+        schemas = OUTCOME_SCHEMA, f"event_id bigint, {TABLES['applicants']}"
+        return Intake(*(small_table(tx.spark, [], schema) for schema in schemas))
+    return take_in_events(tx, settings, events)
 
 
-def take_in_events(
-    tx: Transaction, settings: Settings, events: DataFrame, fetched: DataFrame | None = None
-) -> Intake:
+def take_in_events(tx: Transaction, settings: Settings, events: DataFrame) -> Intake:
     """Verify, decode, match and de-duplicate webhook events, and store what follows from them.
 
-    Adds to `applicants`, `intake_outcomes`, `event_quarantine`, `notification_outbox` and, given
-    `fetched` resumes, to `resume_files`. Events that already have an outcome are skipped.
+    Adds to `applicants`, `intake_outcomes`, `event_quarantine` and `notification_outbox`. Resumes
+    that are downloaded already go to `resume_files`, and `applicant_resumes` notes which URL each
+    applicant named. Events that already have an outcome are skipped.
     """
-    events = tx.not_in("intake_outcomes", webhook.webhook_events(events), ["event_id"])
+    screened = materialize(intake.screen(events, settings))
+    if tx.has("intake_outcomes"):
+        screened = materialize(tx.not_in("intake_outcomes", screened, ["event_id"]))
+    fetched = tx.read_or_empty("resumes")
     verdicts = intake.classify(
-        events, tx.read("postings"), tx.read("jobs"), tx.read("applicants"), settings
+        screened, tx.read("postings"), tx.read("jobs"), tx.read("applicants")
     )
-    if fetched is not None:
-        verdicts = resumes.with_first_download(verdicts, fetched)
+    downloads = resumes.first_downloads(fetched, screened)
+    verdicts = skew_join(verdicts, downloads, ["resume_url"], "left")
+
     is_accepted = F.col("outcome") == intake.ACCEPTED
     # Removing copies has sorted the bodies by their id, so a merge join moves them no further.
-    whole = webhook.once_per_event(events).hint("merge").join(verdicts, "event_id")
-    rejected_body = F.when(~is_accepted, F.col("body"))
-    decided = materialize(webhook.with_payload(whole).withColumn("body", rejected_body))
+    whole = webhook.once_per_event(webhook.webhook_events(events)).hint("merge")
+    whole = webhook.with_payload(whole.join(verdicts, "event_id"))
+    decided = materialize(whole.withColumn("body", F.when(~is_accepted, F.col("body"))))
     outcomes = decided.select("event_id", "outcome", "job_id", "matched_by")
     tx.append("intake_outcomes", outcomes)
     tx.append("event_quarantine", intake.rejected_events(decided))
 
-    accepted = decided.where(is_accepted)
-    if fetched is None:
-        accepted = accepted.withColumn("resume_attachment", F.lit(None).cast("string"))
-    else:
-        accepted = resumes.with_file_names(accepted, F.col("payload.candidate_name"))
-        _store_resumes(tx, accepted, fetched)
+    accepted = decided.where(is_accepted).select("*", "payload.candidate_name")
+    accepted = resumes.with_file_names(accepted, F.col("candidate_name"))
     applicants = intake.webhook_applicants(accepted, settings)
     tx.append("applicants", applicants.drop("event_id"))
+    tx.append("applicant_resumes", accepted.where(is_filled("resume_url")).select(*_RESUME_LINK))
+    _store_resumes(tx, accepted, fetched)
     _notify_about(tx, settings, applicants)
     return Intake(outcomes, applicants)
 
 
+def attach_late_resumes(tx: Transaction) -> None:
+    """Give stored applicants the resumes that were downloaded after they were taken in.
+
+    A resume is always its URL's first download, so one that is logged late can replace another.
+    """
+    arrived = increments.arrivals(tx, "resumes", "applicant_resumes")
+    if arrived is None or not tx.has("applicant_resumes"):
+        return
+    links = matching(tx.read("applicant_resumes"), resumes.downloads(arrived), ["resume_url"])
+    fetched = tx.read("resumes")
+    downloads = resumes.first_downloads(fetched, arrived)
+    compared = skew_join(links.withColumnRenamed("fetch_id", "held"), downloads, ["resume_url"])
+    better = compared.where(differs("held", "fetch_id"))
+    named = materialize(resumes.with_file_names(better, F.col("candidate_name")))
+    if named.isEmpty():
+        return
+    tx.upsert("applicant_resumes", named.select(*_RESUME_LINK), ["event_id"])
+    tx.upsert("resume_files", materialize(resumes.resume_files(named, fetched)), ["event_id"])
+    paths = named.select(intake.applicant_id_of_event(), F.col("resume_attachment").alias("path"))
+
+    def attach(applicants: DataFrame) -> DataFrame:
+        joined = applicants.join(paths, "applicant_id", "left")
+        attached = joined.withColumn("resume_attachment", F.coalesce("path", "resume_attachment"))
+        return attached.drop("path")
+
+    tx.rewrite("applicants", paths.select("applicant_id"), attach)
+
+
 def import_applications(tx: Transaction, settings: Settings) -> DataFrame:
     """Store the import events that name a known job, and return the outcomes of this run.
 
     Adds to `applicants`, `import_outcomes` and `event_quarantine`, and lists the board as a source
     in `lookups`. Events that already have an outcome are skipped.
     """
-    events = tx.not_in("import_outcomes", tx.read("application_events"), ["event_id"])
+    events = increments.arrivals(tx, "application_events", "import")
+    if events is None:
+        events = tx.read("application_events", only=[])
+    events = tx.not_in("import_outcomes", events, ["event_id"])
     imports = materialize(intake.classify_imports(events, tx.read("jobs"), settings))
     applicants = intake.imported_applicants(imports, settings)
     tx.append("applicants", applicants.drop("event_id"))
@@ -83,9 +127,9 @@ def import_applications(tx: Transaction, settings: Settings) -> DataFrame:
 def decode_applications(tx: Transaction) -> DataFrame:
     """Decode the whole webhook log into `decoded_applications` and `undecodable_events`.
 
-    Returns both kinds of event, told apart by `parse_ok`.
+    Returns both kinds of event, told apart by `parse_ok`. Those of expired candidates are left out.
     """
-    decoded = webhook.decode_applications(tx.read("application_events"))
+    decoded = webhook.decode_applications(_unerased_events(tx))
     decoded = materialize(decoded.withColumn("body", F.when(~F.col("parse_ok"), F.col("body"))))
     undecodable = decoded.where(~F.col("parse_ok")).withColumn("outcome", F.lit(intake.MALFORMED))
     tx.replace("undecodable_events", intake.rejected_events(undecodable))
@@ -96,8 +140,9 @@ def decode_applications(tx: Transaction) -> DataFrame:
 
 def catalog_resumes(tx: Transaction) -> DataFrame:
     """Store each application's resume in `resume_files`, and say per event whether it was found."""
+    attach_late_resumes(tx)
     fetched = tx.read("resumes")
-    links = resumes.resume_links(tx.read("application_events"))
+    links = materialize(resumes.resume_links(_unerased_events(tx)))
     matched = resumes.with_first_download(links, fetched)
     named = materialize(resumes.with_file_names(matched, F.col("candidate_name")))
     _store_resumes(tx, named, fetched)
@@ -108,6 +153,11 @@ def catalog_resumes(tx: Transaction) -> DataFrame:
     )
 
 
+def _unerased_events(tx: Transaction) -> DataFrame:
+    """The log without the events whose copies the retention job has erased."""
+    return tx.not_in("erased_events", tx.read("application_events"), ["event_id"])
+
+
 def _store_resumes(tx: Transaction, named: DataFrame, fetched: DataFrame) -> None:
     missing = tx.not_in("resume_files", named, ["event_id"])
     tx.append("resume_files", resumes.resume_files(missing, fetched))
@@ -120,8 +170,9 @@ def notify_hr(tx: Transaction, settings: Settings) -> None:
 
 
 def _notify_about(tx: Transaction, settings: Settings, applicants: DataFrame) -> None:
-    addresses = notifications.address_line(tx.read_or_empty("staff_users"), settings)
-    messages = notifications.applicant_messages(applicants, addresses, settings)
+    messages = notifications.applicant_messages(
+        applicants, tx.read_or_empty("staff_users"), settings
+    )
     tx.append("notification_outbox", messages)
 
 

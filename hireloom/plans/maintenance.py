@@ -4,17 +4,10 @@ from __future__ import annotations
 
 from hireloom.sources.warehouse import Transaction
 
-# Every append adds a folder, and every read lists them all.
-MAX_FOLDERS = 100
 
-
-def compact_tables(tx: Transaction, max_folders: int = MAX_FOLDERS) -> list[str]:
-    """Rewrite the tables that have too many folders as evenly sized files; return their names."""
-    scattered = [
-        name
-        for name, table in tx.version().tables.items()
-        if table.columns and table.base is None and len(table.folders) > max_folders
-    ]
-    for name in scattered:
-        tx.replace(name, tx.read(name).hint("rebalance"))
-    return scattered
+def compact_table(tx: Transaction, table: str) -> None:
+    """Rewrite a table that streams have added many small files to as evenly sized ones."""
+    stored = tx.version().tables.get(table)
+    if stored is not None and stored.base is not None:
+        raise ValueError(f"{table} is divided by day, and every day is written whole")
+    tx.replace(table, tx.read(table).hint("rebalance"))

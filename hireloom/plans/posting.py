@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.terms import is_waiting
+from hireloom.functions.text import is_filled, or_else
 from hireloom.operators import board_api, ledger
-from hireloom.operators.joins import matching
+from hireloom.operators.joins import lacking, matching
 from hireloom.plans.feed import append_to_feed
 from hireloom.settings import API, XML_FEED, Settings
+from hireloom.sources import increments
 from hireloom.sources.scratch import materialize
-from hireloom.sources.warehouse import Transaction
+from hireloom.sources.warehouse import Snapshot, Transaction
 
 
 def post_jobs(tx: Transaction, settings: Settings, selection: DataFrame | None = None) -> DataFrame:
     """Post every flagged job that has no ledger row, and return the new rows.
 
-    With a `selection` of `job_id`s, exactly those jobs are posted, whatever their flag. The board's
-    ids are copied onto the `jobs` table.
+    With a `selection` of `job_id`s, exactly those jobs are posted, whatever their flag.
     """
     jobs = tx.read("jobs")
     if selection is None:
@@ -25,9 +27,7 @@ def post_jobs(tx: Transaction, settings: Settings, selection: DataFrame | None =
     else:
         wanted = matching(jobs, selection, ["job_id"])
     wanted = wanted.withColumn("submitted_at", F.lit(settings.as_of))
-    posted, postings = submit_jobs(tx, settings, wanted)
-    with_ids = ledger.backfill_board_ids(posted, postings).where("changed")
-    tx.upsert("jobs", with_ids.select(jobs.columns), ["job_id"])
+    _, postings = submit_jobs(tx, settings, wanted)
     return postings
 
 
@@ -39,15 +39,35 @@ def submit_jobs(
     Returns the jobs that were sent and their ledger rows; none while auto-posting is off. API
     postings are settled at once by any responses that are already logged.
     """
+    answers = None
+    if settings.method == API:
+        answers = board_api.classify_responses(tx.read_or_empty("api_responses"))
+    sent, postings = record_postings(tx, settings, jobs, answers)
+    send_to_board(tx, settings, sent)
+    return sent, postings
+
+
+def record_postings(
+    tx: Transaction, settings: Settings, jobs: DataFrame, answers: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The bookkeeping of `submit_jobs`: add the ledger rows, and copy their board ids to `jobs`."""
     unposted = ledger.unposted_jobs(jobs.where(F.lit(settings.auto_posting)), tx.read("postings"))
     unposted = materialize(unposted)
     postings = ledger.new_postings(unposted, tx.read_or_empty("lookups"), settings)
-    if settings.method == API:
-        answers = board_api.classify_responses(tx.read_or_empty("api_responses"))
+    if answers is not None:
         postings = ledger.settle(postings, answers, at=settings.as_of).drop("attempts")
-    stored = tx.append("postings", postings)
-    send_to_board(tx, settings, unposted)
-    return unposted, stored.result()
+    stored = tx.append("postings", postings).result()
+    _copy_board_ids(tx, stored)
+    return unposted, stored
+
+
+def _copy_board_ids(tx: Transaction, postings: DataFrame) -> None:
+    """Give some jobs their board id, from all of their postings."""
+    if tx.has("jobs"):
+        job_ids = postings.where(is_filled("board_job_id")).select("job_id")
+        tx.rewrite(
+            "jobs", job_ids, lambda jobs: ledger.backfill_board_ids(jobs, postings).drop("changed")
+        )
 
 
 def send_to_board(tx: Transaction, settings: Settings, jobs: DataFrame) -> None:
@@ -66,6 +86,46 @@ def queue_requests(tx: Transaction, settings: Settings, jobs: DataFrame | None =
     tx.append("api_outbox", board_api.build_requests(new, settings))
 
 
+def settle_postings(tx: Transaction, responses: DataFrame, also: DataFrame | None = None) -> None:
+    """Apply the board's responses to waiting API postings, and their board ids to the jobs.
+
+    Responses collect in `api_answers`, and a posting is always settled from all of its job's. So
+    their order doesn't matter, and a late success still lifts a posting that this job failed. Only
+    the postings of answered jobs are looked at, with new ones and those of the `job_id`s in `also`.
+    """
+    new = tx.not_in("api_answers", responses, ["response_id"])
+    job_ids = tx.append("api_answers", board_api.classify_responses(new)).result().select("job_id")
+    if (unseen := increments.arrivals(tx, "postings", "settling")) is not None:
+        job_ids = job_ids.union(unseen.where(_awaits_answer()).select("job_id"))
+    if also is not None:
+        job_ids = job_ids.union(also.select("job_id"))
+    job_ids = materialize(job_ids.distinct())
+    if job_ids.isEmpty():
+        return
+
+    postings = materialize(matching(tx.read("postings"), job_ids, ["job_id"]))
+    due = watched_postings(tx, postings).drop("attempts")
+    answers = matching(tx.read("api_answers"), job_ids, ["job_id"])
+    settled = materialize(ledger.settle(due, answers).where(F.col("attempts") > 0))
+    tx.upsert("postings", settled.drop("attempts"), ["posting_id"])
+    tx.upsert("posting_attempts", settled.select("posting_id", "attempts"), ["posting_id"])
+    others = lacking(matching(postings, due, ["job_id"]), settled, ["posting_id"])
+    _copy_board_ids(tx, others.unionByName(settled.drop("attempts")))
+
+
+def watched_postings(tables: Snapshot, postings: DataFrame | None = None) -> DataFrame:
+    """Of these postings or all, the API ones that wait or were settled, with their `attempts`."""
+    postings = tables.read("postings") if postings is None else postings
+    attempts = tables.read_or_empty("posting_attempts", "posting_id string, attempts bigint")
+    joined = postings.join(matching(attempts, postings, ["posting_id"]), "posting_id", "left")
+    watched = joined.where(_awaits_answer() | F.col("attempts").isNotNull())
+    return watched.withColumn("attempts", or_else("attempts", 0))
+
+
+def _awaits_answer() -> Column:
+    return is_waiting() & (F.col("integration_method") == API)
+
+
 def sync_statuses(
     tx: Transaction, settings: Settings, selection: DataFrame | None = None
 ) -> DataFrame:
@@ -76,7 +136,8 @@ def sync_statuses(
     postings, report = tx.read("postings"), ("success", "message")
     if selection is None:
         stamped = ledger.stamp_sync(postings, settings)
-        return tx.replace("postings", stamped, without=report).result()
+        tx.replace("postings", stamped.drop(*report))
+        return stamped
     stamped = materialize(ledger.stamp_sync(matching(postings, selection, ["job_id"]), settings))
     tx.upsert("postings", stamped.where("success").drop(*report), ["posting_id"])
     return stamped
@@ -92,11 +153,20 @@ def enrich_postings(tx: Transaction, settings: Settings) -> DataFrame:
     orphans = ledger.orphan_postings(postings, jobs)
     tx.replace("posting_quarantine", orphans.withColumn("reason", F.lit("Job not found")))
     enriched = ledger.enrich(postings, jobs, tx.read_or_empty("lookups"), settings)
-    stored = tx.replace("postings", enriched, without=["has_job"]).result()
-    return stored.where("has_job").drop("has_job")
+    return matching(tx.replace("postings", enriched).result(), jobs, ["job_id"])
 
 
 def backfill_board_ids(tx: Transaction) -> DataFrame:
-    """Copy the board's ids from the ledger onto `jobs`; return all jobs, and which `changed`."""
-    jobs = ledger.backfill_board_ids(tx.read("jobs"), tx.read("postings"))
-    return tx.replace("jobs", jobs, without=["changed"]).result()
+    """Copy the board's ids from the ledger onto `jobs`; return each job's, and if it `changed`."""
+    ids = tx.read("jobs").select("job_id", "board_job_id")
+    ids = materialize(ledger.backfill_board_ids(ids, tx.read("postings")))
+    changed = ids.where("changed").select("job_id", F.col("board_job_id").alias("new_id"))
+
+    def update(jobs: DataFrame) -> DataFrame:
+        joined = jobs.join(changed, "job_id", "left")
+        return joined.withColumn(
+            "board_job_id", F.coalesce("new_id", "board_job_id")
+        ).drop("new_id")
+
+    tx.rewrite("jobs", changed.select("job_id"), update)
+    return ids

@@ -5,18 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.text import or_else
 from hireloom.operators import job_changes
 from hireloom.settings import Settings
+from hireloom.sources import increments
 from hireloom.sources.csv_files import read_csv
 from hireloom.sources.schemas import JOB_CSV
 from hireloom.sources.scratch import materialize
+from hireloom.sources.tables import small_table
 from hireloom.sources.warehouse import Transaction
 
+_APPLIED_SCHEMA = "job_id string, change_id bigint, modified timestamp"
+
 
 def merge_job_changes(tx: Transaction) -> DataFrame:
-    """Apply the log of saves to `jobs`, and return the table with the `action` for each row."""
-    merged = job_changes.merge_saves(tx.read("jobs"), tx.read("record_changes"))
-    return tx.replace("jobs", merged, without=["action"]).result()
+    """Apply the newly logged saves to `jobs`, and return the table with each row's `action`."""
+    actions = merge_new_saves(tx)
+    merged = tx.read("jobs").join(actions, "job_id", "left")
+    return merged.withColumn("action", or_else("action", job_changes.KEPT))
+
+
+def merge_new_saves(tx: Transaction) -> DataFrame:
+    """Like `merge_saves`, for the files of the log that have arrived since the last run."""
+    changes = increments.arrivals(tx, "record_changes", "jobs")
+    if changes is None:
+        return small_table(tx.spark, [], "job_id string, action string")
+    return merge_saves(tx, changes)
+
+
+def merge_saves(tx: Transaction, changes: DataFrame) -> DataFrame:
+    """Apply saves to `jobs`; return the `job_id` and `action` of those inserted or updated."""
+    jobs, applied = tx.read("jobs"), tx.read_or_empty("applied_saves", _APPLIED_SCHEMA)
+    merged = materialize(job_changes.merge_saves(jobs, changes, applied))
+    tx.upsert("jobs", merged.select(jobs.columns), ["job_id"])
+    tx.upsert("applied_saves", merged.select(applied.columns), ["job_id"])
+    return merged.select("job_id", "action")
 
 
 def import_jobs_csv(tx: Transaction, settings: Settings, path: str) -> DataFrame:
@@ -28,7 +51,8 @@ def import_jobs_csv(tx: Transaction, settings: Settings, path: str) -> DataFrame
     jobs = tx.read("jobs")
     records = materialize(read_csv(tx.spark, path, JOB_CSV, keep_unreadable=True))
     classified = materialize(job_changes.classify_records(records, jobs))
-    tx.replace("jobs", job_changes.apply_records(jobs, classified, settings.as_of))
+    changed = materialize(job_changes.apply_records(jobs, classified, settings.as_of))
+    tx.upsert("jobs", changed, ["job_id"])
 
     is_rejected = F.col("outcome") == job_changes.REJECTED
     rejected = classified.where(is_rejected).withColumn("path", F.lit(path))
@@ -42,3 +66,9 @@ def build_status_history(tx: Transaction) -> DataFrame:
     """Store and return `job_status_history`: each job's periods of one status and flag."""
     history = job_changes.status_history(tx.read("record_changes"))
     return tx.replace("job_status_history", history).result()
+
+
+def build_audit_trail(tx: Transaction) -> DataFrame:
+    """Store and return `job_audit_trail`: which fields each save changed, and from what to what."""
+    trail = job_changes.audit_trail(tx.read("record_changes"), tx.read("postings"))
+    return tx.replace("job_audit_trail", trail).result()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import candidates, estimates
 from hireloom.operators.applicant_care import PERSONAL_COLUMNS
-from hireloom.plans import applicants
+from hireloom.plans import applicants, privacy
 from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import Settings
 from hireloom.sources.tables import Between, scan
@@ -37,12 +37,24 @@ def expire_applicant_data(
     spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Erase the personal data of candidates past the retention period, leaving figures intact."""
-    table = trial_warehouse(spark, data).run(applicants.expire_personal_data, settings)
+    table = trial_warehouse(spark, data).run(privacy.expire_personal_data, settings)
     return table.select(
         "applicant_id", "expired", *PERSONAL_COLUMNS, "job_id", "source", "status", "creation"
     )
 
 
+def locate_candidate_data(spark: SparkSession, data: Data) -> DataFrame:
+    """Every stored application, raw event and resume download of each candidate."""
+    return trial_warehouse(spark, data).run(privacy.locate_candidate_data)
+
+
+def pseudonymize_applicants(
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
+) -> DataFrame:
+    """Export all applications under keyed pseudonyms, with groups of few candidates blanked."""
+    return trial_warehouse(spark, data).run(privacy.export_pseudonymized, settings)
+
+
 def candidate_identities(spark: SparkSession, data: Data) -> DataFrame:
     """Group applications into persons by following shared addresses and phone numbers."""
     return candidates.identities(read_table(spark, data, "applicants"))

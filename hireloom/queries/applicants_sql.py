@@ -1,7 +1,8 @@
 """The exact queries on stored applicants, restated in DuckDB's SQL."""
 
 from hireloom.operators.applicant_care import PERSONAL_COLUMNS
-from hireloom.queries.common_sql import EMAIL_KEY, day_of, in_report_range
+from hireloom.queries.common import EXAMPLE
+from hireloom.queries.common_sql import EMAIL_KEY, EVENTS, day_of, hmac, in_report_range, week_of
 
 STORE_AND_SCAN_APPLICANTS = f"""
     SELECT applicant_id, job_id, email, source, notes, application_date, creation,
@@ -32,6 +33,47 @@ EXPIRE_APPLICANT_DATA = f"""
     )
 """
 
+
+def _strings(*keys: str) -> str:
+    """One row per key: its value in `doc` if that is a string, else null."""
+    values = (f"if(json_type(doc, '$.{key}') = 'VARCHAR', doc ->> '$.{key}', NULL)" for key in keys)
+    return f"unnest([{', '.join(values)}])"
+
+
+LOCATE_CANDIDATE_DATA = f"""
+    WITH named AS (
+        SELECT *, {_strings("candidate_email", "applicant_email", "candidate.email")} AS email
+        FROM ({EVENTS})
+    ), records AS (
+        SELECT email, 'applicants' AS table_name, applicant_id AS record_id, creation AS stored_at
+        FROM applicants
+        UNION ALL
+        SELECT email, 'application_events', CAST(event_id AS VARCHAR), received_at FROM named
+        UNION ALL
+        SELECT email, 'resumes', CAST(fetch_id AS VARCHAR), fetched_at
+        FROM (SELECT email, {_strings("resume_url", "candidate.resume_url")} AS url FROM named)
+        JOIN resumes ON resume_url = url AND url <> ''
+    )
+    SELECT DISTINCT {EMAIL_KEY} AS candidate, table_name, record_id, stored_at
+    FROM records WHERE candidate IS NOT NULL
+"""
+
+PSEUDONYMIZE_APPLICANTS = f"""
+    WITH placed AS (
+        SELECT applicant_id, {EMAIL_KEY} AS address, company, source, a.status,
+            {week_of("a.creation")} AS monday
+        FROM applicants a LEFT JOIN jobs USING (job_id)
+    ), judged AS (
+        SELECT *, count(DISTINCT address) OVER (PARTITION BY company, source, monday) < 5 AS few
+        FROM placed
+    )
+    SELECT {hmac("encode(applicant_id)", EXAMPLE.export_key)} AS application,
+        {hmac("encode(address)", EXAMPLE.export_key)} AS candidate,
+        if(few, NULL, company) AS company, if(few, NULL, source) AS source,
+        if(few, NULL, monday) AS week_start, status, few AS suppressed
+    FROM judged
+"""
+
 SOURCE_ATTRIBUTION = f"""
     WITH touches AS (
         SELECT {EMAIL_KEY} AS email_key, coalesce(source, 'Unknown') AS source, status,

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hireloom.functions.text import or_else
 from hireloom.operators import campaigns, experiments
+from hireloom.operators.joins import matching
 from hireloom.plans import campaigns as campaign_plans
+from hireloom.plans import feed
 from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import Settings
 
@@ -62,6 +65,38 @@ def clone_winners(spark: SparkSession, data: Data, settings: Settings = EXAMPLE)
     return chosen.select("campaign_id", "outcome", "winning_job_id", "new_job_id", *shown)
 
 
+def roll_out_winners(
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE, held_out_days: int = 27
+) -> DataFrame:
+    """Put winners live as they stood some days ago and then as they stand now; gives all clones."""
+    warehouse = trial_warehouse(spark, data)
+
+    def clones() -> DataFrame:
+        return warehouse.snapshot().read_or_empty("winner_clones", campaign_plans.CLONE_SCHEMA)
+
+    warehouse.run(campaign_plans.roll_out_winners, settings, settings.days_ago(held_out_days))
+    early = clones().select("job_id", F.lit(1).alias("run"))
+    warehouse.run(campaign_plans.roll_out_winners, settings)
+
+    tables = warehouse.snapshot()
+    jobs = tables.read("jobs").select("job_id", "job_title", "post_to_board")
+    postings = tables.read("postings").select("job_id", F.col("status").alias("posting_status"))
+    entries = feed.feed_entries(tables).select(F.col("referencenumber").alias("job_id"), "url")
+    stored = clones().join(jobs, "job_id")
+    for part in (early, matching(postings, clones(), ["job_id"]), entries):
+        stored = stored.join(part, "job_id", "left")
+    return stored.select(
+        "campaign_id",
+        "variant",
+        "job_id",
+        or_else("run", 2).alias("cloned_in_run"),
+        "job_title",
+        "post_to_board",
+        "posting_status",
+        F.col("url").isNotNull().alias("in_feed"),
+    )
+
+
 def campaign_daily_significance(
     spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:

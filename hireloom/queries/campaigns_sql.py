@@ -85,6 +85,27 @@ CLONE_WINNERS = f"""
     FROM winners LEFT JOIN jobs ON job_id = winning_job_id
 """
 
+_CLONED = f"""
+    SELECT campaign_id, if(winning_job_id = variant_a_job, 'Variant A', 'Variant B') AS variant,
+        new_job_id AS job_id, job_title, post_to_board AS flagged
+    FROM ({CLONE_WINNERS}) JOIN campaigns USING (campaign_id) WHERE outcome = 'cloned'
+"""
+
+ROLL_OUT_WINNERS = f"""
+    WITH early AS (
+        SELECT * FROM applicants WHERE creation < TIMESTAMPTZ '2024-01-04 00:00:00+00'
+    ), runs AS (
+        SELECT *, 1 AS run FROM (WITH applicants AS (SELECT * FROM early) {_CLONED})
+        UNION ALL
+        SELECT *, 2 FROM ({_CLONED})
+    )
+    SELECT campaign_id, variant, job_id, min(run) AS cloned_in_run, job_title,
+        flagged AND max(run) = 2 AS post_to_board,
+        CASE WHEN flagged THEN if(max(run) = 2, 'Posted', 'Removed') END AS posting_status,
+        flagged AND max(run) = 2 AS in_feed
+    FROM runs GROUP BY campaign_id, variant, job_id, job_title, flagged
+"""
+
 CAMPAIGN_DAILY_SIGNIFICANCE = f"""
     WITH days AS (
         SELECT *, start_date + CAST(

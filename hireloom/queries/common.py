@@ -14,13 +14,14 @@ from hireloom.sources.warehouse import Warehouse
 # Where a query finds its tables: in a folder, or as a warehouse has them now.
 Data = str | Warehouse
 
-# The made-up deployment that the example data describes. Its secret signs nothing else.
+# The made-up deployment that the example data describes. Its keys are used nowhere else.
 EXAMPLE = Settings(
     as_of=datetime(2024, 1, 31, tzinfo=timezone.utc),
     site_url="https://jobs.example.com",
     auto_posting=True,
     contact_email="hr@staff.example",
     webhook_secret="fixture-secret",
+    export_key="fixture-export-key",
 )
 EXAMPLE_COMPANY = "Quorvane Freight"
 
@@ -37,7 +38,10 @@ def read_tables(spark: SparkSession, data: Data, *names: str) -> list[DataFrame]
     return [tables.read_table(spark, data, name) for name in names]
 
 
-def trial_warehouse(spark: SparkSession, data: Data) -> Warehouse:
-    """A new warehouse in the scratch folder, on top of the input tables."""
+def trial_warehouse(spark: SparkSession, data: Data, with_site: bool = False) -> Warehouse:
+    """A new warehouse in the scratch folder, on top of the input tables. A site lies there too."""
     root = scratch_folder(spark, "warehouse")
-    return data.fork(root) if isinstance(data, Warehouse) else Warehouse(spark, root, data)
+    site = f"{root}/site" if with_site else None
+    if isinstance(data, Warehouse):
+        return data.fork(root, site)
+    return Warehouse(spark, root, data, site)

@@ -45,16 +45,17 @@ def json_object(text: str) -> str:
     return f"CASE WHEN {is_object} THEN {text} END"
 
 
-def _padded_key(pad: int) -> str:
-    block = bytes(byte ^ pad for byte in EXAMPLE.webhook_secret.encode().ljust(64, b"\0"))
-    return f"unhex('{block.hex()}')"
+def hmac(message: str, secret: str) -> str:
+    """The hex HMAC-SHA256 of bytes, under a key of at most 64 bytes."""
+    block = secret.encode().ljust(64, b"\0")
+    inner, outer = (bytes(byte ^ pad for byte in block).hex() for pad in (0x36, 0x5C))
+    return f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || {message})))"
 
 
 # One row per event, with its body as the JSON `doc` and whether it is validly `signed`.
 EVENTS = f"""
     SELECT *, {json_object("try(decode(body))")} AS doc,
-        signature IS NOT DISTINCT FROM 'sha256=' || sha256(
-            {_padded_key(0x5C)} || unhex(sha256({_padded_key(0x36)} || coalesce(body, ''::BLOB)))
-        ) AS signed
+        signature IS NOT DISTINCT FROM
+            'sha256=' || {hmac("coalesce(body, ''::BLOB)", EXAMPLE.webhook_secret)} AS signed
     FROM (SELECT *, count(*) AS copies FROM application_events GROUP BY ALL)
 """

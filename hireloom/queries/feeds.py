@@ -14,22 +14,24 @@ from hireloom.settings import REPORT_DAYS, Settings
 from hireloom.sources.feed_files import FeedHeader
 from hireloom.sources.scratch import materialize
 
+REBUILT_FIELDS = (
+    "referencenumber",
+    "title",
+    "date",
+    "url",
+    "company",
+    "city",
+    "description",
+    "jobtype",
+    "salary",
+)
+
 
 def rebuild_feed(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Rebuild the XML feed from all jobs with a live posting, and read its entries back."""
     warehouse = trial_warehouse(spark, data)
     warehouse.run(feed.rebuild_feed, settings)
-    return feed.feed_entries(warehouse.snapshot()).select(
-        "referencenumber",
-        "title",
-        "date",
-        "url",
-        "company",
-        "city",
-        "description",
-        "jobtype",
-        "salary",
-    )
+    return feed.feed_entries(warehouse.snapshot()).select(*REBUILT_FIELDS)
 
 
 def append_feed(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:

@@ -18,16 +18,21 @@ def _allowed(text: str) -> str:
     return rf"regexp_replace({text}, '[^\t\n\r -\x{{FFFD}}\x{{10000}}-\x{{10FFFF}}]', '', 'g')"
 
 
-REBUILD_FEED = f"""
-    SELECT job_id AS referencenumber, {_allowed("job_title")} AS title,
-        strftime({utc("creation")}, {_FEED_DATE}) AS date, {APPLICATION_URL} AS url,
+def entries_of(jobs: str) -> str:
+    """The feed entries of these jobs."""
+    return f"""
+    SELECT job_id AS referencenumber, coalesce({_allowed("job_title")}, '') AS title,
+        coalesce(strftime({utc("creation")}, {_FEED_DATE}), '') AS date, {APPLICATION_URL} AS url,
         coalesce({_allowed("company")}, '') AS company, {_allowed(LOCATION)} AS city,
         coalesce({_allowed("description")}, '') AS description,
         coalesce({_allowed("employment_type")}, 'Full-time') AS jobtype,
         CASE WHEN {HAS_SALARY}
             THEN {money("lower_range")} || '-' || {money("upper_range")} END AS salary
-    FROM jobs SEMI JOIN (SELECT * FROM postings WHERE {LIVE}) USING (job_id)
-"""
+    FROM {jobs}
+    """
+
+
+REBUILD_FEED = entries_of(f"jobs SEMI JOIN (SELECT * FROM postings WHERE {LIVE}) USING (job_id)")
 
 APPEND_FEED = f"""
     WITH added AS (

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.operators.intake import ACCEPTED, DUPLICATE
+from hireloom.functions.text import or_else
+from hireloom.operators.intake import ACCEPTED, DUPLICATE, applicant_id_of_event
 from hireloom.operators.joins import skew_join
+from hireloom.operators.ranking import last_per
+from hireloom.plans.applicants import COUNT_SCHEMA
 from hireloom.plans.intake import OUTCOME_SCHEMA
+from hireloom.plans.monitor import ALERT_SCHEMA
+from hireloom.plans.posting import watched_postings
 from hireloom.queries.common import EXAMPLE, Data, trial_warehouse
-from hireloom.settings import Settings
+from hireloom.queries.feeds import REBUILT_FIELDS
+from hireloom.settings import FEED_ADDRESS, Settings
+from hireloom.sources import feed_files
 from hireloom.streaming import applications, campaigns, postings
 
 
@@ -28,13 +35,41 @@ def stream_applications(spark: SparkSession, data: Data, settings: Settings = EX
     )
 
 
+def stream_complete_applicants(
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
+) -> DataFrame:
+    """Carry applications through to applicants with their resume, and to the day's live count."""
+    warehouse = trial_warehouse(spark, data)
+    applications.take_in_applications(warehouse, settings, with_counts=True).awaitTermination()
+    tables = warehouse.snapshot()
+    outcomes = tables.read_or_empty("intake_outcomes", OUTCOME_SCHEMA)
+    accepted = outcomes.where(F.col("outcome") == ACCEPTED).select(
+        "event_id", applicant_id_of_event()
+    )
+    added = tables.read("applicants").join(accepted, "applicant_id")
+    file_columns = "event_id bigint, fetch_id bigint, file_name string, file_size bigint"
+    files = tables.read_or_empty("resume_files", file_columns).drop("resume_attachment")
+    dated = added.join(files, "event_id", "left").withColumnRenamed("application_date", "day")
+    counts = tables.read_or_empty("application_counts", COUNT_SCHEMA)
+    return skew_join(dated, counts, ["job_id", "day"], "left").select(
+        "event_id",
+        "job_id",
+        "fetch_id",
+        "file_name",
+        "file_size",
+        "resume_attachment",
+        "day",
+        F.col("applications").alias("day_applications"),
+    )
+
+
 def stream_application_counts(
     spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Keep live application counts per job and day."""
     warehouse = trial_warehouse(spark, data)
     applications.count_applications(warehouse, settings).awaitTermination()
-    return warehouse.snapshot().read_or_empty("application_counts", applications.COUNT_SCHEMA)
+    return warehouse.snapshot().read_or_empty("application_counts", COUNT_SCHEMA)
 
 
 def stream_attach_resumes(spark: SparkSession, data: Data) -> DataFrame:
@@ -59,7 +94,7 @@ def stream_settle_postings(spark: SparkSession, data: Data) -> DataFrame:
     """Move waiting API postings to Posted or Error as the board's responses arrive."""
     warehouse = trial_warehouse(spark, data)
     postings.settle_postings(warehouse).awaitTermination()
-    return postings.watched_postings(warehouse.snapshot()).select(
+    return watched_postings(warehouse.snapshot()).select(
         "posting_id",
         "job_id",
         "status",
@@ -74,7 +109,42 @@ def stream_failure_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """Watch new ledger rows, and keep one alert for each day on which postings failed."""
     warehouse = trial_warehouse(spark, data)
     postings.alert_on_failures(warehouse).awaitTermination()
-    return warehouse.snapshot().read_or_empty("failure_alerts", postings.ALERT_SCHEMA)
+    return warehouse.snapshot().read_or_empty("failure_alerts", ALERT_SCHEMA)
+
+
+def stream_api_publishing(
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
+) -> DataFrame:
+    """Publish through the API continuously; gives each job's status, board id and alert."""
+    warehouse = trial_warehouse(spark, data)
+    postings.publish_by_api(warehouse, settings).awaitTermination()
+    tables = warehouse.snapshot()
+    watched = watched_postings(tables).select("job_id", "creation", "posting_id", "status")
+    latest = last_per(watched, ["job_id"], ["creation", "posting_id"])
+    with_ids = latest.join(tables.read("jobs").select("job_id", "board_job_id"), "job_id", "left")
+    alerts = tables.read_or_empty("failure_alerts", ALERT_SCHEMA)
+    return skew_join(
+        with_ids.withColumn("day", F.to_date("creation")),
+        alerts.withColumn("day", F.to_date("window_start")),
+        ["day"],
+        "left",
+    ).select(
+        "job_id", "status", "day", "board_job_id", or_else("failed_count", 0).alias("day_failures")
+    )
+
+
+def stream_live_feed(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
+    """Keep the feed at its fixed address current as jobs are saved, and read that document back."""
+    warehouse = trial_warehouse(spark, data, with_site=True)
+    postings.keep_feed_live(warehouse, settings).awaitTermination()
+    document = f"{warehouse.site}/{FEED_ADDRESS}"
+    header = feed_files.read_header(spark, document)
+    return feed_files.read_entries(spark, [document]).select(
+        *REBUILT_FIELDS,
+        F.lit(header.publisher).alias("publisher"),
+        F.lit(header.publisher_url).alias("publisherurl"),
+        F.lit(header.last_build_date).alias("last_build_date"),
+    )
 
 
 def stream_campaign_transitions(spark: SparkSession, data: Data) -> DataFrame:

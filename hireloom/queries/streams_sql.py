@@ -1,8 +1,15 @@
 """What each stream must have produced once all rows have arrived, in DuckDB's SQL."""
 
-from hireloom.queries.common_sql import FAILED, FROM_BOARD, WAITING, day_of
-from hireloom.queries.intake_sql import INTAKE_APPLICATIONS, WEBHOOK_EVENTS
+from hireloom.queries.common_sql import FAILED, FROM_BOARD, LIVE, WAITING, day_of
+from hireloom.queries.feeds_sql import entries_of
+from hireloom.queries.intake_sql import (
+    BUILD_APPLICANTS,
+    CATALOG_RESUMES,
+    INTAKE_APPLICATIONS,
+    WEBHOOK_EVENTS,
+)
 from hireloom.queries.postings_sql import DECIDING_ANSWERS
+from hireloom.queries.vacancies_sql import MERGED_JOBS
 
 STREAM_APPLICATIONS = f"""
     SELECT job_id, count(*) FILTER (outcome = 'accepted') AS accepted,
@@ -17,6 +24,15 @@ STREAM_APPLICATION_COUNTS = f"""
     FROM applicants WHERE job_id IS NOT NULL GROUP BY 1, 2
 """
 
+STREAM_COMPLETE_APPLICANTS = f"""
+    SELECT event_id, job_id, fetch_id, file_name, file_size,
+        '/private/resumes/' || event_id || '/' || file_name AS resume_attachment, day,
+        count(*) OVER (PARTITION BY job_id, day) + coalesce(applications, 0) AS day_applications
+    FROM (SELECT *, application_date AS day FROM ({BUILD_APPLICANTS}))
+    LEFT JOIN ({CATALOG_RESUMES}) USING (event_id)
+    LEFT JOIN ({STREAM_APPLICATION_COUNTS}) USING (job_id, day)
+"""
+
 STREAM_ATTACH_RESUMES = f"""
     SELECT event_id, fetch_id, resume_url, coalesce(octet_length(content), 0) AS file_size,
         (epoch_us(fetched_at) - epoch_us(received_at)) // 1000000 AS wait_seconds
@@ -52,6 +68,46 @@ STREAM_FAILURE_ALERTS = f"""
     FROM postings WHERE {FAILED} GROUP BY 1
 """
 
+STREAM_API_PUBLISHING = f"""
+    WITH drafted AS (
+        SELECT posting_id, job_id, status, board_job_id, creation,
+            coalesce(integration_method = 'API' AND {WAITING}, false) AS watched
+        FROM postings
+        UNION ALL
+        SELECT 'new', job_id, 'Draft', NULL, posted_date, true FROM ({STREAM_JOB_POSTINGS})
+    ), ledger AS (
+        SELECT posting_id, drafted.job_id, creation, {day_of("creation")} AS day, watched,
+            CASE WHEN success THEN 'Posted' WHEN NOT success THEN 'Error' ELSE status END AS status,
+            if(success, answer.board_job_id, drafted.board_job_id) AS ledger_id
+        FROM drafted LEFT JOIN ({DECIDING_ANSWERS}) answer
+            ON watched AND answer.job_id = drafted.job_id
+    ), ids AS (
+        SELECT job_id, last(ledger_id ORDER BY creation, posting_id) AS latest_id
+        FROM ledger WHERE ledger_id <> '' GROUP BY job_id
+    ), board_ids AS (
+        SELECT job_id, coalesce(latest_id, board_job_id) AS board_job_id
+        FROM ({MERGED_JOBS}) LEFT JOIN ids USING (job_id)
+    ), alerts AS (
+        SELECT day, count(*) FILTER ({FAILED}) AS day_failures FROM ledger GROUP BY day
+    )
+    SELECT job_id, status, day, board_job_id, day_failures
+    FROM ledger LEFT JOIN board_ids USING (job_id) JOIN alerts USING (day)
+    WHERE watched
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY creation DESC, posting_id DESC) = 1
+"""
+
+_LIVE_AFTER_SAVES = f"""
+    ({MERGED_JOBS}) SEMI JOIN (
+        SELECT job_id FROM postings WHERE {LIVE} UNION SELECT job_id FROM ({STREAM_JOB_POSTINGS})
+    ) USING (job_id)
+"""
+
+STREAM_LIVE_FEED = f"""
+    SELECT *, 'Company' AS publisher, 'https://jobs.example.com' AS publisherurl,
+        'Wed, 31 Jan 2024 00:00:00 GMT' AS last_build_date
+    FROM ({entries_of(_LIVE_AFTER_SAVES)})
+"""
+
 STREAM_CAMPAIGN_TRANSITIONS = """
     WITH saves AS (
         SELECT DISTINCT change_id, record_id AS campaign_id, changed_at, status

@@ -34,6 +34,11 @@ def job_status_history(spark: SparkSession, data: Data) -> DataFrame:
     return trial_warehouse(spark, data).run(vacancies.build_status_history)
 
 
+def job_audit_trail(spark: SparkSession, data: Data) -> DataFrame:
+    """Which fields each save changed, from what to what, and whether the ad was out already."""
+    return trial_warehouse(spark, data).run(vacancies.build_audit_trail)
+
+
 def applications_by_job_state(
     spark: SparkSession, data: Data, settings: Settings = EXAMPLE
 ) -> DataFrame:

@@ -1,24 +1,49 @@
 """The queries on the log of job saves, restated in DuckDB's SQL."""
 
 from hireloom.queries.common_sql import FROM_BOARD
+from hireloom.sources.schemas import SAVED_JOB_FIELDS
 
-MERGE_JOB_CHANGES = """
+# The whole jobs table after all saves, with each row's `action`.
+MERGED_JOBS = """
     WITH latest AS (
         SELECT * FROM record_changes WHERE record_type = 'job' AND job IS NOT NULL
         QUALIFY row_number() OVER (
             PARTITION BY record_id ORDER BY changed_at DESC, change_id DESC) = 1
     ), applied AS (
         SELECT record_id AS job_id, if(jobs.job_id IS NULL, 'inserted', 'updated') AS action,
-            job.job_title, job.company, job.department, latest.status, job.upper_range,
-            job.post_to_board, board_job_id, campaign_id, job.creation, changed_at AS modified
+            unnest(job), latest.status, board_job_id, campaign_id, changed_at AS modified
         FROM latest LEFT JOIN jobs ON jobs.job_id = record_id
         WHERE jobs.job_id IS NULL OR changed_at > jobs.modified
     )
     SELECT * FROM applied
-    UNION ALL
-    SELECT job_id, 'kept', job_title, company, department, status, upper_range, post_to_board,
+    UNION ALL BY NAME
+    SELECT *, 'kept' AS action FROM jobs ANTI JOIN applied USING (job_id)
+"""
+
+MERGE_JOB_CHANGES = f"""
+    SELECT job_id, action, job_title, company, department, status, upper_range, post_to_board,
         board_job_id, campaign_id, creation, modified
-    FROM jobs ANTI JOIN applied USING (job_id)
+    FROM ({MERGED_JOBS})
+"""
+
+_AUDITED = {"status": "status"} | {
+    name: f"job.{name}" for name in SAVED_JOB_FIELDS if name != "creation"
+}
+
+JOB_AUDIT_TRAIL = f"""
+    WITH saved AS (
+        SELECT DISTINCT change_id, record_id AS job_id, changed_at, origin,
+            unnest({list(_AUDITED)}) AS field,
+            unnest([{", ".join(f"{value}::VARCHAR" for value in _AUDITED.values())}]) AS text
+        FROM record_changes WHERE record_type = 'job' AND job IS NOT NULL
+    )
+    SELECT change_id, field, job_id, lag(change_id) OVER saves AS previous_change_id, changed_at,
+        origin, lag(text) OVER saves AS old_value, text AS new_value,
+        coalesce(published_at <= changed_at, false) AS after_publishing
+    FROM saved LEFT JOIN (
+        SELECT job_id, min(posted_date) AS published_at FROM postings GROUP BY 1) USING (job_id)
+    WINDOW saves AS (PARTITION BY job_id, field ORDER BY changed_at, change_id)
+    QUALIFY previous_change_id IS NOT NULL AND old_value IS DISTINCT FROM new_value
 """
 
 _STATES = """

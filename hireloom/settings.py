@@ -13,6 +13,8 @@ API = "API"
 THIRD_PARTY = "THIRD_PARTY"
 
 REPORT_DAYS = 30
+# Where on the careers site the board fetches the XML feed.
+FEED_ADDRESS = "files/jobs.xml"
 
 
 def midnight(day: date) -> datetime:
@@ -50,8 +52,8 @@ class Settings:
     """The configuration of one run.
 
     Attributes:
-        as_of: The run's time. No job reads the clock, so a rerun gives the same rows. A value
-            without a zone is taken as UTC.
+        as_of: The run's time. No batch job reads the clock, so a rerun gives the same rows. A
+            value without a zone is taken as UTC.
         site_url: The careers site; application, review and feed links start with it.
         board: The job board's name, as it appears in `applicants.source`.
         auto_posting: While off, nothing is posted, not even by hand.
@@ -62,6 +64,8 @@ class Settings:
         webhook_secret: The key with which the board signs applications.
         check_signatures: Must be switched off explicitly to work without a secret.
         retention_days: How long after their last application a candidate's data is kept.
+        export_key: The key from which exports for analysts derive their pseudonyms.
+        smallest_group: How many candidates a group needs to be shown in such an export.
     """
 
     as_of: datetime
@@ -75,6 +79,8 @@ class Settings:
     webhook_secret: str | None = field(default=None, repr=False)
     check_signatures: bool = True
     retention_days: int = 60
+    export_key: str | None = field(default=None, repr=False)
+    smallest_group: int = 5
 
     def __post_init__(self) -> None:
         zoned = self.as_of if self.as_of.tzinfo else self.as_of.replace(tzinfo=timezone.utc)
@@ -86,7 +92,7 @@ class Settings:
     @property
     def feed_url(self) -> str:
         """Where the board fetches the XML feed."""
-        return f"{self.site_url}/files/jobs.xml"
+        return f"{self.site_url}/{FEED_ADDRESS}"
 
     @property
     def publisher_url(self) -> str:

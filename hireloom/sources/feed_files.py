@@ -12,7 +12,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireloom.functions.markup import element, literal_element
@@ -46,11 +46,16 @@ class FeedHeader:
         return f'<?xml version="1.0" encoding="UTF-8"?><{ROOT}>{fields}'
 
 
-def write_feed(entries: DataFrame, header: FeedHeader, folder: str) -> None:
-    """Write entries to a new folder as documents of bounded size, without a shuffle.
+def job_element(entries: DataFrame) -> Column:
+    """An entry as one line of XML, from those `ENTRY_FIELDS` that are columns and not null."""
+    children = [element(name) for name in ENTRY_FIELDS if name in entries.columns]
+    return F.concat_ws("", F.lit("<job>"), *children, F.lit("</job>"))
+
+
+def write_feed(elements: DataFrame, header: FeedHeader, folder: str) -> None:
+    """Write a column of job elements to a new folder as documents of bounded size.
 
-    `entries` has some of the `ENTRY_FIELDS` as columns; a null value gets no element. Spark's own
-    XML writer can't put a header before the rows, so the tasks frame the rendered lines.
+    Spark's own XML writer can't put a header before the rows, so the tasks frame the lines.
     """
     opening, closing, limit = header.opening(), _CLOSING, DOCUMENT_SIZE
 
@@ -70,19 +75,41 @@ def write_feed(entries: DataFrame, header: FeedHeader, folder: str) -> None:
         if lines or TaskContext.get().partitionId() == 0:
             yield document(lines)
 
-    children = [element(name) for name in ENTRY_FIELDS if name in entries.columns]
-    rendered = entries.select(F.concat_ws("", F.lit("<job>"), *children, F.lit("</job>")))
-    at_least_one_task = small_table(entries.sparkSession, [(None,)], "line string")
-    documents = rendered.union(at_least_one_task).mapInArrow(frame, "document string")
+    documents = _with_a_task(elements).mapInArrow(frame, "document string")
     documents.write.option("maxRecordsPerFile", 1).text(folder)
 
 
-def read_entries(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def write_one_document(elements: DataFrame, header: FeedHeader, folder: str) -> str:
+    """Write job elements as the single file `jobs.xml` in a new folder; return its path.
+
+    One file has one writer, so this step doesn't get faster with more executors. That task only
+    copies lines as they stream by, between the header and the closing tag.
+    """
+    opening, closing = header.opening(), _CLOSING
+
+    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"line": [opening]})
+        for batch in batches:
+            yield pa.record_batch({"line": batch.column(0).drop_null()})
+        yield pa.record_batch({"line": [closing]})
+
+    spark, path = elements.sparkSession, f"{folder}/jobs.xml"
+    _with_a_task(elements).coalesce(1).mapInArrow(frame, "line string").write.text(folder)
+    files.rename(spark, files.glob(spark, f"{folder}/part-*")[0], path)
+    return path
+
+
+def _with_a_task(elements: DataFrame) -> DataFrame:
+    """With a null line, so that a feed without jobs still has a task to write its header."""
+    return elements.union(small_table(elements.sparkSession, [(None,)], "line string"))
+
+
+def read_entries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The job elements of a written feed: text unchanged, and null where a child is missing."""
-    if not folders:
+    if not paths:
         return small_table(spark, [], _ENTRY_SCHEMA)
     reader = spark.read.options(rowTag="job", ignoreSurroundingSpaces=False, mode="FAILFAST")
-    return reader.load(list(folders), "xml", _ENTRY_SCHEMA)
+    return reader.load(list(paths), "xml", _ENTRY_SCHEMA)
 
 
 def read_documents(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -91,24 +118,7 @@ def read_documents(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return documents.selectExpr("_metadata.file_path AS path", "value AS body")
 
 
-def read_header(spark: SparkSession, folders: Sequence[str]) -> FeedHeader:
-    """The header of a written feed, which is that of its newest documents."""
-    path = files.glob(spark, f"{folders[-1]}/part-00000-*")[0]
-    root = ElementTree.fromstring(files.first_line(spark, path) + _CLOSING)
+def read_header(spark: SparkSession, document: str) -> FeedHeader:
+    """The header of a written document."""
+    root = ElementTree.fromstring(files.first_line(spark, document) + _CLOSING)
     return FeedHeader(*(root.findtext(name) for name in HEADER_FIELDS))
-
-
-def join_documents(spark: SparkSession, folders: Sequence[str], folder: str) -> str:
-    """Write a whole feed as the single file `jobs.xml` in a new folder, and return its path.
-
-    One file has one writer, so this step doesn't get faster with more executors. It streams the
-    lines and needs little memory.
-    """
-    opening = read_header(spark, folders).opening()
-    ends = small_table(spark, [(0, opening), (2, _CLOSING)], "section int, value string")
-    jobs = spark.read.text(list(folders)).where(F.col("value").startswith("<job>"))
-    lines = ends.unionByName(jobs.withColumn("section", F.lit(1)))
-    lines.coalesce(1).sortWithinPartitions("section").select("value").write.text(folder)
-    path = f"{folder}/jobs.xml"
-    files.rename(spark, files.glob(spark, f"{folder}/part-*")[0], path)
-    return path

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +52,23 @@ def count_read_by(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def read_by(rows: DataFrame) -> list[str]:
+    """The paths of the files that a DataFrame reads, sorted."""
+    # Joined in the JVM, because fetching a Java array takes a call for every item.
+    uris = _java_class(rows.sparkSession, "scala.Predef").genericWrapArray(rows._jdf.inputFiles())
+    return sorted(map(from_uri, uris.mkString("\n").splitlines()))
+
+
+def from_uri(uri: str) -> str:
+    """A file's URI, as Spark reports it, spelled like the paths of this module."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def literal(path: str) -> str:
+    """A pattern that matches just this path, for readers that take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, location = _locate(spark, path)
@@ -72,6 +91,19 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target) if system.exists(new) else OSError(f"Can't rename {source}")
 
 
+def rename_over(spark: SparkSession, source: str, target: str) -> None:
+    """Put a file in the place of another, in one step where the file system can."""
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        rename_option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        context = _java_class(spark, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(system.getUri(), system.getConf()).rename(old, new, options)
+
+
 def create(spark: SparkSession, path: str, content: str) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
     folder, name = path.rsplit("/", 1)

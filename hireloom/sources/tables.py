@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +23,9 @@ from hireloom.sources.schemas import TABLES
 ROW_GROUP_BYTES = 128 << 20
 # One task gets through this much input sooner than a shuffle would hand it out.
 TRIVIAL_BYTES = 512 << 10
+PARALLEL_CHECKS = 16
+# By default a stream ignores a file that is a week older than the newest one it has seen.
+KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 
 class SchemaError(ValueError):
@@ -52,9 +54,7 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow an input table's files as they arrive, oldest first."""
-    reader = prepare_session(spark).readStream.schema(TABLES[name])
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = prepare_session(spark).readStream.schema(TABLES[name]).options(**KEEP_OLD_FILES)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; as a pattern it may name a single file too.
@@ -78,7 +78,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cores, file_count = spark.sparkContext.defaultParallelism, files.count_read_by(rows)
     if not 0 < file_count < cores:
         return rows
-    size = sum(files.size(spark, unquote(path)) for path in rows.inputFiles())
+    size = sum(files.size(spark, path) for path in files.read_by(rows))
     return rows.repartition(cores) if TRIVIAL_BYTES < size < cores * ROW_GROUP_BYTES else rows
 
 
@@ -106,38 +106,27 @@ def _condition(column: Column, wanted: Any) -> Column:
     return column == wanted
 
 
-def check_files(spark: SparkSession, path: str, name: str) -> None:
-    """Raise `SchemaError` unless every file at the path has the table's declared columns.
+def check_files(spark: SparkSession, paths: Sequence[str], name: str) -> None:
+    """Raise `SchemaError` unless each of these files has the table's declared columns.
 
-    Only footers are read, by the executors. Further columns are allowed.
+    Spark would read a missing column as null. Only footers are read; further columns are allowed.
     """
-    declared = StructType.fromDDL(TABLES[name])
-    try:
-        stored = spark.read.option("mergeSchema", True).parquet(path)
-    except (PySparkException, Py4JJavaError) as error:
-        raise SchemaError(f"{path} is missing, unreadable or of mixed types") from error
-
-    found = dict(stored.dtypes)
-    problems = [
-        f"{field.name} is {found.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
-        for field in declared
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
-    problems = problems or _incomplete_files(spark, stored.inputFiles(), declared.names)
-    if problems:
-        raise SchemaError(f"{path} does not fit table {name}: {'; '.join(problems)}")
-
-
-def _incomplete_files(spark: SparkSession, paths: list[str], columns: list[str]) -> list[str]:
-    """Describe a few files that lack a column which others have; Spark would read it as null."""
-    if len(paths) < 2:
-        return []
-
-    @F.udf("array<string>", useArrow=True)
-    def stored_columns(path: str) -> list[str]:
-        return pq.read_schema(path.replace("s3a://", "s3://", 1)).names
-
-    listed = small_table(spark, [(path,) for path in paths], "path string")
-    missing = F.array_except(F.lit(columns), stored_columns("path"))
-    examples = listed.select("path", F.explode(missing).alias("column")).take(5)
-    return [f"{row.column} is missing from {row.path}" for row in examples]
+    declared = {
+        each.name: each.dataType.simpleString() for each in StructType.fromDDL(TABLES[name])
+    }
+
+    def check(path: str) -> None:
+        try:
+            found = dict(spark.read.parquet(files.literal(path)).dtypes)
+        except (PySparkException, Py4JJavaError) as error:
+            raise SchemaError(f"{path} is missing or unreadable") from error
+        problems = [
+            f"{column} is {found.get(column, 'missing')}, not {kind}"
+            for column, kind in declared.items()
+            if found.get(column) != kind
+        ]
+        if problems:
+            raise SchemaError(f"{path} does not fit table {name}: {'; '.join(problems)}")
+
+    with ThreadPoolExecutor(PARALLEL_CHECKS) as pool:
+        list(pool.map(check, paths))

@@ -1,8 +1,11 @@
 """Publish several Parquet tables together, or not at all.
 
 Plain Parquet can't be updated in place, so every write goes to a new folder. A small version file
-names the folders that make up each table, and creating the next one is the only step that readers
+names the paths that make up each table, and creating the next one is the only step that readers
 notice. A job that stops halfway therefore leaves the old version whole. Nothing is ever deleted.
+
+One rule ties an input table to the source folder: every file delivered there belongs to the table,
+whatever jobs have done to it before. A table records which of them it has already taken in.
 """
 
 from __future__ import annotations
@@ -12,8 +15,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from copy import copy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 from typing import Any, TypeVar
 from uuid import uuid4
@@ -21,19 +23,19 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators.joins import unseen
+from hireloom.operators.joins import lacking, matching, unseen
 from hireloom.session import prepare_session
 from hireloom.sources import files
 from hireloom.sources.schemas import TABLES
 from hireloom.sources.tables import SchemaError, read_table, small_table, table_path
 
-# Beyond this size, upserted rows are merged into their table instead of being kept beside it.
-MAX_PATCH_BYTES = 16 << 20
 PARALLEL_WRITES = 6
 
 Result = TypeVar("Result")
 log = logging.getLogger(__name__)
 _publishing = Lock()
+# Marks with this prefix name an address in the site's folder, and hold the file that belongs there.
+_SITE_FILE = "site/"
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -44,14 +46,13 @@ class ConcurrentUpdate(RuntimeError):
 class Table:
     """Where a table's rows lie.
 
-    Rows in the `patch` folder override those with the same `key`. If `base` is set, the folders
-    are `column=value` partitions below it.
+    `paths` are folders or single files. `taken_in` is a stored list of the source files that they
+    account for. If `base` is set, the paths are `column=value` partitions below it.
     """
 
     columns: dict[str, str] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    patch: str | None = None
-    key: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
+    taken_in: str | None = None
     base: str | None = None
 
     def columns_with(self, rows: DataFrame) -> dict[str, str]:
@@ -90,32 +91,42 @@ class Snapshot:
         self.source = source
         self.marks = dict(version.marks)
         self._tables = dict(version.tables)
+        self._delivered: dict[str, DataFrame | None] = {}
 
     def has(self, name: str) -> bool:
         """Whether a job has written the table or the source folder holds it."""
-        if self._written(name) is not None:
-            return True
-        return name in TABLES and files.exists(self.spark, table_path(self.source, name))
+        return self._written(name) is not None or self._source_rows(name) is not None
 
     def holds_files(self, name: str) -> bool:
         """Whether the name stands for a feed, an export or a model rather than a table."""
         table = self._written(name)
         return table is not None and not table.columns
 
-    def folders(self, name: str) -> list[str]:
-        """The folders of a table, feed, export or model, oldest first."""
-        return list(self._current(name).folders)
+    def paths(self, name: str) -> list[str]:
+        """The folders and files of a table, feed, export or model."""
+        table = self._written(name) or Table()
+        taken_in = self.file_list(table.taken_in)
+        return [*table.paths, *(path for path in self.source_files(name) if path not in taken_in)]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows."""
-        table = self._written(name)
+    def source_files(self, name: str) -> list[str]:
+        """The files that had been delivered for an input table when this snapshot first looked."""
+        rows = self._source_rows(name)
+        return [] if rows is None else files.read_by(rows)
+
+    def file_list(self, stored: str | None) -> set[str]:
+        """The paths in a list that `Transaction.store_file_list` has stored; none for None."""
+        return set(json.loads(files.first_line(self.spark, stored))) if stored else set()
+
+    def read(self, name: str, only: Sequence[str] | None = None) -> DataFrame:
+        """A table's rows, or `only` those in some of its present or past files."""
         if self.holds_files(name):
-            raise TypeError(f"{name} isn't a table; ask for its folders instead")
-        if table is not None:
-            return self._rows(table)
-        if name not in TABLES:
-            raise KeyError(f"No job has written a table named {name}")
-        return read_table(self.spark, self.source, name)
+            raise TypeError(f"{name} isn't a table; ask for its paths instead")
+        if not self.has(name):
+            raise KeyError(f"No table named {name} has been written or delivered")
+        if only is None and self._written(name) is None:
+            return self._source_rows(name)
+        table = self._current(name)
+        return self._scan(table, self.paths(name) if only is None else only).select(*table.columns)
 
     def read_or_empty(self, name: str, schema: str | None = None) -> DataFrame:
         """A table's rows, or none if it doesn't exist. Input tables need no `schema`."""
@@ -134,25 +145,24 @@ class Snapshot:
     def _written(self, name: str) -> Table | None:
         return self._tables.get(name)
 
+    def _source_rows(self, name: str) -> DataFrame | None:
+        """Kept, because a DataFrame lists its files once: later deliveries don't get in halfway."""
+        if name not in self._delivered:
+            is_there = name in TABLES and files.exists(self.spark, table_path(self.source, name))
+            self._delivered[name] = read_table(self.spark, self.source, name) if is_there else None
+        return self._delivered[name]
+
     def _current(self, name: str) -> Table:
-        if not self.has(name):
-            return Table()
-        return self._written(name) or Table(
-            dict(self.read(name).dtypes), [table_path(self.source, name)]
-        )
+        return self._written(name) or Table(dict(self.read(name).dtypes) if self.has(name) else {})
 
-    def _rows(self, table: Table) -> DataFrame:
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in table.columns.items())
-        if not table.folders:
+        if not paths:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
         if table.base is not None:
             reader = reader.option("basePath", table.base)
-        rows = reader.parquet(*table.folders)
-        if table.patch is not None:
-            patch = reader.parquet(table.patch)
-            rows = rows.join(patch, table.key, "left_anti").unionByName(patch)
-        return rows.select(*table.columns)
+        return reader.parquet(*map(files.literal, paths))
 
 
 class Transaction(Snapshot):
@@ -164,61 +174,75 @@ class Transaction(Snapshot):
 
     def __init__(self, warehouse: Warehouse, version: Version, pool: ThreadPoolExecutor) -> None:
         super().__init__(warehouse.spark, warehouse.source, version)
+        self.site = warehouse.site
         self._root = warehouse.root
         self._pool = pool
         self._pending: dict[str, Future] = {}
         self.used: set[str] = set()
 
-    def replace(self, name: str, rows: DataFrame, without: Sequence[str] = ()) -> Future[DataFrame]:
-        """Make these rows the table. Columns in `without` stay in the result but not the table."""
-        columns = {column: kind for column, kind in rows.dtypes if column not in without}
-        return self._write(name, rows, lambda folder: Table(columns, [folder]))
+    def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
+        """Make these rows the table."""
+        table = Table(dict(rows.dtypes), taken_in=self._take_in(name))
+        return self._start(name, lambda: self._write(name, rows, table))
 
     def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
         """Add rows without touching the stored ones, in which any new column reads as null."""
         old = self._current(name)
-        columns = old.columns_with(rows)
-        return self._write(
-            name, rows, lambda folder: Table(columns, [*old.folders, folder], old.patch, old.key)
-        )
+        table = replace(old, columns=old.columns_with(rows))
+        return self._start(name, lambda: self._write(name, rows, table))
 
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> Future[DataFrame]:
         """Add the rows whose key the table lacks, so that a rerun adds nothing."""
         return self.append(name, self.not_in(name, rows, key))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add whole rows, replacing those with the same key.
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the files that hold any of the keys by what `change` makes of all their rows.
 
-        A few changed rows don't rewrite a large table: they collect in a patch until that has
-        grown to `MAX_PATCH_BYTES`.
+        The table's other files stay as they are. `change` runs in the background, so it must not
+        use the transaction.
         """
-        old = self._current(name)
-        if not old.folders:
+        old, paths, taken_in = self._current(name), self.paths(name), self._take_in(name)
+
+        def write() -> None:
+            stored, touched = self._scan(old, paths), set()
+            if paths:
+                located = stored.select(*keys.columns, "_metadata.file_path")
+                found = matching(located, keys, keys.columns).select("file_path").distinct()
+                touched = {files.from_uri(row.file_path) for row in found.collect()}
+            rows = change(self._scan(old, sorted(touched)))
+            if touched or not rows.isEmpty():
+                kept = self._paths_without(paths, files.read_by(stored), touched)
+                self._write(name, rows, Table(old.columns_with(rows), kept, taken_in))
+
+        self._start(name, write)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add whole rows, replacing those with the same key. They are read more than once."""
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return lacking(stored, rows, key).unionByName(rows, allowMissingColumns=True)
+
+        if self.has(name):
+            self.rewrite(name, rows.select(*key), merge)
+        else:
             self.replace(name, rows)
-            return
-        if old.patch is not None:
-            earlier = self._rows(Table(old.columns, [old.patch])).join(rows, list(key), "left_anti")
-            rows = earlier.unionByName(rows, allowMissingColumns=True)
-        columns = old.columns_with(rows)
-
-        def patched(folder: str) -> Table:
-            table = Table(columns, old.folders, folder, list(key))
-            if files.size(self.spark, folder) <= MAX_PATCH_BYTES:
-                return table
-            merged = self.new_folder(name)
-            self._rows(table).write.parquet(merged)
-            return Table(columns, [merged])
-
-        self._write(name, rows, patched)
-
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Keep one folder per value of the column, replacing only those that the rows touch."""
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Remove the rows with any of the keys, if the table exists."""
+        if self.has(name):
+            self.rewrite(name, keys, lambda stored: lacking(stored, keys, keys.columns))
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, keep_others: bool = True
+    ) -> None:
+        """Keep one folder per value of the column, replacing those that the rows touch."""
         old = self._written(name) or Table()
         folder = self.new_folder(name)
         # Rebalancing gives small values one file each and spreads a large one over many tasks.
         rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
         written = files.glob(self.spark, f"{folder}/{column}=*")
-        by_value = {path.rsplit("/", 1)[1]: path for path in [*old.folders, *written]}
+        paths = [*old.paths, *written] if keep_others else written
+        by_value = {path.rsplit("/", 1)[1]: path for path in paths}
         self._tables[name] = Table(
             dict(rows.dtypes), list(by_value.values()), base=f"{self._root}/{name}"
         )
@@ -229,7 +253,17 @@ class Transaction(Snapshot):
 
     def attach(self, name: str, folders: Sequence[str]) -> None:
         """Publish folders of XML, CSV or model files under a name."""
-        self._tables[name] = Table(folders=list(folders))
+        self._tables[name] = Table(paths=list(folders))
+
+    def serve(self, path: str, address: str) -> None:
+        """Have a finished file in the site's folder moved to its address there, once published."""
+        self.marks[f"{_SITE_FILE}{address}"] = path
+
+    def store_file_list(self, paths: Sequence[str]) -> str:
+        """Store a list of files by itself, so that version files needn't repeat it; say where."""
+        stored = f"{self._root}/_file_lists/{uuid4().hex}.json"
+        files.create(self.spark, stored, json.dumps(list(paths)))
+        return stored
 
     def version(self) -> Version:
         """The state once all writes have finished. Raises the error of any that failed."""
@@ -243,22 +277,30 @@ class Transaction(Snapshot):
             self._pending[name].result()
         return super()._written(name)
 
-    def _write(
-        self, name: str, rows: DataFrame, describe: Callable[[str], Table]
-    ) -> Future[DataFrame]:
-        folder = self.new_folder(name)
-        if name in self._pending:
-            self._pending[name].result()
-
-        @inheritable_thread_target(self.spark)
-        def write() -> DataFrame:
-            rows.write.parquet(folder)
-            self._tables[name] = describe(folder)
-            return self.spark.read.schema(rows.schema).parquet(folder)
-
-        self._pending[name] = self._pool.submit(write)
+    def _take_in(self, name: str) -> str | None:
+        """The stored list of all source files that this transaction sees in the table."""
+        stored, delivered = (self._written(name) or Table()).taken_in, self.source_files(name)
+        is_current = self.file_list(stored).issuperset(delivered)
+        return stored if is_current else self.store_file_list(delivered)
+
+    @staticmethod
+    def _paths_without(paths: list[str], all_files: list[str], dropped: set[str]) -> list[str]:
+        """The paths less some files. A folder that loses any is spelled out as its other files."""
+        broken = {path.rsplit("/", 1)[0] for path in dropped}.intersection(paths)
+        rest = (path for path in all_files if path.rsplit("/", 1)[0] in broken)
+        return [path for path in (*paths, *rest) if path not in broken and path not in dropped]
+
+    def _start(self, name: str, write: Callable[[], Result]) -> Future[Result]:
+        self._pending[name] = self._pool.submit(inheritable_thread_target(self.spark)(write))
         return self._pending[name]
 
+    def _write(self, name: str, rows: DataFrame, table: Table) -> DataFrame:
+        """Make the table these rows and the paths that it has already."""
+        folder = self.new_folder(name)
+        rows.write.parquet(folder)
+        self._tables[name] = replace(table, paths=[*table.paths, folder])
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
 
 class Warehouse:
     """The tables of one deployment.
@@ -266,16 +308,22 @@ class Warehouse:
     Args:
         spark: The session to work in.
         root: The folder for everything that jobs write.
-        source: The folder of the input tables. It is only read, and tables that jobs have added
-            rows to keep pointing at it.
+        source: The folder of the input tables. It is only read. Its files must stay as they are,
+            so every delivery needs a new name.
+        site: The folder that the careers site serves, if jobs are to keep the feed there.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, source: str, site: str | None = None
+    ) -> None:
         self.spark = prepare_session(spark)
         self.root = files.qualified(spark, str(root))
         self.source = files.qualified(spark, str(source))
-        self._log = f"{self.root}/_versions"
+        self.site = site and files.qualified(spark, str(site))
+        self.versions = f"{self.root}/_versions"
         self._origin = Version()
+        self._is_draft = False
+        self._newest_seen = 0
 
     def snapshot(self) -> Snapshot:
         """The latest version, unaffected by whatever is published afterwards."""
@@ -320,31 +368,43 @@ class Warehouse:
         yield draft
         self._publish(draft._latest().changes_since(base), base, set(TABLES))
 
-    def fork(self, root: str) -> Warehouse:
+    def fork(self, root: str, site: str | None = None) -> Warehouse:
         """A throwaway warehouse whose input tables start as this one has them now."""
         tables = self._latest().tables
-        fork = Warehouse(self.spark, root, self.source)
+        fork = Warehouse(self.spark, root, self.source, site)
         fork._origin = Version({name: tables[name] for name in tables.keys() & TABLES.keys()})
         return fork
 
-    def superseded_folders(self, name: str) -> list[str]:
-        """Folders of a table that the latest version doesn't use, for storage clean-up.
+    def superseded_paths(self, name: str) -> list[str]:
+        """What a table has in the warehouse that its latest version doesn't use, for clean-up.
 
         A running job's unpublished output is listed too, so ask while no job runs.
         """
-        table = self._latest().tables.get(name, Table())
-        used = {table.patch, *table.folders, *(path.rsplit("/", 1)[0] for path in table.folders)}
-        written = files.glob(self.spark, f"{self.root}/{name}/write=*")
-        return [folder for folder in written if folder not in used]
+        used = set(self._latest().tables.get(name, Table()).paths)
+        partly_used = {path.rsplit("/", 1)[0] for path in used}
+        unused = []
+        for folder in files.glob(self.spark, f"{self.root}/{name}/write=*"):
+            parts = files.glob(
+                self.spark, f"{folder}/[^_.]*"
+            ) if folder in partly_used else [folder]
+            unused.extend(part for part in parts if part not in used)
+        return unused
 
     def _draft(self, name: str, base: Version) -> Warehouse:
-        draft = copy(self)
-        draft._log, draft._origin = f"{self.root}/_drafts/{name}-from-{base.number:010d}", base
+        draft = Warehouse(self.spark, self.root, self.source, self.site)
+        draft.versions, draft._origin = f"{self.root}/_drafts/{name}-from-{base.number:010d}", base
+        draft._is_draft = True
         return draft
 
     def _latest(self) -> Version:
-        newest = files.last_match(self.spark, f"{self._log}/v*.json") or "v0.json"
-        return self._version(int(newest.removeprefix("v").removesuffix(".json")))
+        """Only the first call lists the versions; later ones look for the next."""
+        number = self._newest_seen
+        if not number and (newest := files.last_match(self.spark, f"{self.versions}/v*.json")):
+            number = int(newest.removeprefix("v").removesuffix(".json"))
+        while files.exists(self.spark, self._version_file(number + 1)):
+            number += 1
+        self._newest_seen = number
+        return self._version(number)
 
     def _version(self, number: int) -> Version:
         if number == 0:
@@ -354,7 +414,7 @@ class Warehouse:
         return Version(tables, stored["marks"], number)
 
     def _version_file(self, number: int) -> str:
-        return f"{self._log}/v{number:010d}.json"
+        return f"{self.versions}/v{number:010d}.json"
 
     def _publish(self, changes: Version, base: Version, used: set[str]) -> None:
         """Put changes on top of the latest version, unless what they rest on has changed."""
@@ -367,4 +427,14 @@ class Warehouse:
             with _publishing, suppress(FileExistsError):
                 files.create(self.spark, self._version_file(number), json.dumps(asdict(merged)))
                 log.info("%s: %s", self._version_file(number), ", ".join(sorted(changes.names())))
-                return
+                break
+        if self.site and not self._is_draft:
+            self._update_site()
+
+    def _update_site(self) -> None:
+        """Move published files to their addresses, including any that a stopped job left behind."""
+        with _publishing:
+            for mark, path in self._latest().marks.items():
+                if mark.startswith(_SITE_FILE) and files.exists(self.spark, path):
+                    address = f"{self.site}/{mark.removeprefix(_SITE_FILE)}"
+                    files.rename_over(self.spark, path, address)

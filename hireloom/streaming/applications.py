@@ -3,79 +3,57 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hireloom.functions.numbers import total
-from hireloom.functions.terms import application_counts
 from hireloom.operators import resumes, webhook
 from hireloom.operators.joins import unseen
-from hireloom.plans.intake import take_in_events
+from hireloom.plans.applicants import update_counts
+from hireloom.plans.intake import attach_late_resumes, take_in_events
 from hireloom.settings import Settings
 from hireloom.sources.scratch import materialize
 from hireloom.sources.warehouse import Transaction, Warehouse
-from hireloom.streaming.runner import CATCH_UP, Pace, arriving, interleave, start, strand
+from hireloom.streaming.runner import CATCH_UP, Pace, arriving, follow, interleave, start, strand
 
-COUNT_SCHEMA = """
-    job_id string, day date, applications bigint, board_applications bigint,
-    last_application timestamp
-"""
 ATTACHMENT_SCHEMA = """
     event_id bigint, fetch_id bigint, resume_url string, file_size bigint, wait_seconds bigint
 """
 
 
 def take_in_applications(
-    warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
+    warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP, with_counts: bool = False
 ) -> StreamingQuery:
-    """Run the intake on webhook events as they arrive.
+    """Run the intake on webhook events and resume downloads as they arrive.
 
     Each batch is checked against all stored applicants, so a candidate is stored once per job
-    however much time lies between their applications. Resumes, which come later than their events,
-    are left to `attach_resumes`.
+    however much time lies between their applications. An applicant doesn't wait for their resume,
+    but gets it whenever it comes. `with_counts` keeps `application_counts` current as well.
     """
     webhook.require_secret(settings)
-    events = webhook.webhook_events(arriving(warehouse, "application_events", pace))
+    both = interleave(
+        event=webhook.webhook_events(arriving(warehouse, "application_events", pace)),
+        fetch=arriving(warehouse, "resumes", pace).select("fetch_id"),
+    )
 
     def take_in(tx: Transaction, batch: DataFrame) -> None:
-        take_in_events(tx, settings, batch)
+        attach_late_resumes(tx)
+        if not (events := strand(batch, "event")).isEmpty():
+            take_in_events(tx, settings, events)
+        if with_counts:
+            update_counts(tx, settings)
 
-    return start(warehouse, "applications", events, take_in, pace)
+    return start(warehouse, "intake", both, take_in, pace)
 
 
 def count_applications(
     warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep `application_counts`, a row per job and day, as applicant files arrive.
-
-    The table has a folder per day, and a batch reads and rewrites only the days that it touches.
-    """
-    day = F.coalesce("application_date", F.to_date("creation"))
-    applicants = (
-        arriving(warehouse, "applicants", pace)
-        .where(F.col("job_id").isNotNull())
-        .select("job_id", day.alias("day"), "source", "creation")
-    )
-
-    def add_to_counts(tx: Transaction, batch: DataFrame) -> None:
-        counts = batch.groupBy("job_id", "day").agg(
-            *application_counts(settings.board), F.max("creation").alias("last_application")
-        )
-        if tx.has("application_counts"):
-            counts = materialize(counts)
-            touched = [row.day for row in counts.select("day").distinct().collect()]
-            stored = tx.read("application_counts").where(F.col("day").isin(touched))
-            counts = stored.unionByName(counts).groupBy("job_id", "day")
-            counts = counts.agg(
-                total("applications"),
-                total("board_applications"),
-                F.max("last_application").alias("last_application"),
-            )
-        tx.replace_partitions("application_counts", counts, "day")
-
-    return start(warehouse, "application_counts", applicants, add_to_counts, pace)
+    """Keep `application_counts` current as applicants are delivered or added by other jobs."""
+    catch_up = partial(update_counts, settings=settings)
+    return follow(warehouse, "application_counts", "applicants", catch_up, pace)
 
 
 def attach_resumes(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:

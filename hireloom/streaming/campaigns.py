@@ -3,32 +3,35 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hireloom.functions.terms import is_live
-from hireloom.functions.text import is_filled, or_else
-from hireloom.operators import campaigns, webhook
+from hireloom.functions.text import differs, is_filled, or_else
+from hireloom.operators import campaigns, experiments, webhook
 from hireloom.operators.joins import matching
-from hireloom.plans.campaigns import clone_winners, evaluate_campaigns, start_campaigns
+from hireloom.plans.campaigns import (
+    CLONE_SCHEMA,
+    evaluate_campaigns,
+    follow_verdicts,
+    start_campaigns,
+)
 from hireloom.plans.intake import take_in_events
 from hireloom.plans.posting import post_jobs
 from hireloom.settings import Settings
 from hireloom.sources.scratch import materialize
+from hireloom.sources.tables import small_table
 from hireloom.sources.warehouse import Snapshot, Transaction, Warehouse
-from hireloom.streaming.runner import CATCH_UP, Pace, arriving, interleave, start, strand
+from hireloom.streaming import runner
+from hireloom.streaming.runner import CATCH_UP, Pace, arriving
 
 ACTION_SCHEMA = """
     change_id bigint, campaign_id string, changed_at timestamp, previous_status string,
     action string
 """
-_RESULT_SCHEMA = """
-    campaign_id string, a_applications bigint, b_applications bigint, winner string,
-    clone_job_id string
-"""
+_RESULT_SCHEMA = "a_applications bigint, b_applications bigint, winner string"
 _KEY = ["campaign_id"]
 
 
@@ -36,22 +39,23 @@ def follow_transitions(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streaming
     """Add a row to `campaign_actions` whenever a campaign becomes `Active` or `Completed`.
 
     Files must arrive in the order of their change ids. `campaign_states` remembers each campaign's
-    newest save.
+    newest saves.
     """
     saves = campaigns.campaign_saves(arriving(warehouse, "record_changes", pace))
 
     def record(tx: Transaction, batch: DataFrame) -> None:
         _record_transitions(tx, materialize(batch.distinct()), "campaign")
 
-    return start(warehouse, "campaign_transitions", saves, record, pace)
+    return runner.start(warehouse, "campaign_transitions", saves, record, pace)
 
 
-def _record_transitions(tx: Transaction, saves: DataFrame, prefix: str) -> None:
-    """Bring the tables `<prefix>_actions` and `<prefix>_states` up to date with distinct saves."""
+def _record_transitions(tx: Transaction, saves: DataFrame, prefix: str) -> DataFrame:
+    """Bring `<prefix>_actions` and `<prefix>_states` up to date; return the saves' new actions."""
     states = tx.read_or_empty(f"{prefix}_states", campaigns.SAVE_SCHEMA)
     known = matching(states, saves, _KEY)
-    tx.upsert(f"{prefix}_states", campaigns.latest_saves(known.unionByName(saves)), _KEY)
-    tx.append(f"{prefix}_actions", campaigns.transitions(saves, known))
+    tx.upsert(f"{prefix}_states", campaigns.deciding_saves(known.unionByName(saves)), _KEY)
+    actions = campaigns.transitions(saves, campaigns.latest_saves(known))
+    return tx.append(f"{prefix}_actions", actions).result()
 
 
 def run_lifecycle(
@@ -62,68 +66,72 @@ def run_lifecycle(
     Every batch publishes as one version:
 
     1. A campaign that has been activated gets variant jobs unless it has some; both are posted.
-    2. `campaigns` takes the status of the newest save.
+    2. `campaigns` takes the status of the newest save. A refused activation doesn't count.
     3. Applications are taken in.
     4. A completed campaign is evaluated, and again whenever a late application reaches an arm. Its
-       winner is cloned; should late applications change the winner, the new one is cloned too.
+       winner is cloned and posted. If the verdict changes or the campaign is reopened, that clone
+       is withdrawn, so what is live doesn't depend on how the input was cut into batches.
     """
     webhook.require_secret(settings)
-    both = interleave(
+    clock = pace.clock(settings.as_of)
+    both = runner.interleave(
         save=campaigns.campaign_saves(arriving(warehouse, "record_changes", pace)),
         event=webhook.webhook_events(arriving(warehouse, "application_events", pace)),
     )
 
     def advance(tx: Transaction, batch: DataFrame) -> None:
         batch = materialize(batch)
-        current = _at_batch_time(settings, batch)
-        saves = materialize(strand(batch, "save").distinct())
-        _record_transitions(tx, saves, "lifecycle")
-        _launch(tx, current, saves)
-        _adopt_statuses(tx, saves)
-        applicants = take_in_events(tx, current, strand(batch, "event")).applicants
-        _conclude(tx, current, saves, applicants)
-
-    return start(warehouse, "campaign_lifecycle", both, advance, pace)
-
-
-def _at_batch_time(settings: Settings, batch: DataFrame) -> Settings:
-    """Move the run's time on to the batch's newest row, so that a long run dates its jobs right."""
-    newest = batch.agg(F.max(F.unix_seconds(F.coalesce("save.changed_at", "event.received_at"))))
-    batch_time = datetime.fromtimestamp(newest.first()[0] or 0, timezone.utc)
-    return replace(settings, as_of=max(settings.as_of, batch_time))
-
-
-def _launch(tx: Transaction, settings: Settings, saves: DataFrame) -> None:
-    starts = matching(tx.read("lifecycle_actions"), saves, ["change_id"])
-    starts = materialize(starts.where(F.col("action") == campaigns.START))
-    activated = matching(tx.read("campaigns"), starts, _KEY)
-    has_variants = is_filled("variant_a_job") | is_filled("variant_b_job")
-    variants = start_campaigns(tx, settings, activated.where(~has_variants))
-    arms = campaigns.arm_jobs(activated).select("job_id").union(variants.select("job_id"))
+        current = replace(settings, as_of=clock())
+        saves = materialize(runner.strand(batch, "save").distinct())
+        due = saves.select(*_KEY)
+        if not saves.isEmpty():
+            _launch(tx, current, _record_transitions(tx, saves, "lifecycle"))
+            _adopt_statuses(tx, saves)
+        if not (events := runner.strand(batch, "event")).isEmpty():
+            applicants = take_in_events(tx, current, events).applicants
+            applied_to = matching(campaigns.arm_jobs(tx.read("campaigns")), applicants, ["job_id"])
+            due = due.union(applied_to.select(*_KEY))
+        _conclude(tx, current, materialize(matching(tx.read("campaigns"), due, _KEY)))
+
+    return runner.start(warehouse, "campaign_lifecycle", both, advance, pace)
+
+
+def _has_variants() -> Column:
+    return is_filled("variant_a_job") | is_filled("variant_b_job")
+
+
+def _launch(tx: Transaction, settings: Settings, actions: DataFrame) -> None:
+    starts = actions.where(F.col("action") == campaigns.START)
+    if starts.isEmpty():
+        return
+    activated = materialize(matching(tx.read("campaigns"), starts, _KEY))
+    arms = campaigns.arm_jobs(activated).select("job_id")
+    if not (without_variants := activated.where(~_has_variants())).isEmpty():
+        arms = arms.union(start_campaigns(tx, settings, without_variants).select("job_id"))
     post_jobs(tx, settings, selection=arms)
 
 
 def _adopt_statuses(tx: Transaction, saves: DataFrame) -> None:
-    states = matching(tx.read("lifecycle_states"), saves, _KEY)
-    saved = tx.read("campaigns").join(states.select(*_KEY, F.col("status").alias("saved")), _KEY)
-    changed = saved.where(F.col("saved") != F.col("status"))
-    tx.upsert("campaigns", changed.withColumn("status", F.col("saved")).drop("saved"), _KEY)
-
-
-def _conclude(tx: Transaction, settings: Settings, saves: DataFrame, applicants: DataFrame) -> None:
-    completed = tx.read("campaigns").where(F.col("status") == "Completed")
-    applied_to = matching(campaigns.arm_jobs(completed), applicants, ["job_id"])
-    due = matching(completed, saves.select(*_KEY).union(applied_to.select(*_KEY)), _KEY)
-    results = evaluate_campaigns(tx, materialize(due))
-    clones = clone_winners(tx, settings, results)
-    summary = results.join(clones, _KEY).select(
-        *_KEY,
-        "a_applications",
-        "b_applications",
-        "winner",
-        F.col("new_job_id").alias("clone_job_id"),
+    """A campaign that is still without variants was refused its start, and so can't be `Active`."""
+    stored = matching(tx.read("campaigns"), saves, _KEY)
+    states = tx.read("lifecycle_states").join(
+        stored.select(*_KEY, _has_variants().alias("started")), _KEY
     )
-    tx.upsert("lifecycle_results", summary, _KEY)
+    valid = states.where(F.col("started") | differs("status", F.lit("Active")))
+    newest = campaigns.latest_saves(valid).select(*_KEY, F.col("status").alias("saved"))
+    changed = stored.join(newest, _KEY).where(F.col("saved") != F.col("status"))
+    # Results belong to a completed campaign; one that is reopened has none.
+    results = [
+        name for name in (*experiments.RESULT_COLUMNS, "conclusion") if name in stored.columns
+    ]
+    adopted = changed.withColumn("status", F.col("saved")).drop("saved", *results)
+    tx.upsert("campaigns", materialize(adopted), _KEY)
+
+
+def _conclude(tx: Transaction, settings: Settings, due: DataFrame) -> None:
+    if not due.isEmpty():
+        results = evaluate_campaigns(tx, due.where(F.col("status") == "Completed"))
+        follow_verdicts(tx, settings, results, due)
 
 
 def lifecycle_overview(tables: Snapshot) -> DataFrame:
@@ -140,13 +148,20 @@ def lifecycle_overview(tables: Snapshot) -> DataFrame:
         .agg(F.count("*").alias("live_arms"))
     )
     refusals = tables.read_or_empty("campaign_quarantine", "campaign_id string, reason string")
-    results = tables.read_or_empty("lifecycle_results", _RESULT_SCHEMA)
+    clones = tables.read_or_empty("winner_clones", CLONE_SCHEMA).where("wins")
+    clones = clones.select(*_KEY, F.col("job_id").alias("clone_job_id"))
+    no_results = small_table(tables.spark, [], _RESULT_SCHEMA)
 
-    overview = stored.select(*_KEY, "status", "variant_a_job", "variant_b_job")
-    for part in (triggered, live_arms, refusals, results):
+    overview = stored.unionByName(no_results, allowMissingColumns=True)
+    for part in (triggered, live_arms, refusals, clones):
         overview = overview.join(part, _KEY, "left")
-    counts = {name: or_else(name, 0) for name in ("starts", "completions", "live_arms")}
-    # A campaign that was reopened has no result until it is completed again.
-    is_completed = F.col("status") == "Completed"
-    current = {name: F.when(is_completed, F.col(name)) for name in results.drop(*_KEY).columns}
-    return overview.withColumns(counts | current).withColumnRenamed("reason", "start_error")
+    return overview.select(
+        *_KEY,
+        "status",
+        "variant_a_job",
+        "variant_b_job",
+        *(or_else(name, 0).alias(name) for name in ("starts", "completions", "live_arms")),
+        F.col("reason").alias("start_error"),
+        *no_results.columns,
+        "clone_job_id",
+    )

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hireloom.functions.terms import is_waiting
-from hireloom.functions.text import or_else
-from hireloom.operators import board_api, job_changes, ledger, posting_health
-from hireloom.operators.joins import matching
-from hireloom.plans.posting import submit_jobs
-from hireloom.session import configured
-from hireloom.settings import API, Settings
+from hireloom.operators import job_changes
+from hireloom.plans import feed, monitor, posting, vacancies
+from hireloom.settings import API, XML_FEED, Settings
 from hireloom.sources.scratch import materialize
-from hireloom.sources.warehouse import Snapshot, Transaction, Warehouse
-from hireloom.streaming.runner import CATCH_UP, Pace, arriving, start
+from hireloom.sources.warehouse import Transaction, Warehouse
+from hireloom.streaming import runner
+from hireloom.streaming.runner import CATCH_UP, Pace, arriving
 
 TRIGGER_SCHEMA = "job_id string, change_id bigint"
-ALERT_SCHEMA = "window_start timestamp, failed_count bigint, message string"
-ALERT_STATE_STORES = 4
 
 
 def post_saved_jobs(
@@ -33,57 +30,79 @@ def post_saved_jobs(
     saves = job_changes.saves_asking_to_post(arriving(warehouse, "record_changes", pace))
 
     def post(tx: Transaction, batch: DataFrame) -> None:
-        posted, _ = submit_jobs(tx, settings, job_changes.as_first_saved(batch))
+        posted, _ = posting.submit_jobs(tx, settings, job_changes.as_first_saved(batch))
         tx.append("posting_triggers", posted.select("job_id", "change_id"))
 
-    return start(warehouse, "job_postings", saves, post, pace)
+    return runner.start(warehouse, "job_postings", saves, post, pace)
 
 
 def settle_postings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Move waiting API postings to `Posted` or `Error` as the board's responses arrive.
-
-    Responses collect in `api_answers`, and a posting is always settled from all of its job's. So
-    their order doesn't matter, and a late success still lifts a posting that this stream failed.
-    """
+    """Move waiting API postings to `Posted` or `Error` as the board's responses arrive."""
     responses = arriving(warehouse, "api_responses", pace)
-    return start(warehouse, "settle_postings", responses, _settle_batch, pace)
+    return runner.start(warehouse, "settle_postings", responses, posting.settle_postings, pace)
 
 
-def _awaits_answer() -> Column:
-    return is_waiting() & (F.col("integration_method") == API)
+def alert_on_failures(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep `failure_alerts` current as postings are delivered, or written by other jobs."""
+    return runner.follow(
+        warehouse, "failure_alerts", "postings", monitor.update_failure_alerts, pace
+    )
 
 
-def watched_postings(tables: Snapshot) -> DataFrame:
-    """The API postings that wait or that `settle_postings` has settled, with their `attempts`."""
-    attempts = tables.read_or_empty("posting_attempts", "posting_id string, attempts bigint")
-    joined = tables.read("postings").join(attempts, "posting_id", "left")
-    watched = joined.where(_awaits_answer() | F.col("attempts").isNotNull())
-    return watched.withColumn("attempts", or_else("attempts", 0))
+def publish_by_api(
+    warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Carry saves and responses through to jobs, requests, the ledger, board ids and alerts.
 
+    A response may arrive before the save that posts its job; it is kept until then.
+    """
+    settings = replace(settings, method=API)
+    both = runner.interleave(
+        save=job_changes.job_saves(arriving(warehouse, "record_changes", pace)),
+        response=arriving(warehouse, "api_responses", pace),
+    )
 
-def _settle_batch(tx: Transaction, responses: DataFrame) -> None:
-    new = tx.not_in("api_answers", responses, ["response_id"])
-    tx.append("api_answers", board_api.classify_responses(new))
-    watched = watched_postings(tx).drop("attempts")
-    answered_again = matching(watched.where(~_awaits_answer()), responses, ["job_id"])
-    due = materialize(watched.where(_awaits_answer()).union(answered_again))
+    def advance(tx: Transaction, batch: DataFrame) -> None:
+        saves, inserted = materialize(runner.strand(batch, "save")), None
+        if not saves.isEmpty():
+            merged, sent = _merge_and_record(tx, settings, saves)
+            posting.queue_requests(tx, settings, sent)
+            inserted = merged.where(F.col("action") == job_changes.INSERTED)
+        posting.settle_postings(tx, runner.strand(batch, "response"), also=inserted)
+        monitor.update_failure_alerts(tx)
 
-    answers = matching(tx.read("api_answers"), due, ["job_id"])
-    settled = materialize(ledger.settle(due, answers).where(F.col("attempts") > 0))
-    tx.upsert("postings", settled.drop("attempts"), ["posting_id"])
-    tx.upsert("posting_attempts", settled.select("posting_id", "attempts"), ["posting_id"])
+    return runner.start(warehouse, "api_publishing", both, advance, pace)
 
 
-def alert_on_failures(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep `failure_alerts`, a row for each day on which postings failed, as ledger files arrive.
+def keep_feed_live(
+    warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep the document at the feed's address on the site current as jobs are posted and edited.
 
-    This stream's state is one counter per day, so Spark's own streaming aggregation can hold it.
+    The feed is rebuilt when the stream starts. Then a batch renders only the jobs it touches.
     """
-    alerts = posting_health.failures_per_day(arriving(warehouse, "postings", pace))
-
-    def update(tx: Transaction, changed_days: DataFrame) -> None:
-        tx.upsert("failure_alerts", materialize(changed_days), ["window_start"])
-
-    # A stream keeps the settings it starts with, and has a state store per shuffle partition.
-    with configured(warehouse.spark, {"spark.sql.shuffle.partitions": str(ALERT_STATE_STORES)}):
-        return start(warehouse, "failure_alerts", alerts, update, pace)
+    if not warehouse.site:
+        raise ValueError("Give the warehouse the site folder in which to keep the feed")
+    settings = replace(settings, method=XML_FEED)
+    warehouse.run(feed.rebuild_feed, settings)
+    clock = pace.clock(settings.as_of)
+
+    def advance(tx: Transaction, batch: DataFrame) -> None:
+        saves = materialize(batch)
+        if not saves.isEmpty():
+            merged, sent = _merge_and_record(tx, settings, saves)
+            touched = merged.select("job_id").union(sent.select("job_id"))
+            feed.refresh_feed(tx, replace(settings, as_of=clock()), touched)
+
+    saves = job_changes.job_saves(arriving(warehouse, "record_changes", pace))
+    return runner.start(warehouse, "live_feed", saves, advance, pace)
+
+
+def _merge_and_record(
+    tx: Transaction, settings: Settings, saves: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Apply saves to the jobs and the ledger; return the jobs changed and those newly posted."""
+    merged = vacancies.merge_saves(tx, saves)
+    asking = job_changes.as_first_saved(job_changes.saves_asking_to_post(saves))
+    sent, _ = posting.record_postings(tx, settings, asking)
+    return merged, sent

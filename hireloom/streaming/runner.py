@@ -8,8 +8,10 @@ can split a hot key, instead of in the executors' state stores.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hireloom.sources.scratch import scratch_scope
-from hireloom.sources.tables import stream_table
+from hireloom.sources.tables import KEEP_OLD_FILES, stream_table
 from hireloom.sources.warehouse import ConcurrentUpdate, Transaction, Warehouse
 
 # How often a batch is redone because another job changed its tables while it ran.
@@ -39,6 +41,11 @@ class Pace:
     every: str | None = None
     files_per_batch: int | None = None
 
+    def clock(self, as_of: datetime) -> Callable[[], datetime]:
+        """The run's time, which stands still in a catch-up and runs on in a lasting stream."""
+        started = time.monotonic()
+        return lambda: as_of + timedelta(seconds=time.monotonic() - started if self.every else 0)
+
 
 CATCH_UP = Pace()
 
@@ -74,16 +81,42 @@ def start(
     """
     mark = f"stream/{name}"
 
+    def apply_once(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > tx.marks.get(mark, -1):
+            apply_batch(tx, batch)
+            tx.marks[mark] = batch_id
+
+    return _run(warehouse, name, rows, apply_once, pace)
+
+
+def follow(
+    warehouse: Warehouse, name: str, table: str, catch_up: Callable[[Transaction], None], pace: Pace
+) -> StreamingQuery:
+    """Start a stream that runs `catch_up` whenever a table may have changed.
+
+    That is when a file is delivered for it, and when any job publishes a version. `catch_up` must
+    find the changes by itself, and publish nothing if there are none.
+    """
+    reader = warehouse.spark.readStream.options(**KEEP_OLD_FILES)
+    both = interleave(
+        delivery=arriving(warehouse, table, pace),
+        version=reader.text(f"{warehouse.versions}/v*.json"),
+    )
+    return _run(warehouse, name, both, lambda tx, batch, batch_id: catch_up(tx), pace)
+
+
+def _run(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    apply: Callable[[Transaction, DataFrame, int], None],
+    pace: Pace,
+) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
-            if batch_id > tx.marks.get(mark, -1):
-                apply_batch(tx, batch)
-                tx.marks[mark] = batch_id
-            else:
-                # A stateful stream saves its state only when the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
-
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
+            apply(tx, batch, batch_id)
+
+    def publish_or_redo(batch: DataFrame, batch_id: int) -> None:
         for _ in range(RETRIES):
             try:
                 return publish(batch, batch_id)
@@ -93,8 +126,7 @@ def start(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(apply_once)
+        rows.writeStream.foreachBatch(publish_or_redo)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()

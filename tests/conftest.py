@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Checksum files are a third of the time that writing a tiny table takes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
@@ -28,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def example_data():
     """Find a folder of example tables by its name, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
 
     def find(name):
         folder = Path(os.environ["TEST_DATA_DIR"]) / name

@@ -6,6 +6,8 @@ import hmac
 import json
 import math
 import os
+from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from functools import cache
 from itertools import count
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from hireloom import Warehouse
 from hireloom.queries.common import EXAMPLE
+from hireloom.settings import FEED_ADDRESS
 from hireloom.sources.schemas import TABLES
 
 
@@ -142,6 +145,17 @@ class Deployment:
             unfinished.rename(path)
         return self
 
+    def with_site(self):
+        """Have jobs keep the feed in a site's folder; return where it will lie."""
+        site = self.folder / "site"
+        self.warehouse = Warehouse(self.spark, self.warehouse.root, self.source, str(site))
+        return site / FEED_ADDRESS
+
+    def ruin(self, table):
+        """Corrupt the files delivered so far, so that a job which opens any of them fails."""
+        for path in Path(self.source).glob(f"{table}.parquet/*.parquet"):
+            path.write_bytes(b"ruined on purpose")
+
     def run(self, plan, *args, **kwargs):
         return self.warehouse.run(plan, *args, **kwargs)
 
@@ -228,3 +242,21 @@ def executed_plan(result):
     result.collect()
     both_plans = result._jdf.queryExecution().executedPlan().toString()
     return both_plans.split("\n+- == Initial Plan ==")[0]
+
+
+@contextmanager
+def measured(spark):
+    """Count the rows that are `shuffled` and `written` by the Spark jobs of a block."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def finished_stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    spark.range(1).count()
+    before = finished_stages().next().stageId()
+    yield work
+    newest_first = finished_stages()
+    while (stage := newest_first.next()).stageId() > before:
+        work.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())

@@ -3,13 +3,11 @@
 import random
 import re
 from collections import defaultdict
-from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
-from hireloom.operators.applicant_care import PERSONAL_COLUMNS
 from hireloom.plans import applicants as plans
 from hireloom.plans import intake
 from hireloom.queries import applicants as queries
@@ -21,7 +19,6 @@ from tests.support import (
     at,
     by_key,
     event,
-    fetch,
     job,
     local_path,
     records,
@@ -43,7 +40,7 @@ def test_loading_a_day_again_replaces_that_day_only(deployment):
     assert rows(stored, "applicant_id") == [("a",), ("c",), ("z",)]
 
     # With the last day's files ruined, only a read that never opens them can succeed.
-    folders = deployment.warehouse.snapshot().folders("applicants_by_day")
+    folders = deployment.warehouse.snapshot().paths("applicants_by_day")
     assert [local_path(f).name for f in folders] == [f"creation_date=2024-01-0{n}" for n in "123"]
     for path in local_path(folders[-1]).glob("*.parquet"):
         path.write_bytes(b"ruined")
@@ -82,54 +79,13 @@ def test_duplicates_move_to_the_archive(deployment):
     ]
 
 
-def test_personal_data_expires_with_the_candidates_last_application(deployment):
-    def person(name, email, time):
-        personal = dict.fromkeys(PERSONAL_COLUMNS, f"{name}'s") | {"email": email}
-        return applicant(name, "J1", creation=at(time), source="Website", **personal)
-
-    deployment.deliver(
-        applicants=[
-            person("gone", "gone@mail.example", "2023-12-01 23:59:59.999999"),
-            person("back then", "Back@mail.example", "2023-01-01"),
-            person("back now", "back@mail.example ", "2023-12-02"),
-            person("blank then", "", "2023-01-01"),
-            person("blank now", "", "2024-01-30"),
-        ]
-    )
-    figures = ("applicant_id", "job_id", "source", "creation")
-    before = deployment.warehouse.read("applicants")
-    for _ in range(2):
-        table = deployment.run(plans.expire_personal_data, EXAMPLE)
-    erased = (None,) * len(PERSONAL_COLUMNS)
-    expired = by_key(table.where("expired"), "applicant_id", *PERSONAL_COLUMNS)
-    assert expired == {"gone": erased, "blank then": erased}
-    assert deployment.warehouse.read("applicants").columns == before.columns
-    assert deployment.rows("applicants", *figures) == rows(before, *figures)
-    assert deployment.rows("resumes_to_erase", "path") == [("blank then's",), ("gone's",)]
-
-    stricter = deployment.run(plans.expire_personal_data, replace(EXAMPLE, retention_days=7))
-    assert rows(stricter.where("NOT expired"), "applicant_id") == [("blank now",)]
-
-
-def test_expiry_reaches_resumes_archive_and_notifications(deployment):
-    times = {"gone": at("2023-01-01"), "here": at("2024-01-01")}
-    for number, (name, time) in enumerate(times.items()):
-        fields = ("candidate_name", "candidate_email", "resume_url")
-        body = {"external_id": "J1"} | dict.fromkeys(fields, name)
-        deployment.deliver(
-            application_events=[event(number, body, received_at=time)],
-            resumes=[fetch(number, name, content=name.encode())],
-            applicants=[applicant(f"{number}{n}", "J2", email=name, creation=time) for n in "ab"],
-        )
-    deployment.deliver(jobs=[job("J1")]).run(intake.take_in_applications, EXAMPLE)
-    deployment.run(plans.remove_duplicates)
-    deployment.run(plans.expire_personal_data, EXAMPLE)
-    deployment.run(intake.notify_hr, EXAMPLE)
-
-    for table in ("applicants", "resume_files", "applicant_archive", "notification_outbox"):
-        content = str(deployment.rows(table))
-        assert "here" in content and "gone" not in content, table
-    assert len(deployment.rows("notification_outbox")) == 2
+def test_the_daily_copy_is_made_from_the_current_table(deployment):
+    deployment.deliver(jobs=[job("J1")], application_events=[event(1, {"external_id": "J1"})])
+    deployment.run(intake.take_in_applications, EXAMPLE)
+    deployment.run(plans.store_by_day)
+    assert deployment.rows("applicants_by_day", "job_id", "creation_date") == [
+        ("J1", date(2024, 1, 15))
+    ]
 
 
 def persons_by_search(applicants):

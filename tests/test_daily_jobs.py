@@ -51,7 +51,7 @@ def test_each_stage_builds_on_the_ones_before(spark, example_data, data):
 
 def everything(warehouse):
     tables = warehouse.snapshot()
-    report = read_csv_folder(tables.folders("integration_report")[0])
+    report = read_csv_folder(tables.paths("integration_report")[0])
     return [rows(tables.read(name)) for name in PUBLISHED], rows(feed.feed_entries(tables)), report
 
 

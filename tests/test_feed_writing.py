@@ -9,12 +9,12 @@ import pytest
 
 from hireloom.plans import feed
 from hireloom.queries.common import EXAMPLE
-from hireloom.sources import feed_files
+from hireloom.sources import feed_files, files
 from tests.support import at, by_key, frame, job, local_path, posting
 
 
 def documents(deployment):
-    folders = deployment.warehouse.snapshot().folders("feed")
+    folders = deployment.warehouse.snapshot().paths("feed")
     paths = [path for folder in folders for path in sorted(local_path(folder).glob("part-*"))]
     return [ElementTree.parse(path).getroot() for path in paths]
 
@@ -126,4 +126,30 @@ def test_appending_keeps_the_publisher_and_earlier_entries(deployment, spark):
     }
     whole = ElementTree.parse(local_path(deployment.run(feed.deliver_as_one_document))).getroot()
     assert listed(documents(deployment)) == listed([whole]) == ["a", "b", "c"]
-    assert whole.findtext("lastBuildDate") == tuesday
+    assert {root.findtext("lastBuildDate") for root in [whole, *documents(deployment)]} == {tuesday}
+
+
+def test_the_sites_document_follows_each_published_feed_and_no_other(
+    deployment, spark, monkeypatch
+):
+    address = deployment.with_site()
+
+    def served():
+        return listed([ElementTree.parse(address).getroot()])
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    deployment.deliver(**live(job("a"))).run(feed.rebuild_feed, EXAMPLE)
+    deployment.run(feed.append_to_feed, EXAMPLE, frame(spark, "jobs", [job("b")]))
+    assert served() == ["a", "b"]
+    with pytest.raises(InterruptedError), deployment.warehouse.draft("night") as draft:
+        draft.run(feed.rebuild_feed, EXAMPLE)
+        stop()
+    assert served() == ["a", "b"]
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "rename_over", stop)
+        deployment.run(feed.rebuild_feed, EXAMPLE)
+    deployment.run(lambda tx: None)
+    assert served() == ["a"]

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from hireloom import DateRange, Settings
 from hireloom.sources.csv_files import read_csv, write_csv
+from hireloom.sources.increments import check_deliveries
 from hireloom.sources.tables import (
     Between,
     SchemaError,
@@ -19,7 +20,6 @@ from hireloom.sources.tables import (
     scan,
     small_table,
     spread,
-    table_path,
 )
 from tests.support import applicant, arrow_table, at, by_key, read_csv_folder, rows
 
@@ -49,7 +49,7 @@ def test_only_few_files_of_some_size_are_spread(spark, example_data):
 
 
 def check_applicants(deployment):
-    check_files(deployment.spark, table_path(deployment.source, "applicants"), "applicants")
+    deployment.run(check_deliveries, ["applicants"])
 
 
 def test_further_columns_pass_the_schema_check(deployment):
@@ -70,7 +70,7 @@ def test_one_file_with_a_mistyped_column_fails_the_schema_check(deployment):
         check_applicants(deployment)
     newest = max(deployment.folder.glob("source/applicants.parquet/*"), key=os.path.getmtime)
     with pytest.raises(SchemaError, match="phone is bigint, not string"):
-        check_files(deployment.spark, str(newest), "applicants")
+        check_files(deployment.spark, [str(newest)], "applicants")
 
 
 def test_csv_gives_back_any_text(spark, tmp_path):

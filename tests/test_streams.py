@@ -1,6 +1,7 @@
 """Streams end in the same tables however their input is cut, ordered, stopped and replayed."""
 
 import random
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -12,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 
 from hireloom import Warehouse
 from hireloom.plans import feed
-from hireloom.plans.posting import post_jobs, submit_jobs
+from hireloom.plans import posting as posting_plans
+from hireloom.plans.applicants import remove_duplicates
+from hireloom.plans.posting import post_jobs, submit_jobs, watched_postings
 from hireloom.queries import streams, streams_sql
 from hireloom.queries.common import EXAMPLE
 from hireloom.sources.schemas import TABLES
@@ -39,11 +42,15 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 @dataclass
 class Stream:
+    """How to start a stream, its inputs, and the orders in which the first and second must come."""
+
     start: Callable
     inputs: list[str]
-    ordered_by: str | None = None
+    ordered_by: str | list[tuple[str, str]] | None = None
+    then_by: list[tuple[str, str]] | None = None
 
 
+AS_RECEIVED = [("received_at", "ascending"), ("event_id", "ascending")]
 STREAMS = {
     "stream_applications": Stream(
         partial(applications.take_in_applications, settings=EXAMPLE), ["application_events"]
@@ -57,6 +64,19 @@ STREAMS = {
     ),
     "stream_settle_postings": Stream(postings.settle_postings, ["api_responses"]),
     "stream_failure_alerts": Stream(postings.alert_on_failures, ["postings"]),
+    "stream_complete_applicants": Stream(
+        partial(applications.take_in_applications, settings=EXAMPLE, with_counts=True),
+        ["application_events", "resumes"],
+        AS_RECEIVED,
+    ),
+    "stream_api_publishing": Stream(
+        partial(postings.publish_by_api, settings=EXAMPLE),
+        ["record_changes", "api_responses"],
+        "change_id",
+    ),
+    "stream_live_feed": Stream(
+        partial(postings.keep_feed_live, settings=EXAMPLE), ["record_changes"], "change_id"
+    ),
     "stream_campaign_transitions": Stream(
         campaigns.follow_transitions, ["record_changes"], "change_id"
     ),
@@ -75,6 +95,8 @@ def run_until_crash(start, warehouse, monkeypatch, after_publishing):
     publish = Warehouse._publish
 
     def crash(*arguments):
+        if threading.current_thread() is threading.main_thread():
+            return publish(*arguments)  # not a batch, but what the stream does before it starts
         if after_publishing:
             publish(*arguments)
         raise InterruptedError
@@ -85,11 +107,11 @@ def run_until_crash(start, warehouse, monkeypatch, after_publishing):
             start(warehouse, pace=FILE_BY_FILE).awaitTermination()
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_cuts_stops_and_replays_change_nothing(deployment, example_data, monkeypatch, name):
-    stream, data = STREAMS[name], example_data("sf0.01")
+def run_bumpily(stream, deployment, data, monkeypatch):
+    """Feed a stream its inputs in parts, and leave it stopped twice with one part still to come."""
     tables = {table: pq.read_table(f"{data}/{table}.parquet") for table in TABLES}
-    parts = {table: in_three_parts(tables.pop(table), stream.ordered_by) for table in stream.inputs}
+    orders = dict(zip(stream.inputs, [stream.ordered_by, stream.then_by]))
+    parts = {table: in_three_parts(tables.pop(table), order) for table, order in orders.items()}
 
     def deliver(number):
         deployment.deliver(**{table: parts[table][number] for table in parts})
@@ -102,11 +124,77 @@ def test_cuts_stops_and_replays_change_nothing(deployment, example_data, monkeyp
     run_until_crash(stream.start, deployment.warehouse, monkeypatch, after_publishing=True)
     run_until_crash(stream.start, deployment.warehouse, monkeypatch, after_publishing=False)
 
-    monkeypatch.setattr(streams, "trial_warehouse", lambda spark, data: deployment.warehouse)
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_cuts_stops_and_replays_change_nothing(deployment, example_data, monkeypatch, name):
+    data = example_data("sf0.01")
+    deployment.with_site()
+    run_bumpily(STREAMS[name], deployment, data, monkeypatch)
+    monkeypatch.setattr(streams, "trial_warehouse", lambda *_, **__: deployment.warehouse)
     resumed = deployment.query(getattr(streams, name))
     assert_matches_sql(resumed, data, getattr(streams_sql, name.upper()))
 
 
+def test_cuts_stops_and_replays_leave_the_lifecycle_the_same_tables(
+    deployment, example_data, monkeypatch, tmp_path
+):
+    def final_tables(warehouse):
+        """All rows but those of withdrawn clones, which stay as a record that they were live."""
+        start(warehouse).awaitTermination()
+        withdrawn = warehouse.read("winner_clones").where("NOT wins")
+        jobs, ledger = (
+            warehouse.read(n).join(withdrawn, "job_id", "anti") for n in ("jobs", "postings")
+        )
+        return rows(jobs), rows(ledger), rows(warehouse.read("campaigns"))
+
+    start, data = partial(campaigns.run_lifecycle, settings=EXAMPLE), example_data("sf0.01")
+    stream = Stream(start, ["record_changes", "application_events"], "change_id", AS_RECEIVED)
+    run_bumpily(stream, deployment, data, monkeypatch)
+    smooth = Warehouse(deployment.spark, str(tmp_path / "smooth"), data)
+    assert final_tables(deployment.warehouse) == final_tables(smooth)
+
+
+def test_an_event_becomes_an_applicant_with_a_resume_and_a_live_count(deployment):
+    def counts():
+        counting.processAllAvailable()
+        return deployment.rows("application_counts", "job_id", "applications")
+
+    # The candidate is made up for the test.
+    body = {"external_id": "J1", "candidate_email": "ann@mail.example", "resume_url": "cv"}
+    deployment.deliver(jobs=[job("J1")])
+    counting = applications.count_applications(deployment.warehouse, EXAMPLE, Pace("1 second"))
+    try:
+        for arrival in ({"application_events": [event(1, body)]}, {"resumes": [fetch(1, "cv")]}):
+            deployment.deliver(**arrival)
+            applications.take_in_applications(deployment.warehouse, EXAMPLE).awaitTermination()
+            assert counts() == [("J1", 1)]
+        assert deployment.rows("applicants", "resume_attachment") == [
+            ("/private/resumes/1/candidate_resume.pdf",)
+        ]
+        deployment.deliver(applicants=[applicant("again", "J1", email="ann@mail.example")])
+        assert counts() == [("J1", 2)]
+        deployment.run(remove_duplicates)
+        assert counts() == [("J1", 1)]
+    finally:
+        counting.stop()
+
+
+def test_a_response_reaches_the_alerts_and_the_jobs_board_id(deployment):
+    def after(answer):
+        deployment.deliver(api_responses=[answer])
+        for stream in (postings.settle_postings, postings.alert_on_failures):
+            stream(deployment.warehouse).awaitTermination()
+        return deployment.rows(
+            "failure_alerts", "failed_count"
+        ), deployment.rows("jobs", "board_job_id")
+
+    deployment.deliver(
+        jobs=[job("a")], postings=[posting("P1", "a", "Draft", integration_method="API")]
+    )
+    assert after(response(1, "a", status_code=500)) == ([(1,)], [(None,)])
+    assert after(response(2, "a", "B7")) == ([], [("B7",)])
+
+
 def test_a_candidate_is_stored_once_whatever_time_passes(deployment):
     def application(event_id, email, time):
         body = {"external_id": "J1", "candidate_email": email}
@@ -132,7 +220,7 @@ def test_a_late_applicant_rewrites_only_its_own_day(deployment):
     def count(*applicants):
         deployment.deliver(applicants=applicants)
         applications.count_applications(deployment.warehouse, EXAMPLE).awaitTermination()
-        return set(deployment.warehouse.snapshot().folders("application_counts"))
+        return set(deployment.warehouse.snapshot().paths("application_counts"))
 
     long_ago = date(2001, 1, 1)
     before = count(applicant("a", "J1", application_date=long_ago), applicant("b", "J1"))
@@ -194,7 +282,7 @@ def test_a_batch_is_redone_if_another_job_got_there_first(deployment, monkeypatc
             deployment.run(post_jobs, EXAMPLE)
         return submitted
 
-    monkeypatch.setattr(postings, "submit_jobs", submit_while_overtaken)
+    monkeypatch.setattr(posting_plans, "submit_jobs", submit_while_overtaken)
     postings.post_saved_jobs(deployment.warehouse, EXAMPLE).awaitTermination()
     assert deployment.rows("postings", "job_id", "job_title") == [
         ("a", "Title of a"),
@@ -215,7 +303,7 @@ def test_a_late_success_settles_a_posting_that_had_failed(deployment):
         deployment.deliver(api_responses=responses)
         postings.settle_postings(deployment.warehouse).awaitTermination()
         shown = ("status", "attempts", "board_job_id", "error_message")
-        return rows(postings.watched_postings(deployment.warehouse.snapshot()), *shown)
+        return rows(watched_postings(deployment.warehouse.snapshot()), *shown)
 
     refusal = response(1, "a", status_code=429, body="wait")
     assert settle(refusal) == [("Error", 1, None, "HTTP 429: wait")]
@@ -249,6 +337,7 @@ def test_a_campaign_runs_from_activation_to_a_cloned_winner(deployment, monkeypa
     state = advance()
     assert (state["test"].status, state["test"].live_arms) == ("Active", 2)
     assert state["invalid"].start_error == "Traffic split must be between 10% and 90%"
+    assert (state["invalid"].status, state["invalid"].live_arms) == ("Planning", 0)
     arm_b = state["test"].variant_b_job
 
     test = advance(
@@ -266,3 +355,17 @@ def test_a_campaign_runs_from_activation_to_a_cloned_winner(deployment, monkeypa
         arm_b: "Title B",
         test.clone_job_id: "Title B (Optimized)",
     }
+
+    def clone():
+        tables = deployment.warehouse.snapshot()
+        return (
+            by_key(tables.read("jobs"), "job_id", "post_to_board")[test.clone_job_id],
+            by_key(tables.read("postings"), "job_id", "status")[test.clone_job_id],
+            (test.clone_job_id,) in rows(feed.feed_entries(tables), "referencenumber"),
+        )
+
+    assert clone() == (True, "Posted", True)
+    level = advance(application_events=applications_to(test.variant_a_job, range(10, 13)))["test"]
+    assert (level.clone_job_id, clone()) == (None, (False, "Removed", False))
+    ahead_again = advance(application_events=applications_to(arm_b, range(20, 30)))["test"]
+    assert (ahead_again.clone_job_id, clone()) == (test.clone_job_id, (True, "Posted", True))

@@ -37,6 +37,13 @@ def test_only_a_newer_save_changes_a_job_and_only_once(deployment):
     assert deployment.rows("jobs") == rows(first, *columns)
 
 
+def test_of_two_saves_at_one_instant_the_greater_id_wins_across_runs(deployment):
+    for change_id in (2, 3, 1):
+        deployment.deliver(record_changes=[job_save(change_id, "a", "2024-01-12")])
+        deployment.run(vacancies.merge_job_changes)
+    assert deployment.rows("jobs", "job_title") == [("Save 3",)]
+
+
 def test_a_csv_import_upserts_valid_records_and_posts_nothing(deployment):
     deployment.deliver(jobs=[job("old", board_job_id="B1"), job("untouched")])
     valid = {"status": "Open", "job_title": "Cook", "post_to_board": "true"}

@@ -4,19 +4,20 @@ from concurrent.futures import ThreadPoolExecutor
 from threading import Barrier
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hireloom import Warehouse
-from hireloom.plans.maintenance import compact_tables
+from hireloom.plans.maintenance import compact_table
 from hireloom.queries.postings import normalize_jobs, post_jobs_by_feed
-from hireloom.sources import warehouse as warehouse_module
+from hireloom.sources import increments
 from hireloom.sources.scratch import materialize, scratch_scope, shared_folder
 from hireloom.sources.tables import SchemaError, small_table
 from hireloom.sources.warehouse import ConcurrentUpdate
-from tests.support import frame, job, local_path, rows
+from tests.support import arrow_table, frame, job, local_path, rows
 
 
 @pytest.fixture
@@ -84,7 +85,7 @@ def test_a_snapshot_outlives_later_versions(deployment, pairs):
     earlier = deployment.warehouse.snapshot()
     deployment.run(lambda tx: tx.replace("numbers", pairs(("a", 2))))
     assert rows(earlier.read("numbers")) == [("a", 1)]
-    assert deployment.warehouse.superseded_folders("numbers") == earlier.folders("numbers")
+    assert deployment.warehouse.superseded_paths("numbers") == earlier.paths("numbers")
 
 
 def test_rows_with_new_columns_can_join_an_input_table(deployment, spark):
@@ -94,16 +95,65 @@ def test_rows_with_new_columns_can_join_an_input_table(deployment, spark):
     assert deployment.rows("jobs", "job_id", "note") == [("new", "added"), ("old", None)]
 
 
-@pytest.mark.parametrize("patch_limit", [0, 1 << 20])
-def test_upserts_give_the_same_rows_patched_or_merged(deployment, pairs, monkeypatch, patch_limit):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCH_BYTES", patch_limit)
-    deployment.run(lambda tx: tx.upsert("numbers", pairs(("a", 1), ("b", 1), ("c", 1)), ["key"]))
-    base = deployment.warehouse.snapshot().folders("numbers")
-    deployment.run(lambda tx: tx.upsert("numbers", pairs(("a", 2), ("b", 2)), ["key"]))
-    deployment.run(lambda tx: tx.upsert("numbers", pairs(("b", 3), ("d", 3)), ["key"]))
-    assert (deployment.warehouse.snapshot().folders("numbers") == base) == (patch_limit > 0)
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(deployment, pairs):
+    def files():
+        return set(deployment.warehouse.read("numbers").inputFiles())
+
+    one_file_each = pairs(("a", 1), ("b", 1), ("c", 1)).repartitionByRange(3, "key")
+    deployment.run(lambda tx: tx.upsert("numbers", one_file_each, ["key"]))
+    before = files()
+    deployment.run(lambda tx: tx.upsert("numbers", pairs(("b", 2), ("d", 2)), ["key"]))
+    assert (len(before), len(before & files())) == (3, 2)
+    (superseded,) = deployment.warehouse.superseded_paths("numbers")
+    assert rows(pq.ParquetFile(local_path(superseded)).read()) == [("b", 1)]
+
     deployment.run(lambda tx: tx.append_new("numbers", pairs(("d", 4), ("e", 4)), ["key"]))
-    assert deployment.rows("numbers") == [("a", 2), ("b", 3), ("c", 1), ("d", 3), ("e", 4)]
+    deployment.run(lambda tx: tx.delete("numbers", pairs(("a", 0), ("z", 0)).select("key")))
+    assert deployment.rows("numbers") == [("b", 2), ("c", 1), ("d", 2), ("e", 4)]
+
+
+@pytest.mark.parametrize("change", ["append", "upsert", "replace", "compact"])
+def test_later_deliveries_count_whatever_jobs_did_before(deployment, spark, change):
+    edited = frame(spark, "jobs", [job("first", job_title="Edited")])
+    changes = {
+        "append": lambda tx: tx.append("jobs", edited.limit(0)),
+        "upsert": lambda tx: tx.upsert("jobs", edited, ["job_id"]),
+        "replace": lambda tx: tx.replace("jobs", tx.read("jobs")),
+        "compact": lambda tx: compact_table(tx, "jobs"),
+    }
+    for name in ("first", "second"):
+        deployment.deliver(jobs=[job(name)]).run(changes[change])
+    assert deployment.deliver(jobs=[job("third")]).rows("jobs", "job_id") == [
+        ("first",),
+        ("second",),
+        ("third",),
+    ]
+
+
+def test_a_delivery_during_a_job_is_neither_lost_nor_doubled(deployment, spark):
+    odd_name = deployment.folder / "source/jobs.parquet/late [1] {a,b} 100%.parquet"
+    with deployment.deliver(jobs=[job("early")]).warehouse.transaction() as tx:
+        jobs = tx.read("jobs")
+        pq.write_table(arrow_table("jobs", [job("late")]), odd_name)
+        tx.replace("jobs", jobs)
+    assert deployment.rows("jobs", "job_id") == [("early",), ("late",)]
+    deployment.run(lambda tx: tx.upsert("jobs", frame(spark, "jobs", [job("late")]), ["job_id"]))
+    assert deployment.rows("jobs", "job_id") == [("early",), ("late",)]
+
+
+def test_each_reader_gets_a_file_once_unless_its_job_fails(deployment):
+    def new_ids(tx, reader):
+        arrived = increments.arrivals(tx, "jobs", reader)
+        return None if arrived is None else rows(arrived, "job_id")
+
+    assert deployment.deliver(jobs=[job("a")]).run(new_ids, "one") == [("a",)]
+    assert deployment.run(new_ids, "one") is None
+    with pytest.raises(InterruptedError), deployment.warehouse.transaction() as tx:
+        deployment.deliver(jobs=[job("b")])
+        assert new_ids(tx, "one") == [("b",)]
+        raise InterruptedError
+    assert deployment.run(new_ids, "one") == [("b",)]
+    assert deployment.run(new_ids, "other") == [("a",), ("b",)]
 
 
 def test_a_draft_keeps_its_work_across_a_stop_and_publishes_once(deployment, pairs):
@@ -133,9 +183,8 @@ def test_compaction_keeps_the_rows(deployment, pairs):
     with deployment.warehouse.transaction() as tx:
         for value in range(3):
             tx.append("scattered", pairs(("a", value)))
-        tx.append("tidy", pairs(("a", 0)))
-    assert deployment.run(compact_tables, max_folders=2) == ["scattered"]
-    assert len(deployment.warehouse.snapshot().folders("scattered")) == 1
+    deployment.run(compact_table, "scattered")
+    assert len(deployment.warehouse.snapshot().paths("scattered")) == 1
     assert deployment.rows("scattered") == [("a", 0), ("a", 1), ("a", 2)]
 
 
