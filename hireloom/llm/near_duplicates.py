@@ -10,7 +10,7 @@
 5. A merged list is cut into blocks of bounded size. A task counts the collisions in a block,
    confirms them on the full sets, and emits one link per document rather than the pairs.
 6. The leader is in every block, so its copies are joined in linear time. Only the members that it
-   left over go on to visit the other blocks of their list.
+   left over go on to meet the rest of their list, section by section.
 7. Connected components close the links.
 """
 
@@ -33,9 +33,13 @@ from hireloom.session import prepare_session
 from hireloom.sources.scratch import materialize
 
 # The load of a block in shingles, and what a document adds to it besides its own shingles. A block
-# so holds some 3 MB of text, and about a thousand documents at the most.
-BLOCK_LOAD = 500_000
+# so holds about 1 MB of text or 300 documents at the most.
+BLOCK_LOAD = 150_000
 DOCUMENT_LOAD = 500
+# Left-overs are shipped to every section of their list, so sections are as large as a task holds.
+# A few at least spread even a short list over several tasks.
+BLOCKS_PER_SECTION = 20
+MIN_SECTIONS = 4
 
 
 def find_near_duplicates(
@@ -119,7 +123,7 @@ def _smallest_reachable(
     links = links.union(within.select("doc_id", "group"))
     long_lists = blocks.where(F.col("blocks") > 1)
     if not long_lists.isEmpty():
-        links = links.union(_link_across_blocks(long_lists, within, minhash))
+        links = links.union(_link_left_overs(long_lists, within, minhash))
 
     components = materialize(connected_components(links.toDF("left", "right")))
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -183,37 +187,42 @@ def _link_within_blocks(blocks: DataFrame, minhash: MinHash) -> DataFrame:
     """The `group` that each member joins in its own block; the leader's id if it is in that one."""
     is_leader = F.col("doc_id") == F.col("leader")
     homes = F.when(is_leader, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    residents = blocks.withColumn("block", F.explode(homes)).withColumn("group", F.col("doc_id"))
-    columns = {"visitors": F.col("block"), "is_visitor": F.lit(False)}
-    return materialize(_link_tiles(residents.withColumns(columns), minhash))
+    residents = blocks.withColumn("block", F.explode(homes)).withColumns(
+        {"group": F.col("doc_id"), "is_visitor": F.lit(False)}
+    )
+    return materialize(_link_tiles(residents, ["leader", "block"], minhash))
 
 
-def _link_across_blocks(blocks: DataFrame, within: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links found when the members outside the leader's group visit the other blocks."""
+def _link_left_overs(blocks: DataFrame, within: DataFrame, minhash: MinHash) -> DataFrame:
+    """The links found when members outside the leader's group visit all sections of the list."""
+    blocks_in_list, is_left_over = F.col("blocks"), F.col("group") != F.col("leader")
+    sections = F.greatest(
+        F.ceil(blocks_in_list / BLOCKS_PER_SECTION), F.least(blocks_in_list, F.lit(MIN_SECTIONS))
+    )
     members = materialize(
         blocks.where(F.col("doc_id") != F.col("leader"))
         .join(within, ["leader", "doc_id"], "left")
-        .withColumn("group", F.coalesce("group", "doc_id"))
+        .withColumns({"group": F.coalesce("group", "doc_id"), "home": F.col("block") % sections})
     )
-    left_over = members.where(F.col("group") != F.col("leader"))
-    visitors = (
-        left_over.withColumns({"visitors": F.col("block"), "is_visitor": F.lit(True)})
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where(F.col("block") != F.col("visitors"))
+    facing = members.withColumn("other", F.explode(F.sequence(F.lit(0), sections - 1)))
+    visitors = facing.where(is_left_over).withColumnsRenamed({"home": "party", "other": "section"})
+    # Left-overs of two sections would meet twice, so they receive no party from a later one.
+    hosts = facing.where(~is_left_over | (F.col("other") <= F.col("home")))
+    hosts = hosts.withColumnsRenamed({"home": "section", "other": "party"})
+    meetings = hosts.withColumn("is_visitor", F.lit(False)).unionByName(
+        visitors.withColumn("is_visitor", F.lit(True))
     )
-    # Left-overs of two blocks would meet twice, so they receive only visitors from earlier blocks.
-    parties = left_over.select("leader", F.col("block").alias("visitors")).distinct()
-    receives = F.when(F.col("group") == F.col("leader"), F.col("visitors") != F.col("block"))
-    hosts = skew_join(members, parties, ["leader"]).withColumn("is_visitor", F.lit(False))
-    hosts = hosts.where(receives.otherwise(F.col("visitors") < F.col("block")))
-    return _link_tiles(hosts.unionByName(visitors), minhash).select("doc_id", "group")
+    return _link_tiles(meetings, ["leader", "section", "party"], minhash).select("doc_id", "group")
 
 
-def _link_tiles(rows: DataFrame, minhash: MinHash) -> DataFrame:
-    """Link each block within itself or with one party of visitors. Rows say which groups merge."""
+def _link_tiles(rows: DataFrame, key: list[str], minhash: MinHash) -> DataFrame:
+    """Link each tile's rows among themselves or, given a `party`, its visitors with the rest.
+
+    A row of the result says that the group labelled `doc_id` has merged into `group`.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
-        leader, block, visitors = (tile[name][0].as_py() for name in key)
+        leader = tile["leader"][0].as_py()
         # Visitors probe first, and the leader before the rest. A group takes its first label.
         labels, is_visitor = tile["group"].to_numpy(), tile["is_visitor"].to_numpy()
         order = np.lexsort((tile["doc_id"].to_numpy(), labels != leader, ~is_visitor))
@@ -221,12 +230,11 @@ def _link_tiles(rows: DataFrame, minhash: MinHash) -> DataFrame:
         _, first, place = np.unique(labels, return_index=True, return_inverse=True)
 
         texts, prefixes = tile["text"].to_pylist(), tile["prefix"].to_pylist()
-        probes = None if block == visitors else int(is_visitor.sum())
+        probes = int(is_visitor.sum()) if "party" in key else None
         merged = link_block(minhash, texts, prefixes, first[place], probes)
         moved = first[merged[first] != first]
         columns = [np.full(len(moved), leader), labels[moved], labels[merged[moved]]]
         return pa.table(columns, names=["leader", "doc_id", "group"])
 
-    key = ["leader", "block", "visitors"]
     tiles = rows.select(*key, "doc_id", "group", "is_visitor", "prefix", "text").groupBy(*key)
     return tiles.applyInArrow(link, "leader bigint, doc_id bigint, group bigint")
