@@ -72,11 +72,13 @@ class BloomFilter:
 
     def split(self, rows: DataFrame, key: Column | str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key isn't. Neither shuffles."""
-        word, bits = spare_name(rows, "word"), spare_name(rows, "bits")
+        helpers = hashed, word, bits = [spare_name(rows, name) for name in ("hash", "word", "bits")]
         words = F.broadcast(self.words.toDF(word, bits))
-        probed = rows.join(words, F.col(word) == _word(key, self.size), "left")
-        maybe = or_else(bits, 0).bitwiseAND(_bits(key)) == _bits(key)
-        return probed.where(maybe).drop(word, bits), probed.where(~maybe).drop(word, bits)
+        probed = rows.withColumn(hashed, F.xxhash64(key)).join(
+            words, F.col(word) == _word(hashed, self.size), "left"
+        )
+        maybe = or_else(bits, 0).bitwiseAND(_bits(hashed)) == _bits(hashed)
+        return probed.where(maybe).drop(*helpers), probed.where(~maybe).drop(*helpers)
 
 
 def _words_for(keys: int) -> int:
@@ -84,18 +86,19 @@ def _words_for(keys: int) -> int:
 
 
 def _marks(rows: DataFrame, key: Column | str, size: int) -> DataFrame:
-    return rows.select(_word(key, size).alias("word"), _bits(key).alias("bits"))
+    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    return hashes.select(_word("hash", size).alias("word"), _bits("hash").alias("bits"))
 
 
-def _word(key: Column | str, size: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(key), 4 * BITS_PER_KEY) % size
+def _word(hashed: str, size: int) -> Column:
+    return F.shiftrightunsigned(hashed, 4 * BITS_PER_KEY) % size
 
 
-def _bits(key: Column | str) -> Column:
+def _bits(hashed: str) -> Column:
     """One bit in each quarter of a word, each chosen by four of the hash's lowest bits."""
 
     def bit(quarter: int) -> Column:
-        place = F.shiftright(F.xxhash64(key), 4 * quarter).bitwiseAND(15).cast("int")
+        place = F.shiftright(hashed, 4 * quarter).bitwiseAND(15).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), place + 16 * quarter)
 
     return reduce(lambda left, right: left.bitwiseOR(right), map(bit, range(BITS_PER_KEY)))
