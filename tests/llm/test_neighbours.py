@@ -56,9 +56,8 @@ def test_splitting_crowded_cells_changes_nothing(clustered):
     found = nearest_neighbours(clustered, asking, hashing=hashing)
     assert measure_recall(found, exact_neighbours(clustered, asking)) >= 0.9
     assert hashing.width < 2
-    assert rows(
-        nearest_neighbours(clustered, asking, hashing=hashing, cell_rows=400)
-    ) == rows(found)
+    split = nearest_neighbours(clustered, asking, hashing=hashing, cell_rows=400)
+    assert rows(split) == rows(found)
 
 
 def test_a_query_whose_probes_find_too_few_is_compared_with_all(clustered):

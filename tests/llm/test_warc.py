@@ -17,7 +17,7 @@ from hireloom.llm.warc import MANIFEST, Layout, read_archives, write_archives
 from hireloom.sources import files
 from hireloom.sources.tables import small_table
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import at, by_key, records, rows
+from tests.support import at, by_key, records
 
 LAYOUT = Layout(at("2024-01-02 03:04:05"), min_shards=3, file_bytes=6_000)
 
