@@ -2,7 +2,7 @@
 
 The table `feed_elements` holds each listed job's element, apart from the feed's one header. After
 every change the documents of `feed` are assembled from the two, so all have the same build date. If
-the warehouse has a site, the single document at the feed's address there is replaced as well.
+the warehouse has a site, publishing also replaces the single document at the feed's address there.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime, timezone
 from email.utils import format_datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from hireloom.functions.terms import HTTP_OK
 from hireloom.operators import feed_audit, ledger, listings
 from hireloom.operators.joins import lacking, matching
 from hireloom.settings import FEED_ADDRESS, Settings
-from hireloom.sources import feed_files, files
+from hireloom.sources import feed_files
 from hireloom.sources.feed_files import FeedHeader
 from hireloom.sources.scratch import materialize
 from hireloom.sources.warehouse import Snapshot, Transaction
@@ -81,12 +80,6 @@ def _assemble(tx: Transaction, header: FeedHeader) -> None:
     elements, folder = tx.read("feed_elements").select("element"), tx.new_folder("feed")
     feed_files.write_feed(elements, header, folder)
     tx.attach("feed", [folder])
-    if tx.site:
-        waiting = f"{tx.site}/_unpublished-{uuid4().hex}"
-        with files.TemporaryFolder(tx.spark, tx.site) as staging:
-            document = feed_files.write_one_document(elements, header, f"{staging}/feed")
-            files.rename(tx.spark, document, waiting)
-        tx.serve(waiting, FEED_ADDRESS)
 
 
 def _check_documents(tx: Transaction, folder: str, expected_entries: int) -> None:
@@ -137,8 +130,7 @@ def deliver_as_one_document(tx: Transaction) -> str:
     if not tx.has("feed"):
         raise LookupError("There is no feed yet: post jobs or rebuild it first")
     folder = tx.new_folder("feed_document")
-    elements = tx.read("feed_elements").select("element")
-    path = feed_files.write_one_document(elements, feed_header(tx), folder)
+    path = feed_files.join_documents(tx.spark, *tx.paths("feed"), folder)
     tx.attach("feed_document", [folder])
     return path
 
@@ -150,8 +142,7 @@ def feed_entries(tables: Snapshot) -> DataFrame:
 
 def feed_header(tables: Snapshot) -> FeedHeader:
     """The feed's header, read back from its XML."""
-    (folder,) = tables.paths("feed")
-    first_document = files.glob(tables.spark, f"{folder}/part-00000-*")[0]
+    first_document = feed_files.first_document(tables.spark, *tables.paths("feed"))
     return feed_files.read_header(tables.spark, first_document)
 
 

@@ -52,7 +52,7 @@ def expire_personal_data(tx: Transaction, settings: Settings) -> DataFrame:
         tx.delete("applicant_archive", owners)
 
     if any(map(tx.has, EVENT_COPIES)):
-        tx.append("erased_events", _expired_events(tx, applicants, cutoff))
+        tx.append("erased_events", _expired_events(tx, cutoff, due))
         if tx.has("resume_files"):
             stored = matching(tx.read("resume_files"), tx.read("erased_events"), ["event_id"])
             paths = paths.union(stored.select(applicant_id_of_event(), "resume_attachment"))
@@ -63,15 +63,17 @@ def expire_personal_data(tx: Transaction, settings: Settings) -> DataFrame:
     return applicant_care.mark_expired(tx.read("applicants"), cutoff)
 
 
-def _expired_events(tx: Transaction, applicants: DataFrame, cutoff: datetime) -> DataFrame:
-    """The events before the cutoff, not yet erased, that name nobody who has applied since."""
+def _expired_events(tx: Transaction, cutoff: datetime, due: DataFrame) -> DataFrame:
+    """The unerased events of the `due` applicants, and old ones that name no active candidate."""
     old = tx.read_or_empty("application_events").where(F.col("received_at") < cutoff)
-    unerased = tx.not_in("erased_events", old.select("event_id").distinct(), ["event_id"])
-    named = privacy.event_mentions(old).select(
-        "event_id", F.explode("candidates").alias("email_key")
-    )
-    active = applicant_care.active_candidates(applicants, cutoff)
-    return lacking(unerased, matching(named, active, ["email_key"]), ["event_id"])
+    named = privacy.event_mentions(old).withColumn("email_key", F.explode("candidates"))
+    active = applicant_care.active_candidates(tx.read("applicants"), cutoff)
+    expired = lacking(old.select("event_id"), matching(named, active, ["email_key"]), ["event_id"])
+    if tx.has("intake_outcomes"):
+        # The log itself may have been cleared already.
+        taken_in = tx.read("intake_outcomes").select("event_id", applicant_id_of_event())
+        expired = expired.union(matching(taken_in, due, _ID).select("event_id"))
+    return tx.not_in("erased_events", expired.distinct(), ["event_id"])
 
 
 def _erase_event_copies(tx: Transaction, events: DataFrame) -> None:

@@ -6,8 +6,10 @@ A feed is a set of documents that executors write side by side. Each is well-for
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
+from threading import Lock
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -30,6 +32,7 @@ DOCUMENT_SIZE = 16 << 20
 
 _ENTRY_SCHEMA = ", ".join(f"{name} string" for name in ENTRY_FIELDS)
 _CLOSING = f"</{ROOT}>"
+_serving = Lock()
 
 
 @dataclass(frozen=True)
@@ -75,35 +78,11 @@ def write_feed(elements: DataFrame, header: FeedHeader, folder: str) -> None:
         if lines or TaskContext.get().partitionId() == 0:
             yield document(lines)
 
-    documents = _with_a_task(elements).mapInArrow(frame, "document string")
+    at_least_one_task = small_table(elements.sparkSession, [(None,)], "line string")
+    documents = elements.union(at_least_one_task).mapInArrow(frame, "document string")
     documents.write.option("maxRecordsPerFile", 1).text(folder)
 
 
-def write_one_document(elements: DataFrame, header: FeedHeader, folder: str) -> str:
-    """Write job elements as the single file `jobs.xml` in a new folder; return its path.
-
-    One file has one writer, so this step doesn't get faster with more executors. That task only
-    copies lines as they stream by, between the header and the closing tag.
-    """
-    opening, closing = header.opening(), _CLOSING
-
-    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"line": [opening]})
-        for batch in batches:
-            yield pa.record_batch({"line": batch.column(0).drop_null()})
-        yield pa.record_batch({"line": [closing]})
-
-    spark, path = elements.sparkSession, f"{folder}/jobs.xml"
-    _with_a_task(elements).coalesce(1).mapInArrow(frame, "line string").write.text(folder)
-    files.rename(spark, files.glob(spark, f"{folder}/part-*")[0], path)
-    return path
-
-
-def _with_a_task(elements: DataFrame) -> DataFrame:
-    """With a null line, so that a feed without jobs still has a task to write its header."""
-    return elements.union(small_table(elements.sparkSession, [(None,)], "line string"))
-
-
 def read_entries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The job elements of a written feed: text unchanged, and null where a child is missing."""
     if not paths:
@@ -122,3 +101,47 @@ def read_header(spark: SparkSession, document: str) -> FeedHeader:
     """The header of a written document."""
     root = ElementTree.fromstring(files.first_line(spark, document) + _CLOSING)
     return FeedHeader(*(root.findtext(name) for name in HEADER_FIELDS))
+
+
+def join_documents(spark: SparkSession, feed: str, folder: str) -> str:
+    """Write a feed's folder as the single file `jobs.xml` in a new folder, and return its path.
+
+    One file has one writer, so this step doesn't get faster with more executors. That task only
+    copies lines as they stream by, between the header and the closing tag.
+    """
+    opening, closing = read_header(spark, first_document(spark, feed)).opening(), _CLOSING
+    opening += _origin(feed)
+
+    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"line": [opening]})
+        yield from (pa.record_batch({"line": batch.column(0)}) for batch in batches)
+        yield pa.record_batch({"line": [closing]})
+
+    elements = spark.read.text(feed).where(F.col("value").startswith("<job>"))
+    elements.coalesce(1).mapInArrow(frame, "line string").write.text(folder)
+    path = f"{folder}/jobs.xml"
+    files.rename(spark, first_document(spark, folder), path)
+    return path
+
+
+def serve(spark: SparkSession, feed: str, address: str) -> None:
+    """Make the file at an address the single document of a feed's folder, unless it is already.
+
+    The new document takes the old one's place only when it is complete.
+    """
+    with _serving:
+        served = files.exists(spark, address) and files.first_line(spark, address)
+        if served and served.endswith(_origin(feed)):
+            return
+        with files.TemporaryFolder(spark, address.rsplit("/", 1)[0]) as staging:
+            files.rename_over(spark, join_documents(spark, feed, f"{staging}/feed"), address)
+
+
+def first_document(spark: SparkSession, folder: str) -> str:
+    """The path of a written folder's first document."""
+    return files.glob(spark, f"{folder}/part-00000-*")[0]
+
+
+def _origin(feed: str) -> str:
+    """A comment that tells from which of the feed's folders a single document was made."""
+    return f"<!-- {hashlib.sha256(feed.encode()).hexdigest()[:16]} -->"

@@ -95,7 +95,6 @@ def rename_over(spark: SparkSession, source: str, target: str) -> None:
     """Put a file in the place of another, in one step where the file system can."""
     system, old = _locate(spark, source)
     _, new = _locate(spark, target)
-    system.mkdirs(new.getParent())
     if not system.rename(old, new):
         rename_option = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
         options = spark.sparkContext._gateway.new_array(rename_option, 1)

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators.joins import lacking, matching, unseen
 from hireloom.session import prepare_session
-from hireloom.sources import files
+from hireloom.settings import FEED_ADDRESS
+from hireloom.sources import feed_files, files
 from hireloom.sources.schemas import TABLES
 from hireloom.sources.tables import SchemaError, read_table, small_table, table_path
 
@@ -34,14 +35,16 @@ PARALLEL_WRITES = 6
 Result = TypeVar("Result")
 log = logging.getLogger(__name__)
 _publishing = Lock()
-# Marks with this prefix name an address in the site's folder, and hold the file that belongs there.
-_SITE_FILE = "site/"
 
 
 class ConcurrentUpdate(RuntimeError):
     """Another job changed a table that this one used. Nothing was published; run it again."""
 
 
+class OverwrittenInput(RuntimeError):
+    """An input file was replaced after a job had read it. Deliver new rows as new files."""
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table's rows lie.
@@ -115,7 +118,11 @@ class Snapshot:
 
     def file_list(self, stored: str | None) -> set[str]:
         """The paths in a list that `Transaction.store_file_list` has stored; none for None."""
-        return set(json.loads(files.first_line(self.spark, stored))) if stored else set()
+        sizes = json.loads(files.first_line(self.spark, stored)) if stored else {}
+        for path, size in sizes.items():
+            if size and files.exists(self.spark, path) and files.size(self.spark, path) != size:
+                raise OverwrittenInput(f"{path} has changed since it was read")
+        return set(sizes)
 
     def read(self, name: str, only: Sequence[str] | None = None) -> DataFrame:
         """A table's rows, or `only` those in some of its present or past files."""
@@ -174,7 +181,6 @@ class Transaction(Snapshot):
 
     def __init__(self, warehouse: Warehouse, version: Version, pool: ThreadPoolExecutor) -> None:
         super().__init__(warehouse.spark, warehouse.source, version)
-        self.site = warehouse.site
         self._root = warehouse.root
         self._pool = pool
         self._pending: dict[str, Future] = {}
@@ -255,14 +261,15 @@ class Transaction(Snapshot):
         """Publish folders of XML, CSV or model files under a name."""
         self._tables[name] = Table(paths=list(folders))
 
-    def serve(self, path: str, address: str) -> None:
-        """Have a finished file in the site's folder moved to its address there, once published."""
-        self.marks[f"{_SITE_FILE}{address}"] = path
-
     def store_file_list(self, paths: Sequence[str]) -> str:
         """Store a list of files by itself, so that version files needn't repeat it; say where."""
         stored = f"{self._root}/_file_lists/{uuid4().hex}.json"
-        files.create(self.spark, stored, json.dumps(list(paths)))
+        # A table that is a single file invites overwriting, which its size then gives away.
+        whole_tables = {table_path(self.source, name) for name in TABLES}
+        sizes = {
+            path: files.size(self.spark, path) if path in whole_tables else 0 for path in paths
+        }
+        files.create(self.spark, stored, json.dumps(sizes))
         return stored
 
     def version(self) -> Version:
@@ -310,7 +317,7 @@ class Warehouse:
         root: The folder for everything that jobs write.
         source: The folder of the input tables. It is only read. Its files must stay as they are,
             so every delivery needs a new name.
-        site: The folder that the careers site serves, if jobs are to keep the feed there.
+        site: The folder that the careers site serves, if each published feed is to go there too.
     """
 
     def __init__(
@@ -322,7 +329,6 @@ class Warehouse:
         self.site = site and files.qualified(spark, str(site))
         self.versions = f"{self.root}/_versions"
         self._origin = Version()
-        self._is_draft = False
         self._newest_seen = 0
 
     def snapshot(self) -> Snapshot:
@@ -384,16 +390,15 @@ class Warehouse:
         partly_used = {path.rsplit("/", 1)[0] for path in used}
         unused = []
         for folder in files.glob(self.spark, f"{self.root}/{name}/write=*"):
-            parts = files.glob(
-                self.spark, f"{folder}/[^_.]*"
-            ) if folder in partly_used else [folder]
+            parts = [folder]
+            if folder in partly_used:
+                parts = files.glob(self.spark, f"{folder}/[^_.]*")
             unused.extend(part for part in parts if part not in used)
         return unused
 
     def _draft(self, name: str, base: Version) -> Warehouse:
-        draft = Warehouse(self.spark, self.root, self.source, self.site)
+        draft = Warehouse(self.spark, self.root, self.source)
         draft.versions, draft._origin = f"{self.root}/_drafts/{name}-from-{base.number:010d}", base
-        draft._is_draft = True
         return draft
 
     def _latest(self) -> Version:
@@ -428,13 +433,6 @@ class Warehouse:
                 files.create(self.spark, self._version_file(number), json.dumps(asdict(merged)))
                 log.info("%s: %s", self._version_file(number), ", ".join(sorted(changes.names())))
                 break
-        if self.site and not self._is_draft:
-            self._update_site()
-
-    def _update_site(self) -> None:
-        """Move published files to their addresses, including any that a stopped job left behind."""
-        with _publishing:
-            for mark, path in self._latest().marks.items():
-                if mark.startswith(_SITE_FILE) and files.exists(self.spark, path):
-                    address = f"{self.site}/{mark.removeprefix(_SITE_FILE)}"
-                    files.rename_over(self.spark, path, address)
+        # Also without changes, so that the next job finishes what a stopped one left undone.
+        if self.site and (feed := self._latest().tables.get("feed")):
+            feed_files.serve(self.spark, *feed.paths, f"{self.site}/{FEED_ADDRESS}")

@@ -184,9 +184,8 @@ def test_a_response_reaches_the_alerts_and_the_jobs_board_id(deployment):
         deployment.deliver(api_responses=[answer])
         for stream in (postings.settle_postings, postings.alert_on_failures):
             stream(deployment.warehouse).awaitTermination()
-        return deployment.rows(
-            "failure_alerts", "failed_count"
-        ), deployment.rows("jobs", "board_job_id")
+        alerts = deployment.rows("failure_alerts", "failed_count")
+        return alerts, deployment.rows("jobs", "board_job_id")
 
     deployment.deliver(
         jobs=[job("a")], postings=[posting("P1", "a", "Draft", integration_method="API")]

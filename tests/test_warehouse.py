@@ -16,7 +16,7 @@ from hireloom.queries.postings import normalize_jobs, post_jobs_by_feed
 from hireloom.sources import increments
 from hireloom.sources.scratch import materialize, scratch_scope, shared_folder
 from hireloom.sources.tables import SchemaError, small_table
-from hireloom.sources.warehouse import ConcurrentUpdate
+from hireloom.sources.warehouse import ConcurrentUpdate, OverwrittenInput
 from tests.support import arrow_table, frame, job, local_path, rows
 
 
@@ -141,6 +141,15 @@ def test_a_delivery_during_a_job_is_neither_lost_nor_doubled(deployment, spark):
     assert deployment.rows("jobs", "job_id") == [("early",), ("late",)]
 
 
+def test_overwriting_a_table_that_was_taken_in_is_an_error(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path))
+    pq.write_table(arrow_table("jobs", [job("a")]), tmp_path / "jobs.parquet")
+    warehouse.run(compact_table, "jobs")
+    pq.write_table(arrow_table("jobs", [job("a"), job("b")]), tmp_path / "jobs.parquet")
+    with pytest.raises(OverwrittenInput, match="jobs.parquet"):
+        warehouse.read("jobs")
+
+
 def test_each_reader_gets_a_file_once_unless_its_job_fails(deployment):
     def new_ids(tx, reader):
         arrived = increments.arrivals(tx, "jobs", reader)
