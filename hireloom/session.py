@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,9 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     for key, value in PREFERRED.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if spark.sparkContext.master.startswith("local"):
+        # Python workers on this machine can then import the library without it being installed.
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parent.parent))
     return spark
 
 
