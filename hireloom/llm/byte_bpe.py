@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireloom.llm.corpus import readable
+from hireloom.llm.corpus import readable, spare_name
 from hireloom.session import prepare_session
 
 # Each match of this pattern is encoded by itself. The two patterns below are derived from it.
@@ -56,8 +56,7 @@ class ByteBpe:
         ranks = self._ranks
 
         def encode_batch(texts: pa.Array) -> pa.Array:
-            ids = (encode_text(each, ranks.value, chunk_chars) for each in texts.to_pylist())
-            return pa.array(ids, pa.list_(pa.int32()), size=len(texts))
+            return _encode_all(texts, ranks.value, chunk_chars)
 
         # Marked so that the optimizer doesn't encode again for every use of the ids.
         to_ids = F.arrow_udf(encode_batch, "array<int>").asNondeterministic()
@@ -71,13 +70,34 @@ class ByteBpe:
         ranks = self._ranks
 
         def decode_batch(lists: pa.Array) -> pa.Array:
-            decode = _encoding(ranks.value, SPLIT_PATTERN).decode_bytes
-            arrays = lists.to_numpy(zero_copy_only=False)
-            return pa.array([b"" if a is None else decode(a.tolist()) for a in arrays], pa.binary())
+            return _decode_all(lists, ranks.value)
 
         to_bytes = F.arrow_udf(decode_batch, "binary").asNondeterministic()
         return rows.withColumn("decoded", to_bytes(ids))
 
+    def round_trip(self, rows: DataFrame, text: Column | str = "text") -> DataFrame:
+        """Like `encode` and then `decode`, but with one Python worker for a task instead of two."""
+        ranks, both, names = self._ranks, spare_name(rows, "both"), ["token_ids", "decoded"]
+
+        def encode_batch(texts: pa.Array) -> pa.Array:
+            ids = _encode_all(texts, ranks.value, CHUNK_CHARS)
+            return pa.StructArray.from_arrays([ids, _decode_all(ids, ranks.value)], names)
+
+        code = F.arrow_udf(encode_batch, "token_ids array<int>, decoded binary")
+        coded = rows.withColumn(both, code.asNondeterministic()(readable(text)))
+        return coded.withColumns({name: F.col(both)[name] for name in names}).drop(both)
+
+
+def _encode_all(texts: pa.Array, ranks: bytes, chunk_chars: int) -> pa.Array:
+    ids = (encode_text(text, ranks, chunk_chars) for text in texts.to_pylist())
+    return pa.array(ids, pa.list_(pa.int32()), size=len(texts))
+
+
+def _decode_all(lists: pa.Array, ranks: bytes) -> pa.Array:
+    decode = _encoding(ranks, SPLIT_PATTERN).decode_bytes
+    arrays = lists.to_numpy(zero_copy_only=False)
+    return pa.array([b"" if ids is None else decode(ids.tolist()) for ids in arrays], pa.binary())
+
 
 def encode_text(text: str, ranks: bytes, chunk_chars: int = CHUNK_CHARS) -> list[int]:
     """The token ids of one text, given the content of a rank file."""

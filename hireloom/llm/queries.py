@@ -142,7 +142,7 @@ def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) ->
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return tokenizer.decode(tokenizer.encode(documents)).withColumns(digests).drop("decoded")
+    return tokenizer.round_trip(documents).withColumns(digests).drop("decoded")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
