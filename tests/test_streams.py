@@ -277,8 +277,8 @@ def test_a_batch_is_redone_if_another_job_got_there_first(deployment, monkeypatc
 
     def submit_while_overtaken(tx, settings, jobs):
         submitted = submit_jobs(tx, settings, jobs)
-        if not deployment.rows("postings"):
-            deployment.run(post_jobs, EXAMPLE)
+        monkeypatch.undo()
+        deployment.run(post_jobs, EXAMPLE)
         return submitted
 
     monkeypatch.setattr(posting_plans, "submit_jobs", submit_while_overtaken)
