@@ -14,6 +14,7 @@ import xxhash
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 1024
+_BITS_PER_SHINGLE = 4
 
 
 @dataclass(frozen=True)
@@ -102,14 +103,16 @@ def link_block(
     """
     sets = [minhash.shingles(text) for text in texts]
     signatures = np.stack([minhash.signature(each) for each in sets])
-    sizes, shareable = np.array([len(each) for each in sets]), _shareable(sets)
+    sizes = np.array([len(each) for each in sets])
+    parities = _parities(sets, words=1 + _BITS_PER_SHINGLE * sizes.sum() // (64 * len(sets)))
     groups = groups.copy()
 
     for probe in range(len(sets) - 1 if probes is None else probes):
         others = np.arange(probe + 1 if probes is None else probes, len(sets))
-        at_best = np.minimum(shareable[probe], shareable[others])
-        possible = minhash.is_enough(at_best, sizes[probe], sizes[others])
-        others = others[possible & (groups[others] != groups[probe])]
+        others = others[groups[others] != groups[probe]]
+        differing = np.bitwise_count(parities[others] ^ parities[probe]).sum(axis=1, dtype=int)
+        at_best = (sizes[probe] + sizes[others] - differing) // 2
+        others = others[minhash.is_enough(at_best, sizes[probe], sizes[others])]
         if not others.size:
             continue
         own, prefix = signatures[probe], prefixes[probe]
@@ -124,8 +127,12 @@ def link_block(
     return groups
 
 
-def _shareable(sets: list[np.ndarray]) -> np.ndarray:
-    """How many of each set's shingles occur in another set, which bounds all its intersections."""
-    _, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
-    return np.bincount(owner[counts[place] > 1], minlength=len(sets))
+def _parities(sets: list[np.ndarray], words: int) -> np.ndarray:
+    """A bitmap of 64-bit words for each set, in which every shingle flips one bit.
+
+    Common shingles cancel out, so two sets differ in at least as many shingles as their bitmaps do
+    in bits (Sandes, Teodoro and Melo, 2020). That spares most comparisons that would fail.
+    """
+    bits = 64 * int(words)
+    flips = (np.bincount((each % bits).view(np.int64), minlength=bits) for each in sets)
+    return np.stack([np.packbits(counts & 1) for counts in flips]).view(np.uint64)
