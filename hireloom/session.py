@@ -26,6 +26,17 @@ PREFERRED = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "2MB",
 }
 
+# These take effect only when a session starts, so `prepare_session` can't apply them.
+AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat their plans. Generated code is compiled only once if it stays in
+    # the cache, and if every stream's copy of the session uses the same class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to an existing session. Reading a table does this for you."""
@@ -44,14 +55,7 @@ def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("hireloom").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(config or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("hireloom").config(map={**AT_START, **(config or {})})
     if master is not None:
         builder = builder.master(master)
     return prepare_session(builder.getOrCreate())
