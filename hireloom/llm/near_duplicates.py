@@ -9,8 +9,9 @@
    member, their *leader*, are merged, so that a document is shipped about once.
 5. A merged list is cut into blocks of bounded size. A task counts the collisions in a block,
    confirms them on the full sets, and emits one link per document rather than the pairs.
-6. The leader is in every block, so its copies are joined in linear time. Only the members that it
-   left over go on to meet the rest of their list, section by section.
+6. The leader is in every block, so its copies are joined in linear time. Of the members that it
+   left over, those with too many shingles of their own can't be linked at all. Only the others go
+   on, in parties, to meet the rest of their list section by section.
 7. Connected components close the links.
 """
 
@@ -28,7 +29,7 @@ from hireloom.functions.text import or_else
 from hireloom.llm.bloom import BloomFilter
 from hireloom.llm.minhash import MinHash, link_block
 from hireloom.operators.graphs import connected_components
-from hireloom.operators.joins import skew_join
+from hireloom.operators.joins import matching, skew_join
 from hireloom.session import prepare_session
 from hireloom.sources.scratch import materialize
 
@@ -41,6 +42,9 @@ DOCUMENT_LOAD = 500
 BLOCKS_PER_SECTION = 20
 MIN_SECTIONS = 4
 
+_MEMBER = ["leader", "doc_id"]
+_MEETING = ["leader", "section", "party"]
+
 
 def find_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), block_load: int = BLOCK_LOAD
@@ -123,7 +127,8 @@ def _smallest_reachable(
     links = links.union(within.select("doc_id", "group"))
     long_lists = blocks.where(F.col("blocks") > 1)
     if not long_lists.isEmpty():
-        links = links.union(_link_left_overs(long_lists, within, minhash))
+        meetings = _meetings(long_lists, _contenders(long_lists, within, minhash), block_load)
+        links = links.union(_link_tiles(meetings, _MEETING, minhash).select("doc_id", "group"))
 
     components = materialize(connected_components(links.toDF("left", "right")))
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -170,19 +175,19 @@ def _merge_lists(postings: DataFrame) -> DataFrame:
 
 def _cut_into_blocks(members: DataFrame, documents: DataFrame, block_load: int) -> DataFrame:
     """The members with their texts, each in one `block` of the `blocks` that its list needs."""
-    load = F.sum(F.least(F.col("n_shingles") + DOCUMENT_LOAD, F.lit(block_load)))
-    counts = members.groupBy("leader").agg(F.ceil(load / block_load).alias("blocks"))
-    placed = skew_join(members, counts, ["leader"]).select(
-        "leader",
-        "doc_id",
-        "prefix",
-        "blocks",
-        F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
+    counts = members.groupBy("leader").agg(_blocks_needed(block_load).alias("blocks"))
+    placed = skew_join(members, counts, ["leader"]).withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), "blocks")
     )
     texts, _ = _by_ids(_texts(documents), members)
     return materialize(skew_join(texts, placed, ["doc_id"]))
 
 
+def _blocks_needed(block_load: int) -> Column:
+    load = F.least(F.col("n_shingles") + DOCUMENT_LOAD, F.lit(block_load))
+    return F.ceil(F.sum(load) / block_load)
+
+
 def _link_within_blocks(blocks: DataFrame, minhash: MinHash) -> DataFrame:
     """The `group` that each member joins in its own block; the leader's id if it is in that one."""
     is_leader = F.col("doc_id") == F.col("leader")
@@ -193,26 +198,74 @@ def _link_within_blocks(blocks: DataFrame, minhash: MinHash) -> DataFrame:
     return materialize(_link_tiles(residents, ["leader", "block"], minhash))
 
 
-def _link_left_overs(blocks: DataFrame, within: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links found when members outside the leader's group visit all sections of the list."""
-    blocks_in_list, is_left_over = F.col("blocks"), F.col("group") != F.col("leader")
-    sections = F.greatest(
-        F.ceil(blocks_in_list / BLOCKS_PER_SECTION), F.least(blocks_in_list, F.lit(MIN_SECTIONS))
+def _contenders(blocks: DataFrame, within: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members of lists with left-overs that may still gain a link, each with its `group`."""
+    followers = blocks.where(F.col("doc_id") != F.col("leader"))
+    grouped = followers.select(*_MEMBER, "n_shingles").distinct().join(within, _MEMBER, "left")
+    grouped = materialize(grouped.withColumn("group", F.coalesce("group", "doc_id")))
+    unsettled = matching(grouped, grouped.where(F.col("group") != F.col("leader")), ["leader"])
+    loners = _loners(followers.join(unsettled, _MEMBER, "left_semi"), minhash)
+    return materialize(unsettled.join(loners, _MEMBER, "left_anti"))
+
+
+def _loners(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that have too many shingles to themselves to be linked within their list.
+
+    The best partner that a text could have consists of just the shingles that it shares with any
+    other. Counting those takes linear time, and settles texts that only quote the same passage.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [minhash.shingles(text).view(np.int64) for text in batch["text"].to_pylist()]
+            yield batch.select(_MEMBER).append_column("set", pa.array(sets, pa.list_(pa.int64())))
+
+    sets = members.select(*_MEMBER, "text").mapInArrow(
+        shingle, "leader bigint, doc_id bigint, set array<bigint>"
     )
-    members = materialize(
-        blocks.where(F.col("doc_id") != F.col("leader"))
-        .join(within, ["leader", "doc_id"], "left")
-        .withColumns({"group": F.coalesce("group", "doc_id"), "home": F.col("block") % sections})
+    unshared = (
+        sets.select(*_MEMBER, F.explode("set").alias("shingle"))
+        .groupBy("leader", "shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy(_MEMBER)
+        .agg(F.count("*").alias("unshared"))
     )
-    facing = members.withColumn("other", F.explode(F.sequence(F.lit(0), sections - 1)))
-    visitors = facing.where(is_left_over).withColumnsRenamed({"home": "party", "other": "section"})
-    # Left-overs of two sections would meet twice, so they receive no party from a later one.
-    hosts = facing.where(~is_left_over | (F.col("other") <= F.col("home")))
-    hosts = hosts.withColumnsRenamed({"home": "section", "other": "party"})
-    meetings = hosts.withColumn("is_visitor", F.lit(False)).unionByName(
-        visitors.withColumn("is_visitor", F.lit(True))
+    sizes = members.groupBy(_MEMBER).agg(
+        F.max("n_shingles").alias("size"), F.count("*").alias("texts")
+    )
+    size, shared = F.col("size"), F.col("size") - F.col("unshared")
+    # The count of an id with several texts says nothing about any one of them.
+    is_alone = (F.col("texts") == 1) & ~minhash.is_enough(shared, size, shared)
+    return sizes.join(unshared, _MEMBER).where(is_alone).select(_MEMBER)
+
+
+def _meetings(blocks: DataFrame, contenders: DataFrame, block_load: int) -> DataFrame:
+    """The tiles in which each `party` of a list's left-overs visits each `section` of the list.
+
+    A member is shipped once for every party, so a few left-overs cost a long list only one pass.
+    """
+
+    def pieces(count: Column) -> Column:
+        return F.greatest(F.ceil(count / BLOCKS_PER_SECTION), F.least(count, F.lit(MIN_SECTIONS)))
+
+    def up_to(last: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), last))
+
+    is_left_over = F.col("group") != F.col("leader")
+    needed = pieces(_blocks_needed(block_load)).alias("parties")
+    counts = contenders.where(is_left_over).groupBy("leader").agg(needed)
+    members = blocks.drop("n_shingles").join(skew_join(contenders, counts, ["leader"]), _MEMBER)
+
+    sections, parties = pieces(F.col("blocks")), F.col("parties")
+    section, party = F.col("block") % sections, F.col("block") % parties
+    visitors = members.where(is_left_over).withColumns({"party": party, "is_visitor": F.lit(True)})
+    hosts = members.withColumns({"section": section, "is_visitor": F.lit(False)})
+    # Left-overs of two parties would meet twice, so they receive no later party than their own.
+    last_party = F.when(is_left_over, party).otherwise(parties - 1)
+    return hosts.withColumn("party", up_to(last_party)).unionByName(
+        visitors.withColumn("section", up_to(sections - 1))
     )
-    return _link_tiles(meetings, ["leader", "section", "party"], minhash).select("doc_id", "group")
 
 
 def _link_tiles(rows: DataFrame, key: list[str], minhash: MinHash) -> DataFrame:

@@ -91,6 +91,53 @@ def test_a_large_family_gives_about_one_link_per_member(spark, monkeypatch):
     assert links == [len(texts) - 1]
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many texts each run sends to the tiles in which left-overs meet their list."""
+    counts, link_tiles = [], near_duplicates._link_tiles
+
+    def counting(tiles, key, minhash):
+        if "party" in key:
+            counts.append(tiles.count())
+        return link_tiles(tiles, key, minhash)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", counting)
+    return counts
+
+
+def test_one_left_over_costs_a_large_family_a_single_pass(spark, shipped):
+    original, ending = random_words(204, 0), random_words(45, 1)
+    variants = [[*original, f"ending{n}"] for n in range(600)]
+    # The longest text is linked with the family only through the second longest.
+    variants += [original + ending[:20], original + ending]
+    texts = [" ".join(words) for words in variants]
+    found = find_near_duplicates(documents(spark, texts), MinHash(0.85), block_load=2_000)
+    assert set(rows(found, "component_id")) == {(0,)}
+    assert 0 < sum(shipped) < 1.1 * len(texts)
+
+
+def test_texts_that_only_quote_one_passage_never_meet(spark, shipped):
+    passage = random_words(150, "passage")
+    texts = [" ".join(passage + random_words(35, n)) for n in range(400)]
+    found = find_near_duplicates(documents(spark, texts), MinHash(0.85), block_load=5_000)
+    assert set(rows(found, "kept")) == {(True,)}
+    assert shipped == [0]
+
+
+def test_left_overs_on_the_threshold_or_with_two_texts_keep_their_links(spark):
+    passage = random_words(80, "passage")
+    texts = [(n, passage + random_words(18, n)) for n in range(200)]
+    # Sets of 85 and 100 shingles, of which the larger has exactly 15 to itself.
+    for doc_id in range(200, 240, 2):
+        longer = passage + random_words(24, doc_id)
+        texts += [(doc_id, longer[:89]), (doc_id + 1, longer)]
+    texts += [(doc_id, random_words(100, -doc_id)) for doc_id in range(220, 240)]
+    table = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in texts])
+    found = find_near_duplicates(table, MinHash(0.85), block_load=2_000)
+    expected = {(n, n if n < 200 else n - n % 2) for n in range(240)}
+    assert set(rows(found, "doc_id", "component_id")) == expected
+
+
 def test_odd_rows_and_the_very_edge_of_the_threshold(spark):
     words, long_text = random_words(104, 1), prose(300_000, 2)
     table = with_clashing_columns(
