@@ -16,13 +16,16 @@ from hireloom.llm import mixing, toxicity, warc
 from hireloom.llm.byte_bpe import ByteBpe
 from hireloom.llm.corpus import read_corpus_table, word_count
 from hireloom.llm.exact_duplicates import find_exact_duplicates
+from hireloom.llm.fill_in_middle import FillInMiddle
 from hireloom.llm.license_scan import scan_licenses
 from hireloom.llm.minhash import MinHash
 from hireloom.llm.near_duplicates import find_near_duplicates
 from hireloom.llm.neighbours import nearest_neighbours
 from hireloom.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from hireloom.llm.subword_model import SubwordModel
+from hireloom.llm.token_files import TokenLayout, read_token_files, write_token_files
 from hireloom.llm.url_filter import Rule, filter_urls
+from hireloom.llm.word_bpe import WordBpe
 from hireloom.sources.scratch import materialize, scratch_folder
 from hireloom.sources.tables import spread
 
@@ -34,6 +37,8 @@ URL_RULES = (
 )
 SOURCE_WEIGHTS = (1, 2, 3)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 # The pages carry no time of capture, and a WARC record needs one.
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -124,6 +129,33 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document cut between lines, with digests of the example and of the text it restores."""
+    infilling = FillInMiddle(unit="line", percent=100, spm_percent=50, seed=7)
+    return infilling.apply(_documents(spark, folder)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(), 256).alias("restored_sha256"),
+    )
+
+
+def stored_token_ids(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's place, length and checksum, from token files in the scratch folder."""
+    tokenizer = WordBpe(spark, _tokenizer_path(tokenizer_dir, WORD_TOKENIZER_FILE))
+    encoded = tokenizer.encode(_documents(spark, folder), end_id=END_OF_DOCUMENT)
+    corpus = scratch_folder(spark, "token-files")
+    write_token_files(encoded, corpus, TokenLayout(tokenizer.size))
+    return read_token_files(spark, corpus).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
+    )
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> SubwordModel:
     """The model learned from a folder's labels, of which a third is held out for judging it."""
     labels = read_corpus_table(spark, folder, "labels").where(~_held_out())
@@ -131,12 +163,8 @@ def toxicity_model(spark: SparkSession, folder: str) -> SubwordModel:
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, and SHA-256 digests of the ids and of what they decode to.
-
-    The folder that holds `RANK_FILE` is by default the one in the variable `TOKENIZER_DIR`.
-    """
-    rank_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANK_FILE
-    tokenizer = ByteBpe(documents.sparkSession, rank_file)
+    """Add `token_ids`, `n_tokens`, and SHA-256 digests of the ids and of what they decode to."""
+    tokenizer = ByteBpe(documents.sparkSession, _tokenizer_path(tokenizer_dir, RANK_FILE))
     digests = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
@@ -145,6 +173,11 @@ def encode_and_decode(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return tokenizer.round_trip(documents).withColumns(digests).drop("decoded")
 
 
+def _tokenizer_path(folder: str | None, name: str) -> Path:
+    """The folder is by default the one in the variable `TOKENIZER_DIR`."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_corpus_table(spark, folder, "documents"))
 
