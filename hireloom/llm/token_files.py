@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.text import or_else
 from hireloom.llm.huffman import HuffmanCode, limited_lengths
 from hireloom.llm.token_shards import Shard, ShardWriter, id_type
+from hireloom.llm.word_memory import binary_array
 from hireloom.operators.sequences import Running, with_running
 from hireloom.session import prepare_session, shuffle_partitions
 from hireloom.sources import blobs, files
@@ -143,7 +144,8 @@ def read_token_files(
 def _stage(documents: DataFrame) -> DataFrame:
     """Tokenize only once. Ids have few repeats but are skewed, which Spark's usual codec misses."""
     folder = scratch_folder(documents.sparkSession, "tokens")
-    documents.write.parquet(folder, compression="zstd")
+    writer = documents.write.option("parquet.compression.codec.zstd.level", 1)
+    writer.option("parquet.enable.dictionary", False).parquet(folder, compression="zstd")
     return documents.sparkSession.read.schema(documents.schema).parquet(folder)
 
 
@@ -194,12 +196,10 @@ def _documents(
     for run, ids in shard.runs(first, stop):
         borders = shard.borders[run.start : run.stop + 1]
         packed = ids.astype("<u4", copy=False)
-        offsets = ((borders - borders[0]) * packed.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed)]
         columns = {
             "doc_id": pa.array(shard.doc_ids[run], pa.int64()),
             "start": start + borders[:-1],
             "n_tokens": np.diff(borders),
-            "token_ids": pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers),
+            "token_ids": binary_array(packed, (borders - borders[0]) * packed.itemsize),
         }
         yield from pa.table(columns).to_batches(_DOCUMENTS_PER_BATCH)

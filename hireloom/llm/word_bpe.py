@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import string
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from hireloom.llm.corpus import readable
 from hireloom.llm.token_shards import id_type
+from hireloom.llm.word_memory import WordMemory, binary_array
 from hireloom.session import prepare_session
 
-# The bound on a worker's memory of words, which then takes about 150 MB. Longer words seldom recur.
-REMEMBERED_WORDS = 1 << 20
-REMEMBERED_BYTES = 64
 _WORDS_AT_ONCE = 256
 
 # The steps under which a text may be cut at white space, and between a letter and punctuation.
@@ -97,50 +97,54 @@ class _Encoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # On the letters a to z, the steps before the model change nothing and only take time.
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
         self._packing = packing
         self._special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
         vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
-        self._known: dict[bytes, bytes] = {}
+        self._memory = WordMemory(self._encode_words)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text. One that holds a special token goes to the library whole."""
         raw = texts.cast(pa.large_binary()).to_pylist()
         words, words_before = _words(raw)
-        distinct = pc.dictionary_encode(words)
-        packed = pa.array(self._look_up(distinct.dictionary.to_pylist()), pa.binary())
-        by_text = pa.ListArray.from_arrays(words_before, packed.take(distinct.indices))
-        return [
-            self._ask(text.decode()) if any(mark in text for mark in self._special) else ids
-            for text, ids in zip(raw, pc.binary_join(by_text, b"").to_pylist(), strict=True)
+        by_text = pa.ListArray.from_arrays(words_before, self._memory.answers(words))
+        encoded = pc.binary_join(by_text, b"").to_pylist()
+        for place, text in enumerate(raw):
+            if any(mark in text for mark in self._special):
+                encoded[place] = self._ask(self._tokenizer, text.decode())
+        return encoded
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.string())
+        is_plain, is_word = pc.ascii_is_alpha(words), pc.utf8_is_alpha(words)
+        kinds = is_plain, pc.and_not(is_word, is_plain), pc.invert(is_word)
+        plain, accented, rest = (words.filter(kind).to_numpy(False).tolist() for kind in kinds)
+        answers = [
+            self._together(self._bare, plain),
+            self._together(self._tokenizer, accented),
+            self._one_by_one(rest),
         ]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(unknown), _WORDS_AT_ONCE):
-            spellings = {n: words[n].decode() for n in unknown[start : start + _WORDS_AT_ONCE]}
-            answers = self._ask_together(list(filter(str.isalpha, spellings.values())))
-            for place, word in spellings.items():
-                found[place] = answers.get(word) or self._ask(word)
-                if len(words[place]) <= REMEMBERED_BYTES:
-                    self._known[words[place]] = found[place]
-        return found
-
-    def _ask_together(self, words: list[str]) -> dict[str, bytes]:
-        """One call costs a quarter of many. It answers only if each word ends exactly once."""
-        packed = self._ask(" ".join(words))
-        last_ids = np.flatnonzero(self._ends_word[np.frombuffer(packed, self._packing)])
-        if len(last_ids) != len(words):
-            return {}
-        ends = ((last_ids + 1) * self._packing.itemsize).tolist()
-        return {word: packed[start:end] for word, start, end in zip(words, [0, *ends], ends)}
-
-    def _ask(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        order = pa.concat_arrays(list(map(pc.indices_nonzero, kinds)))
+        return pa.concat_arrays(answers).take(pc.sort_indices(order))
+
+    def _together(self, tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+        """Few calls cost a quarter of many. Their ids can be dealt out if each word ends once."""
+        texts = map(" ".join, batched(words, _WORDS_AT_ONCE))
+        packed = b"".join(self._ask(tokenizer, text) for text in texts)
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(packed, self._packing)]) + 1
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return binary_array(packed, np.append(0, ends) * self._packing.itemsize)
+
+    def _one_by_one(self, words: list[str]) -> pa.Array:
+        return pa.array([self._ask(self._tokenizer, word) for word in words], pa.binary())
+
+    def _ask(self, tokenizer: Tokenizer, text: str) -> bytes:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, self._packing).tobytes()
 
 
@@ -152,11 +156,9 @@ def _words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     is_shown = here != _SPACE
     begins = is_shown & (before == _SPACE) | (before == _LETTER) & (here == _PUNCTUATION)
     shown = joined.translate(None, string.whitespace.encode())
-    offsets = np.append(np.flatnonzero(begins[is_shown]), len(shown))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(shown)]
+    words = binary_array(shown, np.append(np.flatnonzero(begins[is_shown]), len(shown)))
     borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
     counts = [np.count_nonzero(begins[start:end]) for start, end in zip(borders, borders[1:])]
-    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
     return words, np.cumsum([0, *counts], dtype=np.int32)
 
 

@@ -8,6 +8,7 @@ from itertools import accumulate, combinations_with_replacement
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,6 +20,7 @@ from hireloom.llm.huffman import BitStream, HuffmanCode, limited_lengths
 from hireloom.llm.token_files import TokenLayout, read_token_files, write_token_files
 from hireloom.llm.token_shards import Shard
 from hireloom.llm.word_bpe import WordBpe
+from hireloom.llm.word_memory import WordMemory
 from hireloom.session import configured
 from hireloom.sources import blobs
 from hireloom.sources.tables import small_table
@@ -152,6 +154,17 @@ def test_an_id_outside_the_vocabulary_is_an_error(spark, token):
         token_files.count_ids(tokenized(spark, [(1, [3, token])]), SMALL.vocabulary_size)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([b"a", b"a\0", b"b", b"x" * 23, b"x" * 24, b"x" * 25]))))
+def test_words_that_share_a_slot_never_share_an_answer(batches):
+    def ask(words):
+        return pa.array([b"%d %s" % (len(w), w[:2]) for w in words.to_pylist()], pa.binary())
+
+    memory = WordMemory(ask, slot_bits=1)
+    for words in (pa.array(batch, pa.binary()) for batch in batches):
+        assert memory.answers(words) == ask(words)
+
+
 def test_remembered_words_give_the_ids_of_the_whole_text(spark, tokenizer_file):
     rng = random.Random(6)
     pieces = [*"aZ'.,!9_ \t\n\x0b\x1c\x85\xa0\u2003\u0301\u0338ΣİßǅK각😀<>=\0", "'s", "'RE"]
