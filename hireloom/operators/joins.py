@@ -1,12 +1,14 @@
-"""Joins that hold up when one key owns a large part of the rows."""
+"""Joins that hold up when one key owns many of the rows, or when one side is far the larger."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.session import PUSHED_KEYS
+
 _KEY_HASH = "_key_hash"
 # The bound on the number of integers that `sift` broadcasts.
 SIEVE_SLOTS = 1 << 22
@@ -37,6 +39,26 @@ def lacking(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFra
     return skew_join(rows, unwanted.select(*key).distinct(), key, "left_anti").select(rows.columns)
 
 
+def key_filter(wanted: DataFrame, column: str) -> Column:
+    """A condition on a column that all its wanted values meet, and that scans push down.
+
+    A join has to read the other side whole. Given the values themselves, Parquet skips row groups
+    and pages by their statistics and Bloom filters. More than `PUSHED_KEYS` give only their range.
+    """
+    values = wanted.select(column).dropna().distinct()
+    count, lowest, highest = values.agg(F.count("*"), F.min(column), F.max(column)).first()
+    if count > PUSHED_KEYS:
+        return F.col(column).between(lowest, highest)
+    if count > 2:
+        return F.col(column).isin([value for (value,) in values.collect()])
+    return F.col(column).isin([lowest, highest][:count])
+
+
+def narrow(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """A stored table cut down by `key_filter`: all rows with a wanted value, and maybe others."""
+    return table.where(key_filter(wanted, column))
+
+
 def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like `lacking`, for a history that may be far larger than the rows.
 

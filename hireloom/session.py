@@ -14,6 +14,9 @@ REQUIRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# The most keys that a lookup hands to a scan one by one.
+PUSHED_KEYS = 500
+
 # Speed depends on these; a value that the cluster sets itself wins.
 PREFERRED = {
     # Split the partitions of hot join keys early, even if the next step must then shuffle again.
@@ -22,6 +25,8 @@ PREFERRED = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Unlike Spark's default type, this one has min/max statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a longer list of values, Parquet compares only the least and greatest with its statistics.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_KEYS),
     # A Python worker needs many times the memory of the batch of texts that it is handed.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2MB",
 }
