@@ -111,9 +111,9 @@ def _arrow_schema(table):
 
 def arrow_table(table, records):
     """Records as an input table; columns that a record lacks are null."""
-    schema = _arrow_schema(table)
-    assert all(set(record) <= set(schema.names) for record in records)
-    return pa.Table.from_pylist(list(records), schema)
+    schema, records = _arrow_schema(table), list(records)
+    assert set().union(*records) <= set(schema.names)
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, table, records):
@@ -246,7 +246,7 @@ def executed_plan(result):
 
 @contextmanager
 def measured(spark):
-    """Count the rows that are `shuffled` and `written` by the Spark jobs of a block."""
+    """Count the `stages` of a block's Spark jobs, and the rows `read`, `shuffled` and `written`."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
 
     def finished_stages():
@@ -260,3 +260,4 @@ def measured(spark):
     newest_first = finished_stages()
     while (stage := newest_first.next()).stageId() > before:
         work.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        work.update(read=stage.inputRecords(), stages=1)
