@@ -28,6 +28,7 @@ from hireloom.plans import (
     posting,
     privacy,
     reports,
+    resume_folder,
     vacancies,
 )
 from hireloom.queries import catalog
@@ -43,6 +44,7 @@ from hireloom.streaming.runner import Pace
 
 # Keys come from the environment, so that they are in no file and no process list.
 SECRET_VARIABLE = "HIRELOOM_WEBHOOK_SECRET"
+FORMER_SECRETS_VARIABLE = "HIRELOOM_FORMER_SECRETS"
 EXPORT_KEY_VARIABLE = "HIRELOOM_EXPORT_KEY"
 
 JOBS: dict[str, Callable[..., Any]] = {
@@ -55,13 +57,17 @@ JOBS: dict[str, Callable[..., Any]] = {
     "post-jobs": posting.post_jobs,
     "queue-requests": posting.queue_requests,
     "sync-statuses": posting.sync_statuses,
+    "expire-postings": posting.expire_closed_postings,
     "enrich-postings": posting.enrich_postings,
     "backfill-board-ids": posting.backfill_board_ids,
     "rebuild-feed": feed.rebuild_feed,
     "deliver-feed": feed.deliver_as_one_document,
+    "audit-served-feed": feed.audit_served_feed,
     "validate-feeds": feed.validate_fetched_feeds,
     "read-feeds": feed.read_fetched_feeds,
     "intake": intake.take_in_applications,
+    "replay-rejected": intake.replay_rejected_events,
+    "store-resume-files": resume_folder.store_resume_files,
     "import-applications": intake.import_applications,
     "decode-applications": intake.decode_applications,
     "catalog-resumes": intake.catalog_resumes,
@@ -69,6 +75,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "ensure-sources": intake.ensure_sources,
     "bulk-requests": bulk.run_requests,
     "start-campaigns": campaigns.start_campaigns,
+    "launch-campaigns": campaigns.launch_campaigns,
     "evaluate-campaigns": campaigns.evaluate_campaigns,
     "clone-winners": campaigns.clone_winners,
     "roll-out-winners": campaigns.roll_out_winners,
@@ -78,6 +85,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "expire-personal-data": privacy.expire_personal_data,
     "locate-candidate-data": privacy.locate_candidate_data,
     "export-candidate-data": privacy.export_candidate_data,
+    "erase-candidate-data": privacy.erase_candidate_data,
     "export-pseudonymized": privacy.export_pseudonymized,
     "analytics-report": reports.write_analytics_report,
     "posting-dashboard": reports.write_posting_dashboard,
@@ -118,10 +126,17 @@ _PASSED_ON = {
     **{name: (str, f"only rows with this {name}") for name in _FILTERS},
     "limit": (int, "how many jobs to pick"),
     "path": (str, "the files to load or import"),
+    "downloads": (str, "the folder into which the downloader has put resumes"),
     "cutoff": (_instant, "use only what was known before this time"),
     "table": (str, "the table to compact"),
     "held_out_days": (int, "train without this many of the latest days"),
 }
+# Options that name a Parquet table for the parameter of the same name: its columns and their help.
+_TABLE_OPTIONS = {
+    "selection": ("job_id string", "whose job_id column names the jobs to work on"),
+    "emails": ("email string", "whose email column names the candidates to export or erase"),
+    "listing": (resume_folder.LISTING_SCHEMA, "that lists the downloads, each with its file"),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -153,8 +168,8 @@ def build_parser() -> argparse.ArgumentParser:
         return add
 
     run = command("run", "run a batch job and publish its changes", JOBS)
-    run("--selection", help="a Parquet table whose job_id column names the jobs to work on")
-    run("--emails", help="a Parquet table whose email column names the candidates to export")
+    for name, (_, purpose) in _TABLE_OPTIONS.items():
+        run(f"--{name}", help=f"a Parquet table {purpose}")
     run("--validate", action="store_true", help="check a rebuilt feed before publishing it")
     for add in (run, command("query", "answer a query without changing anything", catalog())):
         add("--from", dest="first", type=date.fromisoformat, help="the first day to cover")
@@ -174,6 +189,7 @@ def load_settings(path: Path, as_of: datetime | None) -> Settings:
     values = tomllib.loads(path.read_text(encoding="utf-8"))
     values["as_of"] = as_of or values.get("as_of") or datetime.now(timezone.utc)
     values.setdefault("webhook_secret", os.environ.get(SECRET_VARIABLE))
+    values.setdefault("former_secrets", os.environ.get(FORMER_SECRETS_VARIABLE, "").split())
     values.setdefault("export_key", os.environ.get(EXPORT_KEY_VARIABLE))
     return Settings(**values)
 
@@ -201,7 +217,9 @@ def _arguments(spark: SparkSession, work: Callable, options: Mapping[str, Any])
     if "pace" in parameters:
         given["pace"] = Pace(options["every"], options["files_per_batch"])
     given |= {name: True for name in ("validate", "with_counts") if options.get(name)}
-    for name, schema in {"selection": "job_id string", "emails": "email string"}.items():
+    if "site" in parameters and options["site"]:
+        given["site"] = options["site"]
+    for name, (schema, _) in _TABLE_OPTIONS.items():
         if options.get(name):
             given[name] = spark.read.schema(schema).parquet(options[name])
 
@@ -210,7 +228,7 @@ def _arguments(spark: SparkSession, work: Callable, options: Mapping[str, Any])
         given["created"] = settings.report_range(options["first"], options["last"])
     if unwanted := given.keys() - parameters.keys():
         raise SystemExit(f"{options['name']} has no use for: {', '.join(sorted(unwanted))}")
-    if missing := (required & _PASSED_ON.keys()) - given.keys():
+    if missing := (required & {*_PASSED_ON, *_TABLE_OPTIONS, "site"}) - given.keys():
         raise SystemExit(f"{options['name']} needs --{', --'.join(sorted(missing))}")
     return given
 

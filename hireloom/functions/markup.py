@@ -19,13 +19,18 @@ WHITE_SPACE = " \t\r\n"
 CDATA_OPEN, CDATA_CLOSE = "<![CDATA[", "]]>"
 
 
-def element(name: str) -> Column:
-    """The column of that name as an XML element; null where the value is null."""
+def escaped(name: str) -> Column:
+    """The column of that name as the content of an XML element."""
     # One range rules out nearly every character, at half the cost of trying the whole list.
     content = F.regexp_replace(name, rf"[^ -\uFFFD](?<={FORBIDDEN})", "")
     for character, escape in ESCAPES.items():
         content = F.replace(content, F.lit(character), F.lit(escape))
-    return F.concat(F.lit(f"<{name}>"), content, F.lit(f"</{name}>"))
+    return content
+
+
+def element(name: str) -> Column:
+    """The column of that name as an XML element; null where the value is null."""
+    return F.concat(F.lit(f"<{name}>"), escaped(name), F.lit(f"</{name}>"))
 
 
 def literal_element(name: str, value: str) -> str:

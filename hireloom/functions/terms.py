@@ -16,6 +16,7 @@ JOB_STATUSES = ("Open", "Closed", "On Hold")
 LIVE_STATUSES = ("Posted", "Active")
 FAILED_STATUSES = ("Error", "Failed")
 WAITING_STATUSES = ("Draft", "Pending")
+ENDED_STATUSES = ("Expired", "Removed")
 
 
 def is_live() -> Column:
@@ -33,6 +34,11 @@ def is_waiting() -> Column:
     return F.col("status").isin(*WAITING_STATUSES)
 
 
+def has_ended() -> Column:
+    """The posting was taken off the board."""
+    return F.col("status").isin(*ENDED_STATUSES)
+
+
 def source_label() -> Column:
     """An applicant's source as reports show it, named `source`."""
     return or_else("source", UNKNOWN).alias("source")

@@ -39,38 +39,49 @@ def parse_feeds(feeds: DataFrame, fields: Sequence[str] = ENTRY_FIELDS) -> DataF
 
 
 def validate_feeds(feeds: DataFrame) -> DataFrame:
-    """Per fetch: its state, size and verdict, and its `checks` as a list of name and result.
+    """Per fetch: its state, its size, its number of jobs, and what `judge` adds."""
+    document, jobs = F.col("document"), F.col("document.items")
+    findings = F.struct(
+        (document["root"] == ROOT).alias("root"),
+        *(document[name].isNotNull().alias(name) for name in HEADER_FIELDS),
+        *(F.forall(jobs[name], F.isnotnull).alias(name) for name in REQUIRED_FIELDS),
+    )
+    return judge(
+        parse_feeds(feeds, REQUIRED_FIELDS).select(
+            "feed_id",
+            "state",
+            or_else(F.octet_length("body"), 0).cast("bigint").alias("file_size"),
+            or_else(F.array_size(jobs), 0).cast("bigint").alias("jobs_count"),
+            findings.alias("findings"),
+        )
+    )
+
+
+def judge(feeds: DataFrame) -> DataFrame:
+    """Replace the `findings` about each feed by a verdict, and `checks` of name and result.
 
     Every parsed feed has its root, its header and the presence of jobs checked. If it has jobs,
     each required child is checked too, and passes only if no job lacks it.
     """
-    document, jobs = F.col("document"), F.col("document.items")
-    is_parsed, has_jobs = F.col("state") == PARSED, F.size(jobs) > 0
+    findings, is_parsed = F.col("findings"), F.col("state") == PARSED
+    has_jobs = F.col("jobs_count") > 0
 
     def check(name: str, applies: Column, passed: Column) -> Column:
         return F.when(applies, F.struct(F.lit(name).alias("check"), passed.alias("passed")))
 
     checks = F.array(
-        check("root", is_parsed, document["root"] == ROOT),
-        *(check(name, is_parsed, document[name].isNotNull()) for name in HEADER_FIELDS),
+        *(check(name, is_parsed, findings[name]) for name in ("root", *HEADER_FIELDS)),
         check("jobs", is_parsed, has_jobs),
-        *(check(name, has_jobs, F.forall(jobs[name], F.isnotnull)) for name in REQUIRED_FIELDS),
+        *(check(name, has_jobs, findings[name]) for name in REQUIRED_FIELDS),
     )
     failed = F.filter("checks", lambda result: ~result["passed"])["check"]
-    return (
-        parse_feeds(feeds, REQUIRED_FIELDS)
-        .withColumn("checks", F.array_compact(checks))
-        .select(
-            "feed_id",
-            "state",
-            or_else(F.octet_length("body"), 0).cast("bigint").alias("file_size"),
-            or_else(F.array_size(jobs), 0).cast("bigint").alias("jobs_count"),
-            (F.size("checks") - F.size(failed)).alias("checks_passed"),
-            F.size("checks").alias("checks_total"),
-            F.array_join(failed, ",").alias("failed_checks"),
-            (is_parsed & (F.size(failed) == 0)).alias("success"),
-            "checks",
-        )
+    return feeds.withColumn("checks", F.array_compact(checks)).select(
+        *feeds.drop("findings").columns,
+        (F.size("checks") - F.size(failed)).alias("checks_passed"),
+        F.size("checks").alias("checks_total"),
+        F.array_join(failed, ",").alias("failed_checks"),
+        (is_parsed & (F.size(failed) == 0)).alias("success"),
+        "checks",
     )
 
 

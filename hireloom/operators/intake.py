@@ -10,7 +10,8 @@ from hireloom.functions.payloads import json_object
 from hireloom.functions.terms import UNKNOWN, folded_email
 from hireloom.functions.text import derived_id, is_filled, or_else, text
 from hireloom.operators import webhook
-from hireloom.operators.joins import matching, skew_join, unseen
+from hireloom.operators.joins import matching, narrow, skew_join
+from hireloom.operators.key_table import KeyTable, digest
 from hireloom.operators.ranking import first_per, last_per
 from hireloom.settings import Settings
 from hireloom.sources.scratch import materialize
@@ -19,6 +20,8 @@ from hireloom.sources.tables import small_table, spread
 ACCEPTED, IMPORTED = "accepted", "imported"
 BAD_SIGNATURE, MALFORMED = "bad_signature", "malformed"
 UNKNOWN_JOB, DUPLICATE = "unknown_job", "duplicate"
+# The rejections that another key, another shape or a job added since may overturn.
+RETRYABLE = (BAD_SIGNATURE, MALFORMED, UNKNOWN_JOB)
 
 # The keys of an application that is imported in bulk and names its job by our own id.
 IMPORT_FIELDS = (
@@ -27,7 +30,7 @@ IMPORT_FIELDS = (
 
 
 def classify(
-    screened: DataFrame, postings: DataFrame, jobs: DataFrame, applicants: DataFrame
+    screened: DataFrame, postings: DataFrame, jobs: DataFrame, applied: KeyTable
 ) -> DataFrame:
     """Give each screened event its `outcome`, with `job_id`, `matched_by` and `resume_url`.
 
@@ -35,7 +38,7 @@ def classify(
     the few fields that decide this are shuffled, never the bodies.
     """
     resolved = materialize(resolve_jobs(screened, postings, jobs))
-    firsts = first_applications(resolved.where(F.col("job_id").isNotNull()), applicants)
+    firsts = first_applications(resolved.where(F.col("job_id").isNotNull()), applied)
     outcome = (
         F.when(F.col("rejection").isNotNull(), F.col("rejection"))
         .when(F.col("job_id").isNull(), UNKNOWN_JOB)
@@ -47,15 +50,19 @@ def classify(
     )
 
 
-def screen(events: DataFrame, settings: Settings) -> DataFrame:
-    """One row per webhook event: its `rejection`, or else the fields that route it."""
-    signed = webhook.signature_ok(events.sparkSession, settings)
+def screen(events: DataFrame, settings: Settings, lenient: bool = False) -> DataFrame:
+    """One row per webhook event: its `rejection`, or else the fields that route it.
+
+    If `lenient`, former secrets and the nested shape are accepted too.
+    """
+    signed = webhook.signature_ok(events.sparkSession, settings, or_former=lenient)
     decoded = webhook.with_payload(
         spread(webhook.webhook_events(events)).withColumn("signed", signed),
         "job_id",
         "external_id",
         "candidate_email",
         "resume_url",
+        nested=lenient,
     )
     rejection = F.when(~F.col("signed"), BAD_SIGNATURE).when(F.col("payload").isNull(), MALFORMED)
     trusted = F.when(F.col("signed"), F.col("payload"))
@@ -73,15 +80,17 @@ def screen(events: DataFrame, settings: Settings) -> DataFrame:
 def resolve_jobs(applications: DataFrame, postings: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add `job_id` and `matched_by`: by the board's id in the ledger, else by our own id.
 
-    If several postings carry one board id, the latest decides. Both tables are cut down to the
-    ids that are asked for, so a small batch shuffles neither.
+    If several postings carry one board id, the latest decides. The ids that are asked for go into
+    the scans of both tables, so a small batch reads little of either and shuffles neither.
     """
+    postings = narrow(postings, applications.where(is_filled("board_job_id")), "board_job_id")
     on_board = postings.where(is_filled("board_job_id")).select(
         "board_job_id", "creation", "posting_id", F.col("job_id").alias("posted_job")
     )
     latest = last_per(on_board, ["board_job_id"], ["creation", "posting_id"])
     by_board_id = matching(latest, applications, ["board_job_id"])
     own_ids = jobs.select(F.col("job_id").alias("external_id"), F.col("job_id").alias("own_job"))
+    own_ids = narrow(own_ids, applications, "external_id")
     by_own_id = matching(own_ids, applications, ["external_id"])
     matched = skew_join(
         applications, by_board_id.select("board_job_id", "posted_job"), ["board_job_id"], "left"
@@ -96,16 +105,20 @@ def resolve_jobs(applications: DataFrame, postings: DataFrame, jobs: DataFrame)
     )
 
 
-def first_applications(applications: DataFrame, applicants: DataFrame) -> DataFrame:
-    """The `event_id` of each first application of a candidate to a job, over all time.
+def application_key() -> Column:
+    """The `digest` of a job and a candidate, who may apply to it only once.
 
     A missing address counts as one candidate, and as another than the empty address.
     """
-    key = ["job_id", "has_email", "email"]
-    comparable = {"has_email": F.col("email").isNotNull(), "email": or_else(folded_email(), "")}
-    arrived = applications.withColumns(comparable).select(*key, "received_at", "event_id")
-    earliest = first_per(arrived, key, ["received_at", "event_id"])
-    return unseen(earliest, applicants.withColumns(comparable), key).select("event_id")
+    return digest(F.col("job_id"), folded_email())
+
+
+def first_applications(applications: DataFrame, applied: KeyTable) -> DataFrame:
+    """The `event_id` of each first application of a candidate to a job, over all time."""
+    arrived = applications.select(application_key(), "received_at", "event_id")
+    earliest = first_per(arrived, ["digest"], ["received_at", "event_id"])
+    repeated = applied.among(arrived).select("digest").distinct()
+    return earliest.join(repeated, "digest", "left_anti").select("event_id")
 
 
 def applicant_id_of_event() -> Column:

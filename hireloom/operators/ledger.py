@@ -25,6 +25,8 @@ DETAILS = (
     "salary_range",
     "application_url",
 )
+# What names a ledger row. The job comes first, because the ledger is stored in its order.
+KEY = ["job_id", "posting_id"]
 _AGE = ("creation", "posting_id")
 
 
@@ -143,6 +145,27 @@ def newly_included(postings: DataFrame, jobs: DataFrame) -> DataFrame:
     return matching(unmarked, jobs, ["job_id"]).withColumn("xml_feed_included", F.lit(True))
 
 
+def ended_postings(postings: DataFrame, jobs: DataFrame, at: datetime) -> DataFrame:
+    """The live postings of closed and deleted jobs as they are once expired, with the `reason`."""
+    known = jobs.select("job_id", F.col("status").eqNullSafe("Closed").alias("is_closed"))
+    reason = F.when(F.isnull("is_closed"), "job_deleted").when(F.col("is_closed"), "job_closed")
+    judged = skew_join(postings.where(is_live()), known, ["job_id"], "left")
+    expired = {"status": "Expired", "xml_feed_included": False, "last_sync_date": at}
+    ended = judged.select(*postings.columns, reason.alias("reason")).dropna(subset="reason")
+    return ended.withColumns({name: F.lit(value) for name, value in expired.items()})
+
+
+def takedowns(ended: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ads that the board must be asked to take down, now that these API postings have ended.
+
+    An ad stays while any live posting of the ledger has its board id.
+    """
+    by_api = ended.where((F.col("integration_method") == API) & is_filled("board_job_id"))
+    unused = lacking(by_api, postings.where(is_live()), ["board_job_id"])
+    queued_at = F.col("last_sync_date").alias("queued_at")
+    return unused.select("posting_id", "job_id", "board_job_id", "reason", queued_at)
+
+
 def stamp_sync(postings: DataFrame, settings: Settings) -> DataFrame:
     """Stamp the postings that the board knows as synced; add `success` and `message` to all."""
     known = is_filled("board_job_id")

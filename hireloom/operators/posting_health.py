@@ -110,18 +110,11 @@ def recent_failures(postings: DataFrame, since: datetime) -> DataFrame:
     )
 
 
-def failures_per_day(postings: DataFrame) -> DataFrame:
-    """An alert for each day on which failed postings were created."""
-    return (
-        postings.where(has_failed())
-        .groupBy(F.window("creation", "1 day"))
-        .agg(F.count("*").alias("failed_count"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            "failed_count",
-            failure_message().alias("message"),
-        )
-    )
+def failures_per_day(changes: DataFrame) -> DataFrame:
+    """The `failed_count` of each day, from a `change` of +1 or -1 at each posting's `creation`."""
+    days = changes.groupBy(F.window("creation", "1 day"))
+    counted = days.agg(F.sum("change").alias("failed_count"))
+    return counted.select(F.col("window.start").alias("window_start"), "failed_count")
 
 
 def failure_causes(postings: DataFrame) -> DataFrame:

@@ -73,6 +73,20 @@ def locate_records(applicants: DataFrame, events: DataFrame, resumes: DataFrame)
     return first.union(second).union(third)
 
 
+def records_in(located: DataFrame, name: str, table: DataFrame) -> DataFrame:
+    """The located records that lie in one of the `RECORDS` tables, under that table's own id."""
+    key, _ = RECORDS[name]
+    typed = F.col("record_id").try_cast(table.schema[key].dataType)
+    return located.where(F.col("table_name") == name).withColumn(key, typed)
+
+
+def blank_events(events: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The log, without the body and the signature of the chosen `event_id`s."""
+    marks = chosen.select("event_id", F.lit(True).alias("chosen"))
+    blanked = {name: F.when(F.isnull("chosen"), F.col(name)) for name in ("body", "signature")}
+    return skew_join(events, marks, ["event_id"], "left").withColumns(blanked).drop("chosen")
+
+
 def pseudonymize(applicants: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
     """All applications under keyed pseudonyms, with what analysts group them by.
 

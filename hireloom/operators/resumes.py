@@ -15,6 +15,8 @@ from hireloom.sources.tables import spread
 
 # How long after an application a download still counts as made for it.
 PAIRING_HOURS = 24
+# File systems allow names of 255 bytes, and a character takes up to four.
+NAME_CHARS_IN_PATH = 60
 
 
 def resume_links(events: DataFrame) -> DataFrame:
@@ -27,13 +29,17 @@ def resume_links(events: DataFrame) -> DataFrame:
 
 def downloads(resumes: DataFrame) -> DataFrame:
     """The fetches that succeeded, with their `file_size`."""
-    succeeded = resumes.where((F.col("status_code") == HTTP_OK) & is_filled("resume_url"))
-    return succeeded.withColumn("file_size", or_else(F.length("content"), 0).cast("bigint"))
+    size = or_else(F.length("content"), 0).cast("bigint")
+    return _succeeded(resumes).withColumn("file_size", size)
+
+
+def _succeeded(resumes: DataFrame) -> DataFrame:
+    return resumes.where((F.col("status_code") == HTTP_OK) & is_filled("resume_url"))
 
 
 def first_downloads(resumes: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `fetch_id` and `content_type` of the first download of each wanted `resume_url`."""
-    fetches = downloads(resumes).select("resume_url", "fetched_at", "fetch_id", "content_type")
+    fetches = _succeeded(resumes).select("resume_url", "fetched_at", "fetch_id", "content_type")
     first = first_per(fetches, ["resume_url"], ["fetched_at", "fetch_id"]).drop("fetched_at")
     return matching(first, wanted, ["resume_url"])
 
@@ -46,14 +52,20 @@ def with_first_download(applications: DataFrame, resumes: DataFrame) -> DataFram
 def with_file_names(matched: DataFrame, candidate_name: Column) -> DataFrame:
     """Where there is a download, add a safe `file_name` and the path `resume_attachment`.
 
-    The path holds the event's id, so candidates of the same name never share one.
+    The path holds the event's id, so candidates of the same name never share one. It shortens a
+    name that a file system would refuse.
     """
     safe_name = F.regexp_replace(or_else(candidate_name, "candidate"), r"[^\p{L}\p{N} _-]", "")
     is_word_file = F.col("content_type").contains("doc") & ~F.col("content_type").contains("pdf")
-    name = text(F.rtrim(safe_name), "_resume.", F.when(is_word_file, "doc").otherwise("pdf"))
-    named = matched.withColumn("file_name", F.when(F.col("fetch_id").isNotNull(), name))
-    path = text("/private/resumes/", F.col("event_id"), "/", F.col("file_name"))
-    return named.withColumn("resume_attachment", path)
+    stem = F.rtrim(safe_name)
+    ending = text("_resume.", F.when(is_word_file, "doc").otherwise("pdf"))
+    short_stem = F.left(stem, F.lit(NAME_CHARS_IN_PATH))
+    names = {
+        "file_name": text(stem, ending),
+        "resume_attachment": text("/private/resumes/", F.col("event_id"), "/", short_stem, ending),
+    }
+    has_download = F.col("fetch_id").isNotNull()
+    return matched.withColumns({key: F.when(has_download, name) for key, name in names.items()})
 
 
 def resume_files(named: DataFrame, resumes: DataFrame) -> DataFrame:

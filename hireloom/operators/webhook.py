@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ APPLICATION_FIELDS = {
     "resume_url": "string",
     "screening_answers": "array<struct<question string, answer string>>",
 }
+# The other shape that the board documents: for each object, its keys and the fields they stand for.
+NESTED_FIELDS = {
+    "job": {"id": "job_id"},
+    "candidate": {
+        "name": "candidate_name",
+        "email": "candidate_email",
+        "phone": "candidate_phone",
+        "resume_url": "resume_url",
+    },
+    "application": {"date": "application_date", "screening_answers": "screening_answers"},
+}
 
 
 def webhook_events(events: DataFrame) -> DataFrame:
@@ -39,10 +52,31 @@ def once_per_event(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def with_payload(events: DataFrame, *fields: str) -> DataFrame:
-    """Decode the named fields (or all) into the struct `payload`; null for a malformed body."""
-    schema = ", ".join(f"{key} {APPLICATION_FIELDS[key]}" for key in fields or APPLICATION_FIELDS)
-    return events.withColumn("payload", json_object("body", schema))
+def with_payload(events: DataFrame, *fields: str, nested: bool = False) -> DataFrame:
+    """Decode the named fields (or all) into the struct `payload`; null for a malformed body.
+
+    With `nested`, a key of `NESTED_FIELDS` stands in for a top-level one that is missing or null.
+    """
+    types = {key: APPLICATION_FIELDS[key] for key in fields or APPLICATION_FIELDS}
+    if not nested:
+        schema = ", ".join(f"{key} {kind}" for key, kind in types.items())
+        return events.withColumn("payload", json_object("body", schema))
+
+    def untyped(keys: Iterable[str]) -> str:
+        return ", ".join(f"`{key}` variant" for key in keys)
+
+    sent, parents = F.col("payload"), NESTED_FIELDS.items()
+    stand_ins = {field: sent[name][key] for name, keys in parents for key, field in keys.items()}
+
+    def typed(field: str) -> Column:
+        is_given = sent[field].isNotNull() & ~F.is_variant_null(sent[field])
+        value = F.when(is_given, sent[field]).otherwise(stand_ins.get(field))
+        return F.try_variant_get(value, "$", types[field]).alias(field)
+
+    objects = (f"{name} struct<{untyped(keys)}>" for name, keys in parents)
+    schema = ", ".join([untyped(types), *objects])
+    payload = F.when(sent.isNotNull(), F.struct(*map(typed, types)))
+    return events.withColumn("payload", json_object("body", schema)).withColumn("payload", payload)
 
 
 def require_secret(settings: Settings) -> None:
@@ -51,13 +85,17 @@ def require_secret(settings: Settings) -> None:
         raise ValueError("Set webhook_secret, or set check_signatures to false to accept any event")
 
 
-def signature_ok(spark: SparkSession, settings: Settings) -> Column:
-    """Whether an event's signature is exactly that of its raw bytes; never null."""
+def signature_ok(spark: SparkSession, settings: Settings, or_former: bool = False) -> Column:
+    """Whether an event's signature is exactly that of its raw bytes; never null.
+
+    Only the current secret counts, unless `or_former` admits the retired ones too.
+    """
     require_secret(settings)
     if not settings.check_signatures:
         return F.lit(True)
-    digest = hmac_sha256(spark, or_else("body", b""), settings.webhook_secret)
-    return F.col("signature").eqNullSafe(text("sha256=", digest))
+    secrets = [settings.webhook_secret, *(settings.former_secrets if or_former else ())]
+    valid = [text("sha256=", hmac_sha256(spark, or_else("body", b""), key)) for key in secrets]
+    return or_else(F.col("signature").isin(*valid), False)
 
 
 def verify_signatures(events: DataFrame, settings: Settings) -> DataFrame:

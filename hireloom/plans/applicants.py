@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.numbers import total
-from hireloom.functions.terms import application_counts
 from hireloom.operators import applicant_care
-from hireloom.operators.joins import lacking, sift
+from hireloom.operators.joins import lacking, matching, narrow, sift
 from hireloom.settings import Settings
 from hireloom.sources import files, increments
+from hireloom.sources.footers import check_files
 from hireloom.sources.schemas import TABLES
 from hireloom.sources.scratch import materialize
-from hireloom.sources.tables import check_files
+from hireloom.sources.topics import APPLICATIONS
 from hireloom.sources.warehouse import Transaction
 
 COUNT_SCHEMA = """
     job_id string, day date, applications bigint, board_applications bigint,
     last_application timestamp
 """
+_JOB_DAY = ["job_id", "day"]
 
 
 def store_by_day(tx: Transaction, path: str | None = None) -> None:
@@ -33,7 +34,7 @@ def store_by_day(tx: Transaction, path: str | None = None) -> None:
         loaded = tx.read("applicants")
     else:
         loaded = tx.spark.read.schema(TABLES["applicants"]).parquet(path)
-        check_files(tx.spark, files.read_by(loaded), "applicants")
+        check_files(tx.spark, {"applicants": files.read_by(loaded)})
     dated = loaded.withColumn("creation_date", F.to_date("creation"))
     tx.replace_partitions("applicants_by_day", dated, "creation_date", keep_others=path is not None)
 
@@ -53,41 +54,55 @@ def remove_duplicates(tx: Transaction) -> DataFrame:
         return clear.union(lacking(in_doubt, repeats, key))
 
     tx.rewrite("applicants", repeats.select(key), without_repeats)
-    tx.append("applicant_archive", sift(applicants, repeats, key)[0].join(repeats, key))
+    archived = tx.append("applicant_archive", sift(applicants, repeats, key)[0].join(repeats, key))
+    APPLICATIONS.announce(tx, removed=archived.result())
     return verdicts
 
 
-def update_counts(tx: Transaction, settings: Settings) -> None:
-    """Bring `application_counts`, a row per job and day, in line with `applicants`.
+def update_counts(tx: Transaction, settings: Settings, changes: DataFrame) -> None:
+    """Apply a batch of the topic `APPLICATIONS` to `application_counts`, a row per job and day.
 
-    The table has a folder per day. Only new applicants are read, and only their days rewritten.
-    After applicants have been removed, all are counted anew.
+    The table has a folder per day, and only the batch's days are rewritten. A latest time can't be
+    taken back, so a job's day that has lost an applicant goes into `recounted_days`, and is from
+    then on counted from `applicants` whenever it changes.
     """
-    changes = increments.changes(tx, "applicants", "application_counts")
-    if changes is None:
+    deltas = materialize(_counts(changes, settings))
+    days = {row.day: row.lost for row in deltas.groupBy("day").agg(_any_lost()).collect()}
+    if not days:
         return
-    new, afresh = _countable(changes.added), changes.afresh
-    if changes.removed is not None:
-        old = _countable(changes.removed)
-        afresh = not old.exceptAll(new).isEmpty()
-        new = _countable(tx.read("applicants")) if afresh else new.exceptAll(old)
-
-    counts = new.groupBy("job_id", "day").agg(
-        *application_counts(settings.board), F.max("creation").alias("last_application")
+    table = tx.read_or_empty("application_counts", COUNT_SCHEMA)
+    is_touched = F.col("day").isin(list(days))
+    counts = table.where(is_touched).unionByName(deltas.drop("lost")).groupBy(_JOB_DAY)
+    counts = counts.agg(
+        total("applications"),
+        total("board_applications"),
+        F.max("last_application").alias("last_application"),
     )
-    if not afresh:
-        counts = materialize(counts)
-        touched = [row.day for row in counts.select("day").distinct().collect()]
-        stored = tx.read("application_counts").where(F.col("day").isin(touched))
-        counts = stored.unionByName(counts).groupBy("job_id", "day")
-        counts = counts.agg(
-            total("applications"),
-            total("board_applications"),
-            F.max("last_application").alias("last_application"),
-        )
-    tx.replace_partitions("application_counts", counts, "day", keep_others=not afresh)
-
-
-def _countable(applicants: DataFrame) -> DataFrame:
-    day = F.coalesce("application_date", F.to_date("creation")).alias("day")
-    return applicants.dropna(subset="job_id").select("job_id", day, "source", "creation")
+
+    if any(days.values()):
+        tx.append_new("recounted_days", deltas.where("lost").select(_JOB_DAY), _JOB_DAY)
+    keeps_all_days = True
+    if tx.has("recounted_days"):
+        due = materialize(matching(tx.read("recounted_days"), deltas, _JOB_DAY))
+        present = APPLICATIONS.signed(narrow(tx.read("applicants"), due, "job_id"), 1)
+        recounts = _counts(matching(present, due, _JOB_DAY), settings).drop("lost")
+        counts = materialize(lacking(counts, due, _JOB_DAY).union(recounts))
+        keeps_all_days = counts.select("day").distinct().count() == len(days)
+    if not keeps_all_days:
+        counts = counts.unionByName(table.where(~is_touched))
+    tx.replace_partitions("application_counts", counts, "day", keep_others=keeps_all_days)
+
+
+def _counts(changes: DataFrame, settings: Settings) -> DataFrame:
+    change = F.col("change")
+    from_board = F.when(F.col("source") == settings.board, change).otherwise(0)
+    return changes.withColumn("lost", change < 0).groupBy(_JOB_DAY).agg(
+        F.sum(change).alias("applications"),
+        F.sum(from_board).alias("board_applications"),
+        F.max("creation").alias("last_application"),
+        _any_lost(),
+    )
+
+
+def _any_lost() -> Column:
+    return F.bool_or("lost").alias("lost")

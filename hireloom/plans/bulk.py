@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hireloom.operators import bulk, ledger
 from hireloom.operators.joins import matching
 from hireloom.plans.feed import rebuild_feed
-from hireloom.plans.posting import send_to_board
+from hireloom.plans.posting import change_postings, send_to_board
 from hireloom.settings import XML_FEED, Settings
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import small_table
@@ -130,4 +130,4 @@ def update_ledger(tx: Transaction, settings: Settings) -> DataFrame:
 def _write_ledger(tx: Transaction, queue: Queue) -> None:
     removed = queue.effects.where(F.col("last_removal").isNotNull())
     changed = queue.next_ledger(matching(queue.postings, removed, ["job_id"]))
-    tx.upsert("postings", materialize(changed.drop("old_posting_id")), ["posting_id"])
+    change_postings(tx, queue.postings, materialize(changed.drop("old_posting_id")))

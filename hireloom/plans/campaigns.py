@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.text import is_filled
 from hireloom.models import wording
 from hireloom.operators import campaigns, experiments
-from hireloom.operators.joins import matching, skew_join
+from hireloom.operators.joins import matching, narrow, skew_join
 from hireloom.plans import feed, posting
 from hireloom.settings import XML_FEED, Settings
 from hireloom.sources.scratch import materialize
@@ -50,6 +50,17 @@ def start_campaigns(
     return tx.append_new("jobs", campaigns.variant_jobs(started, settings), ["job_id"]).result()
 
 
+def launch_campaigns(tx: Transaction, settings: Settings) -> DataFrame:
+    """Start the planned campaigns and post both arms of each at once; return the variant jobs.
+
+    Campaigns, jobs, ledger and feed are published together, so the arms are on the board for the
+    same time. No other job is posted, and none at all while auto-posting is off.
+    """
+    arms = start_campaigns(tx, settings)
+    posting.submit_jobs(tx, settings, arms.withColumn("submitted_at", F.lit(settings.as_of)))
+    return arms
+
+
 def evaluate_campaigns(tx: Transaction, completed: DataFrame | None = None) -> DataFrame:
     """Merge the results and a conclusion of completed campaigns into `campaigns`; return these."""
     completed = _with_status(tx, "Completed") if completed is None else completed
@@ -114,10 +125,11 @@ def follow_verdicts(
     if tx.has("winner_clones"):
         _switch_clones(tx, matching(turned, known, ["job_id"]))
     tx.upsert("winner_clones", turned, ["job_id"])
-    clones = campaigns.cloned_jobs(chosen, settings)
-    tx.append_new("jobs", clones, ["job_id"])
+    tx.append_new("jobs", campaigns.cloned_jobs(chosen, settings), ["job_id"])
+    # A clone goes by its own stored flag, whatever has become of the job that it was copied from.
+    clones = matching(narrow(tx.read("jobs"), turned, "job_id"), turned.where("wins"), ["job_id"])
     wanted = clones.where("post_to_board").withColumn("submitted_at", F.lit(settings.as_of))
-    sent, _ = posting.record_postings(tx, settings, wanted)
+    sent, _ = posting.record_postings(tx, settings, materialize(wanted))
     if settings.method == XML_FEED:
         feed.refresh_feed(tx, settings, turned)
     else:
@@ -139,7 +151,8 @@ def _switch_clones(tx: Transaction, clones: DataFrame) -> None:
         return change
 
     tx.rewrite("jobs", switches.select("job_id"), setting("post_to_board", is_on))
-    tx.rewrite("postings", switches.select("job_id"), setting("status", status))
+    postings = matching(narrow(tx.read("postings"), switches, "job_id"), switches, ["job_id"])
+    posting.change_postings(tx, postings, materialize(setting("status", status)(postings)))
 
 
 def learn_wording(tx: Transaction) -> DataFrame:

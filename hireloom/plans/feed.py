@@ -1,12 +1,13 @@
-"""Jobs that maintain the XML feed, and jobs that audit feeds as they were fetched.
+"""Jobs that maintain the XML feed, and jobs that audit feeds as they are fetched or served.
 
-The table `feed_elements` holds each listed job's element, apart from the feed's one header. After
-every change the documents of `feed` are assembled from the two, so all have the same build date. If
-the warehouse has a site, publishing also replaces the single document at the feed's address there.
+`feed` names a header and any number of segments, and the table `feed_index` says which segment
+lists a job. A change writes a new header and the segments that differ, and keeps all others. If the
+warehouse has a site, publishing also replaces the single document at the feed's address there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 from email.utils import format_datetime
@@ -14,14 +15,18 @@ from email.utils import format_datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hireloom.functions.markup import escaped
 from hireloom.functions.terms import HTTP_OK
-from hireloom.operators import feed_audit, ledger, listings
-from hireloom.operators.joins import lacking, matching
+from hireloom.operators import feed_audit, file_audit, ledger, listings
+from hireloom.operators.joins import key_filter, lacking, matching, narrow, unseen
 from hireloom.settings import FEED_ADDRESS, Settings
-from hireloom.sources import feed_files
+from hireloom.sources import feed_files, files
 from hireloom.sources.feed_files import FeedHeader
 from hireloom.sources.scratch import materialize
-from hireloom.sources.warehouse import Snapshot, Transaction
+from hireloom.sources.tables import small_table
+from hireloom.sources.warehouse import Snapshot, Transaction, Warehouse
+
+_REFERENCE = ["reference"]
 
 
 class InvalidFeed(RuntimeError):
@@ -31,36 +36,54 @@ class InvalidFeed(RuntimeError):
 def rebuild_feed(tx: Transaction, settings: Settings, validate: bool = False) -> int:
     """Replace the feed by the current values of all jobs with a live posting; return their number.
 
-    Marks the included postings in the ledger. With `validate`, the new documents are first parsed
+    Marks the included postings in the ledger. With `validate`, the new segments are first parsed
     and checked like a fetched feed.
     """
     jobs, postings = tx.read("jobs"), tx.read("postings")
-    stored = tx.replace("feed_elements", _elements(listings.live_jobs(jobs, postings), settings))
-    tx.upsert("postings", materialize(ledger.newly_included(postings, jobs)), ["posting_id"])
-    _assemble(tx, _own_header(settings))
-    entries = stored.result().count()
+    tx.upsert("postings", materialize(ledger.newly_included(postings, jobs)), ledger.KEY)
+    segments = _write_segments(tx, _elements(listings.live_jobs(jobs, postings), settings))
+    index = tx.replace("feed_index", _index(tx, segments))
+    _attach(tx, _own_header(settings), segments)
+    entries = index.result().count()
     if validate:
-        _check_documents(tx, *tx.paths("feed"), entries)
+        _check_documents(tx, entries)
     return entries
 
 
 def refresh_feed(tx: Transaction, settings: Settings, changed: DataFrame) -> None:
     """Bring the entries of some `job_id`s in line with the tables, as a rebuild would for all.
 
-    The feed keeps its publisher. If there is none yet, it starts with these jobs.
+    Only the segments that list them are replaced. Their entries move to a segment apart, so jobs
+    that are edited often soon have a small one. The feed keeps its publisher. If there is none yet,
+    it starts with these jobs.
     """
-    job_ids = changed.select("job_id")
-    jobs, postings = (matching(tx.read(name), job_ids, ["job_id"]) for name in ("jobs", "postings"))
-    current = _elements(listings.live_jobs(jobs, postings), settings)
-    header = _own_header(settings)
+    is_changed = key_filter(changed, "job_id")
+    jobs, postings = (
+        matching(tx.read(name).where(is_changed), changed, ["job_id"])
+        for name in ("jobs", "postings")
+    )
+    elements = _elements(listings.live_jobs(jobs, postings), settings).hint("rebalance")
+    header, kept, references = _own_header(settings), [], _with_reference(changed.select("job_id"))
+    if tx.has("feed"):
+        index = narrow(tx.read("feed_index"), references, "reference")
+        listed = matching(index, references, _REFERENCE)
+        # Safe to collect: no more rows than the feed has paths.
+        stale = {files.from_uri(uri) for (uri,) in listed.select("segment").distinct().collect()}
+        others = lacking(feed_files.read_elements(tx.spark, sorted(stale)), references, _REFERENCE)
+        elements = elements.union(others.select("element"))
+        header = replace(feed_header(tx), last_build_date=header.last_build_date)
+        kept = [segment for segment in _segments(tx) if segment not in stale]
+
+    segments = _write_segments(tx, elements)
+    moved = materialize(_index(tx, segments))
+    outdated = moved.select(_REFERENCE).union(references.select(_REFERENCE))
     if tx.has("feed"):
         tx.rewrite(
-            "feed_elements", job_ids, lambda old: lacking(old, job_ids, ["job_id"]).union(current)
+            "feed_index", outdated, lambda old: lacking(old, outdated, _REFERENCE).union(moved)
         )
-        header = replace(feed_header(tx), last_build_date=header.last_build_date)
     else:
-        tx.replace("feed_elements", current)
-    _assemble(tx, header)
+        tx.replace("feed_index", moved)
+    _attach(tx, header, [*kept, *segments])
 
 
 def _own_header(settings: Settings) -> FeedHeader:
@@ -71,19 +94,31 @@ def _own_header(settings: Settings) -> FeedHeader:
 def _elements(jobs: DataFrame, settings: Settings, as_submitted: bool = False) -> DataFrame:
     dated_by = "submitted_at" if as_submitted else "creation"
     entries = listings.feed_entries(jobs, settings, dated_by, with_extras=as_submitted)
-    element = feed_files.job_element(entries)
-    return entries.select(F.col("referencenumber").alias("job_id"), element.alias("element"))
+    return entries.select(feed_files.job_element(entries).alias("element"))
+
+
+def _with_reference(jobs: DataFrame) -> DataFrame:
+    return jobs.withColumn("reference", escaped("job_id"))
+
+
+def _segments(tables: Snapshot) -> list[str]:
+    return tables.paths("feed")[1:]
+
 
+def _write_segments(tx: Transaction, elements: DataFrame) -> list[str]:
+    return feed_files.write_segments(elements, tx.new_folder("feed"))
 
-def _assemble(tx: Transaction, header: FeedHeader) -> None:
-    """Frame the stored elements as the feed's documents. This copies lines and shuffles nothing."""
-    elements, folder = tx.read("feed_elements").select("element"), tx.new_folder("feed")
-    feed_files.write_feed(elements, header, folder)
-    tx.attach("feed", [folder])
 
+def _index(tx: Transaction, segments: Sequence[str]) -> DataFrame:
+    return feed_files.read_elements(tx.spark, segments).drop("element")
 
-def _check_documents(tx: Transaction, folder: str, expected_entries: int) -> None:
-    documents = feed_files.read_documents(tx.spark, [folder]).select(
+
+def _attach(tx: Transaction, header: FeedHeader, segments: Sequence[str]) -> None:
+    tx.attach("feed", [feed_files.write_header(tx.spark, header, tx.new_folder("feed")), *segments])
+
+
+def _check_documents(tx: Transaction, expected_entries: int) -> None:
+    documents = feed_files.read_documents(tx.spark, tx.paths("feed")).select(
         F.col("path").alias("feed_id"), F.lit(HTTP_OK).alias("status_code"), "body"
     )
     # A document may be without jobs, as long as all of them together have the right number.
@@ -96,24 +131,28 @@ def _check_documents(tx: Transaction, folder: str, expected_entries: int) -> Non
     if broken is not None:
         raise InvalidFeed(f"{broken} is malformed or lacks required elements")
     if entries != expected_entries:
-        raise InvalidFeed(f"{folder} holds {entries} jobs instead of {expected_entries}")
+        raise InvalidFeed(f"The feed holds {entries} jobs instead of {expected_entries}")
 
 
 def append_to_feed(tx: Transaction, settings: Settings, jobs: DataFrame) -> int:
     """Add the jobs that the feed doesn't list yet, and return their number.
 
     Entries are dated by the column `submitted_at`, or else the run's time. Earlier entries and the
-    publisher stay as they are. A new feed is published under the company of its first job.
+    publisher stay as they are, and no earlier segment is read. A new feed is published under the
+    company of its first job.
     """
     if "submitted_at" not in jobs.columns:
         jobs = jobs.withColumn("submitted_at", F.lit(settings.as_of))
-    new = tx.not_in("feed_elements", jobs, ["job_id"])
+    new = _with_reference(jobs)
+    if tx.has("feed"):
+        new = unseen(new, narrow(tx.read("feed_index"), new, "reference"), _REFERENCE)
     count, first_company, newest = new.agg(
         F.count("*"), F.min_by("company", "job_id"), F.max(F.unix_seconds("submitted_at"))
     ).first()
     if count == 0:
         return 0
-    tx.append("feed_elements", _elements(new, settings, as_submitted=True))
+    segments = _write_segments(tx, _elements(new, settings, as_submitted=True))
+    tx.append("feed_index", _index(tx, segments))
 
     built_at = max(settings.as_of, datetime.fromtimestamp(newest, timezone.utc))
     build_date = format_datetime(built_at, usegmt=True)
@@ -121,7 +160,7 @@ def append_to_feed(tx: Transaction, settings: Settings, jobs: DataFrame) -> int:
         header = replace(feed_header(tx), last_build_date=build_date)
     else:
         header = FeedHeader(first_company or "", settings.publisher_url, build_date)
-    _assemble(tx, header)
+    _attach(tx, header, [*_segments(tx), *segments])
     return count
 
 
@@ -130,20 +169,41 @@ def deliver_as_one_document(tx: Transaction) -> str:
     if not tx.has("feed"):
         raise LookupError("There is no feed yet: post jobs or rebuild it first")
     folder = tx.new_folder("feed_document")
-    path = feed_files.join_documents(tx.spark, *tx.paths("feed"), folder)
+    path = f"{folder}/jobs.xml"
+    feed_files.write_document(tx.spark, tx.paths("feed"), path)
     tx.attach("feed_document", [folder])
     return path
 
 
 def feed_entries(tables: Snapshot) -> DataFrame:
     """The feed's jobs, read back from its XML."""
-    return feed_files.read_entries(tables.spark, tables.paths("feed"))
+    return feed_files.read_entries(tables.spark, _segments(tables))
 
 
 def feed_header(tables: Snapshot) -> FeedHeader:
     """The feed's header, read back from its XML."""
-    first_document = feed_files.first_document(tables.spark, *tables.paths("feed"))
-    return feed_files.read_header(tables.spark, first_document)
+    return feed_files.read_header(tables.spark, tables.paths("feed")[0])
+
+
+def audit_served_feed(warehouse: Warehouse) -> DataFrame:
+    """Audit the file that the site's folder holds at the feed's address, without changing it."""
+    if not warehouse.site:
+        raise ValueError("Give the warehouse the site folder whose feed is to be audited")
+    served = [(FEED_ADDRESS, f"{warehouse.site}/{FEED_ADDRESS}")]
+    documents = small_table(warehouse.spark, served, "document string, path string")
+    # A warehouse that knows the site would replace a damaged file when it publishes the verdict.
+    without_site = Warehouse(warehouse.spark, warehouse.root, warehouse.source)
+    return without_site.run(audit_feed_files, documents)
+
+
+def audit_feed_files(tx: Transaction, documents: DataFrame) -> DataFrame:
+    """Audit the file at each `document`'s `path`; store and return `served_feed_verdicts`.
+
+    `served_feed_checks` gets a row per document and check.
+    """
+    results = materialize(file_audit.audit_files(documents))
+    tx.replace("served_feed_checks", results.select("document", F.inline("checks")))
+    return tx.replace("served_feed_verdicts", results.drop("checks")).result()
 
 
 def validate_fetched_feeds(tx: Transaction) -> DataFrame:

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.text import differs, is_filled
 from hireloom.operators import intake, notifications, resumes, webhook
-from hireloom.operators.joins import matching, skew_join
+from hireloom.operators.joins import key_filter, lacking, matching, narrow, skew_join
+from hireloom.plans import application_keys
 from hireloom.settings import Settings
 from hireloom.sources import increments
 from hireloom.sources.schemas import TABLES
 from hireloom.sources.scratch import materialize
 from hireloom.sources.tables import small_table
+from hireloom.sources.topics import APPLICATIONS
 from hireloom.sources.warehouse import Transaction
 
 OUTCOME_SCHEMA = "event_id bigint, outcome string, job_id string, matched_by string"
 # The columns of `applicant_resumes`; `fetch_id` is null while the applicant waits for a download.
+RESUME_LINK_SCHEMA = "event_id bigint, resume_url string, candidate_name string, fetch_id bigint"
 _RESUME_LINK = ("event_id", "resume_url", "candidate_name", "fetch_id")
 
 
@@ -30,51 +33,106 @@ class Intake:
     applicants: DataFrame
 
 
-def take_in_applications(tx: Transaction, settings: Settings) -> Intake:
+def take_in_applications(tx: Transaction, settings: Settings, with_resumes: bool = True) -> Intake:
     """Process the webhook events and the resume downloads that have arrived since the last run."""
     webhook.require_secret(settings)
-    attach_late_resumes(tx)
+    if with_resumes:
+        attach_late_resumes(tx)
     events = increments.arrivals(tx, "application_events", "intake")
-    if events is None:
-        schemas = OUTCOME_SCHEMA, f"event_id bigint, {TABLES['applicants']}"
-        return Intake(*(small_table(tx.spark, [], schema) for schema in schemas))
-    return take_in_events(tx, settings, events)
+    return _nothing(tx) if events is None else take_in_events(tx, settings, events, with_resumes)
 
 
-def take_in_events(tx: Transaction, settings: Settings, events: DataFrame) -> Intake:
+def take_in_events(
+    tx: Transaction, settings: Settings, events: DataFrame, with_resumes: bool = True
+) -> Intake:
     """Verify, decode, match and de-duplicate webhook events, and store what follows from them.
 
     Adds to `applicants`, `intake_outcomes`, `event_quarantine` and `notification_outbox`. Resumes
-    that are downloaded already go to `resume_files`, and `applicant_resumes` notes which URL each
-    applicant named. Events that already have an outcome are skipped.
+    that are logged already go to `resume_files`, and `applicant_resumes` notes which URL each
+    applicant named. Events that already have an outcome, or were erased on request, are skipped.
     """
+    application_keys.catch_up(tx)
     screened = materialize(intake.screen(events, settings))
-    if tx.has("intake_outcomes"):
-        screened = materialize(tx.not_in("intake_outcomes", screened, ["event_id"]))
+    for settled in filter(tx.has, ("intake_outcomes", "blanked_events")):
+        screened = materialize(tx.not_in(settled, screened, ["event_id"]))
+    no_resumes = small_table(tx.spark, [], TABLES["resumes"])
+    fetched = tx.read_or_empty("resumes") if with_resumes else no_resumes
+    decided = _decide(tx, events, screened, fetched)
+    tx.append("intake_outcomes", _outcomes(decided))
+    tx.append("event_quarantine", intake.rejected_events(decided))
+    return Intake(_outcomes(decided), _store_accepted(tx, settings, decided, fetched))
+
+
+def replay_rejected_events(tx: Transaction, settings: Settings) -> Intake:
+    """Retry the quarantined webhook events, but for duplicates, against the tables as they are now.
+
+    The retry also accepts the `former_secrets` and the nested shape of a body. A recovered event
+    is stored like any other and leaves the quarantine; the rest stay, with their latest reason.
+    """
+    webhook.require_secret(settings)
+    if not tx.has("event_quarantine"):
+        return _nothing(tx)
+    application_keys.catch_up(tx)
+    quarantined = tx.read("event_quarantine")
+    events = quarantined.where(F.col("reason").isin(*intake.RETRYABLE)).drop("reason")
+    screened = materialize(intake.screen(events, settings, lenient=True))
     fetched = tx.read_or_empty("resumes")
-    verdicts = intake.classify(
-        screened, tx.read("postings"), tx.read("jobs"), tx.read("applicants")
-    )
-    downloads = resumes.first_downloads(fetched, screened)
+    decided = _decide(tx, events, screened, fetched, lenient=True)
+
+    def requarantine(stored: DataFrame) -> DataFrame:
+        return lacking(stored, decided, ["event_id"]).unionByName(intake.rejected_events(decided))
+
+    tx.upsert("intake_outcomes", _outcomes(decided), ["event_id"])
+    tx.rewrite("event_quarantine", decided.select("event_id"), requarantine)
+    return Intake(_outcomes(decided), _store_accepted(tx, settings, decided, fetched))
+
+
+def _nothing(tx: Transaction) -> Intake:
+    schemas = OUTCOME_SCHEMA, f"event_id bigint, {TABLES['applicants']}"
+    return Intake(*(small_table(tx.spark, [], schema) for schema in schemas))
+
+
+def _decide(
+    tx: Transaction,
+    events: DataFrame,
+    screened: DataFrame,
+    fetched: DataFrame,
+    lenient: bool = False,
+) -> DataFrame:
+    """The screened events with their outcome, payload and resume. Rejects keep their body."""
+    postings, jobs = tx.read("postings"), tx.read("jobs")
+    verdicts = intake.classify(screened, postings, jobs, application_keys.stored(tx))
+    downloads = resumes.first_downloads(narrow(fetched, screened, "resume_url"), screened)
     verdicts = skew_join(verdicts, downloads, ["resume_url"], "left")
 
-    is_accepted = F.col("outcome") == intake.ACCEPTED
     # Removing copies has sorted the bodies by their id, so a merge join moves them no further.
     whole = webhook.once_per_event(webhook.webhook_events(events)).hint("merge")
-    whole = webhook.with_payload(whole.join(verdicts, "event_id"))
-    decided = materialize(whole.withColumn("body", F.when(~is_accepted, F.col("body"))))
-    outcomes = decided.select("event_id", "outcome", "job_id", "matched_by")
-    tx.append("intake_outcomes", outcomes)
-    tx.append("event_quarantine", intake.rejected_events(decided))
+    whole = webhook.with_payload(whole.join(verdicts, "event_id"), nested=lenient)
+    is_rejected = F.col("outcome") != intake.ACCEPTED
+    return materialize(whole.withColumn("body", F.when(is_rejected, F.col("body"))))
+
+
+def _outcomes(decided: DataFrame) -> DataFrame:
+    return decided.select("event_id", "outcome", "job_id", "matched_by")
 
-    accepted = decided.where(is_accepted).select("*", "payload.candidate_name")
+
+def _store_accepted(
+    tx: Transaction, settings: Settings, decided: DataFrame, fetched: DataFrame
+) -> DataFrame:
+    accepted = decided.where(F.col("outcome") == intake.ACCEPTED)
+    accepted = accepted.select("*", "payload.candidate_name")
     accepted = resumes.with_file_names(accepted, F.col("candidate_name"))
     applicants = intake.webhook_applicants(accepted, settings)
-    tx.append("applicants", applicants.drop("event_id"))
     tx.append("applicant_resumes", accepted.where(is_filled("resume_url")).select(*_RESUME_LINK))
     _store_resumes(tx, accepted, fetched)
     _notify_about(tx, settings, applicants)
-    return Intake(outcomes, applicants)
+    _add_applicants(tx, applicants)
+    return applicants
+
+
+def _add_applicants(tx: Transaction, applicants: DataFrame) -> None:
+    tx.append("applicants", applicants.drop("event_id"))
+    APPLICATIONS.announce(tx, added=applicants)
 
 
 def attach_late_resumes(tx: Transaction) -> None:
@@ -85,16 +143,21 @@ def attach_late_resumes(tx: Transaction) -> None:
     arrived = increments.arrivals(tx, "resumes", "applicant_resumes")
     if arrived is None or not tx.has("applicant_resumes"):
         return
-    links = matching(tx.read("applicant_resumes"), resumes.downloads(arrived), ["resume_url"])
-    fetched = tx.read("resumes")
-    downloads = resumes.first_downloads(fetched, arrived)
+    has_arrived, fetched = key_filter(arrived, "resume_url"), tx.read("resumes")
+    links = tx.read("applicant_resumes").where(has_arrived)
+    links = matching(links, resumes.downloads(arrived), ["resume_url"])
+    downloads = resumes.first_downloads(fetched.where(has_arrived), arrived)
     compared = skew_join(links.withColumnRenamed("fetch_id", "held"), downloads, ["resume_url"])
     better = compared.where(differs("held", "fetch_id"))
     named = materialize(resumes.with_file_names(better, F.col("candidate_name")))
-    if named.isEmpty():
-        return
-    tx.upsert("applicant_resumes", named.select(*_RESUME_LINK), ["event_id"])
-    tx.upsert("resume_files", materialize(resumes.resume_files(named, fetched)), ["event_id"])
+    if not named.isEmpty():
+        link_resumes(tx, named)
+        tx.upsert("resume_files", materialize(resumes.resume_files(named, fetched)), ["event_id"])
+
+
+def link_resumes(tx: Transaction, named: DataFrame) -> None:
+    """Note each event's download in `applicant_resumes`, and give its applicant the path."""
+    tx.upsert("applicant_resumes", named.select(*_RESUME_LINK), ["resume_url", "event_id"])
     paths = named.select(intake.applicant_id_of_event(), F.col("resume_attachment").alias("path"))
 
     def attach(applicants: DataFrame) -> DataFrame:
@@ -117,7 +180,7 @@ def import_applications(tx: Transaction, settings: Settings) -> DataFrame:
     events = tx.not_in("import_outcomes", events, ["event_id"])
     imports = materialize(intake.classify_imports(events, tx.read("jobs"), settings))
     applicants = intake.imported_applicants(imports, settings)
-    tx.append("applicants", applicants.drop("event_id"))
+    _add_applicants(tx, applicants)
     tx.append("import_outcomes", imports.select("event_id", "outcome", "job_id"))
     tx.append("event_quarantine", intake.rejected_events(imports))
     _list_sources(tx, settings, applicants)

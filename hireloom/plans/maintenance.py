@@ -1,13 +1,38 @@
-"""Housekeeping for tables that grow in many small steps."""
+"""Housekeeping that keeps tables quick to search and to change."""
 
 from __future__ import annotations
 
+from hireloom.plans import application_keys
+from hireloom.sources import increments
+from hireloom.sources.layouts import layout_of
 from hireloom.sources.warehouse import Transaction
 
+# The input tables in which streams look up and change rows by their job.
+CLUSTERED_INPUTS = ("jobs", "postings")
+
 
 def compact_table(tx: Transaction, table: str) -> None:
-    """Rewrite a table that streams have added many small files to as evenly sized ones."""
+    """Rewrite a table as evenly sized files, which don't overlap in its key if it has one."""
     stored = tx.version().tables.get(table)
-    if stored is not None and stored.base is not None:
+    if table == application_keys.TABLE:
+        application_keys.catch_up(tx, afresh=True)
+    elif stored is not None and stored.base is not None:
         raise ValueError(f"{table} is divided by day, and every day is written whole")
-    tx.replace(table, tx.read(table).hint("rebalance"))
+    else:
+        tx.replace(table, layout_of(table).cluster(tx.read(table)))
+
+
+def cluster_deliveries(tx: Transaction) -> None:
+    """Copy newly delivered jobs and postings into files that each hold a range of job ids.
+
+    A delivery may come in any order, and every lookup would have to read all of it.
+    """
+    for name in CLUSTERED_INPUTS:
+        layout, in_use = layout_of(name), set(tx.paths(name))
+        new = in_use.intersection(
+            increments.unmarked(tx, f"clustered/{name}", tx.source_files(name))
+        )
+        if new and new == in_use:
+            tx.replace(name, layout.cluster(tx.read(name)))
+        elif new:
+            tx.rewrite(name, tx.read(name, only=sorted(new)).select(layout.key), layout.cluster)

@@ -7,11 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.numbers import total
 from hireloom.operators import notifications, posting_health
+from hireloom.operators.joins import lacking
 from hireloom.plans.feed import rebuild_feed
 from hireloom.settings import Settings
-from hireloom.sources import increments
 from hireloom.sources.scratch import materialize
 from hireloom.sources.warehouse import Transaction, Warehouse
 
@@ -59,19 +58,10 @@ def alert_about_failures(tx: Transaction, settings: Settings) -> DataFrame:
     return failures
 
 
-def update_failure_alerts(tx: Transaction) -> None:
-    """Bring `failure_alerts`, a row for each day on which postings failed, in line with the ledger.
-
-    Only the ledger's changed files are read. A failure that has been lifted leaves its day's count.
-    """
-    changes = increments.changes(tx, "postings", "failure_alerts")
-    if changes is None:
-        return
-    counts = posting_health.failures_per_day(changes.added)
-    if changes.removed is not None:
-        lost = posting_health.failures_per_day(changes.removed)
-        counts = counts.union(lost.withColumn("failed_count", -F.col("failed_count")))
-    if not changes.afresh:
-        counts = counts.union(tx.read("failure_alerts"))
-    days = counts.groupBy("window_start").agg(total("failed_count")).where("failed_count > 0")
-    tx.replace("failure_alerts", days.withColumn("message", notifications.failure_message()))
+def store_failure_alerts(tx: Transaction, days: DataFrame) -> None:
+    """Put the new totals of some days in `failure_alerts`. One without failures loses its row."""
+    if not days.isEmpty():
+        others = lacking(tx.read_or_empty("failure_alerts", ALERT_SCHEMA), days, ["window_start"])
+        alerts = days.withColumn("message", notifications.failure_message())
+        current = others.union(alerts.where(F.col("failed_count") > 0))
+        tx.replace("failure_alerts", current.hint("rebalance"))

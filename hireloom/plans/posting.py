@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.functions.terms import is_waiting
+from hireloom.functions.terms import has_ended, is_waiting
 from hireloom.functions.text import is_filled, or_else
 from hireloom.operators import board_api, ledger
-from hireloom.operators.joins import lacking, matching
-from hireloom.plans.feed import append_to_feed
+from hireloom.operators.joins import key_filter, lacking, matching, narrow, unseen
+from hireloom.plans.feed import append_to_feed, rebuild_feed
 from hireloom.settings import API, XML_FEED, Settings
 from hireloom.sources import increments
 from hireloom.sources.scratch import materialize
+from hireloom.sources.topics import FAILURES
 from hireloom.sources.warehouse import Snapshot, Transaction
 
 
@@ -41,7 +42,8 @@ def submit_jobs(
     """
     answers = None
     if settings.method == API:
-        answers = board_api.classify_responses(tx.read_or_empty("api_responses"))
+        logged = narrow(tx.read_or_empty("api_responses"), jobs, "job_id")
+        answers = board_api.classify_responses(logged)
     sent, postings = record_postings(tx, settings, jobs, answers)
     send_to_board(tx, settings, sent)
     return sent, postings
@@ -51,13 +53,14 @@ def record_postings(
     tx: Transaction, settings: Settings, jobs: DataFrame, answers: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The bookkeeping of `submit_jobs`: add the ledger rows, and copy their board ids to `jobs`."""
-    unposted = ledger.unposted_jobs(jobs.where(F.lit(settings.auto_posting)), tx.read("postings"))
-    unposted = materialize(unposted)
+    jobs = jobs.where(F.lit(settings.auto_posting))
+    unposted = materialize(ledger.unposted_jobs(jobs, narrow(tx.read("postings"), jobs, "job_id")))
     postings = ledger.new_postings(unposted, tx.read_or_empty("lookups"), settings)
     if answers is not None:
         postings = ledger.settle(postings, answers, at=settings.as_of).drop("attempts")
     stored = tx.append("postings", postings).result()
     _copy_board_ids(tx, stored)
+    FAILURES.announce(tx, added=stored)
     return unposted, stored
 
 
@@ -82,10 +85,14 @@ def queue_requests(tx: Transaction, settings: Settings, jobs: DataFrame | None =
     """Put a create-job request in `api_outbox` for each job (by default: flagged) without one."""
     if jobs is None:
         jobs = tx.read("jobs").where("post_to_board")
-    new = tx.not_in("api_outbox", jobs, ["job_id"])
+    new = _new_to(tx, "api_outbox", jobs, "job_id")
     tx.append("api_outbox", board_api.build_requests(new, settings))
 
 
+def _new_to(tx: Transaction, table: str, rows: DataFrame, key: str) -> DataFrame:
+    return unseen(rows, narrow(tx.read(table), rows, key), [key]) if tx.has(table) else rows
+
+
 def settle_postings(tx: Transaction, responses: DataFrame, also: DataFrame | None = None) -> None:
     """Apply the board's responses to waiting API postings, and their board ids to the jobs.
 
@@ -93,30 +100,40 @@ def settle_postings(tx: Transaction, responses: DataFrame, also: DataFrame | Non
     their order doesn't matter, and a late success still lifts a posting that this job failed. Only
     the postings of answered jobs are looked at, with new ones and those of the `job_id`s in `also`.
     """
-    new = tx.not_in("api_answers", responses, ["response_id"])
+    new = _new_to(tx, "api_answers", responses, "response_id")
     job_ids = tx.append("api_answers", board_api.classify_responses(new)).result().select("job_id")
-    if (unseen := increments.arrivals(tx, "postings", "settling")) is not None:
-        job_ids = job_ids.union(unseen.where(_awaits_answer()).select("job_id"))
+    if (arrived := increments.arrivals(tx, "postings", "settling")) is not None:
+        job_ids = job_ids.union(arrived.where(_awaits_answer()).select("job_id"))
     if also is not None:
         job_ids = job_ids.union(also.select("job_id"))
     job_ids = materialize(job_ids.distinct())
     if job_ids.isEmpty():
         return
 
-    postings = materialize(matching(tx.read("postings"), job_ids, ["job_id"]))
-    due = watched_postings(tx, postings).drop("attempts")
-    answers = matching(tx.read("api_answers"), job_ids, ["job_id"])
+    is_asked = key_filter(job_ids, "job_id")
+    postings = materialize(matching(tx.read("postings").where(is_asked), job_ids, ["job_id"]))
+    due = watched_postings(tx, postings).where(~has_ended()).drop("attempts")
+    answers = matching(tx.read("api_answers").where(is_asked), job_ids, ["job_id"])
     settled = materialize(ledger.settle(due, answers).where(F.col("attempts") > 0))
-    tx.upsert("postings", settled.drop("attempts"), ["posting_id"])
+    change_postings(tx, postings, settled.drop("attempts"))
     tx.upsert("posting_attempts", settled.select("posting_id", "attempts"), ["posting_id"])
     others = lacking(matching(postings, due, ["job_id"]), settled, ["posting_id"])
     _copy_board_ids(tx, others.unionByName(settled.drop("attempts")))
 
 
+def change_postings(tx: Transaction, stored: DataFrame, changed: DataFrame) -> None:
+    """Upsert ledger rows, whose earlier versions are among `stored`, and tell the alerts."""
+    tx.upsert("postings", changed, ledger.KEY)
+    FAILURES.announce(tx, added=changed, removed=matching(stored, changed, ledger.KEY))
+
+
 def watched_postings(tables: Snapshot, postings: DataFrame | None = None) -> DataFrame:
     """Of these postings or all, the API ones that wait or were settled, with their `attempts`."""
-    postings = tables.read("postings") if postings is None else postings
     attempts = tables.read_or_empty("posting_attempts", "posting_id string, attempts bigint")
+    if postings is None:
+        postings = tables.read("postings")
+    elif tables.has("posting_attempts"):
+        attempts = narrow(attempts, postings, "posting_id")
     joined = postings.join(matching(attempts, postings, ["posting_id"]), "posting_id", "left")
     watched = joined.where(_awaits_answer() | F.col("attempts").isNotNull())
     return watched.withColumn("attempts", or_else("attempts", 0))
@@ -126,6 +143,21 @@ def _awaits_answer() -> Column:
     return is_waiting() & (F.col("integration_method") == API)
 
 
+def expire_closed_postings(tx: Transaction, settings: Settings) -> DataFrame:
+    """Take down the ads of closed and deleted jobs; return the postings that ended, and why.
+
+    They become `Expired`, are noted in `expired_postings`, and leave the feed, which is rebuilt.
+    Ads that were posted through the API get a request in `takedown_outbox`.
+    """
+    ended = materialize(ledger.ended_postings(tx.read("postings"), tx.read("jobs"), settings.as_of))
+    tx.upsert("postings", ended.drop("reason"), ledger.KEY)
+    expired_at = F.col("last_sync_date").alias("expired_at")
+    tx.append("expired_postings", ended.select("posting_id", "job_id", "reason", expired_at))
+    tx.append("takedown_outbox", ledger.takedowns(ended, tx.read("postings")))
+    rebuild_feed(tx, settings)
+    return ended
+
+
 def sync_statuses(
     tx: Transaction, settings: Settings, selection: DataFrame | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that enforce retention, answer data access requests and export data without identities."""
+"""Jobs that enforce retention, answer requests for access or erasure, and pseudonymize data."""
 
 from __future__ import annotations
 
@@ -12,13 +12,16 @@ from hireloom.functions.text import is_filled
 from hireloom.operators import applicant_care, notifications, privacy
 from hireloom.operators.intake import applicant_id_of_event
 from hireloom.operators.joins import lacking, matching, skew_join
+from hireloom.plans import application_keys
 from hireloom.settings import Settings
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import materialize, scratch_scope
+from hireloom.sources.tables import small_table
 from hireloom.sources.warehouse import Transaction
 
 # The tables that repeat, under its `event_id`, what an event says about its candidate.
 EVENT_COPIES = (
     "resume_files",
+    "site_resumes",
     "applicant_resumes",
     "decoded_applications",
     "undecodable_events",
@@ -28,6 +31,8 @@ EVENT_COPIES = (
 )
 # The tables that name people by their address, as `candidate`.
 CANDIDATE_COPIES = ("candidate_data", *(f"candidate_export/{name}" for name in privacy.RECORDS))
+# The tables that say at which path the resume of an event is kept.
+_RESUME_STORES = ("resume_files", "site_resumes")
 _ID = ["applicant_id"]
 
 
@@ -42,8 +47,79 @@ def expire_personal_data(tx: Transaction, settings: Settings) -> DataFrame:
         applicants.withColumn("is_due", applicant_care.holds_personal_data()), cutoff
     )
     due = materialize(marked.where(F.col("expired") & F.col("is_due")).select(_ID))
-    expired = matching(applicants, due, _ID)
-    paths = expired.select(*_ID, "resume_attachment")
+    events = None
+    if any(map(tx.has, EVENT_COPIES)):
+        tx.append("erased_events", _expired_events(tx, cutoff, due))
+        events = tx.read("erased_events")
+    for name in CANDIDATE_COPIES:
+        tx.delete(name, matching(applicants, due, _ID).select(email_key().alias("candidate")))
+    _erase_everywhere(tx, settings, due, events)
+    if tx.has("applicants_by_day"):
+        # This copy may hold rows that `applicants` has lost since, so it is judged by itself too.
+        stored = tx.read("applicants_by_day").select("*", email_key())
+        old = stored.where((F.col("creation") < cutoff) & applicant_care.holds_personal_data())
+        active = applicant_care.active_candidates(applicants, cutoff)
+        _erase_by_day(tx, lacking(old, active, ["email_key"]))
+    return applicant_care.mark_expired(tx.read("applicants"), cutoff)
+
+
+def erase_candidate_data(tx: Transaction, settings: Settings, emails: DataFrame) -> DataFrame:
+    """Erase the candidates with these `email`s; return `table_name` and `record_id` of each record.
+
+    Their applicants lose the personal columns and their events the body and signature. Their
+    downloads are deleted, even if others named the same URL, and so is whatever other tables copied
+    from any of these. The paths of their resumes go to `resumes_to_erase`, and the number of
+    records per table to `erasure_receipts`. Delivered files stay as they are, and so do the
+    `superseded_paths` of earlier versions until storage clean-up removes them.
+    """
+    # Finding the records takes working tables that name everybody, which must not stay behind.
+    with scratch_scope(tx.spark):
+        theirs = _records_of(tx, emails).select("table_name", "record_id").distinct()
+        erased = tx.append("erased_records", theirs).result()
+    due, events, fetches = (
+        privacy.records_in(erased, name, tx.read(name)).select(key)
+        for name, (key, _) in privacy.RECORDS.items()
+    )
+    tx.rewrite("application_events", events, lambda log: privacy.blank_events(log, events))
+    tx.delete("resumes", fetches)
+    # Streams read the delivered files themselves, and must not take these events in later.
+    tx.append("blanked_events", events)
+    _erase_everywhere(tx, settings, due, events, fetches)
+
+    asking = emails.select(email_key())
+    for name in CANDIDATE_COPIES:
+        tx.delete(name, asking.toDF("candidate"))
+    tx.delete("candidate_export/application_events", events)
+    for name in ("candidate_export/resumes", "resume_downloads", "resume_attachments"):
+        tx.delete(name, fetches)
+    if tx.has("applicants_by_day"):
+        stored = tx.read("applicants_by_day").select("*", email_key())
+        _erase_by_day(tx, matching(stored, asking, ["email_key"]))
+    _write_receipt(tx, settings, erased)
+    return erased
+
+
+def _write_receipt(tx: Transaction, settings: Settings, erased: DataFrame) -> None:
+    """A rerun finds nothing left to erase, and adds no second receipt."""
+    counts = dict(erased.groupBy("table_name").count().collect())
+    lines = [(settings.as_of, name, counts.get(name, 0)) for name in privacy.RECORDS]
+    receipt = small_table(tx.spark, lines, "erased_at timestamp, table_name string, records bigint")
+    if not counts:
+        receipt = tx.not_in("erasure_receipts", receipt, ["erased_at"])
+    tx.append("erasure_receipts", receipt)
+
+
+def _erase_everywhere(
+    tx: Transaction,
+    settings: Settings,
+    due: DataFrame,
+    events: DataFrame | None,
+    fetches: DataFrame | None = None,
+) -> None:
+    """Blank the `due` applicants, and clear what tables repeat of them, the events and fetches."""
+    applicants = matching(tx.read("applicants"), due, _ID)
+    tx.rewrite("applicants", due, lambda rows: applicant_care.erase(rows, due))
+    paths = applicants.select(*_ID, "resume_attachment")
     if tx.has("applicant_archive"):
         owners = due.toDF("kept_applicant_id")
         archived = matching(tx.read("applicant_archive"), owners, owners.columns)
@@ -51,16 +127,23 @@ def expire_personal_data(tx: Transaction, settings: Settings) -> DataFrame:
         tx.delete("notification_outbox", archived.select(_ID))
         tx.delete("applicant_archive", owners)
 
-    if any(map(tx.has, EVENT_COPIES)):
-        tx.append("erased_events", _expired_events(tx, cutoff, due))
-        if tx.has("resume_files"):
-            stored = matching(tx.read("resume_files"), tx.read("erased_events"), ["event_id"])
+    for name in filter(tx.has, _RESUME_STORES):
+        for keys in (keys for keys in (events, fetches) if keys is not None):
+            stored = matching(tx.read(name), keys, keys.columns)
             paths = paths.union(stored.select(applicant_id_of_event(), "resume_attachment"))
-        _erase_event_copies(tx, tx.read("erased_events"))
+        if fetches is not None:
+            tx.delete(name, fetches)
     tx.append("resumes_to_erase", paths.toDF(*_ID, "path").where(is_filled("path")).distinct())
-    tx.rewrite("applicants", due, lambda rows: applicant_care.erase(rows, due))
-    _erase_copies(tx, settings, expired, due)
-    return applicant_care.mark_expired(tx.read("applicants"), cutoff)
+    if events is not None:
+        _erase_event_copies(tx, events)
+
+    if tx.has("notification_outbox"):
+        # The rows stay, without a person in them, or the messages would be written anew.
+        told = tx.read("notification_outbox").select(*_ID, "recipients")
+        blank = notifications.message_texts(applicant_care.erase(applicants, due), settings)
+        tx.upsert("notification_outbox", materialize(told.join(blank, _ID)), _ID)
+    if tx.has(application_keys.TABLE):
+        application_keys.catch_up(tx, afresh=True)
 
 
 def _expired_events(tx: Transaction, cutoff: datetime, due: DataFrame) -> DataFrame:
@@ -85,32 +168,28 @@ def _erase_event_copies(tx: Transaction, events: DataFrame) -> None:
         tx.delete(name, events)
 
 
-def _erase_copies(tx: Transaction, settings: Settings, expired: DataFrame, due: DataFrame) -> None:
-    """Clear what other tables repeat about the `expired` applicants, whose ids are `due`."""
-    for name in CANDIDATE_COPIES:
-        tx.delete(name, expired.select(email_key().alias("candidate")))
-    if tx.has("applicants_by_day"):
-        # This copy may hold rows that `applicants` has lost since, so it is judged by itself too.
-        stored, cutoff = tx.read("applicants_by_day"), settings.days_ago(settings.retention_days)
-        old = stored.where((F.col("creation") < cutoff) & applicant_care.holds_personal_data())
-        active = applicant_care.active_candidates(tx.read("applicants"), cutoff)
-        gone = lacking(old.select(*_ID, "creation_date", email_key()), active, ["email_key"])
-        gone = materialize(gone.drop("email_key"))
-        days = [row.creation_date for row in gone.select("creation_date").distinct().collect()]
-        erased = applicant_care.erase(stored.where(F.col("creation_date").isin(days)), gone)
-        tx.replace_partitions("applicants_by_day", erased, "creation_date")
-    if tx.has("notification_outbox"):
-        # The rows stay, without a person in them, or the messages would be written anew.
-        told = tx.read("notification_outbox").select(*_ID, "recipients")
-        blank = notifications.message_texts(applicant_care.erase(expired, due), settings)
-        tx.upsert("notification_outbox", materialize(told.join(blank, _ID)), _ID)
+def _erase_by_day(tx: Transaction, gone: DataFrame) -> None:
+    """Blank some rows of `applicants_by_day`, rewriting only their days."""
+    gone = materialize(gone.select(*_ID, "creation_date"))
+    days = [row.creation_date for row in gone.select("creation_date").distinct().collect()]
+    stored = tx.read("applicants_by_day").where(F.col("creation_date").isin(days))
+    tx.replace_partitions("applicants_by_day", applicant_care.erase(stored, gone), "creation_date")
 
 
 def locate_candidate_data(tx: Transaction) -> DataFrame:
-    """Store and return `candidate_data`: each candidate's applications, events and downloads."""
-    events = tx.not_in("erased_events", tx.read("application_events"), ["event_id"])
-    located = privacy.locate_records(tx.read("applicants"), events, tx.read("resumes"))
-    return tx.replace("candidate_data", located).result()
+    """Store and return `candidate_data`: each candidate's applications, events and downloads.
+
+    It lists whatever the tables still hold, such as the logged events of an expired candidate.
+    """
+    return tx.replace("candidate_data", _located(tx)).result()
+
+
+def _located(tx: Transaction) -> DataFrame:
+    return privacy.locate_records(*map(tx.read, privacy.RECORDS))
+
+
+def _records_of(tx: Transaction, emails: DataFrame) -> DataFrame:
+    return matching(_located(tx), emails.select(email_key().alias("candidate")), ["candidate"])
 
 
 def export_candidate_data(tx: Transaction, emails: DataFrame) -> DataFrame:
@@ -119,13 +198,10 @@ def export_candidate_data(tx: Transaction, emails: DataFrame) -> DataFrame:
     They replace the tables `candidate_export/<table>`, each with a column `candidate`. Returns the
     list of what was exported.
     """
-    asking = emails.select(email_key().alias("candidate"))
-    located = privacy.locate_records(*map(tx.read, privacy.RECORDS))
-    theirs = materialize(matching(located, asking, ["candidate"]))
+    theirs = materialize(_records_of(tx, emails))
     for name, (key, _) in privacy.RECORDS.items():
         table = tx.read(name)
-        record_id = F.col("record_id").try_cast(table.schema[key].dataType).alias(key)
-        owners = theirs.where(F.col("table_name") == name).select("candidate", record_id)
+        owners = privacy.records_in(theirs, name, table).select("candidate", key)
         records = skew_join(table, owners, [key]).dropDuplicates(["candidate", key])
         tx.replace(f"candidate_export/{name}", records.select("candidate", *table.columns))
     return theirs

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.text import or_else
 from hireloom.operators import job_changes
+from hireloom.operators.joins import key_filter
 from hireloom.settings import Settings
 from hireloom.sources import increments
 from hireloom.sources.csv_files import read_csv
@@ -36,7 +37,9 @@ def merge_new_saves(tx: Transaction) -> DataFrame:
 def merge_saves(tx: Transaction, changes: DataFrame) -> DataFrame:
     """Apply saves to `jobs`; return the `job_id` and `action` of those inserted or updated."""
     jobs, applied = tx.read("jobs"), tx.read_or_empty("applied_saves", _APPLIED_SCHEMA)
-    merged = materialize(job_changes.merge_saves(jobs, changes, applied))
+    is_saved = key_filter(job_changes.job_saves(changes), "job_id")
+    merged = job_changes.merge_saves(jobs.where(is_saved), changes, applied.where(is_saved))
+    merged = materialize(merged)
     tx.upsert("jobs", merged.select(jobs.columns), ["job_id"])
     tx.upsert("applied_saves", merged.select(applied.columns), ["job_id"])
     return merged.select("job_id", "action")

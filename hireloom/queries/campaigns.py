@@ -12,6 +12,7 @@ from hireloom.plans import campaigns as campaign_plans
 from hireloom.plans import feed
 from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import Settings
+from hireloom.sources import feed_files
 
 
 def validate_campaigns(spark: SparkSession, data: Data) -> DataFrame:
@@ -43,6 +44,25 @@ def start_campaigns(spark: SparkSession, data: Data, settings: Settings = EXAMPL
     )
 
 
+def launch_campaigns(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
+    """Start all planned tests and add both arms to a rebuilt feed; gives each arm as stored."""
+    warehouse = trial_warehouse(spark, data)
+    warehouse.run(feed.rebuild_feed, settings)
+    arms = warehouse.run(campaign_plans.launch_campaigns, settings)
+    tables = warehouse.snapshot()
+    tests = tables.read("campaigns").select("campaign_id", F.col("status").alias("campaign_status"))
+    postings = tables.read("postings").select(
+        "job_id", F.col("status").alias("posting_status"), "posted_date"
+    )
+    shown = [F.col(name).alias(f"feed_{name}") for name in ("title", "description", "city")]
+    entries = feed.feed_entries(tables).select(F.col("referencenumber").alias("job_id"), *shown)
+    listed = feed_files.read_elements(spark, tables.paths("feed")).agg(F.count("*")).scalar()
+    own = ("campaign_id", "variant", "job_id", "board_job_id")
+    stored = matching(tables.read("jobs"), arms, ["job_id"]).select(*own).join(tests, "campaign_id")
+    joined = stored.join(postings, "job_id", "left").join(entries, "job_id", "left")
+    return joined.select(*own, *joined.drop(*own).columns, listed.alias("feed_entries"))
+
+
 def evaluate_campaigns(spark: SparkSession, data: Data) -> DataFrame:
     """Count both arms of every completed test, test the difference and name the winner."""
     results = trial_warehouse(spark, data).run(campaign_plans.evaluate_campaigns)

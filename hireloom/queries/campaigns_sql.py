@@ -1,5 +1,8 @@
 """The queries on A/B tests, restated in DuckDB's SQL."""
 
+from hireloom.queries.common_sql import AS_OF
+from hireloom.queries.feeds_sql import REBUILD_FEED, entries_of
+
 _CHECKED = """
     WITH based AS (
         SELECT campaigns.*, jobs AS base,
@@ -43,6 +46,19 @@ START_CAMPAIGNS = f"""
     WHERE c.status = 'Planning' AND base.job_id IS NOT NULL AND error IS NULL
 """
 
+LAUNCH_CAMPAIGNS = f"""
+    WITH arms AS (
+        SELECT started.*, city, state, country, employment_type, creation
+        FROM ({START_CAMPAIGNS}) started JOIN campaigns USING (campaign_id)
+        JOIN jobs ON jobs.job_id = base_job_id
+    )
+    SELECT campaign_id, variant, job_id, job_id AS board_job_id, 'Active' AS campaign_status,
+        'Posted' AS posting_status, {AS_OF} AS posted_date, entry.title AS feed_title,
+        entry.description AS feed_description, entry.city AS feed_city,
+        count(*) OVER () + (SELECT count(*) FROM ({REBUILD_FEED})) AS feed_entries
+    FROM arms JOIN ({entries_of("arms")}) entry ON referencenumber = job_id
+"""
+
 
 def _applications(arm: str, until: str) -> str:
     """An arm's applications from the campaign's start up to a day."""

@@ -21,6 +21,7 @@ EXAMPLE = Settings(
     auto_posting=True,
     contact_email="hr@staff.example",
     webhook_secret="fixture-secret",
+    former_secrets=("retired-fixture-secret",),
     export_key="fixture-export-key",
 )
 EXAMPLE_COMPANY = "Quorvane Freight"

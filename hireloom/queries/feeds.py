@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hireloom.operators import feed_audit, ledger
 from hireloom.plans import feed
 from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
-from hireloom.settings import REPORT_DAYS, Settings
+from hireloom.settings import FEED_ADDRESS, REPORT_DAYS, Settings
+from hireloom.sources import feed_files
 from hireloom.sources.feed_files import FeedHeader
 from hireloom.sources.scratch import materialize
 
@@ -29,9 +30,10 @@ REBUILT_FIELDS = (
 
 def rebuild_feed(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Rebuild the XML feed from all jobs with a live posting, and read its entries back."""
-    warehouse = trial_warehouse(spark, data)
+    warehouse = trial_warehouse(spark, data, with_site=True)
     warehouse.run(feed.rebuild_feed, settings)
-    return feed.feed_entries(warehouse.snapshot()).select(*REBUILT_FIELDS)
+    served = f"{warehouse.site}/{FEED_ADDRESS}"
+    return feed_files.read_entries(spark, [served]).select(*REBUILT_FIELDS)
 
 
 def append_feed(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
@@ -40,16 +42,16 @@ def append_feed(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -
     The first run, 30 days ago, creates the feed from the jobs that existed then. Today's is offered
     all jobs, and adds the rest.
     """
-    warehouse = trial_warehouse(spark, data)
+    warehouse = trial_warehouse(spark, data, with_site=True)
     jobs, postings = read_tables(spark, data, "jobs", "postings")
     waiting = materialize(ledger.unposted_jobs(jobs.where("post_to_board"), postings))
     earlier = replace(settings, as_of=settings.days_ago(REPORT_DAYS))
     warehouse.run(feed.append_to_feed, earlier, waiting.where(F.col("creation") < earlier.as_of))
     warehouse.run(feed.append_to_feed, settings, waiting)
 
-    tables = warehouse.snapshot()
-    header = feed.feed_header(tables) if tables.has("feed") else FeedHeader("", "", "")
-    return feed.feed_entries(tables).select(
+    served = [f"{warehouse.site}/{FEED_ADDRESS}"] if warehouse.snapshot().has("feed") else []
+    header = feed_files.read_header(spark, *served) if served else FeedHeader("", "", "")
+    return feed_files.read_entries(spark, served).select(
         "referencenumber",
         "title",
         "date",

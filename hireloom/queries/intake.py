@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hireloom.operators import resumes, webhook
+from hireloom.operators.intake import applicant_id_of_event
 from hireloom.plans import intake
 from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import Settings
@@ -34,6 +35,19 @@ def build_applicants(spark: SparkSession, data: Data, settings: Settings = EXAMP
     )
 
 
+def replay_rejected_events(
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
+) -> DataFrame:
+    """Take in the log, then retry its rejects; gives each retry's outcome and any applicant."""
+    warehouse = trial_warehouse(spark, data)
+    warehouse.run(intake.take_in_applications, settings)
+    retried = warehouse.run(intake.replay_rejected_events, settings).outcomes
+    shown = ("applicant_name", "email", "application_date", "creation")
+    stored = warehouse.read("applicants").select("applicant_id", *shown)
+    joined = retried.select("*", applicant_id_of_event()).join(stored, "applicant_id", "left")
+    return joined.select("event_id", "outcome", "job_id", *shown)
+
+
 def import_by_reference(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Import unsigned applications that name their job by its id, with each event's outcome."""
     return trial_warehouse(spark, data).run(intake.import_applications, settings)

@@ -1,6 +1,7 @@
 """The queries on incoming applications, restated in DuckDB's SQL."""
 
-from hireloom.queries.common_sql import EVENTS, day_of, utc
+from hireloom.queries.common import EXAMPLE
+from hireloom.queries.common_sql import EVENTS, day_of, hmac, utc
 
 WEBHOOK_EVENTS = f"SELECT * FROM ({EVENTS}) WHERE endpoint = 'webhook'"
 
@@ -8,7 +9,10 @@ _SENT_DATE = """
     TRY_CAST(regexp_extract(doc ->> '$.application_date', '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE)
 """
 
-_DECIDED = f"""
+
+def _decided(events: str, applicants: str) -> str:
+    """These events with their `outcome`, given those applicants."""
+    return f"""
     WITH ledger AS (
         SELECT board_job_id, job_id FROM postings WHERE board_job_id <> ''
         QUALIFY row_number() OVER (
@@ -20,7 +24,7 @@ _DECIDED = f"""
             CASE WHEN NOT signed THEN NULL
                 WHEN ledger.job_id IS NOT NULL THEN 'board_job_id'
                 WHEN jobs.job_id IS NOT NULL THEN 'external_id' END AS matched_by
-        FROM ({WEBHOOK_EVENTS})
+        FROM ({events})
         LEFT JOIN ledger ON ledger.board_job_id = (doc ->> '$.job_id')
         LEFT JOIN jobs ON jobs.job_id = (doc ->> '$.external_id')
     )
@@ -30,12 +34,15 @@ _DECIDED = f"""
         WHEN job_id IS NULL THEN 'unknown_job'
         WHEN row_number() OVER (PARTITION BY job_id, address ORDER BY received_at, event_id) > 1
             OR EXISTS (
-                SELECT 1 FROM applicants a WHERE a.job_id = resolved.job_id
+                SELECT 1 FROM {applicants} a WHERE a.job_id = resolved.job_id
                 AND lower(trim(a.email, ' ')) IS NOT DISTINCT FROM resolved.address)
             THEN 'duplicate'
         ELSE 'accepted' END AS outcome
     FROM resolved
-"""
+    """
+
+
+_DECIDED = _decided(WEBHOOK_EVENTS, "applicants")
 
 INTAKE_APPLICATIONS = f"SELECT event_id, outcome, job_id, matched_by FROM ({_DECIDED})"
 
@@ -54,6 +61,38 @@ BUILD_APPLICANTS = f"""
     FROM ({_DECIDED}) WHERE outcome = 'accepted'
 """
 
+_FORMER_SIGNATURE = hmac("coalesce(body, ''::BLOB)", *EXAMPLE.former_secrets)
+
+REPLAY_REJECTED_EVENTS = f"""
+    WITH first_pass AS MATERIALIZED ({_DECIDED}), stored AS (
+        SELECT job_id, email FROM applicants
+        UNION ALL
+        SELECT job_id, address FROM first_pass WHERE outcome = 'accepted'
+    ), retried AS (
+        SELECT event_id, received_at,
+            signed OR signature IS NOT DISTINCT FROM 'sha256=' || {_FORMER_SIGNATURE} AS signed,
+            CASE WHEN doc IS NOT NULL THEN json_object(
+                'external_id', doc ->> '$.external_id',
+                'job_id', coalesce(doc ->> '$.job_id', doc ->> '$.job.id'),
+                'candidate_name', coalesce(doc ->> '$.candidate_name', doc ->> '$.candidate.name'),
+                'candidate_email',
+                    coalesce(doc ->> '$.candidate_email', doc ->> '$.candidate.email'),
+                'application_date',
+                    coalesce(doc ->> '$.application_date', doc ->> '$.application.date')
+            ) END AS doc
+        FROM ({WEBHOOK_EVENTS}) WHERE event_id IN (
+            SELECT event_id FROM first_pass WHERE outcome NOT IN ('accepted', 'duplicate'))
+    ), second_pass AS MATERIALIZED ({_decided("FROM retried", "stored")}), recovered AS (
+        SELECT event_id, coalesce(doc ->> '$.candidate_name', 'Unknown') AS applicant_name,
+            doc ->> '$.candidate_email' AS email,
+            coalesce({_SENT_DATE}, {day_of("received_at")}) AS application_date,
+            received_at AS creation
+        FROM second_pass WHERE outcome = 'accepted'
+    )
+    SELECT event_id, outcome, job_id, recovered.* EXCLUDE (event_id)
+    FROM second_pass LEFT JOIN recovered USING (event_id)
+"""
+
 IMPORT_BY_REFERENCE = f"""
     WITH imports AS (SELECT * FROM ({EVENTS}) WHERE endpoint = 'import'),
     imported AS (

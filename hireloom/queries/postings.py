@@ -5,11 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hireloom.functions.markup import escaped
 from hireloom.operators import board_api, ledger, listings, posting_health
+from hireloom.operators.joins import skew_join
 from hireloom.plans import daily_run, monitor, posting
 from hireloom.queries.common import EXAMPLE, Data, read_table, read_tables, trial_warehouse
 from hireloom.settings import API, XML_FEED, Settings
+from hireloom.sources import feed_files
 
 
 def normalize_jobs(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
@@ -64,6 +68,35 @@ def parse_api_responses(spark: SparkSession, data: Data) -> DataFrame:
     return board_api.classify_responses(responses).drop("received_at")
 
 
+def expire_closed_postings(
+    spark: SparkSession, data: Data, settings: Settings = EXAMPLE
+) -> DataFrame:
+    """Take down the ads of closed and deleted jobs; gives every posting with what became of it."""
+    warehouse = trial_warehouse(spark, data)
+    ended = warehouse.run(posting.expire_closed_postings, settings)
+    tables, yes = warehouse.snapshot(), F.lit(True)
+    queued = tables.read("takedown_outbox").select("posting_id", yes.alias("takedown_queued"))
+    entries = feed_files.read_elements(spark, tables.paths("feed"))
+    listed = entries.select("reference", yes.alias("in_feed")).distinct()
+    postings = tables.read("postings").withColumn("reference", escaped("job_id"))
+    return (
+        skew_join(postings, listed, ["reference"], "left")
+        .join(ended.select("posting_id", "reason"), "posting_id", "left")
+        .join(queued.distinct(), "posting_id", "left")
+        .fillna(False, ["takedown_queued", "in_feed"])
+        .select(
+            "posting_id",
+            "job_id",
+            "status",
+            "reason",
+            "xml_feed_included",
+            "last_sync_date",
+            "takedown_queued",
+            "in_feed",
+        )
+    )
+
+
 def stamp_sync(spark: SparkSession, data: Data, settings: Settings = EXAMPLE) -> DataFrame:
     """Stamp the postings that the board knows as synced, and report the others."""
     synced = trial_warehouse(spark, data).run(posting.sync_statuses, settings)

@@ -160,3 +160,21 @@ DAILY_MONITOR = f"""
             AS feed_jobs
     FROM postings WHERE {FAILED} AND creation >= TIMESTAMPTZ '2024-01-30 00:00:00+00'
 """
+
+EXPIRE_CLOSED_POSTINGS = f"""
+    WITH judged AS (
+        SELECT postings.*, postings.{LIVE} AS was_live, CASE
+            WHEN NOT was_live THEN NULL WHEN jobs.job_id IS NULL THEN 'job_deleted'
+            WHEN jobs.status = 'Closed' THEN 'job_closed' END AS reason,
+            reason IS NOT NULL AS ends
+        FROM postings LEFT JOIN jobs ON jobs.job_id = postings.job_id
+    ), live AS (SELECT * FROM judged WHERE was_live AND NOT ends)
+    SELECT posting_id, job_id, if(ends, 'Expired', status) AS status, reason,
+        if(was_live, NOT ends, xml_feed_included) AS xml_feed_included,
+        if(ends, {AS_OF}, last_sync_date) AS last_sync_date,
+        coalesce(ends AND integration_method = 'API' AND board_job_id <> '', false)
+            AND NOT EXISTS (FROM live WHERE live.board_job_id = judged.board_job_id)
+            AS takedown_queued,
+        EXISTS (FROM live WHERE live.job_id = judged.job_id) AS in_feed
+    FROM judged
+"""

@@ -62,6 +62,7 @@ class Settings:
         company_url: The employer's home page, if it isn't `site_url`.
         contact_email: Gets every notification and alert.
         webhook_secret: The key with which the board signs applications.
+        former_secrets: Retired keys, which only a replay of rejected events still accepts.
         check_signatures: Must be switched off explicitly to work without a secret.
         retention_days: How long after their last application a candidate's data is kept.
         export_key: The key from which exports for analysts derive their pseudonyms.
@@ -81,11 +82,15 @@ class Settings:
     retention_days: int = 60
     export_key: str | None = field(default=None, repr=False)
     smallest_group: int = 5
+    former_secrets: tuple[str, ...] = field(default=(), repr=False)
 
     def __post_init__(self) -> None:
         zoned = self.as_of if self.as_of.tzinfo else self.as_of.replace(tzinfo=timezone.utc)
         object.__setattr__(self, "as_of", zoned.astimezone(timezone.utc))
         object.__setattr__(self, "site_url", self.site_url.rstrip("/"))
+        if isinstance(self.former_secrets, str) or not all(self.former_secrets):
+            raise ValueError("former_secrets must be a list of keys, none of them empty")
+        object.__setattr__(self, "former_secrets", tuple(self.former_secrets))
         if self.retention_days < 1:
             raise ValueError("retention_days must be at least 1")
 

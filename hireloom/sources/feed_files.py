@@ -1,19 +1,19 @@
 """The XML job feed on disk.
 
-A feed is a set of documents that executors write side by side. Each is well-formed by itself: a
-`source` root with the header on the first line, then one `job` element per line.
+A feed is a list of paths: its header, and then its segments. The header is a small document without
+jobs. A segment has one `job` element per line and nothing else, so it stays valid whatever happens
+to the header or to other segments, and is never changed. The single document that the board fetches
+is just their bytes in a row.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from threading import Lock
 from xml.etree import ElementTree
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +27,8 @@ HEADER_FIELDS = ("publisher", "publisherurl", "lastBuildDate")
 REQUIRED_FIELDS = ("title", "date", "referencenumber", "url", "company", "city", "description")
 ENTRY_FIELDS = (*REQUIRED_FIELDS, "jobtype", "salary", "category", "experience")
 
-# A task starts a new document once the current one holds this many characters.
-DOCUMENT_SIZE = 16 << 20
+# Changing an entry copies the others of its segment, so this bounds the cost of an edit.
+SEGMENT_ENTRIES = 2_000
 
 _ENTRY_SCHEMA = ", ".join(f"{name} string" for name in ENTRY_FIELDS)
 _CLOSING = f"</{ROOT}>"
@@ -55,93 +55,82 @@ def job_element(entries: DataFrame) -> Column:
     return F.concat_ws("", F.lit("<job>"), *children, F.lit("</job>"))
 
 
-def write_feed(elements: DataFrame, header: FeedHeader, folder: str) -> None:
-    """Write a column of job elements to a new folder as documents of bounded size.
+def write_segments(elements: DataFrame, folder: str) -> list[str]:
+    """Write a column of job elements to a new folder, and return the paths of the segments."""
+    elements.write.option("maxRecordsPerFile", SEGMENT_ENTRIES).text(folder, compression="none")
+    return files.glob(elements.sparkSession, f"{folder}/part-*", empty=False)
 
-    Spark's own XML writer can't put a header before the rows, so the tasks frame the lines.
-    """
-    opening, closing, limit = header.opening(), _CLOSING, DOCUMENT_SIZE
 
-    def document(lines: list[str]) -> pa.RecordBatch:
-        return pa.record_batch({"document": ["\n".join([opening, *lines, closing])]})
+def write_header(spark: SparkSession, header: FeedHeader, folder: str) -> str:
+    """Write a header to a new folder, and return its path."""
+    path = f"{folder}/header.xml"
+    files.create(spark, path, f"{header.opening()}\n{_CLOSING}\n")
+    return path
 
-    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines, length = [], 0
-        for batch in batches:
-            for line in batch.column(0).drop_null().to_pylist():
-                if length >= limit:
-                    yield document(lines)
-                    lines, length = [], 0
-                lines.append(line)
-                length += len(line)
-        # Spark always makes a file for the first task, so that one writes at least a header.
-        if lines or TaskContext.get().partitionId() == 0:
-            yield document(lines)
 
-    at_least_one_task = small_table(elements.sparkSession, [(None,)], "line string")
-    documents = elements.union(at_least_one_task).mapInArrow(frame, "document string")
-    documents.write.option("maxRecordsPerFile", 1).text(folder)
+def read_elements(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each job `element` of some segments, with its `segment` and its `reference` as written."""
+    if not paths:
+        return small_table(spark, [], "reference string, segment string, element string")
+    lines = spark.read.text(list(map(files.literal, paths)))
+    reference = F.regexp_extract("value", "<referencenumber>([^<]*)", 1)
+    return lines.where(F.col("value").startswith("<job>")).select(
+        reference.alias("reference"),
+        F.col("_metadata.file_path").alias("segment"),
+        F.col("value").alias("element"),
+    )
 
 
 def read_entries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The job elements of a written feed: text unchanged, and null where a child is missing."""
-    if not paths:
-        return small_table(spark, [], _ENTRY_SCHEMA)
-    reader = spark.read.options(rowTag="job", ignoreSurroundingSpaces=False, mode="FAILFAST")
-    return reader.load(list(paths), "xml", _ENTRY_SCHEMA)
+    """The jobs of a feed or its single document: text unchanged, and null for a missing child.
 
+    Going by lines lets many tasks share a large document.
+    """
+    options = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
+    entry = F.from_xml("element", _ENTRY_SCHEMA, options)
+    return read_elements(spark, paths).select(F.inline(F.array(entry)))
 
-def read_documents(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """One row per document of a written feed: `path` and `body`."""
-    documents = spark.read.text(list(folders), wholetext=True)
-    return documents.selectExpr("_metadata.file_path AS path", "value AS body")
+
+def read_documents(spark: SparkSession, feed: Sequence[str]) -> DataFrame:
+    """The header, and each segment under it, as a document of its own: `path` and `body`."""
+    header, content = feed[0], F.col("value")
+    framed = F.concat(F.lit(files.first_line(spark, header)), content, F.lit(_CLOSING))
+    body = F.when(content.startswith("<?xml"), content).otherwise(framed)
+    parts = spark.read.text(list(map(files.literal, feed)), wholetext=True)
+    return parts.select(F.col("_metadata.file_path").alias("path"), body.alias("body"))
 
 
 def read_header(spark: SparkSession, document: str) -> FeedHeader:
-    """The header of a written document."""
+    """What a written header or single document says about the feed."""
     root = ElementTree.fromstring(files.first_line(spark, document) + _CLOSING)
     return FeedHeader(*(root.findtext(name) for name in HEADER_FIELDS))
 
 
-def join_documents(spark: SparkSession, feed: str, folder: str) -> str:
-    """Write a feed's folder as the single file `jobs.xml` in a new folder, and return its path.
+def write_document(spark: SparkSession, feed: Sequence[str], path: str) -> None:
+    """Write a feed as one new file.
 
-    One file has one writer, so this step doesn't get faster with more executors. That task only
-    copies lines as they stream by, between the header and the closing tag.
+    One file has one writer, so this step doesn't get faster with more executors. But it only copies
+    bytes: nothing is parsed, and no Spark job runs.
     """
-    opening, closing = read_header(spark, first_document(spark, feed)).opening(), _CLOSING
-    opening += _origin(feed)
-
-    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"line": [opening]})
-        yield from (pa.record_batch({"line": batch.column(0)}) for batch in batches)
-        yield pa.record_batch({"line": [closing]})
-
-    elements = spark.read.text(feed).where(F.col("value").startswith("<job>"))
-    elements.coalesce(1).mapInArrow(frame, "line string").write.text(folder)
-    path = f"{folder}/jobs.xml"
-    files.rename(spark, first_document(spark, folder), path)
-    return path
+    header, *segments = feed
+    opening = f"{files.first_line(spark, header)}{_origin(header)}\n"
+    files.concatenate(spark, path, opening, segments, f"{_CLOSING}\n")
 
 
-def serve(spark: SparkSession, feed: str, address: str) -> None:
-    """Make the file at an address the single document of a feed's folder, unless it is already.
+def serve(spark: SparkSession, feed: Sequence[str], address: str) -> None:
+    """Make the file at an address the feed's single document, unless it is already.
 
     The new document takes the old one's place only when it is complete.
     """
     with _serving:
         served = files.exists(spark, address) and files.first_line(spark, address)
-        if served and served.endswith(_origin(feed)):
+        if served and served.endswith(_origin(feed[0])):
             return
         with files.TemporaryFolder(spark, address.rsplit("/", 1)[0]) as staging:
-            files.rename_over(spark, join_documents(spark, feed, f"{staging}/feed"), address)
-
-
-def first_document(spark: SparkSession, folder: str) -> str:
-    """The path of a written folder's first document."""
-    return files.glob(spark, f"{folder}/part-00000-*")[0]
+            write_document(spark, feed, f"{staging}/feed.xml")
+            files.rename_over(spark, f"{staging}/feed.xml", address)
 
 
-def _origin(feed: str) -> str:
-    """A comment that tells from which of the feed's folders a single document was made."""
-    return f"<!-- {hashlib.sha256(feed.encode()).hexdigest()[:16]} -->"
+def _origin(header: str) -> str:
+    """A comment that tells which version of the feed a document is; each has its own header."""
+    return f"<!-- {hashlib.sha256(header.encode()).hexdigest()[:16]} -->"

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from contextlib import closing
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -36,9 +40,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+def glob(spark: SparkSession, pattern: str, empty: bool = True) -> list[str]:
+    """The paths that match a pattern, sorted; with or without those of `empty` files."""
+    found = (status for status in _matches(spark, pattern) if empty or status.getLen())
+    return sorted(status.getPath().toString() for status in found)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -103,6 +108,34 @@ def rename_over(spark: SparkSession, source: str, target: str) -> None:
         context.getFileContext(system.getUri(), system.getConf()).rename(old, new, options)
 
 
+def move_into(spark: SparkSession, paths: Sequence[str], folder: str) -> None:
+    """Move files into a folder, but for those that are already gone. Processes may race at it."""
+    for path in paths:
+        system, old = _locate(spark, path)
+        _, new = _locate(spark, f"{folder}/{old.getName()}")
+        try:
+            if system.exists(old) and system.mkdirs(new.getParent()):
+                rename(spark, path, new.toString())
+        except (OSError, Py4JJavaError):
+            if not system.exists(new):
+                raise
+
+
+def concatenate(
+    spark: SparkSession, target: str, opening: str, sources: Sequence[str], ending: str
+) -> None:
+    """Make a new file of the bytes of others between two texts. They never leave the JVM."""
+    system, location = _locate(spark, target)
+    copy = _java_class(spark, "org.apache.hadoop.io.IOUtils").copyBytes
+    with closing(system.create(location, False)) as stream:
+        stream.write(opening.encode())
+        for source in sources:
+            source_system, source_location = _locate(spark, source)
+            with closing(source_system.open(source_location)) as content:
+                copy(content, stream, _COPY_BUFFER_BYTES)
+        stream.write(ending.encode())
+
+
 def create(spark: SparkSession, path: str, content: str) -> None:
     """Create a small file that readers see whole or not at all. It must not exist yet."""
     folder, name = path.rsplit("/", 1)

@@ -7,70 +7,38 @@ the job made of them, so a file counts exactly once, however old the rows in it
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hireloom.sources import files
-from hireloom.sources.tables import SchemaError, check_files
+from hireloom.sources.footers import check_files
+from hireloom.sources.tables import SchemaError
 from hireloom.sources.warehouse import Transaction
 
 
-@dataclass(frozen=True)
-class Changes:
-    """The rows of the files that a table has gained, and of any that it has lost.
-
-    A rewritten file's unchanged rows are in both. If `afresh`, `added` is the whole table, and
-    whatever the reader made of it before is void.
-    """
-
-    added: DataFrame
-    removed: DataFrame | None
-    afresh: bool
-
-
 def arrivals(tx: Transaction, name: str, reader: str) -> DataFrame | None:
     """The rows in the table's files that the reader hasn't had yet; None if there are none."""
-    before, now = _advance(tx, name, reader)
-    return _rows_added(tx, name, before, now) if now - before else None
+    paths = files.read_by(tx.read(name)) if tx.has(name) else []
+    new = unmarked(tx, f"read/{name}/{reader}", paths)
+    return tx.read(name, only=None if new == paths else new) if new else None
 
 
-def changes(tx: Transaction, name: str, reader: str) -> Changes | None:
-    """How a table differs from when the reader last looked; None if it doesn't."""
-    before, now = _advance(tx, name, reader)
-    if now == before:
-        return None
-    lost = sorted(before - now)
-    # Once clean-up has removed a lost file, its rows can't be taken back.
-    if not before or not all(files.exists(tx.spark, path) for path in lost):
-        return Changes(tx.read(name), None, afresh=True)
-    removed = tx.read(name, only=lost) if lost else None
-    return Changes(_rows_added(tx, name, before, now), removed, afresh=False)
+def unmarked(tx: Transaction, mark: str, paths: list[str]) -> list[str]:
+    """Those of the paths that a mark doesn't list. Afterwards it lists them all."""
+    before = tx.file_list(tx.marks.get(mark))
+    if set(paths) != before:
+        tx.marks[mark] = tx.store_file_list(paths)
+    return [path for path in paths if path not in before]
 
 
 def check_deliveries(tx: Transaction, names: Sequence[str]) -> None:
     """Check the schema of these input tables' unchecked files, writing nothing unless all pass."""
+    if missing := [name for name in names if not tx.has(name)]:
+        raise SchemaError(f"The input table {missing[0]} is missing")
     unchecked = {
         name: set(tx.source_files(name)) - tx.file_list(tx.marks.get(f"checked/{name}"))
         for name in names
     }
-    for name, paths in unchecked.items():
-        if not tx.has(name):
-            raise SchemaError(f"The input table {name} is missing")
-        check_files(tx.spark, sorted(paths), name)
+    check_files(tx.spark, unchecked)
     for name in filter(unchecked.get, names):
         tx.marks[f"checked/{name}"] = tx.store_file_list(tx.source_files(name))
-
-
-def _advance(tx: Transaction, name: str, reader: str) -> tuple[set[str], set[str]]:
-    """Mark the table's files as read; return those marked before and those marked now."""
-    mark = f"read/{name}/{reader}"
-    before = tx.file_list(tx.marks.get(mark))
-    now = files.read_by(tx.read(name)) if tx.has(name) else []
-    if set(now) != before:
-        tx.marks[mark] = tx.store_file_list(now)
-    return before, set(now)
-
-
-def _rows_added(tx: Transaction, name: str, before: set[str], now: set[str]) -> DataFrame:
-    return tx.read(name, only=sorted(now - before) if now & before else None)

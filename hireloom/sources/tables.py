@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,7 +20,6 @@ from hireloom.sources.schemas import TABLES
 ROW_GROUP_BYTES = 128 << 20
 # One task gets through this much input sooner than a shuffle would hand it out.
 TRIVIAL_BYTES = 512 << 10
-PARALLEL_CHECKS = 16
 # By default a stream ignores a file that is a week older than the newest one it has seen.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
@@ -54,11 +50,18 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow an input table's files as they arrive, oldest first."""
-    reader = prepare_session(spark).readStream.schema(TABLES[name]).options(**KEEP_OLD_FILES)
+    # A plain path must be a folder; as a pattern it may name a single file too.
+    return stream_files(spark, table_path(folder, f"{{{name}}}"), TABLES[name], files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, pattern: str, schema: StructType | str, files_per_batch: int | None
+) -> DataFrame:
+    """Follow the Parquet files that match a pattern."""
+    reader = prepare_session(spark).readStream.schema(schema).options(**KEEP_OLD_FILES)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder; as a pattern it may name a single file too.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.parquet(pattern)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -104,29 +107,3 @@ def _condition(column: Column, wanted: Any) -> Column:
     if isinstance(wanted, (list, tuple, set, frozenset)):
         return column.isin(list(wanted))
     return column == wanted
-
-
-def check_files(spark: SparkSession, paths: Sequence[str], name: str) -> None:
-    """Raise `SchemaError` unless each of these files has the table's declared columns.
-
-    Spark would read a missing column as null. Only footers are read; further columns are allowed.
-    """
-    declared = {
-        each.name: each.dataType.simpleString() for each in StructType.fromDDL(TABLES[name])
-    }
-
-    def check(path: str) -> None:
-        try:
-            found = dict(spark.read.parquet(files.literal(path)).dtypes)
-        except (PySparkException, Py4JJavaError) as error:
-            raise SchemaError(f"{path} is missing or unreadable") from error
-        problems = [
-            f"{column} is {found.get(column, 'missing')}, not {kind}"
-            for column, kind in declared.items()
-            if found.get(column) != kind
-        ]
-        if problems:
-            raise SchemaError(f"{path} does not fit table {name}: {'; '.join(problems)}")
-
-    with ThreadPoolExecutor(PARALLEL_CHECKS) as pool:
-        list(pool.map(check, paths))

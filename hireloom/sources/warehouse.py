@@ -23,14 +23,17 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators.joins import lacking, matching, unseen
+from hireloom.operators.joins import lacking, matching, narrow, unseen
 from hireloom.session import prepare_session
 from hireloom.settings import FEED_ADDRESS
 from hireloom.sources import feed_files, files
+from hireloom.sources.layouts import layout_of
 from hireloom.sources.schemas import TABLES
 from hireloom.sources.tables import SchemaError, read_table, small_table, table_path
 
 PARALLEL_WRITES = 6
+# Files that are published under this name then move on to a folder `sent`, for streams to read.
+OUTBOXES = "outboxes"
 
 Result = TypeVar("Result")
 log = logging.getLogger(__name__)
@@ -50,7 +53,7 @@ class Table:
     """Where a table's rows lie.
 
     `paths` are folders or single files. `taken_in` is a stored list of the source files that they
-    account for. If `base` is set, the paths are `column=value` partitions below it.
+    account for. If `base` is set, the files lie in `column=value` partitions below it.
     """
 
     columns: dict[str, str] = field(default_factory=dict)
@@ -213,6 +216,8 @@ class Transaction(Snapshot):
             stored, touched = self._scan(old, paths), set()
             if paths:
                 located = stored.select(*keys.columns, "_metadata.file_path")
+                if keys.columns[0] in layout_of(name).searchable:
+                    located = narrow(located, keys, keys.columns[0])
                 found = matching(located, keys, keys.columns).select("file_path").distinct()
                 touched = {files.from_uri(row.file_path) for row in found.collect()}
             rows = change(self._scan(old, sorted(touched)))
@@ -304,8 +309,9 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame, table: Table) -> DataFrame:
         """Make the table these rows and the paths that it has already."""
         folder = self.new_folder(name)
-        rows.write.parquet(folder)
-        self._tables[name] = replace(table, paths=[*table.paths, folder])
+        layout_of(name).write(rows, folder)
+        base = f"{self._root}/{name}" if layout_of(name).folders else None
+        self._tables[name] = replace(table, paths=[*table.paths, folder], base=base)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -330,6 +336,7 @@ class Warehouse:
         self.versions = f"{self.root}/_versions"
         self._origin = Version()
         self._newest_seen = 0
+        self._is_draft = False
 
     def snapshot(self) -> Snapshot:
         """The latest version, unaffected by whatever is published afterwards."""
@@ -399,6 +406,7 @@ class Warehouse:
     def _draft(self, name: str, base: Version) -> Warehouse:
         draft = Warehouse(self.spark, self.root, self.source)
         draft.versions, draft._origin = f"{self.root}/_drafts/{name}-from-{base.number:010d}", base
+        draft._is_draft = True
         return draft
 
     def _latest(self) -> Version:
@@ -434,5 +442,8 @@ class Warehouse:
                 log.info("%s: %s", self._version_file(number), ", ".join(sorted(changes.names())))
                 break
         # Also without changes, so that the next job finishes what a stopped one left undone.
-        if self.site and (feed := self._latest().tables.get("feed")):
-            feed_files.serve(self.spark, *feed.paths, f"{self.site}/{FEED_ADDRESS}")
+        for name, table in ({} if self._is_draft else self._latest().tables).items():
+            if name.startswith(f"{OUTBOXES}/"):
+                files.move_into(self.spark, table.paths, f"{self.root}/{name}/sent")
+            elif name == "feed" and self.site:
+                feed_files.serve(self.spark, table.paths, f"{self.site}/{FEED_ADDRESS}")

@@ -13,10 +13,21 @@ from hireloom.operators import resumes, webhook
 from hireloom.operators.joins import unseen
 from hireloom.plans.applicants import update_counts
 from hireloom.plans.intake import attach_late_resumes, take_in_events
+from hireloom.plans.maintenance import cluster_deliveries
 from hireloom.settings import Settings
 from hireloom.sources.scratch import materialize
+from hireloom.sources.topics import APPLICATIONS
 from hireloom.sources.warehouse import Transaction, Warehouse
-from hireloom.streaming.runner import CATCH_UP, Pace, arriving, follow, interleave, start, strand
+from hireloom.streaming.runner import (
+    CATCH_UP,
+    Chain,
+    Pace,
+    arriving,
+    changing,
+    interleave,
+    start,
+    strand,
+)
 
 ATTACHMENT_SCHEMA = """
     event_id bigint, fetch_id bigint, resume_url string, file_size bigint, wait_seconds bigint
@@ -25,12 +36,12 @@ ATTACHMENT_SCHEMA = """
 
 def take_in_applications(
     warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP, with_counts: bool = False
-) -> StreamingQuery:
+) -> StreamingQuery | Chain:
     """Run the intake on webhook events and resume downloads as they arrive.
 
     Each batch is checked against all stored applicants, so a candidate is stored once per job
     however much time lies between their applications. An applicant doesn't wait for their resume,
-    but gets it whenever it comes. `with_counts` keeps `application_counts` current as well.
+    but gets it whenever it comes. `with_counts` runs `count_applications` along with it.
     """
     webhook.require_secret(settings)
     both = interleave(
@@ -41,19 +52,24 @@ def take_in_applications(
     def take_in(tx: Transaction, batch: DataFrame) -> None:
         attach_late_resumes(tx)
         if not (events := strand(batch, "event")).isEmpty():
+            cluster_deliveries(tx)
             take_in_events(tx, settings, events)
-        if with_counts:
-            update_counts(tx, settings)
 
-    return start(warehouse, "intake", both, take_in, pace)
+    stream = start(warehouse, "intake", both, take_in, pace)
+    counting = partial(count_applications, warehouse, settings, pace)
+    return Chain(stream, counting, pace) if with_counts else stream
 
 
 def count_applications(
     warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep `application_counts` current as applicants are delivered or added by other jobs."""
-    catch_up = partial(update_counts, settings=settings)
-    return follow(warehouse, "application_counts", "applicants", catch_up, pace)
+
+    def count(tx: Transaction, batch: DataFrame) -> None:
+        update_counts(tx, settings, batch)
+
+    changes = changing(warehouse, APPLICATIONS, pace)
+    return start(warehouse, "application_counts", changes, count, pace)
 
 
 def attach_resumes(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:

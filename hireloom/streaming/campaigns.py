@@ -19,6 +19,7 @@ from hireloom.plans.campaigns import (
     start_campaigns,
 )
 from hireloom.plans.intake import take_in_events
+from hireloom.plans.maintenance import cluster_deliveries
 from hireloom.plans.posting import post_jobs
 from hireloom.settings import Settings
 from hireloom.sources.scratch import materialize
@@ -80,6 +81,7 @@ def run_lifecycle(
     )
 
     def advance(tx: Transaction, batch: DataFrame) -> None:
+        cluster_deliveries(tx)
         batch = materialize(batch)
         current = replace(settings, as_of=clock())
         saves = materialize(runner.strand(batch, "save").distinct())

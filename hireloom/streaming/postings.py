@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hireloom.operators import job_changes
+from hireloom.operators import job_changes, posting_health
 from hireloom.plans import feed, monitor, posting, vacancies
+from hireloom.plans.maintenance import cluster_deliveries
 from hireloom.settings import API, XML_FEED, Settings
 from hireloom.sources.scratch import materialize
+from hireloom.sources.topics import FAILURES
 from hireloom.sources.warehouse import Transaction, Warehouse
 from hireloom.streaming import runner
-from hireloom.streaming.runner import CATCH_UP, Pace, arriving
+from hireloom.streaming.runner import CATCH_UP, Chain, Pace, arriving
 
 TRIGGER_SCHEMA = "job_id string, change_id bigint"
 
@@ -24,13 +27,15 @@ def post_saved_jobs(
 ) -> StreamingQuery:
     """Post each flagged job once, as its first save asks for it.
 
-    The ledger itself is the memory of what has been posted. `posting_triggers` records which save
-    caused each posting.
+    The ledger itself is the memory of what has been posted, and a batch reads only the pages that
+    may hold its jobs. `posting_triggers` records which save caused each posting.
     """
     saves = job_changes.saves_asking_to_post(arriving(warehouse, "record_changes", pace))
 
     def post(tx: Transaction, batch: DataFrame) -> None:
-        posted, _ = posting.submit_jobs(tx, settings, job_changes.as_first_saved(batch))
+        cluster_deliveries(tx)
+        asking = materialize(job_changes.as_first_saved(batch))
+        posted, _ = posting.submit_jobs(tx, settings, asking)
         tx.append("posting_triggers", posted.select("job_id", "change_id"))
 
     return runner.start(warehouse, "job_postings", saves, post, pace)
@@ -38,23 +43,34 @@ def post_saved_jobs(
 
 def settle_postings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Move waiting API postings to `Posted` or `Error` as the board's responses arrive."""
+
+    def settle(tx: Transaction, batch: DataFrame) -> None:
+        cluster_deliveries(tx)
+        posting.settle_postings(tx, batch)
+
     responses = arriving(warehouse, "api_responses", pace)
-    return runner.start(warehouse, "settle_postings", responses, posting.settle_postings, pace)
+    return runner.start(warehouse, "settle_postings", responses, settle, pace)
 
 
 def alert_on_failures(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep `failure_alerts` current as postings are delivered, or written by other jobs."""
-    return runner.follow(
-        warehouse, "failure_alerts", "postings", monitor.update_failure_alerts, pace
+    """Keep `failure_alerts` current as postings are delivered, or written by other jobs.
+
+    Spark sums the failures by day in its state, and never reads the ledger. A job that lifts a
+    failure announces a -1, however late, and so takes it out of its day.
+    """
+    days = posting_health.failures_per_day(runner.changing(warehouse, FAILURES, pace))
+    return runner.start(
+        warehouse, "failure_alerts", days, monitor.store_failure_alerts, pace, aggregated=True
     )
 
 
 def publish_by_api(
     warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
-) -> StreamingQuery:
+) -> Chain:
     """Carry saves and responses through to jobs, requests, the ledger, board ids and alerts.
 
-    A response may arrive before the save that posts its job; it is kept until then.
+    A response may arrive before the save that posts its job; it is kept until then. The alerts
+    come from `alert_on_failures`, which runs along with it.
     """
     settings = replace(settings, method=API)
     both = runner.interleave(
@@ -63,15 +79,16 @@ def publish_by_api(
     )
 
     def advance(tx: Transaction, batch: DataFrame) -> None:
+        cluster_deliveries(tx)
         saves, inserted = materialize(runner.strand(batch, "save")), None
         if not saves.isEmpty():
             merged, sent = _merge_and_record(tx, settings, saves)
             posting.queue_requests(tx, settings, sent)
             inserted = merged.where(F.col("action") == job_changes.INSERTED)
         posting.settle_postings(tx, runner.strand(batch, "response"), also=inserted)
-        monitor.update_failure_alerts(tx)
 
-    return runner.start(warehouse, "api_publishing", both, advance, pace)
+    stream = runner.start(warehouse, "api_publishing", both, advance, pace)
+    return Chain(stream, partial(alert_on_failures, warehouse, pace), pace)
 
 
 def keep_feed_live(
@@ -88,6 +105,7 @@ def keep_feed_live(
     clock = pace.clock(settings.as_of)
 
     def advance(tx: Transaction, batch: DataFrame) -> None:
+        cluster_deliveries(tx)
         saves = materialize(batch)
         if not saves.isEmpty():
             merged, sent = _merge_and_record(tx, settings, saves)
@@ -104,5 +122,5 @@ def _merge_and_record(
     """Apply saves to the jobs and the ledger; return the jobs changed and those newly posted."""
     merged = vacancies.merge_saves(tx, saves)
     asking = job_changes.as_first_saved(job_changes.saves_asking_to_post(saves))
-    sent, _ = posting.record_postings(tx, settings, asking)
+    sent, _ = posting.record_postings(tx, settings, materialize(asking))
     return merged, sent

@@ -2,7 +2,7 @@
 
 None of these streams has a watermark, because none may drop a late row or forget an old one. What
 they remember therefore lives in warehouse tables, where it can grow with the data and where joins
-can split a hot key, instead of in the executors' state stores.
+can split a hot key. Only sums per day are kept in Spark's state store.
 """
 
 from __future__ import annotations
@@ -12,14 +12,16 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hireloom.sources.scratch import scratch_scope
-from hireloom.sources.tables import KEEP_OLD_FILES, stream_table
+from hireloom.sources import files
+from hireloom.sources.scratch import materialize, scratch_scope
+from hireloom.sources.tables import stream_files, stream_table
+from hireloom.sources.topics import Topic
 from hireloom.sources.warehouse import ConcurrentUpdate, Transaction, Warehouse
 
 # How often a batch is redone because another job changed its tables while it ran.
@@ -55,6 +57,15 @@ def arriving(warehouse: Warehouse, table: str, pace: Pace) -> DataFrame:
     return stream_table(warehouse.spark, warehouse.source, table, pace.files_per_batch)
 
 
+def changing(warehouse: Warehouse, topic: Topic, pace: Pace) -> DataFrame:
+    """A topic's facts with their `change`: +1 for those delivered, and whatever jobs announce."""
+    _redo_on_clash(lambda: warehouse.run(topic.subscribe), f"the subscription to {topic.name}")
+    delivered = topic.signed(arriving(warehouse, topic.table, pace), 1)
+    sent = f"{files.literal(warehouse.root)}/{topic.outbox}/sent/*.parquet"
+    announced = stream_files(warehouse.spark, sent, delivered.schema, pace.files_per_batch)
+    return delivered.union(announced)
+
+
 def interleave(**streams: DataFrame) -> DataFrame:
     """Merge streams of different shapes into one; `strand` takes a batch apart again."""
     wrapped = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
@@ -72,12 +83,15 @@ def start(
     rows: DataFrame,
     apply_batch: Callable[[Transaction, DataFrame], object],
     pace: Pace,
+    aggregated: bool = False,
 ) -> StreamingQuery:
     """Start a stream that applies each batch in a transaction of its own.
 
     The batch's number is published together with its changes. If Spark replays a batch after a
     stop, it is either published already and skipped, or has left no trace and runs again. The
     checkpoint lies in the warehouse, since neither makes sense without the other.
+
+    If the rows are `aggregated`, a batch holds the new totals of the groups that have changed.
     """
     mark = f"stream/{name}"
 
@@ -86,48 +100,61 @@ def start(
             apply_batch(tx, batch)
             tx.marks[mark] = batch_id
 
-    return _run(warehouse, name, rows, apply_once, pace)
-
-
-def follow(
-    warehouse: Warehouse, name: str, table: str, catch_up: Callable[[Transaction], None], pace: Pace
-) -> StreamingQuery:
-    """Start a stream that runs `catch_up` whenever a table may have changed.
-
-    That is when a file is delivered for it, and when any job publishes a version. `catch_up` must
-    find the changes by itself, and publish nothing if there are none.
-    """
-    reader = warehouse.spark.readStream.options(**KEEP_OLD_FILES)
-    both = interleave(
-        delivery=arriving(warehouse, table, pace),
-        version=reader.text(f"{warehouse.versions}/v*.json"),
-    )
-    return _run(warehouse, name, both, lambda tx, batch, batch_id: catch_up(tx), pace)
-
-
-def _run(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    apply: Callable[[Transaction, DataFrame, int], None],
-    pace: Pace,
-) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
-            apply(tx, batch, batch_id)
-
-    def publish_or_redo(batch: DataFrame, batch_id: int) -> None:
-        for _ in range(RETRIES):
-            try:
-                return publish(batch, batch_id)
-            except ConcurrentUpdate as clash:
-                log.warning("Redoing batch %d of %s. %s", batch_id, name, clash)
-        return publish(batch, batch_id)
+        with scratch_scope(warehouse.spark):
+            # Spark advances its state while a batch is read: exactly once, even if it is skipped.
+            batch = materialize(batch) if aggregated else batch
+            _redo_on_clash(
+                lambda: warehouse.run(apply_once, batch, batch_id), f"batch {batch_id} of {name}"
+            )
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(publish_or_redo)
+        rows.writeStream.foreachBatch(publish)
+        .outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )
+
+
+def _redo_on_clash(transact: Callable[[], object], what: str) -> object:
+    for _ in range(RETRIES):
+        try:
+            return transact()
+        except ConcurrentUpdate as clash:
+            log.warning("Redoing %s. %s", what, clash)
+    return transact()
+
+
+class Chain:
+    """A stream and a second one that follows what it writes, handled like one `StreamingQuery`.
+
+    Lasting streams run side by side. In a catch-up, the second starts when the first has ended.
+    """
+
+    def __init__(
+        self, first: StreamingQuery, start_second: Callable[[], StreamingQuery], pace: Pace
+    ) -> None:
+        self._first, self._second, self._is_lasting = first, cache(start_second), bool(pace.every)
+        if self._is_lasting:
+            self._second()
+
+    def awaitTermination(self) -> None:
+        """Wait until both have ended, or raise the error of either."""
+        while not self._first.awaitTermination(1):
+            if self._is_lasting and (error := self._second().exception()):
+                self._first.stop()
+                raise error
+        self._second().awaitTermination()
+
+    def processAllAvailable(self) -> None:
+        """Wait until both have dealt with all that has arrived."""
+        self._first.processAllAvailable()
+        self._second().processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop whichever of the two is running."""
+        self._first.stop()
+        if self._second.cache_info().currsize:
+            self._second().stop()

@@ -10,13 +10,15 @@ import pytest
 from hireloom.plans import feed
 from hireloom.queries.common import EXAMPLE
 from hireloom.sources import feed_files, files
-from tests.support import at, by_key, frame, job, local_path, posting
+from tests.support import at, by_key, frame, job, local_path, measured, posting
 
 
 def documents(deployment):
-    folders = deployment.warehouse.snapshot().paths("feed")
-    paths = [path for folder in folders for path in sorted(local_path(folder).glob("part-*"))]
-    return [ElementTree.parse(path).getroot() for path in paths]
+    """The header, and each segment as if it stood in it."""
+    header, *segments = map(local_path, deployment.warehouse.snapshot().paths("feed"))
+    opening, closing = header.read_bytes().splitlines()
+    contents = [b"", *(segment.read_bytes() for segment in segments)]
+    return [ElementTree.fromstring(opening + content + closing) for content in contents]
 
 
 def header(root):
@@ -71,7 +73,7 @@ def test_any_text_reads_back_from_many_documents_or_one(deployment, monkeypatch)
     texts.append("long " * 50_000)
     forbidden = dict.fromkeys(map(ord, "\x00\x0b\uffff"))
     expected = {str(number): text.translate(forbidden) for number, text in enumerate(texts)}
-    monkeypatch.setattr(feed_files, "DOCUMENT_SIZE", 20_000)
+    monkeypatch.setattr(feed_files, "SEGMENT_ENTRIES", 50)
 
     deployment.deliver(**live(*(job(str(n), description=text) for n, text in enumerate(texts))))
     deployment.run(feed.rebuild_feed, replace(EXAMPLE, publisher=" R&D\r\n\x00"), validate=True)
@@ -129,6 +131,30 @@ def test_appending_keeps_the_publisher_and_earlier_entries(deployment, spark):
     assert {root.findtext("lastBuildDate") for root in [whole, *documents(deployment)]} == {tuesday}
 
 
+def test_a_change_writes_one_header_and_only_the_segments_that_differ(
+    deployment, spark, monkeypatch
+):
+    def written_by(plan, *jobs):
+        before = set(deployment.warehouse.snapshot().paths("feed"))
+        deployment.run(plan, EXAMPLE, frame(spark, "jobs", jobs))
+        after = set(deployment.warehouse.snapshot().paths("feed"))
+        entries = sorted(local_path(path).read_text().count("<job>") for path in after - before)
+        return entries, len(before - after)
+
+    monkeypatch.setattr(feed_files, "SEGMENT_ENTRIES", 100)
+    names = [f"R&D {number}" for number in range(1_000)]
+    deployment.deliver(**live(*map(job, names))).run(feed.rebuild_feed, EXAMPLE)
+    assert written_by(feed.append_to_feed, job("new"), job(names[0])) == ([0, 1], 1)
+    assert written_by(feed.refresh_feed, job(names[5])) == ([0, 1, 99], 2)
+    assert written_by(feed.refresh_feed, job(names[5]), job("new")) == ([0, 1], 3)
+    assert written_by(feed.refresh_feed, job(names[6])) == ([0, 1, 98], 2)
+
+    with measured(spark) as work:
+        whole = local_path(deployment.run(feed.deliver_as_one_document))
+    assert work["stages"] == 0
+    assert listed([ElementTree.parse(whole).getroot()]) == sorted(names)
+
+
 def test_the_sites_document_follows_each_published_feed_and_no_other(
     deployment, spark, monkeypatch
 ):

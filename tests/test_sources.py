@@ -11,17 +11,10 @@ from pyspark.errors import PySparkException
 
 from hireloom import DateRange, Settings
 from hireloom.sources.csv_files import read_csv, write_csv
+from hireloom.sources.footers import check_files
 from hireloom.sources.increments import check_deliveries
-from hireloom.sources.tables import (
-    Between,
-    SchemaError,
-    check_files,
-    read_table,
-    scan,
-    small_table,
-    spread,
-)
-from tests.support import applicant, arrow_table, at, by_key, read_csv_folder, rows
+from hireloom.sources.tables import Between, SchemaError, read_table, scan, small_table, spread
+from tests.support import applicant, arrow_table, at, by_key, measured, read_csv_folder, rows
 
 
 def test_settings_work_in_utc_and_hide_the_secret():
@@ -70,7 +63,23 @@ def test_one_file_with_a_mistyped_column_fails_the_schema_check(deployment):
         check_applicants(deployment)
     newest = max(deployment.folder.glob("source/applicants.parquet/*"), key=os.path.getmtime)
     with pytest.raises(SchemaError, match="phone is bigint, not string"):
-        check_files(deployment.spark, [str(newest)], "applicants")
+        check_files(deployment.spark, {"applicants": [str(newest)]})
+
+
+def test_checking_many_files_takes_no_more_spark_jobs_than_checking_few(deployment, spark):
+    stages = []
+    for count in (2, 25):
+        for number in range(count):
+            table = arrow_table("applicants", [applicant("a")])
+            deployment.deliver(applicants=table.append_column(f"extra{number}", pa.array([1])))
+        with measured(spark) as work:
+            check_applicants(deployment)
+        stages.append(work["stages"])
+    assert stages[0] == stages[1] <= 4
+
+    deployment.deliver(applicants=[applicant("b")]).ruin("applicants")
+    with pytest.raises(SchemaError, match="unreadable"):
+        check_applicants(deployment)
 
 
 def test_csv_gives_back_any_text(spark, tmp_path):
