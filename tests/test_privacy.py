@@ -105,6 +105,48 @@ def test_no_current_file_of_any_table_holds_an_expired_candidate(deployment):
     assert sum("gone" in content for content in raw_contents(deployment).values()) == 1
     assert len(deployment.rows("notification_outbox")) == 2
 
+    # Asked about, they are found in that log, by locating just as by exporting.
+    located = deployment.run(privacy.locate_candidate_data).where("candidate = 'gone'")
+    asking = small_table(deployment.spark, [("gone",)], "email string")
+    assert rows(located) == rows(deployment.run(privacy.export_candidate_data, asking))
+    assert rows(located, "record_id") == [("1",), ("1",), ("11",)]
+
+
+def test_an_erasure_reaches_the_logs_and_every_copy_and_can_be_repeated(deployment, spark):
+    def application(event_id, name, url):
+        fields = {"candidate_name": name, "candidate_email": name, "resume_url": url}
+        return event(event_id, {"external_id": "J1"} | fields)
+
+    sent = [application(1, "gone", "cv"), application(2, "agency", "cv")]
+    deployment.deliver(
+        jobs=[job("J1")],
+        applicants=[applicant(name, "J2", email="Gone ", notes="gone") for name in "ab"],
+        application_events=[*sent, *sent, application(3, "here", "own cv")],
+        resumes=[fetch(1, "cv", content=b"gone"), fetch(2, "own cv", content=b"here")],
+    )
+    applications.take_in_applications(deployment.warehouse, EXAMPLE).awaitTermination()
+    for plan in (applicants.store_by_day, applicants.remove_duplicates):
+        deployment.run(plan)
+    deployment.deliver(application_events=[application(4, "gone", None)])
+
+    asking = small_table(spark, [(" GONE",), ("nobody",), ("",), (None,)], "email string")
+    counts = [deployment.run(privacy.erase_candidate_data, EXAMPLE, asking).count() for _ in "12"]
+    applications.take_in_applications(deployment.warehouse, EXAMPLE).awaitTermination()
+    contents = raw_contents(deployment)
+    assert [name for name in contents if "gone" in contents[name].lower()] == ["resumes_to_erase"]
+    assert counts == [5, 0] and deployment.rows("erasure_receipts", "table_name", "records") == [
+        ("applicants", 2),
+        ("application_events", 2),
+        ("resumes", 1),
+    ]
+    assert deployment.rows("resumes_to_erase", "path") == [
+        ("/private/resumes/1/gone_resume.pdf",),
+        ("/private/resumes/2/agency_resume.pdf",),
+    ]
+    assert deployment.rows("applicants", "email") == [("agency",), ("here",), (None,), (None,)]
+    assert deployment.rows("resumes", "fetch_id") == [(2,)]
+    assert len(deployment.rows("application_events")) == 6
+
 
 def test_an_export_has_each_record_of_those_who_ask_once(deployment, spark):
     nested = {"applicant_email": "bo@x", "candidate": {"email": " BO@x", "resume_url": "cv"}}

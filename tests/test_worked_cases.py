@@ -1,11 +1,24 @@
-"""Reports on tables small enough to work the answer out by hand."""
+"""Reports and jobs on tables small enough to work the answer out by hand."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
-from hireloom.queries import intake, postings, reports
-from tests.support import MID_JANUARY, applicant, at, by_key, event, job, posting, rows
+from hireloom.queries import campaigns, intake, postings, reports, streams, vacancies
+from tests.support import (
+    MID_JANUARY,
+    applicant,
+    at,
+    by_key,
+    campaign,
+    event,
+    job,
+    job_save,
+    posting,
+    response,
+    rows,
+)
 
 BOARD = {"source": "JobBoard"}
 
@@ -185,3 +198,68 @@ def test_answers_are_counted_whatever_their_case(deployment):
         ("Car?", "já", 3, 75.0),
         ("car?", "true", 1, 100.0),
     ]
+
+
+def test_the_audit_trail_puts_a_late_save_in_its_place(deployment):
+    deployment.deliver(
+        record_changes=[
+            job_save(1, "a", "2024-01-01", job_title="Cook"),
+            job_save(2, "a", "2024-01-03", job_title="Cook", lower_range=Decimal("17.5")),
+            job_save(3, "a", "2024-01-02", job_title="Chef"),
+        ],
+        postings=[posting("P", "a", "Removed", posted_date=at("2024-01-03"))],
+    )
+    shown = ("change_id", "previous_change_id", "field", "old_value", "new_value")
+    assert rows(deployment.query(vacancies.job_audit_trail), *shown, "after_publishing") == [
+        (2, 3, "job_title", "Chef", "Cook", True),
+        (2, 3, "lower_range", None, "17.500000000", True),
+        (3, 1, "job_title", "Cook", "Chef", False),
+    ]
+
+
+def test_an_early_winner_is_withdrawn_for_the_arm_that_overtakes_it(deployment):
+    dated = {"application_date": date(2024, 1, 2)}
+    deployment.deliver(
+        jobs=[job("a"), job("b")],
+        campaigns=[campaign("C", "Completed", variant_a_job="a", variant_b_job="b")],
+        applicants=[
+            *applicants_to("a", 4, creation=at("2024-01-02"), **dated),  # 4 * 4 / 4 > 3.84
+            *applicants_to("b", 12, **dated),  # 8 * 8 / 16 > 3.84
+        ],
+    )
+    shown = ("variant", "cloned_in_run", "post_to_board", "posting_status", "in_feed")
+    assert rows(deployment.query(campaigns.roll_out_winners), *shown) == [
+        ("Variant A", 1, False, "Removed", False),
+        ("Variant B", 2, True, "Posted", True),
+    ]
+
+
+def test_api_publishing_counts_its_own_failures_with_the_delivered_ones(deployment):
+    deployment.deliver(
+        postings=[posting("P", "older", "Failed")],
+        record_changes=[job_save(n, name, "2024-01-15") for n, name in enumerate("abc")],
+        api_responses=[response(1, "a", "B1"), response(2, "b", status_code=500)],
+    )
+    assert rows(deployment.query(streams.stream_api_publishing)) == [
+        ("a", "Posted", date(2024, 1, 15), "B1", 2),
+        ("b", "Error", date(2024, 1, 15), None, 2),
+        ("c", "Draft", date(2024, 1, 15), None, 2),
+    ]
+
+
+def test_the_live_feed_shows_the_newest_save_of_every_posted_job(deployment):
+    deployment.deliver(
+        jobs=[job("edited"), job("untouched")],
+        postings=[posting(name, name) for name in ("edited", "untouched")],
+        record_changes=[
+            job_save(1, "edited", "2024-01-20", "Closed", origin="patch"),
+            job_save(2, "edited", "2024-01-18"),
+            job_save(3, "new", "2024-01-20"),
+            job_save(4, "imported", "2024-01-20", origin="import"),
+        ],
+    )
+    assert by_key(deployment.query(streams.stream_live_feed), "referencenumber", "title") == {
+        "edited": "Save 1",
+        "new": "Save 3",
+        "untouched": "Title of untouched",
+    }
