@@ -1,11 +1,15 @@
 """A job's category from the words of its ad, by naive Bayes.
 
-The model is a table with a row for each word and category that occurred together. It is joined to
-the ads, so it may have any number of categories.
+The model is a table with a row for each word and category that occurred together. To predict, a
+word's rows become one sparse vector, and the vectors of an ad's words are added up. The join so has
+one row for each word of an ad, however many categories there are.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,17 +59,12 @@ def predict(model: DataFrame, new: DataFrame) -> DataFrame:
     tokens = new.withColumn("size", F.greatest(description_size, F.lit(DESCRIPTION_WORDS)))
     tokens = tokens.select("job_id", "size", F.explode("tokens").alias("token"))
     say = F.when(in_title, 1.0).otherwise(DESCRIPTION_WORDS / F.col("size"))
-    # Decimals add up alike in any order, so a tie falls the same way in every run.
-    evidence = F.sum((say * F.col("weight")).cast("decimal(8, 6)")).cast("double")
-    scores = materialize(
-        skew_join(tokens, model, ["token"])
-        .groupBy("job_id", "category", "prior")
-        .agg((F.log("prior") + evidence).alias("score"))
-    )
-    best = scores.groupBy("job_id").agg(F.max(F.struct("score", "category")).alias("best"))
-    confidence = 1 / F.sum(F.exp(F.col("score") - F.col("best.score")))
-    chosen = scores.join(best, "job_id").groupBy("job_id", "best.category")
-    chosen = chosen.agg(confidence.alias("confidence"))
+    entry = F.struct("category", "prior", "weight")
+    vectors = model.groupBy("token").agg(F.collect_list(entry).alias("vector"))
+    ads = skew_join(tokens, vectors, ["token"]).groupBy("job_id")
+    ads = ads.agg(F.collect_list(F.struct(say.alias("say"), "vector")).alias("words"))
+    choose = F.arrow_udf(_likeliest, "category string, confidence double").asNondeterministic()
+    chosen = ads.select("job_id", choose("words").alias("best")).select("job_id", "best.*")
 
     commonest = model.agg(F.max(F.struct("prior", "category"))).scalar()
     return new.join(chosen, "job_id", "left").select(
@@ -76,6 +75,31 @@ def predict(model: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _likeliest(ads: pa.Array) -> pa.Array:
+    """Add up each ad's vectors, and take the best category; on a tie, the last by name."""
+    words = ads.flatten()
+    entries, word = words.field("vector").flatten(), pc.list_parent_indices(words.field("vector"))
+    evidence = pc.multiply(words.field("say").take(word), entries.field("weight"))
+    terms = {
+        "ad": pc.list_parent_indices(ads).take(word),
+        "category": entries.field("category"),
+        "prior": entries.field("prior"),
+        # Whole numbers add up alike in any order, so a tie falls the same way in every run.
+        "millionths": pc.round(pc.multiply(evidence, 1e6)),
+    }
+    sums = pa.table(terms).group_by(["ad", "category", "prior"], use_threads=False)
+    sums = sums.aggregate([("millionths", "sum")])
+    score = pc.add(pc.ln(sums["prior"]), pc.divide(sums["millionths_sum"], 1e6))
+    order = [("ad", "ascending"), ("score", "descending"), ("category", "descending")]
+    ranked = sums.append_column("score", score).sort_by(order)
+
+    ad, scores = ranked["ad"].to_numpy(), ranked["score"].to_numpy()
+    best = ad.searchsorted(np.arange(len(ads)))
+    confidence = 1 / np.bincount(ad, np.exp(scores - scores[best][ad]))
+    columns = [ranked["category"].take(best).combine_chunks(), pa.array(confidence)]
+    return pa.StructArray.from_arrays(columns, ["category", "confidence"])
+
+
 def quality(predictions: DataFrame) -> DataFrame:
     """One row about the predictions for jobs with a designation: their number and accuracy."""
     is_right = F.col("predicted_category") == F.col("designation")
