@@ -1,16 +1,18 @@
-"""Shingle sets and their MinHash signatures, and linking the documents of one bounded block."""
+"""Shingle sets and their MinHash signatures, and linking the documents of one bounded tile."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 1024
@@ -77,6 +79,11 @@ class MinHash:
         above, below = self._ratio
         return below * common >= above * (size + other_size - common)
 
+    def largest_partner(self, common: Column, size: Column) -> Column:
+        """The greatest `other_size` for which so many common shingles are enough."""
+        above, below = self._ratio
+        return F.call_function("div", below * common, F.lit(above)) + common - size
+
     @cached_property
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
@@ -87,29 +94,24 @@ class MinHash:
         return np.array(odd, np.uint64).view(np.int64)[:, None]
 
 
-def link_block(
-    minhash: MinHash,
-    texts: Sequence[bytes],
-    prefixes: Sequence[Sequence[int]],
-    groups: np.ndarray,
-    probes: int | None = None,
-) -> np.ndarray:
-    """Merge the `groups` (one label per text) of linked texts, and return the new labels.
+def link_tile(minhash: MinHash, tile: pa.Table) -> np.ndarray:
+    """Merge the `group` labels of a tile's linked rows, and return the new label of each.
 
-    Every text probes all later ones, or else only the first `probes` texts probe all the others. A
-    probe merges the lists of its prefix coordinates to find its candidates. Its other lists are
-    skipped: whether a candidate is in them is looked up in its signature. Candidates with enough
-    collisions are confirmed on the full sets, unless they have joined the probe's group by then.
+    A row that `probes` merges the lists of its `prefix` coordinates to find candidates among the
+    rows marked `is_probed`. Its other lists are skipped: whether a candidate is in them is looked
+    up in its `signature`. Candidates with enough collisions are confirmed on their `shingles`,
+    unless they have joined the probe's group by then.
     """
-    sets = [minhash.shingles(text) for text in texts]
-    signatures = np.stack([minhash.signature(each) for each in sets])
-    sizes = np.array([len(each) for each in sets])
+    sets = [each.view(np.uint64) for each in tile["shingles"].to_numpy()]
+    signatures = np.stack(tile["signature"].to_numpy())
+    sizes, reaches = np.array([len(each) for each in sets]), tile["reach"].to_numpy()
     parities = _parities(sets, words=1 + _BITS_PER_SHINGLE * sizes.sum() // (64 * len(sets)))
-    groups = groups.copy()
+    groups, prefixes = tile["group"].to_numpy().copy(), tile["prefix"].to_numpy()
+    probed = np.flatnonzero(tile["is_probed"].to_numpy())
 
-    for probe in range(len(sets) - 1 if probes is None else probes):
-        others = np.arange(probe + 1 if probes is None else probes, len(sets))
-        others = others[groups[others] != groups[probe]]
+    for probe in np.flatnonzero(tile["probes"].to_numpy()):
+        fitting = (groups != groups[probe]) & (sizes <= reaches[probe]) & (reaches >= sizes[probe])
+        others = probed[fitting[probed]]
         differing = np.bitwise_count(parities[others] ^ parities[probe]).sum(axis=1, dtype=int)
         at_best = (sizes[probe] + sizes[others] - differing) // 2
         others = others[minhash.is_enough(at_best, sizes[probe], sizes[others])]

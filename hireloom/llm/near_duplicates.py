@@ -1,64 +1,61 @@
 """Near duplicates, by an inverted join on the coordinates of MinHash signatures.
 
 1. Documents with the same shingle set are collapsed to one.
-2. Each is posted under every (coordinate, value) pair of its signature, and the lists are counted.
-3. A pair with enough collisions meets in the *prefix* of both: their shortest lists. The longer
-   lists, which common passages make, are skipped. Most documents are alone in all lists of their
-   prefix and drop out here.
-4. The lists of one family of copies hold much the same documents. Those with the same most central
-   member, their *leader*, are merged, so that a document is shipped about once.
-5. A merged list is cut into blocks of bounded size. A task counts the collisions in a block,
+2. Each is posted under every (coordinate, value) pair of its signature. A pair with enough
+   collisions meets in the *prefix* of both: their shortest lists. The longer lists, which common
+   passages make, are skipped. Most documents are alone in their prefix and drop out here.
+3. The most central member of a list is its *leader*. Each document is compared with one leader,
+   its *home*, which joins a family of copies in linear time.
+4. A list is settled once all its members are joined. Otherwise it has *strays*. Shingles that no
+   other document has limit the size of a partner, which rules out most of them on counts alone.
+5. The last strays meet the rest of their lists in tiles of bounded size. A task counts collisions,
    confirms them on the full sets, and emits one link per document rather than the pairs.
-6. The leader is in every block, so its copies are joined in linear time. Of the members that it
-   left over, those with too many shingles of their own can't be linked at all. Only the others go
-   on, in parties, to meet the rest of their list section by section.
-7. Connected components close the links.
+6. Connected components close the links.
+
+Every input takes these same steps. All but the fifth are linear; that one grows with a list's
+remaining strays times its remaining members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import or_else
 from hireloom.llm.bloom import BloomFilter
-from hireloom.llm.minhash import MinHash, link_block
+from hireloom.llm.minhash import MinHash, link_tile
 from hireloom.operators.graphs import connected_components
 from hireloom.operators.joins import matching, skew_join
 from hireloom.session import prepare_session
 from hireloom.sources.scratch import materialize
 
-# The load of a block in shingles, and what a document adds to it besides its own shingles. A block
-# so holds about 1 MB of text or 300 documents at the most.
-BLOCK_LOAD = 150_000
+# The load of one side of a tile in shingles, and what a document adds to it besides its own. A side
+# so holds about 12 MB of sets, or 3,000 documents at the most.
+TILE_LOAD = 1_500_000
 DOCUMENT_LOAD = 500
-# Left-overs are shipped to every section of their list, so sections are as large as a task holds.
-# A few at least spread even a short list over several tasks.
-BLOCKS_PER_SECTION = 20
-MIN_SECTIONS = 4
 
-_MEMBER = ["leader", "doc_id"]
-_MEETING = ["leader", "section", "party"]
+_SET = ["set_id"]
 
 
 def find_near_duplicates(
-    documents: DataFrame, minhash: MinHash = MinHash(), block_load: int = BLOCK_LOAD
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_load: int = TILE_LOAD
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     `component_id` is the smallest id that links lead to, and `kept` says whether that is the row's
-    own. A null or wordless text is linked with nothing. So is a row without an id, which is kept
-    and has a null component. Rows that share an id are one node and get one verdict. An empty table
-    gives no rows, and other columns are ignored. `block_load` changes no result.
+    own. A text of any length counts with all its shingles. A null or wordless one is linked with
+    nothing. So is a row without an id, which is kept and has a null component. Rows that share an
+    id are one node and get one verdict. An empty table gives no rows, and other columns are
+    ignored. `tile_load` changes no result.
     """
     sketches = _sketch(documents, minhash)
     component = F.coalesce("component_id", "doc_id")
-    labels = _smallest_reachable(documents, sketches, minhash, block_load)
+    labels = _smallest_reachable(documents, sketches, minhash, tile_load)
     return skew_join(sketches.select("doc_id", "n_shingles"), labels, ["doc_id"], "left").select(
         "doc_id",
         "n_shingles",
@@ -68,10 +65,10 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, minhash: MinHash = MinHash(), block_load: int = BLOCK_LOAD
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_load: int = TILE_LOAD
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns, whatever their names."""
-    labels = _smallest_reachable(documents, _sketch(documents, minhash), minhash, block_load)
+    labels = _smallest_reachable(documents, _sketch(documents, minhash), minhash, tile_load)
     dropped = materialize(labels.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     suspects, clear = _by_ids(documents, dropped)
     key = F.col("doc_id").cast("bigint")
@@ -84,51 +81,54 @@ def _by_ids(documents: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFra
     return BloomFilter.of(wanted, "doc_id").split(documents, F.col("doc_id").cast("bigint"))
 
 
-def _texts(documents: DataFrame) -> DataFrame:
-    text = or_else("text", "").cast("binary")
-    return documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+def _sketch(documents: DataFrame, minhash: MinHash) -> DataFrame:
+    return materialize(_shingled(documents, minhash, "signature", minhash.signature))
 
 
-def _sketch(documents: DataFrame, minhash: MinHash) -> DataFrame:
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingled(
+    documents: DataFrame, minhash: MinHash, name: str, derive: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Per row: `doc_id`, its set's `n_shingles` and `fingerprint`, and a list derived from it."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [minhash.shingles(text) for text in batch["text"].to_pylist()]
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-                "signature": pa.array(map(minhash.signature, sets), pa.list_(pa.int64())),
+                name: pa.array(map(derive, sets), pa.list_(pa.int64())),
             }
             yield pa.record_batch(columns)
 
     prepare_session(documents.sparkSession)
-    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, signature array<bigint>"
-    return materialize(_texts(documents).mapInArrow(sketch, schema))
+    text = or_else("text", "").cast("binary").alias("text")
+    schema = f"doc_id bigint, n_shingles bigint, fingerprint binary, {name} array<bigint>"
+    return documents.select(F.col("doc_id").cast("bigint"), text).mapInArrow(shingle, schema)
 
 
 def _smallest_reachable(
-    documents: DataFrame, sketches: DataFrame, minhash: MinHash, block_load: int
+    documents: DataFrame, sketches: DataFrame, minhash: MinHash, tile_load: int
 ) -> DataFrame:
     """The `component_id` of each `doc_id` that is linked with another."""
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     distinct = materialize(
-        linkable.groupBy("fingerprint", "n_shingles", "signature").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-        )
+        linkable.groupBy("fingerprint", "n_shingles", "signature")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
     firsts = distinct.where(F.col("copies") > 1).select(
         "fingerprint", F.col("doc_id").alias("group")
     )
     links = skew_join(linkable, firsts, ["fingerprint"]).select("doc_id", "group")
 
-    members = _merge_lists(_prefix_postings(distinct, minhash))
-    blocks = _cut_into_blocks(members, documents, block_load)
-    within = _link_within_blocks(blocks, minhash)
-    links = links.union(within.select("doc_id", "group"))
-    long_lists = blocks.where(F.col("blocks") > 1)
-    if not long_lists.isEmpty():
-        meetings = _meetings(long_lists, _contenders(long_lists, within, minhash), block_load)
-        links = links.union(_link_tiles(meetings, _MEETING, minhash).select("doc_id", "group"))
+    postings = _with_leaders(_prefix_postings(distinct, minhash))
+    sets = _full_sets(documents, materialize(matching(distinct, postings, _SET)), minhash)
+    groups = _try_homes(postings, sets, minhash)
+    unsettled = _unsettled(postings.join(groups.drop("doc_id"), _SET))
+    members = _within_reach(unsettled, _reaches(matching(sets, unsettled, _SET), minhash))
+    merges = _link_tiles(_tiles(members, tile_load), sets, minhash)
+    links = links.union(groups.select("doc_id", "group").where("doc_id <> group")).union(merges)
 
     components = materialize(connected_components(links.toDF("left", "right")))
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -137,157 +137,163 @@ def _smallest_reachable(
 
 
 def _prefix_postings(distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each document's postings in those lists of its prefix that have other documents too.
+    """Each set's postings in those lists of its prefix that have other sets too.
 
-    `centrality` is highest for the document whose values the most others share, which in a family
-    of copies is the original.
+    `centrality` is highest for the set whose values the most others share, which in a family of
+    copies is the original.
     """
     postings = distinct.select(
-        "doc_id", F.posexplode("signature").alias("coordinate", "value")
-    ).select("doc_id", "coordinate", F.xxhash64("coordinate", "value").alias("list"))
+        "set_id", F.posexplode("signature").alias("coordinate", "value")
+    ).select("set_id", "coordinate", F.xxhash64("coordinate", "value").alias("list"))
     lengths = postings.groupBy("list").agg(F.count("*").alias("length"))
     shared = skew_join(postings, materialize(lengths.where(F.col("length") > 1)), ["list"])
 
-    by_document = shared.groupBy("doc_id").agg(
+    by_set = shared.groupBy("set_id").agg(
         F.sort_array(F.collect_list(F.struct("length", "list", "coordinate"))).alias("lists"),
         F.sum("length").alias("centrality"),
     )
-    # The lists that a document has to itself are its shortest, and use up places in its prefix.
+    # The lists that a set has to itself are its shortest, and use up places in its prefix.
     places = minhash.prefix_length - (minhash.coordinates - F.size("lists"))
-    in_play = by_document.where(places > 0).join(distinct.select("doc_id", "n_shingles"), "doc_id")
     prefix = F.inline(F.slice("lists", 1, places))
-    return materialize(in_play.select("doc_id", "n_shingles", "centrality", prefix).drop("length"))
+    return materialize(by_set.where(places > 0).select("set_id", "centrality", prefix))
 
 
-def _merge_lists(postings: DataFrame) -> DataFrame:
-    """One row for each `leader` and member, with the coordinates of the lists they share."""
+def _with_leaders(postings: DataFrame) -> DataFrame:
+    """The postings of the lists that are in several prefixes, each with its list's `leader`."""
     leaders = postings.groupBy("list").agg(
-        F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("leader"),
-        F.count("*").alias("length"),
+        F.max_by("set_id", F.struct("centrality", "set_id")).alias("leader"),
+        F.count("*").alias("members"),
     )
-    led = skew_join(postings, leaders.where(F.col("length") > 1), ["list"])
-    return materialize(
-        led.groupBy("leader", "doc_id").agg(
-            F.max("n_shingles").alias("n_shingles"), F.collect_set("coordinate").alias("prefix")
-        )
-    )
-
+    led = skew_join(postings, leaders.where(F.col("members") > 1), ["list"])
+    return materialize(led.select("set_id", "list", "coordinate", "members", "leader"))
 
-def _cut_into_blocks(members: DataFrame, documents: DataFrame, block_load: int) -> DataFrame:
-    """The members with their texts, each in one `block` of the `blocks` that its list needs."""
-    counts = members.groupBy("leader").agg(_blocks_needed(block_load).alias("blocks"))
-    placed = skew_join(members, counts, ["leader"]).withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), "blocks")
-    )
-    texts, _ = _by_ids(_texts(documents), members)
-    return materialize(skew_join(texts, placed, ["doc_id"]))
 
+def _full_sets(documents: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `signature` and `shingles` of each wanted set. Its text is read again, but not moved."""
+    key = ["doc_id", "fingerprint"]
+    suspects, _ = _by_ids(documents, wanted)
+    found = _shingled(suspects, minhash, "shingles", lambda shingles: shingles.view(np.int64))
+    joined = found.dropDuplicates(key).join(wanted.drop("n_shingles"), key)
+    return materialize(joined.select("set_id", "doc_id", "n_shingles", "signature", "shingles"))
 
-def _blocks_needed(block_load: int) -> Column:
-    load = F.least(F.col("n_shingles") + DOCUMENT_LOAD, F.lit(block_load))
-    return F.ceil(F.sum(load) / block_load)
 
+def _try_homes(postings: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each set's `home` and `group`: the `doc_id` of the home if the two are linked, else its own.
 
-def _link_within_blocks(blocks: DataFrame, minhash: MinHash) -> DataFrame:
-    """The `group` that each member joins in its own block; the leader's id if it is in that one."""
-    is_leader = F.col("doc_id") == F.col("leader")
-    homes = F.when(is_leader, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    residents = blocks.withColumn("block", F.explode(homes)).withColumns(
-        {"group": F.col("doc_id"), "is_visitor": F.lit(False)}
+    The home is the leader of most of its lists, of which longer ones count for somewhat more.
+    """
+    weights = postings.groupBy("set_id", "leader").agg(F.sum(F.log("members")).alias("weight"))
+    homes = weights.groupBy(_SET).agg(F.max_by("leader", "weight").alias("leader"))
+    leaders = sets.select(F.col("set_id").alias("leader"), F.struct("*").alias("home"))
+    pairs = skew_join(sets.join(homes, _SET), leaders, ["leader"])
+
+    collisions = F.array_remove(F.zip_with("signature", "home.signature", F.equal_null), False)
+    common = F.size(F.array_intersect("shingles", "home.shingles")).cast("bigint")
+    is_linked = (F.size(collisions) >= minhash.min_matches) & minhash.is_enough(
+        common, F.col("n_shingles"), F.col("home.n_shingles")
     )
-    return materialize(_link_tiles(residents, ["leader", "block"], minhash))
+    group = F.when(is_linked, F.col("home.doc_id")).otherwise(F.col("doc_id"))
+    home = F.col("leader").alias("home")
+    return materialize(pairs.select("set_id", "doc_id", home, group.alias("group")))
 
 
-def _contenders(blocks: DataFrame, within: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of lists with left-overs that may still gain a link, each with its `group`."""
-    followers = blocks.where(F.col("doc_id") != F.col("leader"))
-    grouped = followers.select(*_MEMBER, "n_shingles").distinct().join(within, _MEMBER, "left")
-    grouped = materialize(grouped.withColumn("group", F.coalesce("group", "doc_id")))
-    unsettled = matching(grouped, grouped.where(F.col("group") != F.col("leader")), ["leader"])
-    loners = _loners(followers.join(unsettled, _MEMBER, "left_semi"), minhash)
-    return materialize(unsettled.join(loners, _MEMBER, "left_anti"))
+def _unsettled(postings: DataFrame) -> DataFrame:
+    """The postings of lists with several groups; `is_stray` outside that of the leader."""
+    leading_group = F.max(F.when(F.col("set_id") == F.col("leader"), F.col("group")))
+    lists = postings.groupBy("list").agg(leading_group.alias("leading_group"), _is_divided())
+    divided = skew_join(postings, lists.where("is_divided"), ["list"])
+    is_stray = (F.col("group") != F.col("leading_group")).alias("is_stray")
+    return materialize(divided.select(*postings.columns, is_stray))
 
 
-def _loners(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that have too many shingles to themselves to be linked within their list.
+def _is_divided() -> Column:
+    return (F.min("group") != F.max("group")).alias("is_divided")
 
-    The best partner that a text could have consists of just the shingles that it shares with any
-    other. Counting those takes linear time, and settles texts that only quote the same passage.
-    """
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [minhash.shingles(text).view(np.int64) for text in batch["text"].to_pylist()]
-            yield batch.select(_MEMBER).append_column("set", pa.array(sets, pa.list_(pa.int64())))
+def _reaches(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The `reach` of each set that may be linked with another of these: its largest partner's size.
 
-    sets = members.select(*_MEMBER, "text").mapInArrow(
-        shingle, "leader bigint, doc_id bigint, set array<bigint>"
-    )
+    At best a partner has all the shingles that the set shares with any other.
+    """
     unshared = (
-        sets.select(*_MEMBER, F.explode("set").alias("shingle"))
-        .groupBy("leader", "shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        sets.select("set_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
-        .groupBy(_MEMBER)
+        .groupBy(_SET)
         .agg(F.count("*").alias("unshared"))
     )
-    sizes = members.groupBy(_MEMBER).agg(
-        F.max("n_shingles").alias("size"), F.count("*").alias("texts")
-    )
-    size, shared = F.col("size"), F.col("size") - F.col("unshared")
-    # The count of an id with several texts says nothing about any one of them.
-    is_alone = (F.col("texts") == 1) & ~minhash.is_enough(shared, size, shared)
-    return sizes.join(unshared, _MEMBER).where(is_alone).select(_MEMBER)
+    size = F.col("n_shingles")
+    shared = size - or_else("unshared", 0)
+    counted = sets.join(unshared, _SET, "left").where(minhash.is_enough(shared, size, shared))
+    return counted.select("set_id", size, minhash.largest_partner(shared, size).alias("reach"))
 
 
-def _meetings(blocks: DataFrame, contenders: DataFrame, block_load: int) -> DataFrame:
-    """The tiles in which each `party` of a list's left-overs visits each `section` of the list.
+def _within_reach(postings: DataFrame, reaches: DataFrame) -> DataFrame:
+    """The postings that may have a partner in their list, by the sizes and reaches found there.
 
-    A member is shipped once for every party, so a few left-overs cost a long list only one pass.
+    A stray's partner may be any member, while the others can gain only strays. The second pass no
+    longer has to allow for the members that the first has dropped.
     """
 
-    def pieces(count: Column) -> Column:
-        return F.greatest(F.ceil(count / BLOCKS_PER_SECTION), F.least(count, F.lit(MIN_SECTIONS)))
-
-    def up_to(last: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), last))
-
-    is_left_over = F.col("group") != F.col("leader")
-    needed = pieces(_blocks_needed(block_load)).alias("parties")
-    counts = contenders.where(is_left_over).groupBy("leader").agg(needed)
-    members = blocks.drop("n_shingles").join(skew_join(contenders, counts, ["leader"]), _MEMBER)
-
-    sections, parties = pieces(F.col("blocks")), F.col("parties")
-    section, party = F.col("block") % sections, F.col("block") % parties
-    visitors = members.where(is_left_over).withColumns({"party": party, "is_visitor": F.lit(True)})
-    hosts = members.withColumns({"section": section, "is_visitor": F.lit(False)})
-    # Left-overs of two parties would meet twice, so they receive no later party than their own.
-    last_party = F.when(is_left_over, party).otherwise(parties - 1)
-    return hosts.withColumn("party", up_to(last_party)).unionByName(
-        visitors.withColumn("section", up_to(sections - 1))
-    )
+    def limits(name: str, among: Column) -> Column:
+        smallest = F.min(F.when(among, F.col("n_shingles"))).alias("size")
+        return F.struct(smallest, F.max(F.when(among, F.col("reach"))).alias("reach")).alias(name)
+
+    partners = F.when(F.col("is_stray"), F.col("anybody")).otherwise(F.col("strays"))
+    may_fit = (partners["size"] <= F.col("reach")) & (F.col("n_shingles") <= partners["reach"])
+    postings = materialize(postings.join(reaches, _SET))
+    for _ in range(2):
+        lists = postings.groupBy("list").agg(
+            limits("anybody", F.lit(True)), limits("strays", F.col("is_stray")), _is_divided()
+        )
+        divided = skew_join(postings, lists.where("is_divided"), ["list"])
+        postings = materialize(divided.where(may_fit).select(postings.columns))
+    return postings
 
 
-def _link_tiles(rows: DataFrame, key: list[str], minhash: MinHash) -> DataFrame:
-    """Link each tile's rows among themselves or, given a `party`, its visitors with the rest.
+def _tiles(postings: DataFrame, tile_load: int) -> DataFrame:
+    """Merge overlapping lists, and lay each out as a grid: strays by rows, members by columns.
 
-    A row of the result says that the group labelled `doc_id` has merged into `group`.
+    A list goes to its members' common home, so that a family is shipped as one. Without a common
+    home it goes to its leader.
     """
+    common_home = F.when(F.min("home") == F.max("home"), F.min("home"))
+    owners = postings.groupBy("list").agg(F.coalesce(common_home, F.min("leader")).alias("leader"))
+    merged = skew_join(postings.drop("leader"), owners, ["list"])
+    members = merged.groupBy("leader", "set_id", "group", "n_shingles", "reach").agg(
+        F.bool_or("is_stray").alias("is_stray"), F.collect_list("coordinate").alias("prefix")
+    )
+    load = F.least(F.col("n_shingles") + DOCUMENT_LOAD, F.lit(tile_load))
+    grids = members.groupBy("leader").agg(
+        F.ceil(F.sum(F.when(F.col("is_stray"), load)) / tile_load).alias("rows"),
+        F.ceil(F.sum(load) / tile_load).alias("columns"),
+        _is_divided(),
+    )
+
+    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
+    row_start = F.pmod(F.xxhash64("set_id"), rows) * columns
+    column = F.pmod(F.xxhash64("set_id"), columns)
+    along_column = F.sequence(column, rows * columns - 1, columns)
+    along_both = F.array_union(along_column, F.sequence(row_start, row_start + columns - 1))
+    placed = skew_join(members, grids.where("is_divided"), ["leader"]).withColumn(
+        "tile", F.explode(F.when(F.col("is_stray"), along_both).otherwise(along_column))
+    )
+    return placed.select(
+        *("leader", "tile", "set_id", "group", "reach", "prefix"),
+        (F.col("is_stray") & (tile - tile % columns == row_start)).alias("probes"),
+        (tile % columns == column).alias("is_probed"),
+    )
+
+
+def _link_tiles(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """A row says that the group labelled `doc_id` has merged into `group`. The sets join last."""
 
     def link(tile: pa.Table) -> pa.Table:
-        leader = tile["leader"][0].as_py()
-        # Visitors probe first, and the leader before the rest. A group takes its first label.
-        labels, is_visitor = tile["group"].to_numpy(), tile["is_visitor"].to_numpy()
-        order = np.lexsort((tile["doc_id"].to_numpy(), labels != leader, ~is_visitor))
-        tile, labels = tile.take(order), labels[order]
-        _, first, place = np.unique(labels, return_index=True, return_inverse=True)
-
-        texts, prefixes = tile["text"].to_pylist(), tile["prefix"].to_pylist()
-        probes = int(is_visitor.sum()) if "party" in key else None
-        merged = link_block(minhash, texts, prefixes, first[place], probes)
-        moved = first[merged[first] != first]
-        columns = [np.full(len(moved), leader), labels[moved], labels[merged[moved]]]
-        return pa.table(columns, names=["leader", "doc_id", "group"])
-
-    tiles = rows.select(*key, "doc_id", "group", "is_visitor", "prefix", "text").groupBy(*key)
-    return tiles.applyInArrow(link, "leader bigint, doc_id bigint, group bigint")
+        merged = link_tile(minhash, tile)
+        labels, first = np.unique(tile["group"].to_numpy(), return_index=True)
+        moved = merged[first] != labels
+        return pa.table({"doc_id": labels[moved], "group": merged[first][moved]})
+
+    filled = tiles.join(sets.select("set_id", "signature", "shingles"), _SET)
+    return filled.groupBy("leader", "tile").applyInArrow(link, "doc_id bigint, group bigint")

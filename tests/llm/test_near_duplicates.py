@@ -22,7 +22,7 @@ from tests.llm.support import (
     random_words,
     with_clashing_columns,
 )
-from tests.support import by_key, rows
+from tests.support import by_key, measured, rows
 
 
 def shingles(text):
@@ -70,10 +70,10 @@ def test_the_query_matches_its_sql(spark, example_data, data):
     assert_matches_corpus_sql(result, folder, queries_sql.NEAR_DUPLICATES)
 
 
-@pytest.mark.parametrize(("percent", "block_load"), [(85, 500_000), (85, 6_000), (80, 15_000)])
-def test_blocks_of_any_size_lose_no_link(spark, percent, block_load):
+@pytest.mark.parametrize(("percent", "tile_load"), [(85, 500_000), (85, 6_000), (80, 15_000)])
+def test_tiles_of_any_size_lose_no_link(spark, percent, tile_load):
     texts = tangled_texts()
-    found = find_near_duplicates(documents(spark, texts), MinHash(percent / 100), block_load)
+    found = find_near_duplicates(documents(spark, texts), MinHash(percent / 100), tile_load)
     assert by_key(found, "doc_id", "component_id") == components_of_all_pairs(texts, percent)
 
 
@@ -86,32 +86,50 @@ def test_a_large_family_gives_about_one_link_per_member(spark, monkeypatch):
         return connected_components(edges)
 
     monkeypatch.setattr(near_duplicates, "connected_components", counting)
-    found = find_near_duplicates(documents(spark, texts), block_load=50_000)
+    found = find_near_duplicates(documents(spark, texts), tile_load=50_000)
     assert set(rows(found, "component_id")) == {(0,)}
     assert links == [len(texts) - 1]
 
 
 @pytest.fixture
 def shipped(monkeypatch):
-    """How many texts each run sends to the tiles in which left-overs meet their list."""
+    """How many sets each run sends to the tiles in which strays meet their lists."""
     counts, link_tiles = [], near_duplicates._link_tiles
 
-    def counting(tiles, key, minhash):
-        if "party" in key:
-            counts.append(tiles.count())
-        return link_tiles(tiles, key, minhash)
+    def counting(tiles, sets, minhash):
+        counts.append(tiles.count())
+        return link_tiles(tiles, sets, minhash)
 
     monkeypatch.setattr(near_duplicates, "_link_tiles", counting)
     return counts
 
 
-def test_one_left_over_costs_a_large_family_a_single_pass(spark, shipped):
+def test_a_family_four_times_as_large_takes_four_times_the_work(spark, shipped, monkeypatch):
+    counted, reaches = [], near_duplicates._reaches
+
+    def counting(sets, minhash):
+        counted.append(sum(size for (size,) in rows(sets.select("n_shingles"))))
+        return reaches(sets, minhash)
+
+    monkeypatch.setattr(near_duplicates, "_reaches", counting)
+    rng, original, sizes, shuffled = random.Random(2), random_words(200, 0), (1_000, 4_000), []
+    for size in sizes:
+        family = [original, *(edited(original, rng.randint(1, 8), rng) for _ in range(size))]
+        with measured(spark) as work:
+            find_near_duplicates(documents(spark, list(map(" ".join, family)))).count()
+        shuffled.append(work["shuffled"])
+    assert counted[1] < 4.2 * counted[0] and counted[1] <= 200 * sizes[1]
+    assert shuffled[1] < 5 * shuffled[0]
+    assert all(count < 1.5 * size for count, size in zip(shipped, sizes, strict=True))
+
+
+def test_one_stray_costs_a_large_family_a_single_pass(spark, shipped):
     original, ending = random_words(204, 0), random_words(45, 1)
     variants = [[*original, f"ending{n}"] for n in range(600)]
     # The longest text is linked with the family only through the second longest.
     variants += [original + ending[:20], original + ending]
     texts = [" ".join(words) for words in variants]
-    found = find_near_duplicates(documents(spark, texts), MinHash(0.85), block_load=2_000)
+    found = find_near_duplicates(documents(spark, texts), MinHash(0.85), tile_load=2_000)
     assert set(rows(found, "component_id")) == {(0,)}
     assert 0 < sum(shipped) < 1.1 * len(texts)
 
@@ -119,12 +137,12 @@ def test_one_left_over_costs_a_large_family_a_single_pass(spark, shipped):
 def test_texts_that_only_quote_one_passage_never_meet(spark, shipped):
     passage = random_words(150, "passage")
     texts = [" ".join(passage + random_words(35, n)) for n in range(400)]
-    found = find_near_duplicates(documents(spark, texts), MinHash(0.85), block_load=5_000)
+    found = find_near_duplicates(documents(spark, texts), MinHash(0.85), tile_load=5_000)
     assert set(rows(found, "kept")) == {(True,)}
     assert shipped == [0]
 
 
-def test_left_overs_on_the_threshold_or_with_two_texts_keep_their_links(spark):
+def test_strays_on_the_threshold_or_with_two_texts_keep_their_links(spark):
     passage = random_words(80, "passage")
     texts = [(n, passage + random_words(18, n)) for n in range(200)]
     # Sets of 85 and 100 shingles, of which the larger has exactly 15 to itself.
@@ -133,7 +151,7 @@ def test_left_overs_on_the_threshold_or_with_two_texts_keep_their_links(spark):
         texts += [(doc_id, longer[:89]), (doc_id + 1, longer)]
     texts += [(doc_id, random_words(100, -doc_id)) for doc_id in range(220, 240)]
     table = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in texts])
-    found = find_near_duplicates(table, MinHash(0.85), block_load=2_000)
+    found = find_near_duplicates(table, MinHash(0.85), tile_load=2_000)
     expected = {(n, n if n < 200 else n - n % 2) for n in range(240)}
     assert set(rows(found, "doc_id", "component_id")) == expected
 
