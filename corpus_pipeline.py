@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of corpus tables, and works
 on all that the stage before it kept. All but the last return rows of `docs` with the same columns,
-whatever extra ones there are. A null text counts as empty, and no rows in give no rows out.
+whatever extra ones there are. Every stage takes a text whole, however long it is. A null text
+counts as empty, and no rows in give no rows out.
 
     python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -10,6 +11,7 @@ whatever extra ones there are. A null text counts as empty, and no rows in give
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +22,17 @@ from hireloom.llm.exact_duplicates import drop_exact_duplicates
 from hireloom.llm.minhash import MinHash
 from hireloom.llm.near_duplicates import drop_near_duplicates
 from hireloom.llm.toxicity import drop_toxic
-from hireloom.sources.scratch import materialize, scratch_scope
+from hireloom.sources.scratch import scratch_folder, scratch_scope
 from hireloom.sources.tables import spread
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.7 or more by a model of the folder's labelled ones."""
+    """Drop the documents that score 0.7 or more by a model of the folder's labelled ones.
+
+    Only the text counts, so rows that repeat one all stay or all go.
+    """
     return drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir))
 
 
@@ -37,7 +44,8 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles.
 
-    Rows without an id or without words are linked with nothing, and stay.
+    Rows without an id or without words are linked with nothing, and stay. Rows that share an id
+    stay or go together.
     """
     return drop_near_duplicates(docs, MinHash(threshold=0.8, shingle_words=5))
 
@@ -55,7 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, with their number and digests of the round trip.
 
-    Input columns with the names of the new ones are replaced.
+    Repeated rows stay, and get the same ids. Input columns named like the new ones are replaced.
     """
     return queries.encode_and_decode(docs).drop("text")
 
@@ -71,10 +79,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _run_stages(spark, sf_dir, [stage for _, stage in STAGES])
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, stages: list[Stage]) -> DataFrame:
+    """A stage's input and working tables are removed as soon as its own result is written."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    *earlier, last = stages
+    folder = scratch_folder(spark, last.__name__)
+    with scratch_scope(spark):
+        result = last(spark, _run_stages(spark, sf_dir, earlier), sf_dir)
+        result.write.parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
 
 
 def main() -> None:
