@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,83 +16,84 @@ BUCKET_BITS = 21
 # Taken off the ends of words. Inside a word they stay, as in "id!ot".
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
 _BYTES_AT_ONCE = 1 << 21
-
-# How many occurrences an n-gram needs before its ratio between the classes is half believed.
-_PRIOR_OCCURRENCES = 20
-# The first steps of the embeddings, the softmax's weights and its biases. One n-gram is a tiny part
+_MINIBATCH_TEXTS = 256
+_MIN_STEPS = 100
+
+# The penalty on an embedding's length: a fixed part, and a share of all gradients that it has had.
+_PENALTY, _PENALTY_SHARE = 30.0, 0.6
+# How many times as much the last gradients count as the first.
+_GROWTH = 35.0
+# The step sizes of the embeddings, the softmax's weights and its biases. One n-gram is a tiny part
 # of a text's average, so its vector must grow large.
-_STEP_SIZES = (10.0, 0.05, 0.1)
+_EMBEDDING_STEP, _WEIGHT_STEP, _BIAS_STEP = 100.0, 0.05, 0.1
+# A text that is this near its label teaches nothing more.
+_TOLERANCE = 0.05
 _MOMENTUM = 0.9
+# Turns the two classes' logits into their difference, which is all that the softmax depends on.
+_TOWARDS_ONE = np.array([-1.0, 1.0])
 
 
 @dataclass(frozen=True)
 class Bags:
-    """The n-grams of some texts as two sparse steps: texts to distinct words, words to n-grams."""
+    """The n-grams of some texts as two sparse steps: texts to distinct words, words to n-grams.
+
+    The tokens of a text lie together, and so do the features of a word.
+    """
 
-    token_text: np.ndarray
+    tokens_per_text: np.ndarray
     token_word: np.ndarray
-    gram_word: np.ndarray
-    gram_feature: np.ndarray
-    word_count: int
-    sizes: np.ndarray
+    features_per_word: np.ndarray
+    features: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Bags:
         """Hash the n-grams of every lower-cased word, between the marks < and >, into buckets."""
-        tokens = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+        # Trimmed first, because Arrow may overlook white space at the very end of an array.
+        tokens = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
         encoded = pc.dictionary_encode(pc.utf8_trim(tokens.flatten(), _PUNCTUATION))
         words = pc.binary_join_element_wise("<", encoded.dictionary.cast(pa.string()), ">", "")
-        letters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
-        owner = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy())
+        lengths = pc.utf8_length(words).to_numpy()
+        spelt = "".join([*words.to_numpy(False), " " * GRAM_LENGTHS[-1]])
+        letters = np.frombuffer(spelt.encode("utf-32-le"), np.uint32)
+        room = lengths.cumsum().repeat(lengths) - np.arange(lengths.sum())
 
-        hashes, owners, buckets = letters, [], []
+        hashes, by_length = letters[: len(room)], []
         for extra in range(1, GRAM_LENGTHS[-1]):
-            hashes = (hashes[:-1] * np.uint32(16777619)) ^ letters[extra:]
+            hashes = (hashes * np.uint32(16777619)) ^ letters[extra : extra + len(room)]
             if extra + 1 in GRAM_LENGTHS:
-                in_one_word = owner[: len(hashes)] == owner[extra:]
-                owners.append(owner[extra:][in_one_word])
-                buckets.append(hashes[in_one_word] * np.uint32(2654435761) >> (32 - BUCKET_BITS))
-
-        token_text = np.repeat(np.arange(len(texts)), pc.list_value_length(tokens).to_numpy())
-        token_word, gram_word = encoded.indices.to_numpy(), np.concatenate(owners)
-        per_word = np.bincount(gram_word, minlength=len(words))
-        sizes = np.bincount(token_text, per_word[token_word], len(texts))
-        return cls(token_text, token_word, gram_word, np.concatenate(buckets), len(words), sizes)
-
-    def restricted(self, rows: np.ndarray) -> Bags:
-        """With each bucket replaced by its row. Those at -1 go, but still count in the sizes."""
-        features = rows[self.gram_feature]
-        words, gram_word = np.unique(self.gram_word[features >= 0], return_inverse=True)
-        token_word = _places(words, self.word_count)[self.token_word]
-        tokens = self.token_text[token_word >= 0], token_word[token_word >= 0]
-        return Bags(*tokens, gram_word, features[features >= 0], len(words), self.sizes)
+                by_length.append(hashes)
+        in_one_word = np.column_stack(by_length)[room[:, None] >= GRAM_LENGTHS]
+        buckets = in_one_word * np.uint32(2654435761) >> (32 - BUCKET_BITS)
+        per_word = np.maximum(lengths[:, None] + 1 - GRAM_LENGTHS, 0).sum(axis=1, dtype=np.int32)
+        per_text = pc.list_value_length(tokens).to_numpy()
+        return cls(per_text, encoded.indices.to_numpy(), per_word, buckets.view(np.int32))
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """How many n-grams each text has, but at least one."""
+        return np.maximum(_sums(self.features_per_word[self.token_word], self.tokens_per_text), 1)
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """Each text's mean of one value per feature; 0 for a text without n-grams."""
-        per_word = np.bincount(self.gram_word, values[self.gram_feature], self.word_count)
-        totals = np.bincount(self.token_text, per_word[self.token_word], len(self.sizes))
-        return totals / np.maximum(self.sizes, 1)
+        per_word = _sums(values.take(self.features), self.features_per_word)
+        return _sums(per_word.take(self.token_word), self.tokens_per_text) / self.sizes
 
     def share_out(self, values: np.ndarray, features: int) -> np.ndarray:
         """The transpose of `average`: each feature's share of one value per text."""
-        each = (values / np.maximum(self.sizes, 1))[self.token_text]
-        per_word = np.bincount(self.token_word, each, self.word_count)
-        return np.bincount(self.gram_feature, per_word[self.gram_word], features)
-
-    def occurrences(self, chosen: np.ndarray) -> np.ndarray:
-        """How often each bucket occurs in the chosen texts, counting a word once per text."""
-        pairs = np.sort((self.token_text << 32 | self.token_word)[chosen[self.token_text]])
-        words = pairs[np.diff(pairs, prepend=-1) != 0] & 0xFFFFFFFF
-        per_word = np.bincount(words, minlength=self.word_count)
-        return np.bincount(self.gram_feature, per_word[self.gram_word], 1 << BUCKET_BITS)
+        each = (values / self.sizes).repeat(self.tokens_per_text)
+        per_word = np.bincount(self.token_word, each, len(self.features_per_word))
+        has_share = per_word != 0
+        shares = per_word[has_share].repeat(self.features_per_word[has_share])
+        receivers = self.features[has_share.repeat(self.features_per_word)]
+        return np.bincount(receivers, shares, features)
 
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """One embedding for each of the `buckets`, and a softmax over two classes on their average.
+    """An embedding for every hash bucket, and a softmax over two classes on their average.
 
-    All other buckets have the zero vector. A word never seen, such as a misspelling, gets the
-    vectors of the n-grams that it shares with known ones.
+    Only the `buckets` whose vector training didn't leave at zero are stored. A word never seen,
+    such as a misspelling, gets the vectors of the n-grams that it shares with known ones.
     """
 
     buckets: np.ndarray
@@ -101,61 +103,85 @@ class SubwordModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each whole text. An empty text gets the biases alone."""
-        rows = _places(self.buckets, 1 << BUCKET_BITS)
+        leanings = np.zeros(1 << BUCKET_BITS)
+        leanings[self.buckets] = self.embeddings @ self.weights @ _TOWARDS_ONE
         result = np.empty(len(texts))
         for part in _parts(texts):
-            result[part] = self._softmax(Bags.of(texts[part]).restricted(rows))[:, 1]
+            result[part] = _softmax(Bags.of(texts[part]), leanings, self.biases)
         return result
 
-    def _softmax(self, bags: Bags) -> np.ndarray:
-        # Applying the weights before averaging gives the same logits for less work.
-        logits = np.column_stack([*map(bags.average, (self.embeddings @ self.weights).T)])
-        logits += self.biases
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
     @classmethod
     def fit(
         cls,
         texts: pa.Array,
         labels: np.ndarray,
-        vectors: int = 4096,
-        dimensions: int = 16,
-        epochs: int = 200,
+        dimensions: int = 8,
+        epochs: int = 20,
         seed: int = 0,
     ) -> SubwordModel:
-        """Train embeddings and softmax together by gradient descent, both classes weighing alike.
+        """Train embeddings and softmax together on minibatches, both classes weighing alike.
 
-        A few words in hundreds decide a label, so plain descent would learn the other words by
-        heart. Hence the n-grams whose frequency differs most between the classes get the `vectors`,
-        and learn the faster the more it differs. With one class or none, every text gets that
-        class, or class 0.
+        Late gradients count for more against the penalty, so rare n-grams get their chance once the
+        clearest have explained what they can. With one class or none, every text gets that class,
+        or class 0.
         """
-        weights = np.random.default_rng(seed).normal(0, dimensions**-0.5, (dimensions, 2))
+        random = np.random.default_rng(seed)
+        weights, biases = random.normal(0, dimensions**-0.5, (dimensions, 2)), np.zeros(2)
         if len(set(labels)) < 2:
-            biases = np.array([0.0, 10.0 if labels.any() else -10.0])
+            biases[1] = 10 if labels.any() else -10
             return cls(np.zeros(0, int), np.zeros((0, dimensions)), weights, biases)
 
-        contrast = _contrast(texts, labels)
-        buckets = np.argsort(-contrast, kind="stable")[: min(vectors, np.count_nonzero(contrast))]
-        pace = (contrast[buckets, None] / contrast.max()) ** 3
-        model = cls(buckets, np.zeros((len(buckets), dimensions)), weights, np.zeros(2))
-
-        rows = _places(buckets, 1 << BUCKET_BITS)
-        parts = [(part, Bags.of(texts[part]).restricted(rows)) for part in _parts(texts)]
-        targets, importance = np.eye(2)[labels], 0.5 / np.bincount(labels)[labels, None]
-        parameters = model.embeddings, model.weights, model.biases
-        steppers = [_Stepper(each, size) for each, size in zip(parameters, _STEP_SIZES)]
-        for epoch in range(epochs):
-            by_bucket, by_class = np.zeros((len(buckets), 2)), np.zeros(2)
-            for part, bags in parts:
-                errors = (model._softmax(bags) - targets[part]) * importance[part]
-                by_bucket += np.column_stack([bags.share_out(e, len(buckets)) for e in errors.T])
-                by_class += errors.sum(axis=0)
-            gradients = pace * (by_bucket @ weights.T), model.embeddings.T @ by_bucket, by_class
-            for stepper, gradient in zip(steppers, gradients, strict=True):
-                stepper.step(gradient, 1 - epoch / epochs)
-        return model
+        count = -(-len(texts) // _MINIBATCH_TEXTS)
+        by_class = np.lexsort((random.random(len(texts)), labels))
+        batches = [_minibatch(texts, by_class[start::count]) for start in range(count)]
+        buckets = np.unique(np.concatenate([own for _, _, own in batches]))
+        batches = [(chosen, bags, buckets.searchsorted(own)) for chosen, bags, own in batches]
+        schedule = batches * max(epochs, _MIN_STEPS // count)
+
+        importance = 0.5 * len(labels) / np.bincount(labels)[labels]
+        table = _SparseTable(len(buckets), dimensions)
+        steppers = _Stepper(weights, _WEIGHT_STEP), _Stepper(biases, _BIAS_STEP)
+        for step, (chosen, bags, rows) in enumerate(schedule):
+            direction, (active, vectors) = weights @ _TOWARDS_ONE, table.vectors(rows)
+            leanings = np.bincount(active, vectors @ direction, len(rows))
+            errors = _softmax(bags, leanings, biases) - labels[chosen]
+            errors = (errors - errors.clip(-_TOLERANCE, _TOLERANCE)) * importance[chosen]
+            by_dimension = vectors.T @ bags.share_out(errors, len(rows))[active]
+            for stepper, gradient in zip(steppers, (by_dimension, errors.sum()), strict=True):
+                stepper.step(np.multiply.outer(gradient, _TOWARDS_ONE), 1 - step / len(schedule))
+            # An n-gram gets its text's whole error, or the shortest texts would decide everything.
+            errors *= bags.sizes * _GROWTH ** (step / len(schedule))
+            net, gross = (bags.share_out(each, len(rows)) for each in (errors, abs(errors)))
+            table.step(rows, net, direction / np.linalg.norm(direction), gross)
+        active, vectors = table.vectors(np.arange(len(buckets)))
+        return cls(buckets[active], np.float32(vectors), weights, biases)
+
+
+class _SparseTable:
+    """Embeddings learned by dual averaging under a group-lasso penalty (Xiao, 2010).
+
+    A few words in hundreds decide a label, so plain descent would learn the others by heart. Here a
+    vector leaves zero only once its gradients have mostly pointed one way, and can return there.
+    """
+
+    def __init__(self, rows: int, dimensions: int) -> None:
+        self._sums = np.zeros((rows, dimensions), np.float32)
+        self._lengths, self._traffic = np.zeros(rows), np.zeros(rows)
+
+    def step(self, rows: np.ndarray, net: np.ndarray, unit: np.ndarray, gross: np.ndarray) -> None:
+        """Add gradients along a unit vector, given their `net` sum and that of their sizes."""
+        rows, net, gross = (each[gross > 0] for each in (rows, net, gross))
+        sums = self._sums.take(rows, axis=0) + np.outer(np.float32(net), np.float32(unit))
+        self._sums[rows], self._lengths[rows] = sums, np.sqrt(np.einsum("ij,ij->i", sums, sums))
+        self._traffic[rows] += gross
+
+    def vectors(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places among these rows whose vector isn't zero, and those vectors."""
+        excess = self._lengths[rows] - _PENALTY - _PENALTY_SHARE * self._traffic[rows]
+        active = np.flatnonzero(excess > 0)
+        rows = rows[active]
+        scale = _EMBEDDING_STEP * excess[active] / np.sqrt(self._traffic[rows] + _PENALTY)
+        return active, self._sums[rows] * (-scale / self._lengths[rows])[:, None]
 
 
 class _Stepper:
@@ -171,24 +197,27 @@ class _Stepper:
         self._values -= factor * self._size * self._direction / (np.sqrt(self._squared) + 1e-12)
 
 
-def _contrast(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """For each bucket, the size of the log ratio of its smoothed frequencies in the two classes."""
-    counts = np.zeros((2, 1 << BUCKET_BITS))
-    for part in _parts(texts):
-        bags = Bags.of(texts[part])
-        for label in (0, 1):
-            counts[label] += bags.occurrences(labels[part] == label)
-    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    counts *= totals.sum() / totals
-    counts += _PRIOR_OCCURRENCES
-    return np.abs(np.log(counts[1] / counts[0]))
-
-
-def _places(values: np.ndarray, size: int) -> np.ndarray:
-    """For each number below `size`, its place among the values, or -1."""
-    places = np.full(size, -1, np.int32)
-    places[values] = np.arange(len(values))
-    return places
+def _softmax(bags: Bags, leanings: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """The probability of class 1, from each feature's logit for it less that for class 0.
+
+    Applying the weights before averaging gives the same logits for less work.
+    """
+    return np.exp(-np.logaddexp(0, -(bags.average(leanings) + biases @ _TOWARDS_ONE)))
+
+
+def _minibatch(texts: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, Bags, np.ndarray]:
+    """The chosen texts' bags with features numbered from 0, and the bucket of each number."""
+    bags = Bags.of(texts.take(chosen))
+    numbered = pc.dictionary_encode(pa.array(bags.features))
+    bags = replace(bags, features=numbered.indices.to_numpy())
+    return chosen, bags, numbered.dictionary.to_numpy()
+
+
+def _sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of so many values."""
+    sums, is_filled = np.zeros(len(counts)), counts > 0
+    sums[is_filled] = np.add.reduceat(values, (counts.cumsum() - counts)[is_filled])
+    return sums
 
 
 def _parts(texts: pa.Array) -> Iterator[slice]:

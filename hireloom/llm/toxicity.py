@@ -66,7 +66,8 @@ def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
     """Add `score`, the probability that each whole `text` is toxic. Nothing else enters it.
 
     Nothing is shuffled, so every row stays, repeated ones too, and an empty table stays empty. A
-    null text scores as an empty one. A column `score` of the input is replaced.
+    null text scores as an empty one. The score goes by the share of toxic words, so a very long
+    text dilutes a few of them. A column `score` of the input is replaced.
     """
     prepare_session(documents.sparkSession)
     return documents.withColumn("score", _score(model))
@@ -75,13 +76,17 @@ def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
 def drop_toxic(
     documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that score below the threshold, with all their columns, whatever their names."""
+    """The rows that score below the threshold, with all their columns, whatever their names.
+
+    Null and long texts score as in `score_toxicity`. Repeated rows all stay or all go, and an empty
+    table stays empty.
+    """
     prepare_session(documents.sparkSession)
     return documents.where(_score(model) < threshold)
 
 
 def _score(model: SubwordModel) -> Column:
-    """The model, whose size is fixed by its number of vectors, travels with the tasks."""
+    """The model, whose size is bounded by its number of buckets, travels with the tasks."""
 
     def score_batch(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(texts))

@@ -1,6 +1,7 @@
 """The model is judged on rows that it hasn't seen. The insults are made up for the tests."""
 
 import random
+import string
 import zlib
 
 import numpy as np
@@ -71,6 +72,41 @@ def test_misspellings_that_were_never_seen_are_caught(model):
     assert list(model.probabilities(pa.array(texts)) >= 0.7) == [True] * 4 + [False] * 2
 
 
+def test_a_vocabulary_of_six_hundred_insults_is_learned():
+    rng = random.Random(1)
+    words = [word for word in random_words(4_000, "large") if len(word) > 3]
+    insults, harmless = words[:600], words[600:]
+    is_toxic = (np.arange(7_500) % 3 == 0).astype(int)
+    texts = pa.array(
+        " ".join(rng.choices(harmless, k=rng.randint(30, 90)) + rng.choices(insults, k=count))
+        for count in is_toxic
+    )
+    model = SubwordModel.fit(texts[:6_000], is_toxic[:6_000])
+    flagged, truth = model.probabilities(texts[6_000:]) >= 0.7, is_toxic[6_000:] == 1
+    assert flagged[truth].mean() >= 0.9 and flagged[~truth].mean() <= 0.02
+
+
+def plain_score(model, text):
+    embeddings, vectors = dict(zip(model.buckets, model.embeddings)), []
+    for word in (f"<{token.strip(string.punctuation)}>" for token in text.lower().split()):
+        for gram in (word[at : at + n] for n in range(3, 7) for at in range(len(word) - n + 1)):
+            hashed = 0
+            for letter in gram:
+                hashed = (hashed * 16777619 ^ ord(letter)) % 2**32
+            bucket = hashed * 2654435761 % 2**32 >> 11
+            vectors.append(embeddings.get(bucket, np.zeros(len(model.weights))))
+    average = np.mean(vectors or [np.zeros(len(model.weights))], axis=0, dtype=float)
+    logits = average @ model.weights + model.biases
+    odds = np.exp(logits - logits.max())
+    return odds[1] / odds.sum()
+
+
+def test_scores_are_those_of_averaging_each_texts_vectors(model):
+    texts = ["", "!? a", "É 😀x", *(text(n, "block!ead"[:n], "Scoundrel"[n:]) for n in range(10))]
+    expected = [plain_score(model, each) for each in texts]
+    assert model.probabilities(pa.array(texts)) == pytest.approx(expected)
+
+
 def test_gradients_flow_back_through_the_transpose_of_the_average():
     bags, random = Bags.of(pa.array(["ab cd ab", "", "é, cde x"])), np.random.default_rng(1)
     per_feature, per_text = random.random(1 << 21), random.random(3)
