@@ -67,7 +67,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by `URL_RULES` or else by its words."""
-    judged = filter_urls(read_corpus_table(spark, folder, "pages"), URL_RULES)
+    without_tags = F.regexp_replace("html", "<[^<>]*>", " ")
+    judged = filter_urls(read_corpus_table(spark, folder, "pages"), URL_RULES, text=without_tags)
     return judged.withColumn("tokens", F.array_join("tokens", " "))
 
 

@@ -8,20 +8,20 @@ tables that are joined, so neither has a size limit.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hireloom.functions.text import or_else
+from hireloom.llm.segmentation import Lexicon
 from hireloom.operators.joins import skew_join
 from hireloom.session import prepare_session
 from hireloom.sources.scratch import materialize
-from hireloom.sources.tables import small_table
+from hireloom.sources.tables import small_table, spread
 
 # Words that mark a host as unwanted when no labelled URLs are given: gambling, drugs without
 # prescription, pornography, fraud and advertising.
@@ -39,11 +39,11 @@ HOST_WORDS = """
     win world your
 """.split()
 
-LONGEST_WORD = 24
-# The longest label that a host may have. Longer runs of letters are taken in pieces of this length.
-LONGEST_NAME = 63
-# A word that the lexicon lacks is taken to be this many times rarer with each letter.
-UNKNOWN_DECAY = 10
+# A short piece of a name is often there by chance, as "ads" is in "threads". It needs this many
+# letters to be telling if the whole name reads as known words, and this many if it doesn't.
+TELLING_AMONG_WORDS, TELLING_ALONE = 4, 6
+# The classifier gets other pieces with a mark, and so weighs them apart from the real word.
+FRAGMENT_MARK = "~"
 
 
 class Rule(NamedTuple):
@@ -59,6 +59,7 @@ def filter_urls(
     rules: Sequence[Rule] = (),
     examples: DataFrame | None = None,
     unwanted_words: Sequence[str] = UNWANTED_WORDS,
+    text: Column | str | None = None,
 ) -> DataFrame:
     """One row per page: `page_id`, `host`, `path`, `rule`, `verdict`, `block_score` and `tokens`.
 
@@ -69,17 +70,23 @@ def filter_urls(
     label themselves: blocked where a host spells out one of the `unwanted_words`, allowed where
     none is among the tokens. URLs that only hide one are left for the classifier to judge.
 
-    A URL that is null or lacks `://` has an empty host and path and is judged by the prior.
-    Repeated rows and null ids stay, an empty table gives no rows, and other columns are ignored.
+    The lexicon is counted over the URLs and, if it is given, the pages' whole `text`.
+
+    A URL of any length counts with all its words. One that is null or lacks `://` has an empty host
+    and path and is judged by the prior. Repeated rows and null ids stay, an empty table gives no
+    rows, and other columns are ignored.
     """
     prepare_session(pages.sparkSession)
     urls = materialize(pages.select("page_id", *split_url("url")))
+    words = _spelled_out(urls)
+    if text is not None:
+        words = words.union(_words_of(spread(pages), text))
     if examples is None:
-        tokenized = tokenize(urls, count_words(urls, [*unwanted_words, *HOST_WORDS]))
+        tokenized = tokenize(urls, Lexicon.count(words, [*unwanted_words, *HOST_WORDS]))
         labelled = _label_by_words(tokenized, unwanted_words)
     else:
         known = examples.select("blocked", *split_url("url"))
-        lexicon = count_words(urls.drop("page_id").union(known.drop("blocked")), HOST_WORDS)
+        lexicon = Lexicon.count(words.union(_spelled_out(known)), HOST_WORDS)
         tokenized, labelled = tokenize(urls, lexicon), tokenize(known, lexicon)
 
     scored = NaiveBayes.fit(labelled).score(tokenized).withColumn("fit", _longest_rule(rules))
@@ -108,77 +115,43 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(if_fitting, by_length), nothing)
 
 
-def count_words(urls: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The unigram lexicon: each `word` with its `count`, which is one more for those in `also`.
-
-    Words are counted where their authors marked the ends: in paths and in hyphenated host labels.
-    """
+def _spelled_out(urls: DataFrame) -> DataFrame:
+    """The words whose ends their authors marked: those of paths and of hyphenated host labels."""
     hyphenated = F.filter(F.split("host", r"\."), lambda label: label.contains("-"))
-    spelled_out = urls.select(F.explode(_names(F.concat_ws(" ", hyphenated, "path"))).alias("word"))
-    listed = small_table(urls.sparkSession, [(word,) for word in also], "word string")
-    words = spelled_out.union(listed).where(F.length("word").between(2, LONGEST_WORD))
-    return materialize(words.groupBy("word").count())
+    return _words_of(urls, F.concat_ws(" ", hyphenated, "path"))
+
 
+def _words_of(rows: DataFrame, text: Column | str) -> DataFrame:
+    return rows.select(F.explode(_names(text)).alias("word")).where(F.length("word") > 1)
 
-def tokenize(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
+
+def tokenize(urls: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `tokens`: the words that `host` splits into, then those of `path`.
 
-    Each host is split once. Joining its substrings with the lexicon gathers the few entries that
-    matter to it, and the Viterbi search needs no others.
+    Each host is split once.
     """
-    total = lexicon.agg(F.sum("count")).first()[0] or 1
-    hosts = urls.select("host").distinct().withColumn("host_key", F.md5("host"))
-    names = hosts.select("host_key", F.explode(_names("host")).alias("name"))
-    pieces = names.select("host_key", F.explode(_substrings(F.col("name"))).alias("word"))
-    entries = (
-        skew_join(pieces, lexicon.select("word", "count"), ["word"])
-        .groupBy("host_key")
-        .agg(F.map_from_entries(F.collect_set(F.struct("word", "count"))).alias("counts"))
-    )
-
-    @F.arrow_udf("array<string>")
-    def split_names(host_names: pa.Array, host_counts: pa.Array) -> pa.Array:
-        lexicons = (dict(counts or ()) for counts in host_counts.to_pylist())
-        words = [
-            [word for name in each for word in segment(name, counts, total)]
-            for each, counts in zip(host_names.to_pylist(), lexicons, strict=True)
-        ]
-        return pa.array(words, pa.list_(pa.string()))
-
-    segmented = hosts.join(entries, "host_key", "left").select(
-        "host", split_names(_names("host"), "counts").alias("tokens")
-    )
-    joined = skew_join(urls.drop("tokens"), materialize(segmented), ["host"])
-    return materialize(joined.withColumn("tokens", F.concat("tokens", _names("path"))))
 
+    def marked(split: Column) -> Column:
+        words = split["words"]
+        reads_well = split["all_known"] & F.forall(words, lambda word: F.length(word) > 2)
+        needed = F.when(reads_well, TELLING_AMONG_WORDS).otherwise(TELLING_ALONE)
 
-def segment(name: str, counts: Mapping[str, int], total: int) -> list[str]:
-    """The likeliest words that spell a name, by Viterbi search under a unigram model."""
+        def token(word: Column) -> Column:
+            is_fragment = (F.size(words) > 1) & (F.length(word) < needed)
+            return F.when(is_fragment, F.concat(F.lit(FRAGMENT_MARK), word)).otherwise(word)
 
-    def cost(word: str) -> float:
-        if word in counts:
-            return math.log(total / counts[word])
-        return math.log(total) + len(word) * math.log(UNKNOWN_DECAY)
+        return F.transform(words, token)
 
-    best: list[tuple[float, list[str]]] = [(0.0, [])]
-    for end in range(1, len(name) + 1):
-        lowest, start = min((best[start][0] + cost(name[start:end]), start) for start in range(end))
-        best.append((lowest, [*best[start][1], name[start:end]]))
-    return best[-1][1]
+    hosts = lexicon.split(urls.select("host").distinct(), _names("host"))
+    segmented = hosts.select("host", F.flatten(F.transform("splits", marked)).alias("tokens"))
+    joined = skew_join(urls.drop("tokens"), materialize(segmented), ["host"])
+    return materialize(joined.withColumn("tokens", F.concat("tokens", _names("path"))))
 
 
 def _names(text: Column | str) -> Column:
     """The runs of letters in a text, with A to Z in lower case."""
     lower = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lower, F.lit(rf"\p{{L}}{{1,{LONGEST_NAME}}}"), 0)
-
-
-def _substrings(name: Column) -> Column:
-    def starting_at(start: Column) -> Column:
-        longest = F.least(F.length(name) - start + 1, F.lit(LONGEST_WORD))
-        return F.transform(F.sequence(F.lit(1), longest), lambda size: name.substr(start, size))
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), starting_at))
+    return F.regexp_extract_all(lower, F.lit(r"\p{L}+"), 0)
 
 
 def _label_by_words(tokenized: DataFrame, unwanted_words: Sequence[str]) -> DataFrame:
