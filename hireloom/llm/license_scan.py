@@ -8,27 +8,29 @@ These size bounds rule out nearly all templates and passages without changing th
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 import unicodedata
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hireloom.llm.corpus import readable
-from hireloom.llm.license_templates import Template, common_templates
+from hireloom.llm.license_templates import RIGHTS_RESERVED, Template, common_templates
 from hireloom.session import prepare_session
 
 _WORD = re.compile(r"[^\W_]+")
 _SENTENCE = re.compile(r"\S(?:[^\n.!?]++|[.!?](?!\s))*+[.!?]?")
+# The tag that names licences by their identifiers, and one of those that it joins by OR and AND.
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_NAME = re.compile(r"(?<![\w.-])(?!(?:OR|AND|WITH)\b)([\w.-]+?)(?:-only|-or-later)?(?![\w.-])")
 _MATCHES = pa.list_(
     pa.struct(
         {"license": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()}
@@ -65,9 +67,11 @@ def scan_licenses(
     """Add `licenses`, the passages of each whole text that match a template, best first.
 
     Where matches overlap the most similar stays; ties go to the longer passage, then the earlier
-    one, then the earlier template. Nothing is shuffled, so every row stays, repeated ones too, and
-    an empty table stays empty. A null or empty text has no matches. A column `licenses` of the
-    input is replaced. The templates, by default the common ones, travel with the tasks.
+    one, then the earlier template. "All rights reserved" is listed after every real licence.
+
+    Nothing is shuffled, so every row stays, repeated ones too, and an empty table stays empty. A
+    null or empty text has no matches. A column `licenses` of the input is replaced. The templates,
+    by default the common ones, travel with the tasks.
     """
     prepare_session(documents.sparkSession)
     matcher = LicenseMatcher(common_templates() if templates is None else templates, threshold)
@@ -102,55 +106,73 @@ class LicenseMatcher:
             size, key = bigrams.total(), frozenset(normal_words(template.key))
             bounds = math.ceil(size * ratio), math.floor(size / ratio)
             self._wordings.append(_Wording(template.license, bigrams, size, key, *bounds))
-            for bigram in bigrams.elements():
-                index[bigram].append(number)
+            for bigram, count in bigrams.items():
+                index[bigram].append((number, count))
         self._index, self._known = dict(index), frozenset(index)
 
     def find(self, text: str) -> list[Match]:
         """The matches of one text, best first."""
-        present = self._known.intersection(pairwise(normal_words(text)))
-        shared = Counter(chain.from_iterable(map(self._index.get, present)))
+        shared: dict[int, int] = defaultdict(int)
+        for bigram in self._known.intersection(pairwise(normal_words(text))):
+            for number, count in self._index[bigram]:
+                shared[number] += count
         candidates = [n for n, count in shared.items() if count >= self._wordings[n].fewest]
-        return list(self._best_passages(text, candidates)) if candidates else []
+        matches = self._best_passages(text, candidates) if candidates else ()
+        return sorted(matches, key=lambda match: match.license == RIGHTS_RESERVED)
 
     def _best_passages(self, text: str, candidates: list[int]) -> Iterator[Match]:
-        """Take passages in order of a cheap upper bound, working out Dice only for the best."""
-        sentences = [(m, words) for m in _SENTENCE.finditer(text) if (words := normal_words(m[0]))]
-        words = [word for _, each in sentences for word in each]
-        edges = list(accumulate((len(each) for _, each in sentences), initial=0))
-        queue = [
-            (-bound, edges[first] - edges[stop], first, number, stop, False)
+        sentences = [sentence for sentence in _sentences(text) if sentence[2]]
+        words = [word for _, _, each in sentences for word in each]
+        edges = np.cumsum([0, *(len(each) for _, _, each in sentences)])
+        known = [(at, pair) for at, pair in enumerate(pairwise(words)) if pair in self._known]
+        passages = sorted(
+            (-dice, edges[first] - edges[stop], first, number, stop)
             for number in candidates
-            for bound, first, stop in self._promising(self._wordings[number], words, edges)
-        ]
-        heapq.heapify(queue)
+            for dice, first, stop in self._similar(self._wordings[number], known, edges)
+        )
 
         taken = bytearray(len(sentences))
-        while queue:
-            score, length, first, number, stop, is_exact = heapq.heappop(queue)
-            if taken.find(1, first, stop) >= 0:
-                continue
-            wording, passage = self._wordings[number], words[edges[first] : edges[stop]]
-            if is_exact:
+        for score, _, first, number, stop in passages:
+            wording, is_free = self._wordings[number], taken.find(1, first, stop) < 0
+            if is_free and wording.key.issubset(words[edges[first] : edges[stop]]):
                 taken[first:stop] = b"\1" * (stop - first)
-                start, last = sentences[first][0].start(), sentences[stop - 1][0]
-                yield Match(wording.license, -score, start, last.start() + len(last[0].rstrip()))
-            elif wording.key.issubset(passage):
-                common = (Counter(pairwise(passage)) & wording.bigrams).total()
-                dice = 2 * common / (len(passage) - 1 + wording.size)
-                if dice >= self._threshold:
-                    heapq.heappush(queue, (-dice, length, first, number, stop, True))
-
-    def _promising(
-        self, wording: _Wording, words: list[str], edges: list[int]
+                yield Match(wording.license, -score, sentences[first][0], sentences[stop - 1][1])
+
+    def _similar(
+        self, wording: _Wording, bigrams: list[tuple[int, tuple[str, str]]], edges: np.ndarray
     ) -> Iterator[tuple[float, int, int]]:
-        """The runs of sentences within the size bounds, with the most that their Dice can be."""
-        hits = list(accumulate((pair in wording.bigrams for pair in pairwise(words)), initial=0))
-        for first, start in enumerate(edges):
-            shortest = bisect_left(edges, start + wording.fewest + 1)
-            for stop in range(shortest, bisect_right(edges, start + wording.most + 1)):
-                end = edges[stop] - 1
-                common = min(hits[end] - hits[start], wording.size)
-                bound = 2 * common / (end - start + wording.size)
-                if bound >= self._threshold:
-                    yield bound, first, stop
+        """The runs of sentences that reach the threshold, among those within the size bounds.
+
+        A bigram that the template has n times is shared unless the passage has had it n times
+        before. So it counts for just the passages that start after its n-th earlier occurrence.
+        """
+        counts_after, places = np.full(edges[-1], edges[-1]), defaultdict(list)
+        for place, bigram in bigrams:
+            if allowed := wording.bigrams.get(bigram):
+                earlier = places[bigram]
+                counts_after[place] = earlier[-allowed] if len(earlier) >= allowed else -1
+                earlier.append(place)
+        hits = np.flatnonzero(counts_after < edges[-1])
+        in_reach = hits.searchsorted(edges + wording.most) - hits.searchsorted(edges)
+
+        for first in np.flatnonzero(in_reach >= wording.fewest).tolist():
+            start = edges[first]
+            stops = np.arange(*edges.searchsorted(start + 1 + [wording.fewest, wording.most + 1]))
+            sizes = edges[stops] - 1 - start
+            common = (counts_after[start : start + wording.most] < start).cumsum()[sizes - 1]
+            dices = 2 * common / (sizes + wording.size)
+            enough = dices >= self._threshold
+            for dice, stop in zip(dices[enough].tolist(), stops[enough].tolist(), strict=True):
+                yield dice, first, stop
+
+
+def _sentences(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """The start, end and words of each. A tag with several licences reads as one tag for each."""
+    for sentence in _SENTENCE.finditer(text):
+        start, end = sentence.start(), sentence.start() + len(sentence[0].rstrip())
+        tag = text.find(_SPDX_TAG, start, end)
+        names = list(_SPDX_NAME.finditer(text, tag + len(_SPDX_TAG), end)) if tag >= 0 else []
+        for place, name in enumerate(names):
+            yield name.start() if place else tag, name.end(), normal_words(_SPDX_TAG + name[1])
+        if not names:
+            yield start, end, normal_words(sentence[0])

@@ -1,10 +1,12 @@
-"""What licences look like in a text: one-line notices, standard headers and short full texts.
+"""What licences look like in a text: one-line notices, standard headers and full texts.
 
-Licences are named by their SPDX identifiers.
+Licences are named by their SPDX identifiers. The long texts lie in `license_texts`, as their
+publishers word them.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,6 +19,11 @@ class Template(NamedTuple):
     key: str = ""
 
 
+# A mere reservation of rights, which often stands above the licence that then grants them.
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+# Where a long licence's terms end. The advice that follows is often left out of copies.
+_APPENDIX = re.compile(r"(?<=END OF TERMS AND CONDITIONS)|\s+ADDENDUM: How to use")
+
 # How a one-line notice leads up to the name of its licence.
 _LEAD_INS = (
     "Licensed under",
@@ -44,6 +51,7 @@ _NAMES = {
 _GNU = {
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
     "AGPL-3.0": ("Affero General", "3"),
@@ -123,10 +131,10 @@ or promote products derived from this software without specific prior written pe
 
 
 def common_templates() -> list[Template]:
-    """The notices, headers and short texts of common licences, and "all rights reserved"."""
+    """The notices, headers and texts of common licences, and "all rights reserved"."""
     names = dict(_NAMES)
     templates = [
-        Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+        Template(RIGHTS_RESERVED, "All rights reserved."),
         Template("MIT", MIT_TEXT),
         Template("ISC", ISC_TEXT),
         Template("BSD-2-Clause", _BSD_TEXT.format(third_clause="")),
@@ -134,6 +142,9 @@ def common_templates() -> list[Template]:
         Template("Apache-2.0", _APACHE_HEADER, "Apache 2"),
         Template("MPL-2.0", _MOZILLA_HEADER, "Mozilla 2"),
     ]
+    for whole in read_templates(Path(__file__).with_name("license_texts")):
+        terms = _APPENDIX.split(whole.text)[0]
+        templates.extend(dict.fromkeys([whole, whole._replace(text=terms)]))
     for code, (name, version) in _GNU.items():
         key = f"GNU {name} {version}"
         names[code] = {f"the GNU {name} Public License, version {version}": key}
@@ -154,4 +165,4 @@ def common_templates() -> list[Template]:
 def read_templates(folder: str | Path) -> list[Template]:
     """One template for each file `<licence>.txt` of a local folder, for long licence texts."""
     paths = sorted(Path(folder).glob("*.txt"))
-    return [Template(path.stem, path.read_text(encoding="utf-8")) for path in paths]
+    return [Template(path.stem, path.read_text(encoding="utf-8").strip()) for path in paths]

@@ -4,11 +4,19 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from hireloom.llm import queries
 from hireloom.llm.license_scan import LicenseMatcher, normal_words, scan_licenses
-from hireloom.llm.license_templates import MIT_TEXT, Template, common_templates, read_templates
+from hireloom.llm.license_templates import (
+    MIT_TEXT,
+    RIGHTS_RESERVED,
+    Template,
+    common_templates,
+    read_templates,
+)
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import by_key, records
 
@@ -49,6 +57,54 @@ def test_unknown_licences_and_fragments_are_not_taken_for_known_ones(text):
     assert MATCHER.find(text) == []
 
 
+def test_a_full_text_gets_its_own_name_under_a_copyright_line_and_in_another_layout():
+    long_texts = [template for template in common_templates() if len(template.text) > 1_000]
+    assert len({template.license for template in long_texts}) >= 15
+    for name, text, _ in long_texts:
+        words = text.split()
+        del words[len(words) // 2 :: 97]
+        lines = (" ".join(words[at : at + 17]) for at in range(0, len(words), 17))
+        copy = "\n# ".join(["Copyright 2020 Example Ltd. All rights reserved.", *lines])
+        found = dict.fromkeys(match.license for match in MATCHER.find(copy))
+        assert list(found) == [name, RIGHTS_RESERVED]
+
+
+def test_a_tag_may_name_several_licences():
+    found = MATCHER.find("/* SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only */")
+    assert sorted(match.license for match in found) == ["Apache-2.0", "GPL-2.0", "MIT"]
+
+
+def test_the_query_matches_comparing_every_passage_with_every_template(spark, tmp_path):
+    templates = common_templates()
+    bigrams = [Counter(pairwise(normal_words(template.text))) for template in templates]
+    sizes, keys = [each.total() for each in bigrams], [normal_words(t.key) for t in templates]
+
+    def unpruned(lines):
+        passages, taken, found = [], set(), []
+        for first, stop in combinations(range(len(lines) + 1), 2):
+            words = normal_words(" ".join(lines[first:stop]))
+            passage = Counter(pairwise(words))
+            for number, wording in enumerate(bigrams):
+                dice = 2 * (passage & wording).total() / (len(words) - 1 + sizes[number])
+                if dice >= 0.8 and set(keys[number]) <= set(words):
+                    passages.append((-dice, -len(words), first, number, stop))
+        for *_, first, number, stop in sorted(passages):
+            if taken.isdisjoint(range(first, stop)):
+                taken.update(range(first, stop))
+                start, end = (sum(len(line) + 1 for line in lines[:n]) for n in (first, stop))
+                found.append(f"{templates[number].license}:{start}:{end - 1}")
+        return ",".join(sorted(found, key=lambda match: match.startswith(RIGHTS_RESERVED)))
+
+    rng = random.Random(2)
+    notices = [t.text for t in templates if len(t.text) < 150 and "SPDX" not in t.text]
+    choices = [*notices, *(f"Only {n}" for n in notices), *["All rights", "reserved", "Hi"] * 99]
+    texts = [rng.choices(choices, k=4) for _ in range(30)]
+    table = pa.table({"doc_id": range(len(texts)), "text": ["\n".join(each) for each in texts]})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    found = by_key(queries.licenses(spark, str(tmp_path)), "doc_id", "matches")
+    assert found == dict(enumerate(map(unpruned, texts)))
+
+
 def best_of_all_passages(lines, templates, threshold):
     scores = [0]
     for first, stop in combinations(range(len(lines) + 1), 2):
