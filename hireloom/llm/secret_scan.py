@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,14 +42,17 @@ _PATTERNS = {
 # Every kind contains one of these. A linear-time search for them clears most texts.
 _ANY_SIGN = rf"(?i:{_NAMES})|AKIA|[A-Za-z0-9+/_-]{{24}}"
 
-# Encoded data may be wrapped by line breaks, indented or not, or by their escapes in a string.
-_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+# What may stand between two lines of encoded data: white space, escaped line breaks, the marks of
+# comments, and the quotes and signs that join string literals.
+_BREAK = r"""(?:[\s"'#*>,]|\\[rn\n]|(?<=[\s"'])(?:\+|//)(?=[\s"']))++"""
 _ENCODED = re.compile(
     rf"(?:(?<=\\n)|(?<![\\A-Za-z0-9+/]))[A-Za-z0-9+/]{{32,}}+"
     rf"(?:{_BREAK}[A-Za-z0-9+/]{{32,}}+)*+(?:{_BREAK}[A-Za-z0-9+/]+)?=*"
 )
 _LINE = re.compile(rf"(?:{_BREAK})?([A-Za-z0-9+/]+)=*")
 _HEX_DIGITS = re.compile(r"(?:[0-9A-Fa-f]{2}){16,}+")
+# How a DER sequence of a key or an OpenSSH key begins, in base64 and in hex.
+_KEY_START = re.compile(r"MI[GHI]|M[C-H].CAQ|b3BlbnNz|308[12]|30..0201")
 _TOKEN = re.compile(r"(?a)(?<![\w-])(e[\w-]{15,}+)\.[\w-]*+\.([\w-]{43,})")
 
 # The lengths in bytes of each signing algorithm's signatures (RFC 7518, RFC 8037).
@@ -113,13 +117,14 @@ def _confirmed(text: str) -> Iterator[Span]:
         if _is_signed_token(header=match[1], signature=match[2]):
             yield Span("signed_token", *match.span())
     for match in _ENCODED.finditer(text):
-        lines = list(_LINE.finditer(text, *match.span()))
-        if wrapped := _encoded_span(lines):
-            yield wrapped
-            lines = [line for line in lines if line.start() >= wrapped.end]
-        elif len(lines) == 1:
-            continue
-        yield from filter(None, (_encoded_span([line]) for line in lines))
+        lines, first = list(_LINE.finditer(text, *match.span())), 0
+        while first < len(lines):
+            # After a line of something else, such as a hash, a key shows by how it begins.
+            may_run_on = first == 0 or _KEY_START.match(lines[first][1])
+            found = _encoded_span(lines[first:]) if may_run_on and first + 1 < len(lines) else None
+            if found := found or _encoded_span([lines[first]]):
+                yield found
+            first = bisect_left(lines, found.end, key=re.Match.start) if found else first + 1
 
 
 def _encoded_span(lines: list[re.Match]) -> Span | None:
