@@ -85,15 +85,15 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout) -> DataFrame:
 
     Of equal payloads, the one with the smallest id is a response and the others revisit it. Files
     get their names only when all are complete, and the manifest comes last: without it a folder
-    holds no archives. A folder that exists already is refused.
+    holds no archives. A folder that has one is refused, while a stopped write can be repeated.
 
     Null html is an empty payload, a null or empty URL is written as `about:blank`, and a null id
     sorts last and is left out of the header. A repeated row revisits its first occurrence. An empty
     table gives an empty manifest. Other columns are ignored.
     """
     spark = prepare_session(pages.sparkSession)
-    if files.exists(spark, folder):
-        raise FileExistsError(f"{folder} exists already")
+    if files.exists(spark, f"{folder}/{MANIFEST}"):
+        raise FileExistsError(f"{folder} holds archives already")
     pieces = _map_rows(
         _sorted_shards(pages, layout),
         lambda rows: _file_pieces(rows, layout),
@@ -113,7 +113,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout) -> DataFrame:
             (written,) = files.glob(spark, f"{place}/part-*")
             if files.size(spark, written) != entry["bytes"]:
                 raise OSError(f"{written} isn't as long as its task reported")
-            files.rename(spark, written, f"{folder}/{entry['name']}")
+            files.rename_over(spark, written, f"{folder}/{entry['name']}")
     files.create(spark, f"{folder}/{MANIFEST}", "".join(f"{entry}\n" for entry in entries))
     return read_manifest(spark, folder)
 

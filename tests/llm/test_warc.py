@@ -123,7 +123,9 @@ def test_an_empty_table_gives_an_empty_manifest_that_is_not_overwritten(spark, t
         write_archives(pages(spark, []), folder, LAYOUT)
 
 
-def test_a_stopped_write_leaves_nothing_to_read(spark, tmp_path, given, monkeypatch):
+def test_a_stopped_write_leaves_nothing_to_read_and_can_be_repeated(
+    spark, tmp_path, given, monkeypatch
+):
     def stop(*arguments):
         raise InterruptedError
 
@@ -132,6 +134,9 @@ def test_a_stopped_write_leaves_nothing_to_read(spark, tmp_path, given, monkeypa
         write_archives(pages(spark, given), str(tmp_path / "archives"), LAYOUT)
     with pytest.raises(AnalysisException, match=MANIFEST):
         read_archives(spark, str(tmp_path / "archives"))
+    monkeypatch.undo()
+    write_archives(pages(spark, given), str(tmp_path / "archives"), LAYOUT)
+    assert read_archives(spark, str(tmp_path / "archives")).count() == len(given)
 
 
 @pytest.mark.parametrize(
