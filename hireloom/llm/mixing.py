@@ -6,6 +6,7 @@
 
 Only the sums per source are shuffled, and they stay a table: a source may as well be a web domain.
 A null source is a source of its own, a null text has size 0, and no rows in give no rows out.
+A very long text counts whole and is never cut, so it can take a small source past its target.
 """
 
 from __future__ import annotations

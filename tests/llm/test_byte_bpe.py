@@ -68,6 +68,8 @@ def test_odd_and_very_long_texts_decode_to_their_bytes(spark, rank_file):
     coded = tokenizer.decode(tokenizer.encode(table.selectExpr("*", "1 AS token_ids")))
     decoded = [row["decoded"] for row in records(coded.select("decoded"))]
     assert decoded == [(text or "").encode() for text in texts]
+    both = ("token_ids", "decoded")
+    assert records(tokenizer.round_trip(table).select(*both)) == records(coded.select(*both))
     assert tokenizer.decode(tokenizer.encode(documents(spark, []))).isEmpty()
 
 

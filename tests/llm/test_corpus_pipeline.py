@@ -9,10 +9,10 @@ import pytest
 
 import corpus_pipeline
 from hireloom.llm.corpus import read_corpus_table
-from hireloom.sources.scratch import materialize
+from hireloom.sources.scratch import materialize, scratch_scope
 from tests.llm.support import CLASHING
 from tests.llm.test_near_duplicates import components_of_all_pairs
-from tests.support import by_key, records
+from tests.support import by_key, local_path, records
 
 
 def test_every_stage_does_its_part(spark, example_data):
@@ -42,7 +42,8 @@ def test_every_stage_does_its_part(spark, example_data):
 
 LONG = " ".join(map(str, range(100_000)))
 ODD_ROWS = [
-    (1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, LONG), (5, f"{LONG}!")
+    *[(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, LONG), (5, f"{LONG}!")],
+    *[(6, "blockhead blockhead")] * 2,  # an insult made up for the test
 ]
 
 
@@ -54,7 +55,11 @@ def test_odd_tables_get_through_all_stages(spark, tmp_path, given, expected):
     types = {"doc_id": pa.int64()} | dict.fromkeys(["text", "source", *extra], pa.string())
     table = [{"doc_id": doc_id, "text": text, **extra} for doc_id, text in given]
     pq.write_table(pa.Table.from_pylist(table, pa.schema(types)), tmp_path / "documents.parquet")
-    no_labels = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()}).empty_table()
-    pq.write_table(no_labels, tmp_path / "labels.parquet")
-    result = records(corpus_pipeline.run(spark, str(tmp_path)))
+    labels = {"doc_id": [1, 2, 3, 4, 6, None], "toxic": [0, 0, 0, None, 1, 1]}
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    with scratch_scope(spark):
+        encoded = corpus_pipeline.run(spark, str(tmp_path))
+        result, scratch = records(encoded), local_path(encoded.inputFiles()[0]).parents[1]
+        assert len(list(scratch.iterdir())) == 1
+    assert all(row[name] == "own" for row in result for name in (*CLASHING, "score"))
     assert Counter(row["doc_id"] for row in result) == Counter(expected)

@@ -44,6 +44,14 @@ def test_the_filter_misses_no_repeat_however_far_it_is_folded(spark, max_words,
     assert len(passed) >= (1 - most_suspects) * len(times)
 
 
+def test_groups_are_those_of_comparing_all_texts(spark):
+    rng = random.Random(2)
+    texts = [rng.choice([None, "", "hot", str(rng.randrange(200))]) for _ in range(900)]
+    same = [[n for n, other in enumerate(texts) if (other or "") == (t or "")] for t in texts]
+    found = rows(find_exact_duplicates(documents(spark, texts)), "doc_id", "keep_id", "group_size")
+    assert sorted(found) == [(n, max(ids), len(ids)) for n, ids in enumerate(same)]
+
+
 def test_rows_that_the_filter_clears_are_not_shuffled(spark):
     table = documents(spark, ["a", "a", "b"])
     _, clear = BloomFilter.of_repeats(table, "text").split(table, "text")
