@@ -18,7 +18,7 @@ remaining strays times its remaining members.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +53,7 @@ def find_near_duplicates(
     id are one node and get one verdict. An empty table gives no rows, and other columns are
     ignored. `tile_load` changes no result.
     """
-    sketches = _sketch(documents, minhash)
+    sketches = materialize(_sketch(documents, minhash))
     component = F.coalesce("component_id", "doc_id")
     labels = _smallest_reachable(documents, sketches, minhash, tile_load)
     return skew_join(sketches.select("doc_id", "n_shingles"), labels, ["doc_id"], "left").select(
@@ -68,7 +68,8 @@ def drop_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), tile_load: int = TILE_LOAD
 ) -> DataFrame:
     """The rows that `find_near_duplicates` keeps, with all their columns, whatever their names."""
-    labels = _smallest_reachable(documents, _sketch(documents, minhash), minhash, tile_load)
+    sketches = materialize(_sketch(documents, minhash))
+    labels = _smallest_reachable(documents, sketches, minhash, tile_load)
     dropped = materialize(labels.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     suspects, clear = _by_ids(documents, dropped)
     key = F.col("doc_id").cast("bigint")
@@ -81,30 +82,27 @@ def _by_ids(documents: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFra
     return BloomFilter.of(wanted, "doc_id").split(documents, F.col("doc_id").cast("bigint"))
 
 
-def _sketch(documents: DataFrame, minhash: MinHash) -> DataFrame:
-    return materialize(_shingled(documents, minhash, "signature", minhash.signature))
-
-
-def _shingled(
-    documents: DataFrame, minhash: MinHash, name: str, derive: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Per row: `doc_id`, its set's `n_shingles` and `fingerprint`, and a list derived from it."""
+def _sketch(documents: DataFrame, minhash: MinHash, with_shingles: bool = False) -> DataFrame:
+    """Per row: `doc_id` and its set's `n_shingles`, `fingerprint`, `signature` and `shingles`."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [minhash.shingles(text) for text in batch["text"].to_pylist()]
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-                name: pa.array(map(derive, sets), pa.list_(pa.int64())),
+                "signature": pa.array(map(minhash.signature, sets), pa.list_(pa.int64())),
             }
+            if with_shingles:
+                columns["shingles"] = pa.array([each.view(np.int64) for each in sets])
             yield pa.record_batch(columns)
 
     prepare_session(documents.sparkSession)
     text = or_else("text", "").cast("binary").alias("text")
-    schema = f"doc_id bigint, n_shingles bigint, fingerprint binary, {name} array<bigint>"
-    return documents.select(F.col("doc_id").cast("bigint"), text).mapInArrow(shingle, schema)
+    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, signature array<bigint>"
+    schema += ", shingles array<bigint>" if with_shingles else ""
+    return documents.select(F.col("doc_id").cast("bigint"), text).mapInArrow(sketch, schema)
 
 
 def _smallest_reachable(
@@ -123,11 +121,12 @@ def _smallest_reachable(
     links = skew_join(linkable, firsts, ["fingerprint"]).select("doc_id", "group")
 
     postings = _with_leaders(_prefix_postings(distinct, minhash))
-    sets = _full_sets(documents, materialize(matching(distinct, postings, _SET)), minhash)
+    in_play = matching(distinct.select("set_id", "doc_id", "fingerprint"), postings, _SET)
+    sets = _full_sets(documents, materialize(in_play), minhash)
     groups = _try_homes(postings, sets, minhash)
     unsettled = _unsettled(postings.join(groups.drop("doc_id"), _SET))
     members = _within_reach(unsettled, _reaches(matching(sets, unsettled, _SET), minhash))
-    merges = _link_tiles(_tiles(members, tile_load), sets, minhash)
+    merges = _link_tiles(materialize(_tiles(members, tile_load)), sets, minhash)
     links = links.union(groups.select("doc_id", "group").where("doc_id <> group")).union(merges)
 
     components = materialize(connected_components(links.toDF("left", "right")))
@@ -172,9 +171,8 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, minhash: MinHash) -> Dat
     """The `signature` and `shingles` of each wanted set. Its text is read again, but not moved."""
     key = ["doc_id", "fingerprint"]
     suspects, _ = _by_ids(documents, wanted)
-    found = _shingled(suspects, minhash, "shingles", lambda shingles: shingles.view(np.int64))
-    joined = found.dropDuplicates(key).join(wanted.drop("n_shingles"), key)
-    return materialize(joined.select("set_id", "doc_id", "n_shingles", "signature", "shingles"))
+    found = _sketch(suspects, minhash, with_shingles=True).dropDuplicates(key)
+    return materialize(found.join(wanted, key))
 
 
 def _try_homes(postings: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
@@ -183,9 +181,9 @@ def _try_homes(postings: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFr
     The home is the leader of most of its lists, of which longer ones count for somewhat more.
     """
     weights = postings.groupBy("set_id", "leader").agg(F.sum(F.log("members")).alias("weight"))
-    homes = weights.groupBy(_SET).agg(F.max_by("leader", "weight").alias("leader"))
+    homes = materialize(weights.groupBy(_SET).agg(F.max_by("leader", "weight").alias("leader")))
     leaders = sets.select(F.col("set_id").alias("leader"), F.struct("*").alias("home"))
-    pairs = skew_join(sets.join(homes, _SET), leaders, ["leader"])
+    pairs = skew_join(sets.join(homes, _SET), matching(leaders, homes, ["leader"]), ["leader"])
 
     collisions = F.array_remove(F.zip_with("signature", "home.signature", F.equal_null), False)
     common = F.size(F.array_intersect("shingles", "home.shingles")).cast("bigint")
