@@ -21,8 +21,8 @@ _MIN_STEPS = 100
 
 # The penalty on an embedding's length: a fixed part, and a share of all gradients that it has had.
 _PENALTY, _PENALTY_SHARE = 30.0, 0.6
-# How many times as much the last gradients count as the first.
-_GROWTH = 35.0
+# While errors remain, later gradients count for more than earlier ones: so fast, and up to so much.
+_EMPHASIS_GROWTH, _MAX_EMPHASIS = 25.0, 35.0
 # The step sizes of the embeddings, the softmax's weights and its biases. One n-gram is a tiny part
 # of a text's average, so its vector must grow large.
 _EMBEDDING_STEP, _WEIGHT_STEP, _BIAS_STEP = 100.0, 0.05, 0.1
@@ -121,9 +121,9 @@ class SubwordModel:
     ) -> SubwordModel:
         """Train embeddings and softmax together on minibatches, both classes weighing alike.
 
-        Late gradients count for more against the penalty, so rare n-grams get their chance once the
-        clearest have explained what they can. With one class or none, every text gets that class,
-        or class 0.
+        Gradients gain on the penalty for as long as many labels are unexplained. So rare n-grams
+        get their chance where the common ones don't suffice, but not for a few wrong labels. With
+        one class or none, every text gets that class, or class 0.
         """
         random = np.random.default_rng(seed)
         weights, biases = random.normal(0, dimensions**-0.5, (dimensions, 2)), np.zeros(2)
@@ -139,7 +139,7 @@ class SubwordModel:
         schedule = batches * max(epochs, _MIN_STEPS // count)
 
         importance = 0.5 * len(labels) / np.bincount(labels)[labels]
-        table = _SparseTable(len(buckets), dimensions)
+        table, emphasis = _SparseTable(len(buckets), dimensions), 1.0
         steppers = _Stepper(weights, _WEIGHT_STEP), _Stepper(biases, _BIAS_STEP)
         for step, (chosen, bags, rows) in enumerate(schedule):
             direction, (active, vectors) = weights @ _TOWARDS_ONE, table.vectors(rows)
@@ -149,8 +149,9 @@ class SubwordModel:
             by_dimension = vectors.T @ bags.share_out(errors, len(rows))[active]
             for stepper, gradient in zip(steppers, (by_dimension, errors.sum()), strict=True):
                 stepper.step(np.multiply.outer(gradient, _TOWARDS_ONE), 1 - step / len(schedule))
+            emphasis *= np.exp(_EMPHASIS_GROWTH * abs(errors).mean() / len(schedule))
             # An n-gram gets its text's whole error, or the shortest texts would decide everything.
-            errors *= bags.sizes * _GROWTH ** (step / len(schedule))
+            errors *= bags.sizes * min(emphasis, _MAX_EMPHASIS)
             net, gross = (bags.share_out(each, len(rows)) for each in (errors, abs(errors)))
             table.step(rows, net, direction / np.linalg.norm(direction), gross)
         active, vectors = table.vectors(np.arange(len(buckets)))
