@@ -16,8 +16,9 @@ from hireloom.functions.text import or_else
 from hireloom.llm.corpus import spare_name
 from hireloom.sources.scratch import materialize
 
-# The bound on what is broadcast: 32 MB of bits, which tell some 40 million keys apart. A fuller
-# filter says "maybe" more often. That lets more rows into the shuffle, but changes no result.
+# The bound on the rows that are broadcast. Their 32 MB of bits take several times that as a hash
+# table, and tell some 40 million keys apart. A fuller filter says "maybe" more often. That lets
+# more rows into the shuffle, but changes no result.
 MAX_WORDS = 1 << 22
 KEYS_PER_WORD = 2
 BITS_PER_KEY = 4
