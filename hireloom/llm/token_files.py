@@ -35,6 +35,8 @@ _SHARD_COLUMNS = """
 """
 _DOCUMENT_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
 _DOCUMENTS_PER_BATCH = 256
+# Ends a file of very short documents before their index outgrows a task's memory.
+_SHARD_DOCUMENTS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -179,7 +181,7 @@ def _fill_shards(
         lists = _unpacked(batch["token_ids"], layout.vocabulary_size)
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), lists, strict=True):
             shard.add(doc_id, ids)
-            if max(shard.borders[-1], len(shard.doc_ids)) >= layout.shard_ids:
+            if shard.borders[-1] >= layout.shard_ids or len(shard.doc_ids) >= _SHARD_DOCUMENTS:
                 yield shard
                 shard = ShardWriter(code, layout.block_ids)
     if shard.doc_ids:
