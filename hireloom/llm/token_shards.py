@@ -26,7 +26,7 @@ MAGIC = b"TOKHUFF1"
 _HEADER = struct.Struct("<8s5q")
 _NUMBER = np.dtype("<i8")
 _IDS_CODED_AT_ONCE = 1 << 15
-_IDS_DECODED_AT_ONCE = 1 << 22
+_IDS_DECODED_AT_ONCE = 1 << 21
 
 
 def id_type(vocabulary_size: int) -> np.dtype:

@@ -14,12 +14,12 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordMemory:
-    """A table of fixed size, by default 100 MB, in which each word has one slot by its hash.
+    """A table of fixed size, by default 50 MB, in which each word has one slot by its hash.
 
     A slot holds the word itself, so a clash costs another question but never gives a wrong answer.
     """
 
-    def __init__(self, ask: Callable[[pa.Array], pa.Array], slot_bits: int = 21) -> None:
+    def __init__(self, ask: Callable[[pa.Array], pa.Array], slot_bits: int = 20) -> None:
         self._ask, self._slot_bits = ask, slot_bits
         self._slots = np.zeros((1 << slot_bits, 2 * _WIDTH), np.uint8)
 
