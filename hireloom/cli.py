@@ -98,7 +98,9 @@ JOBS: dict[str, Callable[..., Any]] = {
     "score-applicants": learning.score_applicants,
     "predict-demand": learning.predict_demand,
     "classify-jobs": learning.classify_jobs,
+    "cluster-deliveries": maintenance.cluster_deliveries,
     "compact": maintenance.compact_table,
+    "list-superseded": maintenance.list_superseded,
 }
 
 STREAMS: dict[str, Callable[..., Any]] = {

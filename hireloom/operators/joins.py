@@ -59,6 +59,11 @@ def narrow(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return table.where(key_filter(wanted, column))
 
 
+def look_up(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Exactly the rows of a stored table that have a wanted value, reading few others."""
+    return matching(narrow(table, wanted, column), wanted, [column])
+
+
 def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like `lacking`, for a history that may be far larger than the rows.
 

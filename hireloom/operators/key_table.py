@@ -44,5 +44,5 @@ class KeyTable:
         of a small batch. Within them, the digests themselves skip row groups and pages.
         """
         is_wanted = key_filter(wanted, "digest")
-        probes = with_bucket(wanted.where(is_wanted), self.buckets)
+        probes = with_bucket(wanted.select("digest").where(is_wanted).distinct(), self.buckets)
         return self.rows.where(is_wanted).join(probes, ["bucket", "digest"], "left_semi")

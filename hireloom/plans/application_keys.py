@@ -9,6 +9,7 @@ from __future__ import annotations
 from hireloom.operators.intake import application_key
 from hireloom.operators.key_table import KEY_SCHEMA, KeyTable, buckets_for, with_bucket
 from hireloom.sources import increments
+from hireloom.sources.files import count_read_by
 from hireloom.sources.layouts import layout_of
 from hireloom.sources.warehouse import Transaction
 
@@ -21,12 +22,14 @@ def catch_up(tx: Transaction, afresh: bool = False) -> None:
 
     It must be made anew when addresses are erased. That also fits the buckets to its size.
     """
-    applicants = increments.arrivals(tx, "applicants", TABLE)
-    if afresh := afresh or not tx.has(TABLE):
-        applicants = tx.read("applicants")
+    applicants, arrived = tx.read("applicants"), increments.arrivals(tx, "applicants", TABLE)
+    # Once all files have been replaced, as by compaction, adding would store every key twice.
+    all_are_new = arrived is not None and count_read_by(arrived) == count_read_by(applicants)
+    if afresh := afresh or all_are_new or not tx.has(TABLE):
+        arrived = applicants
         tx.marks[_BUCKETS] = buckets_for(applicants.count())
-    if applicants is not None:
-        keys = applicants.dropna(subset="job_id").select(application_key()).distinct()
+    if arrived is not None:
+        keys = arrived.dropna(subset="job_id").select(application_key()).distinct()
         write = tx.replace if afresh else tx.append
         write(TABLE, layout_of(TABLE).cluster(with_bucket(keys, tx.marks[_BUCKETS])))
 

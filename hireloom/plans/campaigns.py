@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.text import is_filled
 from hireloom.models import wording
 from hireloom.operators import campaigns, experiments
-from hireloom.operators.joins import matching, narrow, skew_join
+from hireloom.operators.joins import look_up, matching, narrow, skew_join
 from hireloom.plans import feed, posting
 from hireloom.settings import XML_FEED, Settings
 from hireloom.sources.scratch import materialize
@@ -63,10 +63,14 @@ def launch_campaigns(tx: Transaction, settings: Settings) -> DataFrame:
 
 def evaluate_campaigns(tx: Transaction, completed: DataFrame | None = None) -> DataFrame:
     """Merge the results and a conclusion of completed campaigns into `campaigns`; return these."""
-    completed = _with_status(tx, "Completed") if completed is None else completed
+    applicants = tx.read("applicants")
+    if completed is None:
+        completed = _with_status(tx, "Completed")
+    else:
+        applicants = narrow(applicants, campaigns.arm_jobs(completed), "job_id")
     added = (*experiments.RESULT_COLUMNS, "conclusion")
     completed = completed.drop(*added)
-    results = experiments.conclude(experiments.evaluate(completed, tx.read("applicants")))
+    results = experiments.conclude(experiments.evaluate(completed, applicants))
     results = materialize(results.select(*completed.columns, *added))
     tx.upsert("campaigns", results, ["campaign_id"])
     return results
@@ -127,7 +131,7 @@ def follow_verdicts(
     tx.upsert("winner_clones", turned, ["job_id"])
     tx.append_new("jobs", campaigns.cloned_jobs(chosen, settings), ["job_id"])
     # A clone goes by its own stored flag, whatever has become of the job that it was copied from.
-    clones = matching(narrow(tx.read("jobs"), turned, "job_id"), turned.where("wins"), ["job_id"])
+    clones = look_up(tx.read("jobs"), turned.where("wins"), "job_id")
     wanted = clones.where("post_to_board").withColumn("submitted_at", F.lit(settings.as_of))
     sent, _ = posting.record_postings(tx, settings, materialize(wanted))
     if settings.method == XML_FEED:
@@ -151,7 +155,7 @@ def _switch_clones(tx: Transaction, clones: DataFrame) -> None:
         return change
 
     tx.rewrite("jobs", switches.select("job_id"), setting("post_to_board", is_on))
-    postings = matching(narrow(tx.read("postings"), switches, "job_id"), switches, ["job_id"])
+    postings = look_up(tx.read("postings"), switches, "job_id")
     posting.change_postings(tx, postings, materialize(setting("status", status)(postings)))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.markup import escaped
 from hireloom.functions.terms import HTTP_OK
 from hireloom.operators import feed_audit, file_audit, ledger, listings
-from hireloom.operators.joins import key_filter, lacking, matching, narrow, unseen
+from hireloom.operators.joins import key_filter, lacking, look_up, matching
 from hireloom.settings import FEED_ADDRESS, Settings
 from hireloom.sources import feed_files, files
 from hireloom.sources.feed_files import FeedHeader
@@ -65,8 +65,7 @@ def refresh_feed(tx: Transaction, settings: Settings, changed: DataFrame) -> Non
     elements = _elements(listings.live_jobs(jobs, postings), settings).hint("rebalance")
     header, kept, references = _own_header(settings), [], _with_reference(changed.select("job_id"))
     if tx.has("feed"):
-        index = narrow(tx.read("feed_index"), references, "reference")
-        listed = matching(index, references, _REFERENCE)
+        listed = look_up(tx.read("feed_index"), references, "reference")
         # Safe to collect: no more rows than the feed has paths.
         stale = {files.from_uri(uri) for (uri,) in listed.select("segment").distinct().collect()}
         others = lacking(feed_files.read_elements(tx.spark, sorted(stale)), references, _REFERENCE)
@@ -143,9 +142,7 @@ def append_to_feed(tx: Transaction, settings: Settings, jobs: DataFrame) -> int:
     """
     if "submitted_at" not in jobs.columns:
         jobs = jobs.withColumn("submitted_at", F.lit(settings.as_of))
-    new = _with_reference(jobs)
-    if tx.has("feed"):
-        new = unseen(new, narrow(tx.read("feed_index"), new, "reference"), _REFERENCE)
+    new = tx.not_in("feed_index", _with_reference(jobs), _REFERENCE)
     count, first_company, newest = new.agg(
         F.count("*"), F.min_by("company", "job_id"), F.max(F.unix_seconds("submitted_at"))
     ).first()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from hireloom.plans import application_keys
 from hireloom.sources import increments
 from hireloom.sources.layouts import layout_of
-from hireloom.sources.warehouse import Transaction
+from hireloom.sources.tables import small_table
+from hireloom.sources.warehouse import Transaction, Warehouse
 
 # The input tables in which streams look up and change rows by their job.
 CLUSTERED_INPUTS = ("jobs", "postings")
@@ -36,3 +39,13 @@ def cluster_deliveries(tx: Transaction) -> None:
             tx.replace(name, layout.cluster(tx.read(name)))
         elif new:
             tx.rewrite(name, tx.read(name, only=sorted(new)).select(layout.key), layout.cluster)
+
+
+def list_superseded(warehouse: Warehouse) -> DataFrame:
+    """Each `table_name` and `path` that only earlier versions use, for storage clean-up to remove.
+
+    After an erasure these are all that still holds the erased records. Ask while no job runs.
+    """
+    names = sorted(warehouse.snapshot().version().tables)
+    unused = [(name, path) for name in names for path in warehouse.superseded_paths(name)]
+    return small_table(warehouse.spark, unused, "table_name string, path string")

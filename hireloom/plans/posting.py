@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.terms import has_ended, is_waiting
 from hireloom.functions.text import is_filled, or_else
 from hireloom.operators import board_api, ledger
-from hireloom.operators.joins import key_filter, lacking, matching, narrow, unseen
+from hireloom.operators.joins import key_filter, lacking, look_up, matching, narrow
 from hireloom.plans.feed import append_to_feed, rebuild_feed
 from hireloom.settings import API, XML_FEED, Settings
 from hireloom.sources import increments
@@ -26,7 +26,7 @@ def post_jobs(tx: Transaction, settings: Settings, selection: DataFrame | None =
     if selection is None:
         wanted = jobs.where("post_to_board")
     else:
-        wanted = matching(jobs, selection, ["job_id"])
+        wanted = look_up(jobs, selection, "job_id")
     wanted = wanted.withColumn("submitted_at", F.lit(settings.as_of))
     _, postings = submit_jobs(tx, settings, wanted)
     return postings
@@ -85,14 +85,10 @@ def queue_requests(tx: Transaction, settings: Settings, jobs: DataFrame | None =
     """Put a create-job request in `api_outbox` for each job (by default: flagged) without one."""
     if jobs is None:
         jobs = tx.read("jobs").where("post_to_board")
-    new = _new_to(tx, "api_outbox", jobs, "job_id")
+    new = tx.not_in("api_outbox", jobs, ["job_id"])
     tx.append("api_outbox", board_api.build_requests(new, settings))
 
 
-def _new_to(tx: Transaction, table: str, rows: DataFrame, key: str) -> DataFrame:
-    return unseen(rows, narrow(tx.read(table), rows, key), [key]) if tx.has(table) else rows
-
-
 def settle_postings(tx: Transaction, responses: DataFrame, also: DataFrame | None = None) -> None:
     """Apply the board's responses to waiting API postings, and their board ids to the jobs.
 
@@ -100,7 +96,7 @@ def settle_postings(tx: Transaction, responses: DataFrame, also: DataFrame | Non
     their order doesn't matter, and a late success still lifts a posting that this job failed. Only
     the postings of answered jobs are looked at, with new ones and those of the `job_id`s in `also`.
     """
-    new = _new_to(tx, "api_answers", responses, "response_id")
+    new = tx.not_in("api_answers", responses, ["response_id"])
     job_ids = tx.append("api_answers", board_api.classify_responses(new)).result().select("job_id")
     if (arrived := increments.arrivals(tx, "postings", "settling")) is not None:
         job_ids = job_ids.union(arrived.where(_awaits_answer()).select("job_id"))
@@ -170,8 +166,8 @@ def sync_statuses(
         stamped = ledger.stamp_sync(postings, settings)
         tx.replace("postings", stamped.drop(*report))
         return stamped
-    stamped = materialize(ledger.stamp_sync(matching(postings, selection, ["job_id"]), settings))
-    tx.upsert("postings", stamped.where("success").drop(*report), ["posting_id"])
+    stamped = materialize(ledger.stamp_sync(look_up(postings, selection, "job_id"), settings))
+    tx.upsert("postings", stamped.where("success").drop(*report), ledger.KEY)
     return stamped
 
 
@@ -188,10 +184,15 @@ def enrich_postings(tx: Transaction, settings: Settings) -> DataFrame:
     return matching(tx.replace("postings", enriched).result(), jobs, ["job_id"])
 
 
-def backfill_board_ids(tx: Transaction) -> DataFrame:
-    """Copy the board's ids from the ledger onto `jobs`; return each job's, and if it `changed`."""
-    ids = tx.read("jobs").select("job_id", "board_job_id")
-    ids = materialize(ledger.backfill_board_ids(ids, tx.read("postings")))
+def backfill_board_ids(tx: Transaction, selection: DataFrame | None = None) -> DataFrame:
+    """Copy the board's ids from the ledger onto `jobs`; return each job's, and if it `changed`.
+
+    With a `selection` of `job_id`s, only their rows are read in either table.
+    """
+    ids, postings = tx.read("jobs").select("job_id", "board_job_id"), tx.read("postings")
+    if selection is not None:
+        ids, postings = (look_up(table, selection, "job_id") for table in (ids, postings))
+    ids = materialize(ledger.backfill_board_ids(ids, postings))
     changed = ids.where("changed").select("job_id", F.col("board_job_id").alias("new_id"))
 
     def update(jobs: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hireloom.operators.joins import narrow
+
 GROUP_ROWS = 5_000
 PAGE_ROWS = 250
 # Low enough for a batch of some hundred keys to still skip nine row groups in ten.
@@ -47,6 +49,10 @@ class Layout:
             writer.option(f"parquet.bloom.filter.fpp#{column}", BLOOM_FALSE_POSITIVES)
         writer.parquet(folder)
 
+    def narrow(self, stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+        """Push a column's wanted values into the scan, if that lets it skip anything."""
+        return narrow(stored, wanted, column) if column in self.searchable else stored
+
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into even tasks, each with its own folders or its own range of the key."""
         if self.key and not self.folders:
@@ -63,7 +69,7 @@ LAYOUTS = {
     "posting_attempts": Layout("posting_id", file_rows=100_000),
     "feed_index": Layout("reference", file_rows=100_000),
     # Applicants stay in their order of arrival, which lets reports skip by time.
-    "applicants": Layout(also_found_by=("applicant_id",)),
+    "applicants": Layout(also_found_by=("applicant_id", "job_id")),
     "application_keys": Layout("digest", folders=("bucket",)),
     "applicant_resumes": Layout("resume_url", ("event_id",), file_rows=100_000),
 }

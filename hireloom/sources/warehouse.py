@@ -23,7 +23,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from hireloom.operators.joins import lacking, matching, narrow, unseen
+from hireloom.operators.joins import lacking, matching, unseen
 from hireloom.session import prepare_session
 from hireloom.settings import FEED_ADDRESS
 from hireloom.sources import feed_files, files
@@ -146,7 +146,9 @@ class Snapshot:
 
     def not_in(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key the table doesn't hold yet."""
-        return unseen(rows, self.read(name), key) if self.has(name) else rows
+        if not self.has(name):
+            return rows
+        return unseen(rows, layout_of(name).narrow(self.read(name), rows, key[0]), key)
 
     def version(self) -> Version:
         """What a version file says about this state."""
@@ -216,8 +218,7 @@ class Transaction(Snapshot):
             stored, touched = self._scan(old, paths), set()
             if paths:
                 located = stored.select(*keys.columns, "_metadata.file_path")
-                if keys.columns[0] in layout_of(name).searchable:
-                    located = narrow(located, keys, keys.columns[0])
+                located = layout_of(name).narrow(located, keys, keys.columns[0])
                 found = matching(located, keys, keys.columns).select("file_path").distinct()
                 touched = {files.from_uri(row.file_path) for row in found.collect()}
             rows = change(self._scan(old, sorted(touched)))

@@ -9,6 +9,7 @@ import pytest
 
 from hireloom.operators.applicant_care import PERSONAL_COLUMNS
 from hireloom.plans import applicants, intake, privacy
+from hireloom.plans.maintenance import list_superseded
 from hireloom.queries.common import EXAMPLE
 from hireloom.sources import files
 from hireloom.sources.tables import small_table
@@ -147,6 +148,15 @@ def test_an_erasure_reaches_the_logs_and_every_copy_and_can_be_repeated(deployme
     assert deployment.rows("resumes", "fetch_id") == [(2,)]
     assert len(deployment.rows("application_events")) == 6
 
+    listed = [local_path(path) for _, path in rows(list_superseded(deployment.warehouse))]
+    holding = [
+        path.parents[1].name
+        for path in local_path(deployment.warehouse.root).rglob("*.parquet")
+        if not any(map(path.is_relative_to, listed))
+        and "gone" in str(pq.ParquetFile(path).read().to_pylist()).lower()
+    ]
+    assert set(holding) == {"resumes_to_erase"}
+
 
 def test_an_export_has_each_record_of_those_who_ask_once(deployment, spark):
     nested = {"applicant_email": "bo@x", "candidate": {"email": " BO@x", "resume_url": "cv"}}

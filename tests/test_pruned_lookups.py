@@ -143,6 +143,17 @@ def test_a_response_and_a_save_find_their_files_without_scanning_every_key(spark
     assert rows_read(spark, histories, change) < LONG / 4
 
 
+def test_a_backfill_of_chosen_jobs_rewrites_only_the_file_of_their_range(spark, histories):
+    def backfill(deployment, size):
+        before = set(deployment.warehouse.read("jobs").inputFiles())
+        chosen = small_table(spark, [(job_id(n),) for n in (20, 30, 40)], "job_id string")
+        copied = deployment.run(posting.backfill_board_ids, chosen)
+        assert rows(copied) == [(job_id(n), board_id(n), True) for n in (20, 30, 40)]
+        assert len(before - set(deployment.warehouse.read("jobs").inputFiles())) == 1
+
+    assert rows_read(spark, histories, backfill) < LONG / 10
+
+
 def test_the_keys_follow_whoever_adds_applicants(deployment, spark):
     def outcome(event_id, email):
         sent = event(event_id, {"external_id": "J1", "candidate_email": email})
