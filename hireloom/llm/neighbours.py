@@ -105,9 +105,10 @@ def _search(
     vectors: DataFrame, queries: DataFrame, k: int, hashing: StableHashing, cell_rows: int
 ) -> DataFrame:
     buckets = _per_vector(partial(_own_buckets, hashing), pa.list_(pa.int64()))
-    index = materialize(vectors.withColumn("buckets", buckets))
+    # Hashing twice, to size the cells and to fill them, costs less than storing another copy.
+    index = vectors.withColumn("buckets", buckets)
     # Half full on average, so that only cells with popular buckets need splitting.
-    shards = 1 + 2 * index.count() // cell_rows
+    shards = 1 + 2 * vectors.count() // cell_rows
     tours = _per_vector(partial(_visits, hashing, shards), _VISITS)
 
     dimensions = F.size("embedding").alias("dimensions")
@@ -154,7 +155,8 @@ def _per_vector(compute: Callable[[np.ndarray], Iterable], result: pa.DataType)
                 values.update(zip(some, compute(_matrix(embeddings.take(some))), strict=True))
         return pa.array([values[row] for row in range(len(embeddings))], result)
 
-    return F.arrow_udf(compute_batch, from_arrow_type(result))("embedding")
+    # Marked so that the optimizer doesn't compute a list once more to see whether it is empty.
+    return F.arrow_udf(compute_batch, from_arrow_type(result)).asNondeterministic()("embedding")
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

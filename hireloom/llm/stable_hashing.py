@@ -12,13 +12,14 @@ class StableHashing:
     """`tables` hash tables, each cutting `projections` Gaussian directions into slots of `width`.
 
     A vector's bucket in a table is its slot along every direction. A query visits `probes` buckets
-    per table: its own, and those one slot away along some directions.
+    per table: its own, and those one slot away along some directions. Every table is another copy
+    of all vectors, while a probe costs only a lookup, so there are few tables and many probes.
     """
 
     width: float = 1.0
-    tables: int = 12
+    tables: int = 3
     projections: int = 14
-    probes: int = 256
+    probes: int = 1024
     seed: int = 0
 
     def positions(self, vectors: np.ndarray, table: int) -> np.ndarray:
@@ -44,9 +45,10 @@ class StableHashing:
         for down, stride in zip((positions % 1).T[:, :, None], self._strides(), strict=True):
             keys = np.hstack([keys, keys - stride, keys + stride])
             costs = np.hstack([costs, costs + down**2, costs + (1 - down) ** 2])
-            best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
+            kept = min(self.probes, costs.shape[1])
+            best = np.argpartition(costs, kept - 1, axis=1)[:, :kept]
             keys, costs = np.take_along_axis(keys, best, 1), np.take_along_axis(costs, best, 1)
-        return keys
+        return np.take_along_axis(keys, np.argsort(costs, axis=1, kind="stable"), 1)
 
     def fitted(self, distances: np.ndarray, recall: float) -> StableHashing:
         """With the narrowest slots that find this share of neighbours at these distances.
