@@ -253,10 +253,11 @@ def _within_reach(postings: DataFrame, reaches: DataFrame) -> DataFrame:
 def _tiles(postings: DataFrame, tile_load: int) -> DataFrame:
     """Merge overlapping lists, and lay each out as a grid: strays by rows, members by columns.
 
-    A list goes to its members' common home, so that a family is shipped as one. Without a common
-    home it goes to its leader.
+    A list goes to the home that most of its members have, so that a family is shipped as one.
+    Without such a home it goes to its leader. Either way all its members meet.
     """
-    common_home = F.when(F.min("home") == F.max("home"), F.min("home"))
+    quartiles = F.percentile_approx("home", [0.25, 0.75], accuracy=100)
+    common_home = F.when(quartiles[0] == quartiles[1], quartiles[0])
     owners = postings.groupBy("list").agg(F.coalesce(common_home, F.min("leader")).alias("leader"))
     merged = skew_join(postings.drop("leader"), owners, ["list"])
     members = merged.groupBy("leader", "set_id", "group", "n_shingles", "reach").agg(

@@ -43,7 +43,7 @@ def test_every_stage_does_its_part(spark, example_data):
 LONG = " ".join(map(str, range(100_000)))
 ODD_ROWS = [
     *[(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, LONG), (5, f"{LONG}!")],
-    *[(6, "blockhead blockhead")] * 2,  # an insult made up for the test
+    *[(7, "blockhead blockhead")] * 2,  # an insult made up for the test
 ]
 
 
@@ -55,7 +55,7 @@ def test_odd_tables_get_through_all_stages(spark, tmp_path, given, expected):
     types = {"doc_id": pa.int64()} | dict.fromkeys(["text", "source", *extra], pa.string())
     table = [{"doc_id": doc_id, "text": text, **extra} for doc_id, text in given]
     pq.write_table(pa.Table.from_pylist(table, pa.schema(types)), tmp_path / "documents.parquet")
-    labels = {"doc_id": [1, 2, 3, 4, 6, None], "toxic": [0, 0, 0, None, 1, 1]}
+    labels = {"doc_id": [1, 2, 3, 4, 7, None], "toxic": [0, 0, 0, None, 1, 1]}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
     with scratch_scope(spark):
         encoded = corpus_pipeline.run(spark, str(tmp_path))
