@@ -49,7 +49,10 @@ def train_toxicity(
     sizes = sample.select("doc_id", "toxic", F.octet_length("text")).orderBy(order).limit(max_rows)
     fitting = small_table(spark, _within(sizes.collect(), max_bytes), "doc_id bigint")
     rows = sample.join(F.broadcast(fitting), "doc_id").toArrow().sort_by("doc_id")
-    return SubwordModel.fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), seed=seed)
+    model = SubwordModel.fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), seed=seed)
+    # Arrow would otherwise hold on to the minibatches' memory for as long as the process lives.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def _within(sizes: list[tuple[int, int, int]], max_bytes: int) -> list[tuple[int]]:
