@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+from itertools import groupby
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +46,29 @@ def key_filter(wanted: DataFrame, column: str) -> Column:
     """A condition on a column that all its wanted values meet, and that scans push down.
 
     A join has to read the other side whole. Given the values themselves, Parquet skips row groups
-    and pages by their statistics and Bloom filters. More than `PUSHED_KEYS` give only their range.
+    and pages by their statistics and Bloom filters. More than `PUSHED_KEYS` give their range. The
+    outermost of them are still named if that at least halves it, so that a few old ids in a batch
+    of new ones don't stretch it over the whole table.
     """
+    key, each_end = F.col(column), PUSHED_KEYS // 2
     values = wanted.select(column).dropna().distinct()
-    count, lowest, highest = values.agg(F.count("*"), F.min(column), F.max(column)).first()
-    if count > PUSHED_KEYS:
-        return F.col(column).between(lowest, highest)
-    if count > 2:
-        return F.col(column).isin([value for (value,) in values.collect()])
-    return F.col(column).isin([lowest, highest][:count])
+    least, greatest = (values.orderBy(order).limit(each_end + 1) for order in (key, key.desc()))
+    ends = [value for (value,), _ in groupby(sorted(least.union(greatest).collect()))]
+    if len(ends) <= PUSHED_KEYS:
+        return key.isin(ends)
+    low, high = ends[each_end], ends[-each_end - 1]
+    if 2 * _distance(low, high) > _distance(ends[0], ends[-1]):
+        return key.between(ends[0], ends[-1])
+    return key.between(low, high) | key.isin(ends[:each_end] + ends[-each_end:])
+
+
+def _distance(low: Any, high: Any) -> Any:
+    """How far apart two keys are, taking the bytes of a text as the digits of a fraction."""
+    if isinstance(low, str):
+        low, high = low.encode(), high.encode()
+    if isinstance(low, (bytes, bytearray)):
+        low, high = (Fraction(int.from_bytes(end), 256 ** len(end)) for end in (low, high))
+    return high - low
 
 
 def narrow(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hireloom.operators.intake import application_key
-from hireloom.operators.joins import narrow
+from hireloom.operators.joins import key_filter, narrow
 from hireloom.plans import application_keys, intake, maintenance, posting, vacancies
 from hireloom.queries.common import EXAMPLE
 from hireloom.session import PUSHED_KEYS, configured
@@ -177,4 +177,27 @@ def test_narrowing_keeps_every_wanted_row(spark, histories, count):
     wanted = small_table(spark, [*asked, *asked, (None,)], "job_id string")
     kept = rows(narrow(deployment.warehouse.read("jobs"), wanted, "job_id").select("job_id"))
     assert set(asked) <= set(kept)
-    assert len(kept) == (count if count <= PUSHED_KEYS else 3 * count - 2)
+    assert len(kept) == count
+
+
+def test_a_few_old_ids_in_a_large_batch_of_new_ones_dont_cause_a_whole_scan(spark, histories):
+    def ask(deployment, size):
+        numbers = [*range(7, size // 2, size // 10), *range(size - 2_000, size)]
+        wanted = small_table(spark, [(job_id(n),) for n in numbers], "job_id string")
+        assert narrow(deployment.warehouse.read("postings"), wanted, "job_id").count() == 2_005
+
+    assert rows_read(spark, histories, ask) < LONG / 10
+
+
+@pytest.mark.parametrize("others", [[], [0, 5, 10**6]], ids=["even", "with outliers"])
+@pytest.mark.parametrize(
+    ("kind", "spell"),
+    [("bigint", int), ("string", "é{:07d}".format), ("binary", lambda n: (n << 12).to_bytes(4))],
+)
+def test_many_keys_of_any_type_all_pass_their_filter(spark, kind, spell, others):
+    def table(numbers):
+        return small_table(spark, [(spell(n),) for n in numbers] + [(None,)], f"key {kind}")
+
+    asked = [*range(500_000, 502_000), *others]
+    stored = table([*asked, 3, 499_999, 502_000])
+    assert rows(stored.where(key_filter(table(asked), "key"))) == rows(table(asked).dropna())
