@@ -99,6 +99,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "predict-demand": learning.predict_demand,
     "classify-jobs": learning.classify_jobs,
     "cluster-deliveries": maintenance.cluster_deliveries,
+    "merge-small-files": maintenance.merge_small_files,
     "compact": maintenance.compact_table,
     "list-superseded": maintenance.list_superseded,
 }
@@ -130,7 +131,7 @@ _PASSED_ON = {
     "path": (str, "the files to load or import"),
     "downloads": (str, "the folder into which the downloader has put resumes"),
     "cutoff": (_instant, "use only what was known before this time"),
-    "table": (str, "the table to compact"),
+    "table": (str, "the table to compact, or whose small files to merge"),
     "held_out_days": (int, "train without this many of the latest days"),
 }
 # Options that name a Parquet table for the parameter of the same name: its columns and their help.

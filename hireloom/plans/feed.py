@@ -66,8 +66,7 @@ def refresh_feed(tx: Transaction, settings: Settings, changed: DataFrame) -> Non
     header, kept, references = _own_header(settings), [], _with_reference(changed.select("job_id"))
     if tx.has("feed"):
         listed = look_up(tx.read("feed_index"), references, "reference")
-        # Safe to collect: no more rows than the feed has paths.
-        stale = {files.from_uri(uri) for (uri,) in listed.select("segment").distinct().collect()}
+        stale = _named_segments(listed)
         others = lacking(feed_files.read_elements(tx.spark, sorted(stale)), references, _REFERENCE)
         elements = elements.union(others.select("element"))
         header = replace(feed_header(tx), last_build_date=header.last_build_date)
@@ -104,6 +103,11 @@ def _segments(tables: Snapshot) -> list[str]:
     return tables.paths("feed")[1:]
 
 
+def _named_segments(rows: DataFrame) -> set[str]:
+    # Safe to collect: no more rows than the feed has paths.
+    return {files.from_uri(uri) for (uri,) in rows.select("segment").distinct().collect()}
+
+
 def _write_segments(tx: Transaction, elements: DataFrame) -> list[str]:
     return feed_files.write_segments(elements, tx.new_folder("feed"))
 
@@ -161,6 +165,29 @@ def append_to_feed(tx: Transaction, settings: Settings, jobs: DataFrame) -> int:
     return count
 
 
+def merge_segments(tx: Transaction) -> int:
+    """Join the segments that appends and edits left under half full, and return their number.
+
+    Unlike a rebuild, this renders nothing and reads no other segment. Entries and header keep their
+    bytes, so the site's document stays as it is.
+    """
+    sizes = tx.read("feed_index").groupBy("segment").count()
+    small = materialize(sizes.where(2 * F.col("count") < feed_files.SEGMENT_ENTRIES))
+    joined = _named_segments(small)
+    if len(joined) < 2:
+        return 0
+    elements = feed_files.read_elements(tx.spark, sorted(joined)).select("element")
+    segments = _write_segments(tx, elements.hint("rebalance"))
+    moved = materialize(_index(tx, segments))
+
+    def reindex(old: DataFrame) -> DataFrame:
+        return lacking(old, small, ["segment"]).union(moved)
+
+    tx.rewrite("feed_index", moved.select(_REFERENCE), reindex)
+    tx.attach("feed", [*(path for path in tx.paths("feed") if path not in joined), *segments])
+    return len(joined)
+
+
 def deliver_as_one_document(tx: Transaction) -> str:
     """Publish the feed as the single file of `feed_document`, and return that file's path."""
     if not tx.has("feed"):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 
-from hireloom.plans import application_keys
-from hireloom.sources import increments
-from hireloom.sources.layouts import layout_of
+from hireloom.plans import application_keys, feed
+from hireloom.sources import files, increments
+from hireloom.sources.layouts import LAYOUTS, layout_of
 from hireloom.sources.tables import small_table
 from hireloom.sources.warehouse import Transaction, Warehouse
 
@@ -25,6 +27,45 @@ def compact_table(tx: Transaction, table: str) -> None:
         tx.replace(table, layout_of(table).cluster(tx.read(table)))
 
 
+def merge_small_files(tx: Transaction, table: str | None = None) -> DataFrame:
+    """Join the files that batches leave in one searched table or the feed, or in all of them.
+
+    Every lookup opens every file, so their number must not follow that of the batches. Unlike
+    compaction, this leaves alone the files that are at least half full: what it writes doesn't grow
+    with the table. Returns each `table_name` with the number of `merged_files`.
+    """
+    names = ["feed", *LAYOUTS]
+    if table is not None and table not in names:
+        raise ValueError(f"No job searches {table} by key; compact it instead")
+    merged = [
+        (name, feed.merge_segments(tx) if name == "feed" else _merge_files(tx, name))
+        for name in filter(tx.has, [table] if table else names)
+    ]
+    return small_table(tx.spark, merged, "table_name string, merged_files bigint")
+
+
+def _merge_files(tx: Transaction, name: str) -> int:
+    layout, stored = layout_of(name), tx.read(name)
+    if len(paths := files.read_by(stored)) < 2:
+        return 0
+    # Safe to collect: one row per file, counted from its footer.
+    counted = stored.select("_metadata.file_path").groupBy("file_path").count().collect()
+    sizes = Counter({files.from_uri(uri): rows for uri, rows in counted})
+    folder_of = {
+        path: path.split("/")[-2] if layout.folders else None
+        for path in paths
+        if 2 * sizes[path] < layout.file_rows
+    }
+    per_folder = Counter(folder_of.values())
+    if small := [path for path, folder in folder_of.items() if per_folder[folder] > 1]:
+        rows = tx.read(name, only=small)
+        # A key is added again whenever the file of its applicant is rewritten.
+        rows = rows.distinct() if name == application_keys.TABLE else rows
+        tasks = sum(sizes[path] for path in small) // layout.file_rows + 1
+        tx.replace(name, rows.repartitionByRange(tasks, *layout.folders, *layout.searchable), small)
+    return len(small)
+
+
 def cluster_deliveries(tx: Transaction) -> None:
     """Copy newly delivered jobs and postings into files that each hold a range of job ids.
 

@@ -191,9 +191,14 @@ class Transaction(Snapshot):
         self._pending: dict[str, Future] = {}
         self.used: set[str] = set()
 
-    def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        """Make these rows the table."""
-        table = Table(dict(rows.dtypes), taken_in=self._take_in(name))
+    def replace(
+        self, name: str, rows: DataFrame, only: Sequence[str] | None = None
+    ) -> Future[DataFrame]:
+        """Make these rows the table, or put them in the place of `only` some of its files."""
+        kept = []
+        if only is not None:
+            kept = self._paths_without(self.paths(name), files.read_by(self.read(name)), set(only))
+        table = Table(dict(rows.dtypes), kept, self._take_in(name))
         return self._start(name, lambda: self._write(name, rows, table))
 
     def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
@@ -299,8 +304,12 @@ class Transaction(Snapshot):
     @staticmethod
     def _paths_without(paths: list[str], all_files: list[str], dropped: set[str]) -> list[str]:
         """The paths less some files. A folder that loses any is spelled out as its other files."""
-        broken = {path.rsplit("/", 1)[0] for path in dropped}.intersection(paths)
-        rest = (path for path in all_files if path.rsplit("/", 1)[0] in broken)
+
+        def folders(file: str) -> set[str]:
+            return {file.rsplit("/", depth)[0] for depth in (1, 2)}
+
+        broken = set().union(*map(folders, dropped)).intersection(paths)
+        rest = (path for path in all_files if folders(path) & broken)
         return [path for path in (*paths, *rest) if path not in broken and path not in dropped]
 
     def _start(self, name: str, write: Callable[[], Result]) -> Future[Result]:
