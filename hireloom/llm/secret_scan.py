@@ -1,6 +1,6 @@
 """Finding secrets in texts, by pattern and by confirming the structure of encoded keys and tokens.
 
-A pattern alone reports three kinds: `assign` (the value given to a name like "password"), `access`
+A pattern alone reports three kinds: `assign` (a name like "password" with its value), `access`
 (an access key id) and `hex` (a long hexadecimal run). The others are decoded and parsed first:
 
 - `private_key`: base64 or hex, on one line or many, whose nested DER lengths add up to a PKCS #1,
@@ -33,7 +33,7 @@ PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "private_key", "signed_token", "encoded_secret")
 
 _NAMES = "password|passwd|secret|token|api_?key"
-# Each kind's pattern, whose group is the secret, and the length from which that is reported.
+# Each kind's pattern, and how long its group must be for the whole match to be reported.
 _PATTERNS = {
     "assign": (re.compile(rf"""(?ai)(?:{_NAMES})["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""), 6),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 20),
@@ -103,7 +103,7 @@ def _scan_batch(texts: pa.Array) -> pa.Array:
 def find_secrets(text: str) -> list[Span]:
     """The secrets of one text."""
     spans = [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span())
         for kind, (pattern, shortest) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest
