@@ -88,10 +88,10 @@ def resolve_jobs(applications: DataFrame, postings: DataFrame, jobs: DataFrame)
         "board_job_id", "creation", "posting_id", F.col("job_id").alias("posted_job")
     )
     latest = last_per(on_board, ["board_job_id"], ["creation", "posting_id"])
-    by_board_id = matching(latest, applications, ["board_job_id"])
+    by_board_id = matching(latest, applications, ["board_job_id"], exactly=False)
     own_ids = jobs.select(F.col("job_id").alias("external_id"), F.col("job_id").alias("own_job"))
     own_ids = narrow(own_ids, applications, "external_id")
-    by_own_id = matching(own_ids, applications, ["external_id"])
+    by_own_id = matching(own_ids, applications, ["external_id"], exactly=False)
     matched = skew_join(
         applications, by_board_id.select("board_job_id", "posted_job"), ["board_job_id"], "left"
     )
@@ -117,8 +117,7 @@ def first_applications(applications: DataFrame, applied: KeyTable) -> DataFrame:
     """The `event_id` of each first application of a candidate to a job, over all time."""
     arrived = applications.select(application_key(), "received_at", "event_id")
     earliest = first_per(arrived, ["digest"], ["received_at", "event_id"])
-    repeated = applied.among(arrived).select("digest").distinct()
-    return earliest.join(repeated, "digest", "left_anti").select("event_id")
+    return earliest.join(applied.among(arrived), "digest", "left_anti").select("event_id")
 
 
 def applicant_id_of_event() -> Column:

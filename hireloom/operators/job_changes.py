@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.numbers import fixed_point
 from hireloom.functions.terms import JOB_STATUSES, UNKNOWN, application_counts
 from hireloom.functions.text import differs, is_filled, or_else
-from hireloom.operators.joins import matching, skew_join
+from hireloom.operators.joins import key_filter, matching, skew_join
 from hireloom.operators.ranking import first_per, last_per
 from hireloom.operators.sequences import greatest_before, least_after, row_number, with_running
 from hireloom.sources.csv_files import UNREADABLE
@@ -45,7 +45,7 @@ def as_first_saved(saves: DataFrame) -> DataFrame:
 def _upsert(
     jobs: DataFrame, records: DataFrame, overrides: Column, **if_blank: Column
 ) -> DataFrame:
-    """All jobs after applying one record per job, each with the `action` taken and its `change_id`.
+    """The jobs that one record per job inserts or updates, with that `action` and its `change_id`.
 
     A record changes a stored job where `overrides` holds. It supplies `status`, `modified` and the
     saved fields, nulls included unless `if_blank` has a value for them. The board's id and the link
@@ -56,13 +56,13 @@ def _upsert(
     action = F.when(F.col("stored").isNull(), INSERTED).when(overrides, UPDATED).otherwise(KEPT)
 
     def value(name: str) -> Column:
-        new = F.coalesce(F.col("record")[name], if_blank.get(name, F.lit(None)))
-        return F.when(F.col("action") == KEPT, F.col(name)).otherwise(new)
+        return F.coalesce(F.col("record")[name], if_blank.get(name, F.lit(None)))
 
     return (
         jobs.withColumn("stored", F.lit(True))
-        .join(incoming, "job_id", "full")
+        .join(incoming, "job_id", "right")
         .withColumn("action", action)
+        .where(F.col("action") != KEPT)
         .withColumns({name: value(name) for name in supplied})
         .select(*jobs.columns, "action", "record.change_id")
     )
@@ -80,17 +80,21 @@ def merge_saves(jobs: DataFrame, changes: DataFrame, applied: DataFrame) -> Data
         "job_id", "change_id", F.col("changed_at").alias("modified"), "status", "job.*"
     )
     latest = materialize(last_per(records, ["job_id"], ["modified", "change_id"]))
-    rivals = matching(applied, latest, ["job_id"]).withColumnRenamed("change_id", "rival_id")
+    is_saved = key_filter(latest, "job_id")
+    jobs, applied = (
+        matching(table.where(is_saved), latest, ["job_id"], exactly=False)
+        for table in (jobs, applied)
+    )
+    rivals = applied.withColumnRenamed("change_id", "rival_id")
     record = F.col("record")
     wins_tie = (record["modified"] == F.col("modified")) & (
         record["change_id"] > record["rival_id"]
     )
-    merged = _upsert(
-        matching(jobs, latest, ["job_id"]),
+    return _upsert(
+        jobs,
         latest.join(rivals, ["job_id", "modified"], "left"),
         (record["modified"] > F.col("modified")) | wins_tie,
     )
-    return merged.where(F.col("action") != KEPT)
 
 
 def classify_records(records: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -32,9 +32,24 @@ def skew_join(
     return left.join(right, [*key, _KEY_HASH], how).drop(_KEY_HASH)
 
 
-def matching(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`, however often it repeats on either side."""
-    return skew_join(rows, wanted.select(*key).distinct(), key, "left_semi").select(rows.columns)
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark expects these rows to be few enough to join them without a shuffle."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def matching(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], exactly: bool = True
+) -> DataFrame:
+    """The rows whose key occurs in `wanted`, however often it repeats on either side.
+
+    Ahead of a join with `wanted`, the rows needn't match `exactly`. The others are then dropped
+    only if a broadcast can do it: anything else would scan and shuffle for the same join twice.
+    """
+    keys = wanted.select(*key).distinct()
+    if exactly or can_broadcast(keys):
+        return skew_join(rows, keys, key, "left_semi").select(rows.columns)
+    return rows
 
 
 def lacking(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -93,7 +108,7 @@ def unseen(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame
         # Serial numbers grow with time, so their range lets the scan skip nearly all older files.
         lowest, highest = (rows.agg(end(leading)).scalar() for end in (F.min, F.max))
         history = history.where(F.col(leading).between(lowest, highest))
-    seen = matching(history.distinct(), rows, key)
+    seen = matching(history.distinct(), rows, key, exactly=False)
     return skew_join(rows, seen, key, "left_anti").select(rows.columns)
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hireloom.operators.joins import key_filter
+from hireloom.operators.joins import can_broadcast, key_filter
 
 KEY_SCHEMA = "digest binary, bucket int"
 MIN_BUCKETS = 16
@@ -38,11 +38,14 @@ class KeyTable:
     buckets: int
 
     def among(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose `digest` is wanted. `wanted` is read more than once.
+        """The stored rows whose `digest` is wanted, and maybe others.
 
         Joining on the bucket lets Spark prune folders dynamically, by the broadcast that it makes
-        of a small batch. Within them, the digests themselves skip row groups and pages.
+        of a small batch. Within them, the digests themselves skip row groups and pages. That reads
+        `wanted` twice, in vain for a large batch: its digests are scattered over the whole table.
         """
+        if not can_broadcast(wanted.select("digest")):
+            return self.rows
         is_wanted = key_filter(wanted, "digest")
         probes = with_bucket(wanted.select("digest").where(is_wanted).distinct(), self.buckets)
         return self.rows.where(is_wanted).join(probes, ["bucket", "digest"], "left_semi")

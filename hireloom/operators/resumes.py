@@ -38,10 +38,13 @@ def _succeeded(resumes: DataFrame) -> DataFrame:
 
 
 def first_downloads(resumes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `fetch_id` and `content_type` of the first download of each wanted `resume_url`."""
+    """The `fetch_id` and `content_type` of the first download of each wanted `resume_url`.
+
+    If many are wanted, those of other URLs are left in.
+    """
     fetches = _succeeded(resumes).select("resume_url", "fetched_at", "fetch_id", "content_type")
     first = first_per(fetches, ["resume_url"], ["fetched_at", "fetch_id"]).drop("fetched_at")
-    return matching(first, wanted, ["resume_url"])
+    return matching(first, wanted, ["resume_url"], exactly=False)
 
 
 def with_first_download(applications: DataFrame, resumes: DataFrame) -> DataFrame:
