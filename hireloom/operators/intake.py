@@ -10,7 +10,7 @@ from hireloom.functions.payloads import json_object
 from hireloom.functions.terms import UNKNOWN, folded_email
 from hireloom.functions.text import derived_id, is_filled, or_else, text
 from hireloom.operators import webhook
-from hireloom.operators.joins import matching, narrow, skew_join
+from hireloom.operators.joins import matching, narrow_unless_bulk, skew_join
 from hireloom.operators.key_table import KeyTable, digest
 from hireloom.operators.ranking import first_per, last_per
 from hireloom.settings import Settings
@@ -83,14 +83,15 @@ def resolve_jobs(applications: DataFrame, postings: DataFrame, jobs: DataFrame)
     If several postings carry one board id, the latest decides. The ids that are asked for go into
     the scans of both tables, so a small batch reads little of either and shuffles neither.
     """
-    postings = narrow(postings, applications.where(is_filled("board_job_id")), "board_job_id")
+    with_board_id = applications.where(is_filled("board_job_id"))
+    postings = narrow_unless_bulk(postings, with_board_id, "board_job_id")
     on_board = postings.where(is_filled("board_job_id")).select(
         "board_job_id", "creation", "posting_id", F.col("job_id").alias("posted_job")
     )
     latest = last_per(on_board, ["board_job_id"], ["creation", "posting_id"])
     by_board_id = matching(latest, applications, ["board_job_id"], exactly=False)
     own_ids = jobs.select(F.col("job_id").alias("external_id"), F.col("job_id").alias("own_job"))
-    own_ids = narrow(own_ids, applications, "external_id")
+    own_ids = narrow_unless_bulk(own_ids, applications, "external_id")
     by_own_id = matching(own_ids, applications, ["external_id"], exactly=False)
     matched = skew_join(
         applications, by_board_id.select("board_job_id", "posted_job"), ["board_job_id"], "left"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hireloom.functions.numbers import fixed_point
 from hireloom.functions.terms import JOB_STATUSES, UNKNOWN, application_counts
 from hireloom.functions.text import differs, is_filled, or_else
-from hireloom.operators.joins import key_filter, matching, skew_join
+from hireloom.operators.joins import is_bulk, key_filter, matching, skew_join
 from hireloom.operators.ranking import first_per, last_per
 from hireloom.operators.sequences import greatest_before, least_after, row_number, with_running
 from hireloom.sources.csv_files import UNREADABLE
@@ -80,7 +80,7 @@ def merge_saves(jobs: DataFrame, changes: DataFrame, applied: DataFrame) -> Data
         "job_id", "change_id", F.col("changed_at").alias("modified"), "status", "job.*"
     )
     latest = materialize(last_per(records, ["job_id"], ["modified", "change_id"]))
-    is_saved = key_filter(latest, "job_id")
+    is_saved = F.lit(True) if is_bulk(latest, jobs, "job_id") else key_filter(latest, "job_id")
     jobs, applied = (
         matching(table.where(is_saved), latest, ["job_id"], exactly=False)
         for table in (jobs, applied)

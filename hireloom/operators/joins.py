@@ -91,6 +91,24 @@ def narrow(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return table.where(key_filter(wanted, column))
 
 
+def is_bulk(batch: DataFrame, table: DataFrame, column: str) -> bool:
+    """Whether a batch is too large, next to a table, for `key_filter` to pay.
+
+    Finding the keys takes a pass over the batch. If that holds half as many as the table, the pass
+    reads more than the filter can skip. Sizes are those of the files, so store the batch first.
+    """
+    asked, stored = (
+        rows.select(column)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        for rows in (batch, table)
+    )
+    return 2 * asked >= stored and not can_broadcast(batch.select(column))
+
+
+def narrow_unless_bulk(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Like `narrow`, but a batch that `is_bulk` isn't read, and gets the whole table."""
+    return table if is_bulk(batch, table, column) else narrow(table, batch, column)
+
+
 def look_up(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Exactly the rows of a stored table that have a wanted value, reading few others."""
     return matching(narrow(table, wanted, column), wanted, [column])

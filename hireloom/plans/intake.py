@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hireloom.functions.text import differs, is_filled
 from hireloom.operators import intake, notifications, resumes, webhook
-from hireloom.operators.joins import key_filter, lacking, matching, narrow, skew_join
+from hireloom.operators.joins import key_filter, lacking, matching, narrow_unless_bulk, skew_join
 from hireloom.plans import application_keys
 from hireloom.settings import Settings
 from hireloom.sources import increments
@@ -102,7 +102,8 @@ def _decide(
     """The screened events with their outcome, payload and resume. Rejects keep their body."""
     postings, jobs = tx.read("postings"), tx.read("jobs")
     verdicts = intake.classify(screened, postings, jobs, application_keys.stored(tx))
-    downloads = resumes.first_downloads(narrow(fetched, screened, "resume_url"), screened)
+    fetches = narrow_unless_bulk(fetched, screened, "resume_url")
+    downloads = resumes.first_downloads(fetches, screened)
     verdicts = skew_join(verdicts, downloads, ["resume_url"], "left")
 
     # Removing copies has sorted the bodies by their id, so a merge join moves them no further.
@@ -123,16 +124,20 @@ def _store_accepted(
     accepted = accepted.select("*", "payload.candidate_name")
     accepted = resumes.with_file_names(accepted, F.col("candidate_name"))
     applicants = intake.webhook_applicants(accepted, settings)
-    tx.append("applicant_resumes", accepted.where(is_filled("resume_url")).select(*_RESUME_LINK))
-    _store_resumes(tx, accepted, fetched)
-    _notify_about(tx, settings, applicants)
-    _add_applicants(tx, applicants)
+    # Storing the resumes reads these rows several times, so they are picked and named once.
+    linked = accepted.where(is_filled("resume_url"))
+    linked = materialize(linked.select(*_RESUME_LINK, "file_name", "resume_attachment"))
+    tx.append("applicant_resumes", linked.select(*_RESUME_LINK))
+    _store_resumes(tx, linked, fetched)
+    _notify_about(tx, settings, _add_applicants(tx, applicants))
     return applicants
 
 
-def _add_applicants(tx: Transaction, applicants: DataFrame) -> None:
-    tx.append("applicants", applicants.drop("event_id"))
-    APPLICATIONS.announce(tx, added=applicants)
+def _add_applicants(tx: Transaction, applicants: DataFrame) -> DataFrame:
+    """Store new applicants and return them as stored, so that nothing builds them again."""
+    stored = tx.append("applicants", applicants.drop("event_id")).result()
+    APPLICATIONS.announce(tx, added=stored)
+    return stored
 
 
 def attach_late_resumes(tx: Transaction) -> None:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from hireloom.functions.terms import has_ended, is_waiting
 from hireloom.functions.text import is_filled, or_else
 from hireloom.operators import board_api, ledger
-from hireloom.operators.joins import key_filter, lacking, look_up, matching, narrow
+from hireloom.operators.joins import (
+    key_filter,
+    lacking,
+    look_up,
+    matching,
+    narrow,
+    narrow_unless_bulk,
+)
 from hireloom.plans.feed import append_to_feed, rebuild_feed
 from hireloom.settings import API, XML_FEED, Settings
 from hireloom.sources import increments
@@ -26,7 +33,7 @@ def post_jobs(tx: Transaction, settings: Settings, selection: DataFrame | None =
     if selection is None:
         wanted = jobs.where("post_to_board")
     else:
-        wanted = look_up(jobs, selection, "job_id")
+        wanted = materialize(look_up(jobs, selection, "job_id"))
     wanted = wanted.withColumn("submitted_at", F.lit(settings.as_of))
     _, postings = submit_jobs(tx, settings, wanted)
     return postings
@@ -54,7 +61,8 @@ def record_postings(
 ) -> tuple[DataFrame, DataFrame]:
     """The bookkeeping of `submit_jobs`: add the ledger rows, and copy their board ids to `jobs`."""
     jobs = jobs.where(F.lit(settings.auto_posting))
-    unposted = materialize(ledger.unposted_jobs(jobs, narrow(tx.read("postings"), jobs, "job_id")))
+    recorded = narrow_unless_bulk(tx.read("postings"), jobs, "job_id")
+    unposted = materialize(ledger.unposted_jobs(jobs, recorded))
     postings = ledger.new_postings(unposted, tx.read_or_empty("lookups"), settings)
     if answers is not None:
         postings = ledger.settle(postings, answers, at=settings.as_of).drop("attempts")

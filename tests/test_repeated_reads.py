@@ -5,8 +5,8 @@ All people and their applications are made up for these tests.
 
 import pytest
 
-from hireloom.operators.joins import unseen
-from hireloom.plans import intake, posting, vacancies
+from hireloom.operators.joins import narrow_unless_bulk, unseen
+from hireloom.plans import daily_run, intake, posting, vacancies
 from hireloom.queries.common import EXAMPLE
 from hireloom.session import configured
 from hireloom.sources.scratch import materialize
@@ -56,6 +56,30 @@ def test_a_large_intake_isnt_reread_for_keys_that_cant_be_broadcast(deployment,
     assert work["read"] < 16 * BATCH
 
 
+def test_a_days_run_over_a_backlog_doesnt_reread_it_for_keys_and_resumes(deployment, spark):
+    def application(number):
+        sent = {"job_id": "J1", "external_id": "J1", "candidate_email": f"{number}@mail.example"}
+        return event(number, sent | {"resume_url": "cv" if number < 10 else None})
+
+    deployment.deliver(
+        jobs=[job("J1")],
+        resumes=[fetch(1, "cv")],
+        application_events=map(application, range(BATCH)),
+    )
+    with configured(spark, AS_IF_LARGE), measured(spark) as work:
+        stages = daily_run.run_day(deployment.warehouse, EXAMPLE)
+    assert rows(stages, "position", "row_count") == [(1, 0), (2, 1), (3, BATCH), (4, 1), (5, 1)]
+    assert len(deployment.rows("resume_files", "event_id")) == 10
+    assert work["read"] < 13 * BATCH
+
+
+@pytest.mark.parametrize(("history", "kept"), [(BATCH + 10, BATCH + 10), (20 * BATCH, BATCH)])
+def test_a_large_batch_is_searched_for_keys_only_if_its_history_is_far_larger(spark, history, kept):
+    batch, table = (materialize(spark.range(0, size, 1, 1)) for size in (BATCH, history))
+    with configured(spark, AS_IF_LARGE):
+        assert narrow_unless_bulk(table, batch, "id").count() == kept
+
+
 def test_odd_saves_are_merged_and_posted_alike_at_any_size(deployment, any_size):
     twice = job("twice", city="Oldtown", board_job_id="B1", campaign_id="C1")
     edit = job_save(1, "twice", "2024-01-20")
@@ -116,3 +140,31 @@ def test_odd_applications_are_judged_alike_at_any_size(deployment, any_size):
         (5, "malformed", None, None),
     ]
     assert deployment.rows("applicant_resumes", "event_id", "fetch_id") == [(0, 0), (1, None)]
+
+
+def test_odd_applicants_get_their_resumes_and_messages_at_any_size(deployment, any_size):
+    links = [("Ann", "cv/a"), (None, "cv/a"), ("", "cv/lost"), ("Cy", ""), (None, None)]
+    sent = [
+        {"external_id": "J1", "candidate_email": f"{n}@mail.example"}
+        | {"candidate_name": name, "resume_url": url}
+        for n, (name, url) in enumerate(links)
+    ]
+    deployment.deliver(
+        jobs=[job("J1")],
+        resumes=[fetch(1, "cv/a"), fetch(1, "cv/a"), fetch(2, ""), fetch(3, None)],
+        application_events=[event(n, body) for n, body in enumerate(sent)] * 2,
+    )
+    deployment.run(intake.take_in_applications, EXAMPLE)
+    assert deployment.rows("applicant_resumes", "event_id", "fetch_id") == [
+        (0, 1),
+        (1, 1),
+        (2, None),
+    ]
+    assert deployment.rows("resume_files", "event_id", "file_name") == [
+        *[(0, "Ann_resume.pdf")] * 2,
+        *[(1, "candidate_resume.pdf")] * 2,
+    ]
+    names = ["Ann", "Unknown", "", "Cy", "Unknown"]
+    assert deployment.rows("notification_outbox", "email", "subject") == [
+        (f"{n}@mail.example", f"New Job Application: {name}") for n, name in enumerate(names)
+    ]
