@@ -58,10 +58,9 @@ def refresh_feed(tx: Transaction, settings: Settings, changed: DataFrame) -> Non
     it starts with these jobs.
     """
     is_changed = key_filter(changed, "job_id")
-    jobs, postings = (
-        matching(tx.read(name).where(is_changed), changed, ["job_id"])
-        for name in ("jobs", "postings")
-    )
+    # Only jobs with one of these postings are listed, so the jobs needn't match exactly.
+    postings = matching(tx.read("postings").where(is_changed), changed, ["job_id"])
+    jobs = matching(tx.read("jobs").where(is_changed), changed, ["job_id"], exactly=False)
     elements = _elements(listings.live_jobs(jobs, postings), settings).hint("rebalance")
     header, kept, references = _own_header(settings), [], _with_reference(changed.select("job_id"))
     if tx.has("feed"):
@@ -73,14 +72,15 @@ def refresh_feed(tx: Transaction, settings: Settings, changed: DataFrame) -> Non
         kept = [segment for segment in _segments(tx) if segment not in stale]
 
     segments = _write_segments(tx, elements)
-    moved = materialize(_index(tx, segments))
-    outdated = moved.select(_REFERENCE).union(references.select(_REFERENCE))
-    if tx.has("feed"):
+    if kept:
+        moved = materialize(_index(tx, segments))
+        outdated = moved.select(_REFERENCE).union(references.select(_REFERENCE))
         tx.rewrite(
             "feed_index", outdated, lambda old: lacking(old, outdated, _REFERENCE).union(moved)
         )
     else:
-        tx.replace("feed_index", moved)
+        # No segment stays, so no row of the old index does.
+        tx.replace("feed_index", _index(tx, segments))
     _attach(tx, header, [*kept, *segments])
 
 

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from threading import Lock
 from typing import Any, TypeVar
 from uuid import uuid4
@@ -189,6 +190,7 @@ class Transaction(Snapshot):
         self._root = warehouse.root
         self._pool = pool
         self._pending: dict[str, Future] = {}
+        self._gathered: dict[str, list[tuple[DataFrame, Callable]]] = {}
         self.used: set[str] = set()
 
     def replace(
@@ -217,6 +219,9 @@ class Transaction(Snapshot):
         The table's other files stay as they are. `change` runs in the background, so it must not
         use the transaction.
         """
+        if name in self._gathered:
+            self._gathered[name].append((keys, change))
+            return
         old, paths, taken_in = self._current(name), self.paths(name), self._take_in(name)
 
         def write() -> None:
@@ -233,6 +238,27 @@ class Transaction(Snapshot):
 
         self._start(name, write)
 
+    @contextmanager
+    def one_rewrite(self, name: str) -> Iterator[None]:
+        """Apply the block's rewrites of a table at its end, in order, in one pass over its files.
+
+        Their keys must have the same columns. Inside the block, reads don't see these changes.
+        """
+        self._gathered[name] = []
+        try:
+            yield
+        finally:
+            steps = self._gathered.pop(name)
+
+        def change_all(rows: DataFrame) -> DataFrame:
+            for _, change in steps:
+                rows = change(rows)
+            return rows
+
+        if steps:
+            all_keys = reduce(DataFrame.unionByName, (keys for keys, _ in steps))
+            self.rewrite(name, all_keys, change_all)
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add whole rows, replacing those with the same key. They are read more than once."""
 

@@ -106,10 +106,11 @@ def keep_feed_live(
 
     def advance(tx: Transaction, batch: DataFrame) -> None:
         cluster_deliveries(tx)
-        saves = materialize(batch)
-        if not saves.isEmpty():
-            merged, sent = _merge_and_record(tx, settings, saves)
-            touched = merged.select("job_id").union(sent.select("job_id"))
+        if not batch.isEmpty():
+            # The saves and the new board ids change the same files.
+            with tx.one_rewrite("jobs"):
+                merged, sent = _merge_and_record(tx, settings, batch)
+            touched = materialize(merged.select("job_id").union(sent.select("job_id")))
             feed.refresh_feed(tx, replace(settings, as_of=clock()), touched)
 
     saves = job_changes.job_saves(arriving(warehouse, "record_changes", pace))

@@ -6,10 +6,11 @@ All people and their applications are made up for these tests.
 import pytest
 
 from hireloom.operators.joins import narrow_unless_bulk, unseen
-from hireloom.plans import daily_run, intake, posting, vacancies
+from hireloom.plans import daily_run, feed, intake, posting, vacancies
 from hireloom.queries.common import EXAMPLE
 from hireloom.session import configured
 from hireloom.sources.scratch import materialize
+from hireloom.streaming import postings
 from tests import support
 from tests.support import applicant, event, fetch, job, job_save, measured, rows
 
@@ -168,3 +169,60 @@ def test_odd_applicants_get_their_resumes_and_messages_at_any_size(deployment, a
     assert deployment.rows("notification_outbox", "email", "subject") == [
         (f"{n}@mail.example", f"New Job Application: {name}") for n, name in enumerate(names)
     ]
+
+
+def test_the_live_feed_rewrites_jobs_and_index_once_for_a_batch(deployment, spark):
+    names = [f"J{n}" for n in range(BATCH)]
+    deployment.deliver(
+        jobs=map(job, names),
+        postings=[support.posting(name, name) for name in names[::2]],
+        record_changes=[job_save(n, name, "2024-01-20") for n, name in enumerate(names)],
+    ).with_site()
+    with configured(spark, AS_IF_LARGE), measured(spark) as work:
+        postings.keep_feed_live(deployment.warehouse, EXAMPLE).awaitTermination()
+    assert deployment.rows("feed_index", "reference") == sorted((name,) for name in names)
+    # Once in the order of their ids, and once for the saves and the board ids together.
+    assert len(list(deployment.folder.glob("warehouse/jobs/write=*"))) == 2
+    assert work["read"] < 45 * BATCH
+
+
+def test_odd_saves_reach_the_live_feed_alike_at_any_size(deployment, any_size):
+    def catch_up(*saves):
+        deployment.deliver(record_changes=saves)
+        postings.keep_feed_live(deployment.warehouse, EXAMPLE).awaitTermination()
+        tables = deployment.warehouse.snapshot()
+        entries = feed.feed_entries(tables)
+        assert rows(tables.read("feed_index"), "reference") == rows(entries, "referencenumber")
+        return rows(entries, "referencenumber", "title")
+
+    deployment.deliver(
+        jobs=[job("twice"), job("twice"), job("late"), job("idle"), job(None)],
+        postings=[support.posting("P", name) for name in ("twice", "twice", "idle", None)],
+    ).with_site()
+    edit = job_save(1, "twice", "2024-01-20")
+    listed = catch_up(
+        edit,
+        edit,
+        job_save(2, "late", "2024-01-01"),
+        job_save(3, "idle", "2024-01-20") | {"job": None},
+        job_save(4, None, "2024-01-20"),
+        job_save(5, "", "2024-01-20", job_title=None),
+        job_save(6, "new", "2024-01-20"),
+    )
+    assert listed == [
+        ("", ""),
+        ("idle", "Title of idle"),
+        ("late", "Title of late"),
+        ("new", "Save 6"),
+        *[("twice", "Save 1")] * 2,
+    ]
+    assert deployment.rows("jobs", "job_id", "job_title", "board_job_id") == [
+        ("", None, None),
+        ("idle", "Title of idle", None),
+        ("late", "Title of late", "late"),
+        ("new", "Save 6", "new"),
+        *[("twice", "Save 1", None)] * 2,
+        (None, "Save 4", None),
+        (None, "Title of None", None),
+    ]
+    assert catch_up(support.campaign_save(7, "C1", "2024-01-21", "Active")) == listed
