source_attribution: shuffle the applications once

Symptom: Crediting sources shuffled 122 MB for 0.04 GB of applicants.
Evidence: Five exchanges each moved a row per application or candidate: finding every candidate's first and accepted application, both sides of joining that back, the sums per source and the path lengths.
Fix: Find both ends of a journey in one window per candidate. Only the 1,000 busiest candidates are worked out beforehand and broadcast, so their rows can be spread over all tasks. After the window, only rows on a path keep their address.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 468 -> 395 s, shuffle 1.25 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.41 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 277 -> 68 MB; at 6 GB of input CPU 1401 -> 925 s, shuffle 7.72 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.46 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 168 MB; with hot keys, at 1 GB of input CPU 470 -> 378 s, shuffle 1.25 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.41 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 277 -> 68 MB.

@@ -11,6 +11,7 @@ from hireloom.functions.text import or_else, text
 from hireloom.operators.graphs import connected_components
 from hireloom.operators.joins import skew_join
 from hireloom.operators.ranking import extremes_per, top_per
+from hireloom.session import shuffle_partitions
 from hireloom.sources.scratch import materialize
 
 MIN_PHONE_DIGITS = 7
@@ -20,6 +21,9 @@ MAX_OWN_CONTACTS = 20
 MAX_OWN_JOBS = 50
 MIN_SHARED_CANDIDATES = 2
 RELATED_JOBS = 5
+# The bound on the candidates whose journeys are broadcast. No other has more than a thousandth of
+# the applications.
+BUSIEST_CANDIDATES = 1_000
 
 _CONTACT = ("email", "phone")
 
@@ -84,6 +88,9 @@ def source_attribution(applicants: DataFrame) -> DataFrame:
     A candidate's path is their applications up to the first accepted one. `first_touch` and
     `last_touch` count the paths that begin and end with the source; `linear_credit` shares each
     path equally among its applications. `candidates` counts everybody who first came through it.
+
+    Applications are shuffled once, to a window per candidate. The busiest candidates could overfill
+    a task, so their first and accepted applications are found beforehand, and their rows spread.
     """
     touches = applicants.select(
         email_key(),
@@ -91,21 +98,32 @@ def source_attribution(applicants: DataFrame) -> DataFrame:
         (F.col("status") == "Accepted").alias("accepted"),
     ).where(F.col("email_key").isNotNull())
     touch = F.col("touch")
-    hire = F.min(F.when(F.col("accepted"), touch))
-    journeys = extremes_per(touches, ["email_key"], F.min(touch).alias("first"), hire.alias("hire"))
-    is_first = touch == F.col("first")
-    per_source = (
-        skew_join(touches, journeys, ["email_key"])
-        .groupBy("email_key", "touch.source")
-        .agg(
-            F.count_if(is_first).alias("candidates"),
-            F.count_if(is_first & F.col("hire").isNotNull()).alias("first_touch"),
-            F.count_if(touch == F.col("hire")).alias("last_touch"),
-            F.count_if(touch <= F.col("hire")).alias("on_path"),
-        )
+    first, hire = F.min(touch), F.min(F.when(F.col("accepted"), touch))
+    ends = first.alias("first"), hire.alias("hire")
+    busy = extremes_per(_of_busiest(touches), ["email_key"], *ends)
+    known = skew_join(touches, F.broadcast(busy), ["email_key"], "left")
+    known = known.withColumn("scatter", F.when(F.col("first").isNotNull(), F.hash(touch)))
+    # Given their number, Spark doesn't merge the partitions into larger sorts.
+    known = known.repartition(shuffle_partitions(applicants.sparkSession), "email_key", "scatter")
+    journey = Window.partitionBy("email_key", "scatter")
+    journeys = known.withColumns(
+        {
+            "first": F.coalesce("first", first.over(journey)),
+            "hire": F.coalesce("hire", hire.over(journey)),
+        }
+    )
+
+    is_first, on_path = touch == F.col("first"), touch <= F.col("hire")
+    # Only paths are still needed by candidate; all other rows are summed by source alone.
+    path = F.when(on_path, F.col("email_key")).alias("path")
+    per_source = journeys.groupBy(path, "touch.source").agg(
+        F.count_if(is_first).alias("candidates"),
+        F.count_if(is_first & on_path).alias("first_touch"),
+        F.count_if(touch == F.col("hire")).alias("last_touch"),
+        F.count_if(on_path).alias("on_path"),
     )
-    # A candidate has one row per source here, however often they applied.
-    path_length = F.sum("on_path").over(Window.partitionBy("email_key"))
+    # A path has one row per source here, however long it is.
+    path_length = F.sum("on_path").over(Window.partitionBy("path"))
     return (
         per_source.withColumn("linear_credit", F.try_divide("on_path", path_length))
         .groupBy("source")
@@ -113,6 +131,14 @@ def source_attribution(applicants: DataFrame) -> DataFrame:
     )
 
 
+def _of_busiest(rows: DataFrame) -> DataFrame:
+    """The rows of the `BUSIEST_CANDIDATES`. They are counted by hash, so no address is shuffled."""
+    key_hash = F.xxhash64("email_key")
+    counts = rows.groupBy(key_hash.alias("busy_hash")).count()
+    busiest = counts.orderBy(F.desc("count"), "busy_hash").limit(BUSIEST_CANDIDATES)
+    return rows.join(F.broadcast(busiest), key_hash == F.col("busy_hash"), "left_semi")
+
+
 def related_jobs(applicants: DataFrame, jobs: DataFrame, limit: int = RELATED_JOBS) -> DataFrame:
     """For each job, those that share the most candidates with it, and their Jaccard similarity.
 

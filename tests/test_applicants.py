@@ -8,10 +8,12 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from hireloom.operators import candidates
 from hireloom.plans import applicants as plans
 from hireloom.plans import intake
 from hireloom.queries import applicants as queries
 from hireloom.queries.common import EXAMPLE
+from hireloom.session import configured
 from hireloom.sources.tables import Between, SchemaError, scan
 from tests.support import (
     applicant,
@@ -20,6 +22,7 @@ from tests.support import (
     by_key,
     event,
     job,
+    measured,
     local_path,
     records,
     rows,
@@ -152,6 +155,51 @@ def test_credit_goes_to_the_sources_up_to_the_first_acceptance(deployment):
     ]
 
 
+@pytest.mark.parametrize("busiest", [0, 1, 10])
+def test_odd_applications_are_credited_alike_for_busy_candidates_and_others(
+    deployment, monkeypatch, busiest
+):
+    monkeypatch.setattr(candidates, "BUSIEST_CANDIDATES", busiest)
+    first = applicant("A1", email="bo@mail.example", source="Web")
+    hire = applicant("A2", email=" BO@mail.example", source="", status="Accepted")
+    deployment.deliver(
+        applicants=[
+            first,
+            first,
+            hire,
+            hire | {"status": None},
+            applicant("A3", email="bo@mail.example", source="Radio", status="Accepted"),
+            applicant(None, email="cy@mail.example", creation=None),
+            applicant("B", email="cy@mail.example", source="Web", status="Accepted"),
+            *[applicant("C", email="di@mail.example", source="Fair")] * 2,
+            applicant("D", email=None, source="Nowhere", status="Accepted"),
+            applicant("E", email="  ", source="Nowhere", status="Accepted"),
+        ]
+    )
+    assert by_key(
+        deployment.query(queries.source_attribution),
+        "source",
+        *("candidates", "first_touch", "last_touch", "linear_credit"),
+    ) == {
+        "": (0, 0, 2, 0.5),
+        "Fair": (2, 0, 0, 0.0),
+        "Radio": (0, 0, 0, 0.0),
+        "Unknown": (1, 1, 0, 0.5),
+        "Web": (2, 2, 1, 1.0),
+    }
+
+
+def test_crediting_shuffles_each_application_and_each_candidates_hash_once(deployment, spark):
+    size = 20_000
+    deployment.deliver(
+        applicants=[applicant(f"A{n}", email=f"{n}@mail.example") for n in range(size)]
+    )
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, as_if_large), measured(spark) as work:
+        assert rows(deployment.query(queries.source_attribution)) == [("Unknown", size, 0, 0, 0.0)]
+    assert work["shuffled"] < 2.5 * size
+
+
 def test_a_shared_inbox_relates_no_jobs(deployment):
     job_ids = [f"J{number:02}" for number in range(51)]
     choices = {
